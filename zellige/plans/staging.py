@@ -1,8 +1,9 @@
 """The first stage: CSV exports go into the staging table as they are, and can be checked there."""
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zellige.functions.text import is_blank
@@ -11,7 +12,7 @@ from zellige.operators.constraints import fail_on_any
 from zellige.plans.rules import has_bad_price, read_numbers
 from zellige.plans.schema import LISTING_COLUMNS, QUARANTINE, STAGING_TABLE
 from zellige.session import concurrently
-from zellige.sources.csv_reader import CsvRecords, assemble_records, read_lines
+from zellige.sources.csv_reader import CsvRecords, read_exports
 from zellige.sources.scratch import scratch_scope
 from zellige.sources.tables import TableFolder, Written
 
@@ -28,9 +29,9 @@ _MUST_BE_FILLED = {
 }
 
 
-def listing_records(lines: DataFrame) -> CsvRecords:
+def listing_records(spark: SparkSession, paths: Sequence[str]) -> CsvRecords:
     """The records of exports, which must have all the listing columns."""
-    records = assemble_records(lines)
+    records = read_exports(spark, paths)
     require_columns(records.columns, LISTING_COLUMNS)
     return records
 
@@ -44,7 +45,7 @@ def load_staging(csv_folder: str, output: TableFolder) -> Written:
     """Replace the staging table with the records under `csv_folder`, as text; quarantine over-long ones."""
     spark = output.spark
     with scratch_scope(spark):
-        records = listing_records(read_lines(spark, csv_folder))
+        records = listing_records(spark, [csv_folder])
         staged, overlong = concurrently(
             spark,
             lambda: output.replace(STAGING_TABLE, name_file_column(records.numbered_rows())),

@@ -1,22 +1,20 @@
-"""Reading a folder of headed CSV exports in parallel, in file order, without losing a record.
-
-Spark's CSV reader gives a whole file to one task as soon as fields may hold line breaks, and it
-cannot say where in its file a record stood. So files are read as lines, which Spark splits freely,
-the lines of each record are put together again, and `from_csv` parses the records.
+"""Reading headed CSV exports in file order, accounting for every record.
 
 An export is a file. It may also be a sub-folder `export=<name>` of headed parts in path order, as
-Spark writes them.
+Spark writes them. The unit of work is the chunk, a run of whole records that suits one task: a file,
+or a part of one that is too large. What is broadcast here has one row per chunk.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zellige.errors import MissingInputError, SchemaError
 from zellige.operators.columns import normalize_names
 from zellige.sources import files
+from zellige.sources.csv_splitter import OPENED_FIELD, cut_into_parts
 from zellige.sources.scratch import materialize
 
 # The texts that exports use for a missing value, besides the empty field.
@@ -25,203 +23,157 @@ NULL_TOKENS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
-_PARSER_OPTIONS = {"escape": '"', "unescapedQuoteHandling": "STOP_AT_DELIMITER"}
-_MAX_HEADER_SPELLINGS = 1_000
+MAX_FILE_BYTES = 512 * 1024 * 1024
 
-# A chunk is a run of whole records that one task can hold: about one input split, or this many rows of a table.
 _CHUNK = ["export", "file", "chunk"]
-_RECORDS_PER_CHUNK = 500_000
-
-# A quote is special only at the start of a field; elsewhere, as in 32" TV, it is an ordinary character.
-_OPENED = r'"(?:[^"]++|"")*+'
-_ENDS_OPEN = rf'^(?:(?:{_OPENED}"|(?!"))[^,]*+,)*+{_OPENED}\z'
-_QUOTED_PART = rf'(?<![^,]){_OPENED}"'
-_BLANK = r"^[ \t]*+\z"
+_RECORDS_PER_CHUNK = 250_000
+_MAX_HEADER_SPELLINGS = 1_000
+_DIALECT = {"escape": '"', "unescapedQuoteHandling": "STOP_AT_DELIMITER"}
 
 
 @dataclass(frozen=True)
 class CsvRecords:
-    """The data records of some exports, and the column names that their headers share."""
+    """The column names that some exports share, and their data records. Blank records are left out.
+
+    `records` has the chunk, whether the record `fits` the header, its `ordinal` among those of its chunk
+    that do, its `fields`, and the text of the `record` at least where it does not fit.
+    """
 
     columns: list[str]
-    _records: DataFrame
+    records: DataFrame
 
     def rows(self, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
         """`export` and the fields as untrimmed text. Short records are padded with nulls."""
-        return self._parse(self._records.where("fits"), ["export"], null_tokens)
+        return self._name_fields(self.records.where("fits"), ["export"], null_tokens)
 
     def numbered_rows(self, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
         """As `rows`, with the `position` from 1 in the export and a `row_id` through all exports by name."""
-        kept = self._records.where("fits")
-        size = F.col("size")
-        offsets = (
-            kept.groupBy("export", "file", "chunk")
-            .agg(F.count("*").alias("size"))
-            .select(
-                "file",
-                "chunk",
-                (F.sum(size).over(Window.partitionBy("export").orderBy("file", "chunk")) - size).alias("in_export"),
-                (F.sum(size).over(Window.orderBy("export", "file", "chunk")) - size).alias("in_all"),
-            )
+        kept = self.records.where("fits")
+        size = F.col("count")
+        offsets = kept.groupBy(_CHUNK).count().select(
+            "file",
+            "chunk",
+            (F.sum(size).over(Window.partitionBy("export").orderBy(_CHUNK)) - size).alias("in_export"),
+            (F.sum(size).over(Window.orderBy(_CHUNK)) - size).alias("in_all"),
         )
         numbered = kept.join(F.broadcast(offsets), ["file", "chunk"]).selectExpr(
-            "in_all + ordinal AS row_id", "export", "in_export + ordinal AS position", "record"
+            "in_all + ordinal AS row_id", "export", "in_export + ordinal AS position", "fields"
         )
-        return self._parse(numbered, ["row_id", "export", "position"], null_tokens)
+        return self._name_fields(numbered, ["row_id", "export", "position"], null_tokens)
 
     def overlong(self) -> DataFrame:
         """`export, record` for the records that have more fields than the header."""
-        return self._records.where("NOT fits").select("export", "record")
+        return self.records.where("NOT fits").select("export", "record")
 
-    def _parse(self, records: DataFrame, keep: list[str], null_tokens: Sequence[str]) -> DataFrame:
+    def _name_fields(self, records: DataFrame, keep: list[str], null_tokens: Sequence[str]) -> DataFrame:
         if reserved := sorted(set(keep) & set(self.columns)):
             raise SchemaError(f"the header uses the reserved names {reserved}")
-        schema = ", ".join(f"field_{index} string" for index in range(len(self.columns)))
         missing = [F.lit(token) for token in ("", *null_tokens)]
-        fields = {name: F.col(f"fields.field_{index}") for index, name in enumerate(self.columns)}
-        return records.withColumn("fields", F.from_csv("record", schema, _PARSER_OPTIONS)).select(
-            *keep, *(F.when(~field.isin(missing), field).alias(name) for name, field in fields.items())
-        )
-
+        fields = {name: F.col(f"fields.{field}") for name, field in zip(self.columns, _fields(len(self.columns)))}
+        return records.select(*keep, *(F.when(~text.isin(missing), text).alias(name) for name, text in fields.items()))
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every file under `folder`, for `assemble_records`."""
-    _require_folder(spark, folder)
-    return _with_origin(spark.read.options(**_TEXT_OPTIONS).text(folder))
 
+def read_exports(spark: SparkSession, paths: Sequence[str], max_file_bytes: int = MAX_FILE_BYTES) -> CsvRecords:
+    """Parse the given files and all files under the given folders. Their headers must agree.
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """As `read_lines`, as a stream whose batches hold whole files."""
-    _require_folder(spark, folder)
-    return _with_origin(spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch).text(folder))
-
-
-def assemble_records(lines: DataFrame) -> CsvRecords:
-    """Check the headers and join the lines of each record. Blank records are skipped.
-
-    The one shuffle is by input split, so no task gets more than a split, however large a file is.
-    What is broadcast here and in `numbered_rows` has one row per split.
+    Nothing is shuffled, except that files over `max_file_bytes` are first cut into parts.
     """
-    line = F.col("line")
-    has_quote = line.contains('"')
-    lines = materialize(
-        lines.select(
-            "*",
-            F.monotonically_increasing_id().alias("slot"),
-            (has_quote & line.rlike(_ENDS_OPEN)).alias("opens"),
-            (~has_quote | F.concat(F.lit('"'), line).rlike(_ENDS_OPEN)).alias("stays_open"),
-        )
-    )
-    first_lines = lines.where("split = 0").groupBy("file").agg(F.min_by("line", "slot").alias("record"))
-    columns = _shared_header(first_lines)
-
-    by_line = Window.partitionBy(_CHUNK).orderBy("split", "slot")
-    records_before = F.count_if(~F.col("opens")).over(by_line.rowsBetween(Window.unboundedPreceding, -1))
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("split", "slot", "line")))["line"], "\n")
-    records = (
-        _chain_quotes(_assign_chunks(lines), by_line)
-        .withColumn("number", records_before)
-        .groupBy(*_CHUNK, "number")
-        .agg(F.rtrim(text, F.lit("\r")).alias("record"))
-    )
-    return CsvRecords(columns, materialize(_data_records(records, len(columns))))
+    if missing := [path for path in paths if not files.exists(spark, path)]:
+        raise MissingInputError(f"the CSV input {missing} does not exist")
+    patterns = [files.literal_pattern(path) for path in paths]
+    is_large = F.col("_metadata.file_size") > max_file_bytes
+    origin = ["_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS line"]
+
+    text = spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True)
+    some_header = text.selectExpr(*origin).where((F.col("split") == 0) & ~_is_blank(F.col("line"))).first()
+    if some_header is None:
+        raise MissingInputError(f"the CSV input {list(paths)} holds no file with a header")
+    width = some_header["line"].count(",") + 1
+
+    whole_files = _parser(spark, width).csv(patterns, recursiveFileLookup=True).where(~is_large)
+    parsed = whole_files.selectExpr("*", "_metadata.file_path AS file", "0L AS chunk")
+    if not (large := text.where(is_large).selectExpr(*origin)).isEmpty():
+        folder, file_ids = cut_into_parts(large)
+        parts = _parser(spark, width).csv(files.literal_pattern(folder))
+        parsed = parsed.unionByName(parts.join(F.broadcast(file_ids), "file_id").drop("file_id"))
+    return _set_headers_apart(parsed, width)
 
 
 def records_in_table(rows: DataFrame, export: str, place: str, record: str) -> CsvRecords:
-    """The records of exports that a table already holds one to a row, the header in `place` 0."""
+    """Parse exports that a table already holds one record to a row, the header in `place` 0."""
     records = rows.select(
         F.col(export).alias("export"),
         F.col(export).alias("file"),
         F.floor(F.col(place) / _RECORDS_PER_CHUNK).alias("chunk"),
-        F.col(place).alias("number"),
+        F.col(place).alias("slot"),
         F.col(record).alias("record"),
     )
-    columns = _shared_header(records.where("number = 0"))
-    return CsvRecords(columns, _data_records(records, len(columns)))
-
-
-def _data_records(records: DataFrame, width: int) -> DataFrame:
-    """Drop headers and blank records, see if each record `fits`, and count those that do per chunk."""
-    record = F.col("record")
-    unquoted = F.when(record.contains('"'), F.regexp_replace(record, _QUOTED_PART, "")).otherwise(record)
-    commas = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(",")))
-    return (
-        records.where(~F.expr("chunk = 0 AND number = 0") & ~record.rlike(_BLANK))
-        .withColumn("fits", commas < width)
-        .withColumn("ordinal", F.count_if("fits").over(Window.partitionBy(_CHUNK).orderBy("number")))
-        .drop("number")
+    columns = _shared_header(records.where("slot = 0").select("record"))
+    return CsvRecords(
+        columns,
+        records.where((F.col("slot") > 0) & ~_is_blank(F.col("record")))
+        .withColumn("fits", _fits(F.col("record"), len(columns)))
+        .withColumn("ordinal", F.count_if("fits").over(Window.partitionBy(_CHUNK).orderBy("slot")))
+        .withColumn("fields", F.from_csv("record", _schema(_fields(len(columns))), _DIALECT)),
     )
 
 
-def _require_folder(spark: SparkSession, folder: str) -> None:
-    if not files.exists(spark, folder):
-        raise MissingInputError(f"the CSV input {folder} does not exist")
+def _fields(width: int) -> list[str]:
+    return [f"field_{index}" for index in range(width)]
 
 
-def _with_origin(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS line")
+def _schema(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} string" for name in names)
 
 
-def _shared_header(first_records: DataFrame) -> list[str]:
-    spellings = first_records.select("record").distinct().limit(_MAX_HEADER_SPELLINGS + 1).collect()
-    if not spellings:
-        raise MissingInputError("the CSV input holds no file with a header")
-    if len(spellings) > _MAX_HEADER_SPELLINGS:
-        raise SchemaError(f"the files start with over {_MAX_HEADER_SPELLINGS} different lines; do they have headers?")
-    headers = sorted(normalize_names(header.replace('"', "").split(",")) for (header,) in spellings)
-    if headers[0] != headers[-1]:
-        raise SchemaError(f"the files have different headers: {headers[0]} and {headers[-1]}")
-    return headers[0]
-
+def _parser(spark: SparkSession, width: int) -> DataFrameReader:
+    """Reads headers as rows, and keeps in `record` the text of rows with too few or too many fields."""
+    options = {**_DIALECT, "multiLine": "true", "columnNameOfCorruptRecord": "record"}
+    return spark.read.schema(_schema([*_fields(width), "record"])).options(**options)
 
-def _chain_quotes(steps: DataFrame, window: WindowSpec) -> DataFrame:
-    """Restate `opens` and `stays_open` for all the text from the start of `window` through each step.
 
-    They say whether a quoted field is open after some text, if none or one was open before it. A step
-    either passes that state on, flips it, or ends in the same state whatever came before.
-    """
-    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-    opens, stays_open, flipped = F.col("opens"), F.col("stays_open"), F.col("flipped")
-    return (
-        steps.withColumn("flipped", F.count_if(opens & ~stays_open).over(so_far) % 2 == 1)
-        .withColumn("forced", F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(so_far))
-        .withColumn("opens", F.coalesce("forced", F.lit(False)) != flipped)
-        .withColumn("stays_open", F.coalesce("forced", F.lit(True)) != flipped)
-        .drop("flipped", "forced")
+def _set_headers_apart(parsed: DataFrame, width: int) -> CsvRecords:
+    """Number the rows as they are scanned. One task reads a whole chunk, so its numbers are consecutive."""
+    record, is_regular = F.col("record"), F.isnull("record")
+    scanned = materialize(
+        parsed.where(is_regular | ~_is_blank(record))
+        .withColumn("fits", is_regular | _fits(record, width))
+        .withColumn("slot", F.monotonically_increasing_id())
+        .withColumn("ordinal", F.when(F.col("fits"), F.monotonically_increasing_id()))
+    )
+    starts = scanned.groupBy("file", "chunk").agg(
+        _export_name(F.col("file")).alias("export"), F.min("slot").alias("header"), F.min("ordinal").alias("zero")
+    )
+    placed = scanned.join(F.broadcast(starts), ["file", "chunk"])
+    header_text = F.coalesce(record, F.array_join(F.array(_fields(width)), ",", ""))
+    return CsvRecords(
+        _shared_header(placed.where("slot = header").select(header_text)),
+        placed.where("slot > header").select(
+            *_CHUNK, "fits", F.expr("ordinal - zero AS ordinal"), F.struct(_fields(width)).alias("fields"), record
+        ),
     )
 
 
-def _assign_chunks(lines: DataFrame) -> DataFrame:
-    """Add each line's `export`, and its `chunk`: the split in which its record starts."""
-    # Lines that only pass the state on have no slot here, and so shrink to one step per split.
-    steps = lines.selectExpr("file", "split", "IF(opens OR NOT stays_open, slot, NULL) AS slot", "opens", "stays_open")
-    splits = (
-        _chain_quotes(steps.distinct(), Window.partitionBy("file", "split").orderBy("slot"))
-        .groupBy("file", "split")
-        .agg(
-            F.expr("coalesce(max_by(opens, slot), false) AS opens"),
-            F.expr("coalesce(max_by(stays_open, slot), true) AS stays_open"),
-            F.expr("min(slot) FILTER (WHERE NOT stays_open) AS closing_slot"),
-        )
-    )
+def _is_blank(record: Column) -> Column:
+    return record.rlike(r"^[ \t\r\n]*+\z")
 
-    in_file = Window.partitionBy("file").orderBy("split")
-    has_record_start = F.expr("IF(NOT starts_open OR closing_slot IS NOT NULL, split, NULL)")
-    borders = (
-        _chain_quotes(splits, in_file)
-        .withColumn("starts_open", F.lag("opens", default=False).over(in_file))
-        .select(
-            "file",
-            "split",
-            _export_name(F.col("file")).alias("export"),
-            "starts_open",
-            "closing_slot",
-            F.max(has_record_start).over(in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_chunk"),
-        )
-    )
-    chunk = F.expr("IF(starts_open AND (closing_slot IS NULL OR slot <= closing_slot), earlier_chunk, split)")
-    return lines.join(F.broadcast(borders), ["file", "split"]).withColumn("chunk", chunk)
+
+def _fits(record: Column, width: int) -> Column:
+    unquoted = F.when(record.contains('"'), F.regexp_replace(record, rf'(?<![^,]){OPENED_FIELD}"', "")).otherwise(record)
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) < width
+
+
+def _shared_header(headers: DataFrame) -> list[str]:
+    spellings = headers.distinct().limit(_MAX_HEADER_SPELLINGS + 1).collect()
+    if not spellings:
+        raise MissingInputError("the CSV input holds no file with a header")
+    if len(spellings) > _MAX_HEADER_SPELLINGS:
+        raise SchemaError(f"the files start with over {_MAX_HEADER_SPELLINGS} different lines; do they have headers?")
+    unmarked = (header.removeprefix("\N{BYTE ORDER MARK}").replace('"', "") for (header,) in spellings)
+    names = sorted(normalize_names(header.split(",")) for header in unmarked)
+    if names[0] != names[-1]:
+        raise SchemaError(f"the files have different headers: {names[0]} and {names[-1]}")
+    return names[0]
 
 
 def _export_name(uri: Column) -> Column:

@@ -1,5 +1,7 @@
 """Questions to the file system that holds a path, be it local, HDFS or an object store."""
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def literal_pattern(path: str) -> str:
+    """`path` for one of Spark's readers, which would take brackets and stars in it as wildcards."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = locate(spark, path)

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from zellige.errors import ConfigurationError
 from zellige.session import runs_locally
@@ -25,25 +25,27 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and return them without their lineage.
-
-    The copy lasts until the enclosing `scratch_scope` ends, or else until the application does.
-    """
+    """Compute `rows` now and return them without their lineage."""
     spark = rows.sparkSession
+    return spark.read.schema(rows.schema).parquet(write_scratch(spark, rows.write.format("parquet")))
+
+
+def write_scratch(spark: SparkSession, writer: DataFrameWriter) -> str:
+    """Write to a new folder that lasts until the enclosing `scratch_scope` ends, or else the application."""
     path = fresh_path(spark, "scratch")
-    rows.write.parquet(path, mode="errorifexists")
+    writer.save(path, mode="errorifexists")
     made = _made_in_scope.get()
     if made is None:
         file_system, location = locate(spark, path)
         file_system.deleteOnExit(location)
     else:
         made.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return path
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free what `materialize` writes inside the block, for jobs that store their results elsewhere."""
+    """Free the scratch folders made inside the block, for jobs that store their results elsewhere."""
     made: list[str] = []
     token = _made_in_scope.set(made)
     try:

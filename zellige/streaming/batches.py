@@ -1,6 +1,5 @@
 """Starting and finishing streams, and storing each batch's output exactly once."""
 
-import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -64,7 +63,7 @@ class BatchedTable:
 def stream_table(folder: TableFolder, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read a table as a stream against its declared schema, picking up the files that are added to it."""
     # A file stream takes a folder or a pattern but not a file, and a table may be either.
-    root = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder.require(table.name).removesuffix(".parquet"))
+    root = files.literal_pattern(folder.require(table.name).removesuffix(".parquet"))
     reader = folder.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{root}[.]parquet")
 

@@ -3,16 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from zellige.errors import MissingInputError
 from zellige.plans.schema import LISTING_COLUMNS, QUARANTINE, STAGING_TABLE
 from zellige.plans.staging import OVERLONG_TABLE, listing_records, name_file_column
 from zellige.session import concurrently
-from zellige.sources.csv_reader import stream_lines
+from zellige.sources import files
 from zellige.sources.tables import TableFolder
 from zellige.streaming.batches import FILES_PER_BATCH, BatchedTable, start_batches
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class StagingStream:
-    """Appends each record of each arriving file to the staging table once, parsed as a batch load does."""
+    """Appends each record of each arriving file to the staging table, once.
+
+    The stream tracks which files are new, and the reader of the batch load parses them. So headers are
+    checked against the listing columns, and a large file is still read by many tasks.
+    """
 
     def __init__(self, output: TableFolder):
         self._output = output
@@ -24,15 +31,20 @@ class StagingStream:
         self, csv_folder: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
     ) -> StreamingQuery:
         """Watch `csv_folder`. Files must be moved into it whole."""
-        lines = stream_lines(self._output.spark, csv_folder, files_per_batch)
-        return start_batches(lines, self.stage_batch, self._output, STAGING_TABLE, interval=interval)
-
-    def stage_batch(self, lines: DataFrame, batch: int) -> None:
-        if lines.isEmpty():
-            return
-        records = listing_records(lines)
-        concurrently(
-            lines.sparkSession,
-            lambda: self.staged.write(batch, name_file_column(records.rows())),
-            lambda: self.overlong.write(batch, name_file_column(records.overlong())),
-        )
+        spark = self._output.spark
+        if not files.exists(spark, csv_folder):
+            raise MissingInputError(f"the CSV input {csv_folder} does not exist")
+        reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        arrivals = reader.load(csv_folder, "binaryFile", _FILE_SCHEMA).where("length > 0").select("path")
+        return start_batches(arrivals, self.stage_batch, self._output, STAGING_TABLE, interval=interval)
+
+    def stage_batch(self, arrivals: DataFrame, batch: int) -> None:
+        """Stage the files whose paths are in `arrivals`; there are at most `files_per_batch`."""
+        spark = self._output.spark
+        if paths := [path for (path,) in arrivals.collect()]:
+            records = listing_records(spark, paths)
+            concurrently(
+                spark,
+                lambda: self.staged.write(batch, name_file_column(records.rows())),
+                lambda: self.overlong.write(batch, name_file_column(records.overlong())),
+            )
