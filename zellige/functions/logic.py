@@ -20,7 +20,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def first_that_holds(conditions: Mapping[str, Column]) -> Column:
     """The name of the first true condition, or null if none is true."""
-    return F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
+    (name, condition), *others = conditions.items()
+    chosen = F.when(condition, name)
+    for name, condition in others:
+        chosen = chosen.when(condition, name)
+    return chosen
 
 
 def all_that_hold(conditions: Mapping[str, Column]) -> Column:

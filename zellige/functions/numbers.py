@@ -38,6 +38,11 @@ def rounded_ratio(dividend: Column, divisor: Column, decimals: int) -> Column:
     return F.rint(F.try_divide(dividend, divisor) * scale) / scale
 
 
+def clamp(number: Column, low: float, high: float) -> Column:
+    """The nearest value from `low` to `high`; `low` for null."""
+    return F.least(F.greatest(number, F.lit(low)), F.lit(high))
+
+
 def band_below(number: Column, limits: Sequence[float], labels: Sequence[str]) -> Column:
     """The label of the first limit that `number` is below; the one extra label takes the rest."""
     conditions = [*(number < limit for limit in limits), number.isNotNull()]

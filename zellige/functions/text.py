@@ -1,12 +1,11 @@
 """Cleaning hand-typed labels and reading hints from free text."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zellige.functions.logic import first_that_holds
-
 # Every character with the Unicode property White_Space. Spark's trim knows only the plain space.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -30,10 +29,7 @@ def is_blank(text: Column) -> Column:
 def resolve_alias(text: Column, aliases: Mapping[str, str]) -> Column:
     """Strip and lower-case a label, and replace it if the whole of it is a key of `aliases`."""
     label = F.lower(strip_space(text))
-    if not aliases:
-        return label
-    replacements = F.create_map(*(F.lit(word) for pair in aliases.items() for word in pair))
-    return F.coalesce(F.try_element_at(replacements, label), label)
+    return F.coalesce(_translate(label, aliases), label) if aliases else label
 
 
 def capitalize_first(text: Column) -> Column:
@@ -47,16 +43,25 @@ def capitalize_words(text: Column) -> Column:
     `initcap` starts words only after a space, so one is lent to every other break and taken back.
     """
     spaced = F.regexp_replace(text, _WORD_BREAK, "$1 ")
-    return F.regexp_replace(F.initcap(spaced), _WORD_BREAK + " ", "$1")
+    capitalized = F.regexp_replace(F.initcap(spaced), _WORD_BREAK + " ", "$1")
+    return F.when(text.rlike(_WORD_BREAK), capitalized).otherwise(F.initcap(text))
 
 
 def label_in_opening_words(text: Column, labels: Sequence[str], words: int) -> Column:
     """The first of `labels` that occurs, in any case, inside one of the opening words of `text`."""
     opening = F.lower(F.regexp_extract(text, rf"(?U)^(?:\s*+\S++){{0,{words}}}", 0))
-    return first_that_holds({label: opening.contains(label.lower()) for label in labels})
+    by_keyword = {label.lower(): label for label in labels}
+    keywords = [re.escape(keyword) for keyword in by_keyword]
+    # Alternatives are tried in order, so each keyword is sought in all the words before the next one is.
+    up_to_a_keyword = "|".join(f".*?(?={keyword})" for keyword in keywords)
+    return _translate(F.regexp_extract(opening, f"(?s)^(?:{up_to_a_keyword})({'|'.join(keywords)})", 1), by_keyword)
 
 
 def distinct_words(text: Column) -> Column:
     """The different runs of letters in `text`, lower-cased; an empty array for null."""
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
     return F.array_distinct(words)
+
+
+def _translate(text: Column, translations: Mapping[str, str]) -> Column:
+    return F.try_element_at(F.create_map(*(F.lit(word) for pair in translations.items() for word in pair)), text)

@@ -2,37 +2,41 @@
 
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zellige.functions.numbers import clamp
 from zellige.models.training import area_band
 from zellige.operators.median_effects import Grouping, MedianEffects
 from zellige.sources.tables import TableFolder
 
 MAX_BEDROOMS = 10
 
+# Areas outside this range are placeholders, or plots whose size says nothing about their rooms.
+_TELLING_AREAS = (10, 1_000)
 _GROUPINGS = (
-    Grouping("by_type", ["type_bien"]),
-    Grouping("by_wide_area_band", ["type_bien", "wide_band"], prior_rows=0.5),
-    Grouping("by_narrow_area_band", ["type_bien", "narrow_band"], prior_rows=3),
+    Grouping("by_type", ["type_bien", "has_area"]),
+    Grouping("by_type_and_size", ["type_bien", "has_area", "area_band"], prior_rows=10),
 )
 
 
 class BedroomModel:
-    """The median of the type, refined by ever narrower bands of area. Counts outside 0 to 10 are typos."""
+    """The area times the type's median bedrooms per area, adjusted by size. Counts outside 0 to 10 are typos."""
+
+    columns = ("nb_chambres", "type_bien", "surface")
 
     def __init__(self, folder: TableFolder):
         self.folder = folder
         self._effects = MedianEffects(folder, _GROUPINGS)
 
     def fit(self, listings: DataFrame) -> Self:
-        self._effects.fit(_with_bands(_usable(listings)), F.col("nb_chambres"))
+        self._effects.fit(_with_area_keys(_usable(listings)), F.col("nb_chambres") / _hundreds_of_m2())
         return self
 
     def predict(self, listings: DataFrame) -> DataFrame:
-        whole = F.greatest(F.least(F.rint("predicted_chambres"), F.lit(MAX_BEDROOMS)), F.lit(0)).cast("bigint")
-        predicted = self._effects.predict(_with_bands(listings), "predicted_chambres")
-        return predicted.withColumn("predicted_chambres", whole).drop("wide_band", "narrow_band")
+        whole = clamp(F.rint(F.col("predicted_chambres") * _hundreds_of_m2()), 0, MAX_BEDROOMS).cast("bigint")
+        predicted = self._effects.predict(_with_area_keys(listings), "predicted_chambres")
+        return predicted.withColumn("predicted_chambres", whole).drop("has_area", "area_band")
 
     def score(self, predictions: DataFrame) -> DataFrame:
         return _usable(predictions).selectExpr(
@@ -44,5 +48,14 @@ def _usable(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("nb_chambres").between(0, MAX_BEDROOMS))
 
 
-def _with_bands(listings: DataFrame) -> DataFrame:
-    return listings.withColumns({"wide_band": area_band(3), "narrow_band": area_band(9)})
+def _has_area() -> Column:
+    return F.coalesce(F.col("surface").between(*_TELLING_AREAS), F.lit(False))
+
+
+def _hundreds_of_m2() -> Column:
+    """One without a usable area; the effects of such listings then stand for whole counts."""
+    return F.when(_has_area(), F.col("surface") / 100).otherwise(1.0)
+
+
+def _with_area_keys(listings: DataFrame) -> DataFrame:
+    return listings.withColumns({"has_area": _has_area(), "area_band": area_band(5)})

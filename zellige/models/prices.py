@@ -5,6 +5,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zellige.functions.numbers import clamp
 from zellige.models.training import area_band
 from zellige.operators.median_effects import Grouping, MedianEffects
 from zellige.sources.tables import TableFolder
@@ -22,6 +23,8 @@ _MAX_EXPONENT = 700.0
 class PriceModel:
     """Price = area x a factor each for the transaction, the type and size, the city and the neighbourhood."""
 
+    columns = ("prix", "surface", "transaction", "type_bien", "ville", "quartier")
+
     def __init__(self, folder: TableFolder):
         self.folder = folder
         self._effects = MedianEffects(folder, _GROUPINGS)
@@ -32,7 +35,7 @@ class PriceModel:
 
     def predict(self, listings: DataFrame) -> DataFrame:
         log_price = F.col("predicted_prix") + _log_area()
-        price = F.exp(F.greatest(F.least(log_price, F.lit(_MAX_EXPONENT)), F.lit(-_MAX_EXPONENT)))
+        price = F.exp(clamp(log_price, -_MAX_EXPONENT, _MAX_EXPONENT))
         predicted = self._effects.predict(_with_area_keys(listings), "predicted_prix")
         return predicted.withColumn("predicted_prix", price).drop("has_area", "area_band")
 

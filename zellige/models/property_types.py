@@ -24,6 +24,8 @@ _HASHED_CLUES = 1 << 14
 class PropertyTypeModel:
     """Naive Bayes, which learns in one pass of counting and scores without a shuffle."""
 
+    columns = ("type_bien", "titre", "surface", "nb_chambres", "nb_salles_bain", "etage")
+
     def __init__(self, folder: TableFolder):
         self.folder = folder
         self._path = f"{folder.root}/naive_bayes"
@@ -43,18 +45,27 @@ class PropertyTypeModel:
         return self
 
     def predict(self, listings: DataFrame) -> DataFrame:
-        """Add `predicted_type`, and `stated_type_probability`: how likely the listing's own type is."""
-        if self._model is None:
-            self._model = PipelineModel.load(self._path)
-        stated = F.get(vector_to_array(F.col("probability")), _type_index(self._model.stages[-1].getLabels()))
-        scored = self._model.transform(_with_clues(listings))
-        return scored.select(*listings.columns, "predicted_type", stated.alias("stated_type_probability"))
+        return self._fitted().transform(_with_clues(listings)).select(*listings.columns, "predicted_type")
+
+    def weigh_titles(self, listings: DataFrame) -> DataFrame:
+        """Add `title_support`: how many times likelier the title alone makes the listing's stated type."""
+        _, bayes, naming = self._fitted().stages
+        stated = _type_index(naming.getLabels())
+        prior = F.exp(F.get(F.lit(bayes.pi.toArray().tolist()), stated))
+        support = F.get(vector_to_array(F.col("probability")), stated) / prior
+        scored = self._fitted().transform(listings.withColumn("clues", distinct_words(F.col("titre"))))
+        return scored.select(*listings.columns, support.alias("title_support"))
 
     def score(self, predictions: DataFrame) -> DataFrame:
         return _labelled(predictions).selectExpr(
             "count(*) AS listings", "avg(int(predicted_type = type_bien)) AS accuracy"
         )
 
+    def _fitted(self) -> PipelineModel:
+        if self._model is None:
+            self._model = PipelineModel.load(self._path)
+        return self._model
+
 
 def _labelled(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("type_bien") != "")

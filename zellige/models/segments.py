@@ -74,8 +74,11 @@ class SegmentModel:
         cells = points.groupBy(cell).agg(F.array(*map(F.avg, FEATURES)).alias("point"), F.count("*").alias("weight"))
         with scratch_scope(points.sparkSession):
             stored = materialize(cells.select("point", "weight"))
-            fitted = self._kmeans.fit(stored.withColumn("features", array_to_vector(F.col("point"))))
-        return {segment: centre.tolist() for segment, centre in enumerate(fitted.clusterCenters(), start=1)}
+            centres = [row["point"] for row in stored.take(self._kmeans.getK() + 1)]
+            if len(centres) > self._kmeans.getK():
+                fitted = self._kmeans.fit(stored.withColumn("features", array_to_vector(F.col("point"))))
+                centres = [centre.tolist() for centre in fitted.clusterCenters()]
+        return dict(enumerate(sorted(centres), start=1))
 
 
 def _standardize(properties: DataFrame, scaling: list[tuple[str, float | None, float | None]]) -> DataFrame:

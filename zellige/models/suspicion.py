@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zellige.functions.logic import first_that_holds
-from zellige.functions.numbers import parse_number
+from zellige.functions.numbers import clamp, parse_number
 from zellige.functions.text import strip_space
 from zellige.models.bedrooms import BedroomModel
 from zellige.models.prices import PriceModel
@@ -18,7 +18,7 @@ from zellige.models.property_types import PropertyTypeModel
 from zellige.operators.impute import drop_incomplete, overall_median
 from zellige.operators.joins import lookup
 from zellige.operators.outliers import find_fences, within_all
-from zellige.plans.rules import OUTLIER_COLUMNS
+from zellige.plans.rules import OUTLIER_COLUMNS, fill_transaction_from_price, fill_type_from_title
 from zellige.session import concurrently
 from zellige.sources.scratch import materialize
 from zellige.sources.tables import TableFolder
@@ -41,44 +41,66 @@ def suspicion_scores(listings: DataFrame, models: TableFolder) -> DataFrame:
     Returns the ids, the five `<part>_surprise` columns, their sum `score`, the largest as `main_reason`,
     `within_fences`, and `suspicious`: a high score that the outlier filter would let through.
     """
-    prices, bedrooms, types, places, fences = concurrently(
-        listings.sparkSession,
-        lambda: PriceModel(models.subfolder("prices")).fit(listings),
-        lambda: BedroomModel(models.subfolder("bedrooms")).fit(listings),
-        lambda: PropertyTypeModel(models.subfolder("property_types")).fit(listings),
-        lambda: _place_rarity(listings),
-        lambda: find_fences(listings, OUTLIER_COLUMNS),
-    )
-    priced = prices.predict(listings).withColumn("price_gap", F.abs(F.log("prix") - F.log("predicted_prix")))
-    usual_gap = max(overall_median(priced, "price_gap") or 0, _LEAST_LOG_PRICE_GAP)
-    judged = types.predict(bedrooms.predict(priced)).withColumn("place", _place())
-
-    area_in_title = parse_number(F.translate(F.regexp_extract("titre", _AREA_IN_TITLE, 1), ",", "."))
+    gaps = materialize(_gaps(listings, models))
+    usual_price_gap = max(overall_median(gaps, "price_gap") or 0, _LEAST_LOG_PRICE_GAP)
     parts = {
-        "price": F.when(F.col("prix") <= 0, _MAX_SURPRISE).otherwise(F.col("price_gap") * math.log(2) / usual_gap),
-        "area": F.when(F.col("surface") <= 0, _MAX_SURPRISE).otherwise(
-            F.abs(F.log(area_in_title) - F.log("surface")) / _LOG_AREA_GAP
-        ),
-        "rooms": F.abs(F.col("nb_chambres") - F.col("predicted_chambres")) / _BEDROOM_GAP,
+        "price": F.col("price_gap") * math.log(2) / usual_price_gap,
+        "area": F.col("area_gap") / _LOG_AREA_GAP,
+        "rooms": F.col("bedroom_gap") / _BEDROOM_GAP,
         "place": F.col("rarity"),
-        "type": -F.log(F.col("stated_type_probability") + math.exp(-_MAX_SURPRISE)),
+        "type": -F.log(F.col("title_support") + math.exp(-_MAX_SURPRISE)),
     }
     surprises = {part: F.col(f"{part}_surprise") for part in parts}
-    score, largest = sum(surprises.values()), F.greatest(*surprises.values())
-    main_reason = first_that_holds({part: (surprise == largest) & (largest > 0) for part, surprise in surprises.items()})
+    largest = F.greatest(*surprises.values())
+    main_reason = first_that_holds({part: surprise == largest for part, surprise in surprises.items()})
     return (
-        lookup(judged, places, ["ville", "place"], keys_from=listings.withColumn("place", _place()))
-        .select(
+        gaps.select(
             "row_id",
             "annonce_id",
-            *(_bounded(surprise).alias(f"{part}_surprise") for part, surprise in parts.items()),
-            within_all(fences).alias("within_fences"),
+            *(clamp(surprise, 0.0, _MAX_SURPRISE).alias(f"{part}_surprise") for part, surprise in parts.items()),
+            "within_fences",
         )
-        .withColumns({"score": score, "main_reason": main_reason})
+        .withColumns({"score": sum(surprises.values()), "main_reason": F.when(largest > 0, main_reason)})
         .withColumn("suspicious", F.col("within_fences") & (F.col("score") >= SUSPICIOUS_FROM))
     )
 
 
+def _gaps(listings: DataFrame, models: TableFolder) -> DataFrame:
+    """How far each value is from what the others predict; null where that is unknown, which is no surprise."""
+    filled = _with_labels_filled(listings)
+    prices, bedrooms, types, places, fences = concurrently(
+        listings.sparkSession,
+        lambda: PriceModel(models.subfolder("prices")).fit(filled),
+        lambda: BedroomModel(models.subfolder("bedrooms")).fit(filled),
+        lambda: PropertyTypeModel(models.subfolder("property_types")).fit(listings),
+        lambda: _place_rarity(listings),
+        lambda: find_fences(listings, OUTLIER_COLUMNS),
+    )
+    judged = bedrooms.predict(prices.predict(_with_labels_filled(types.weigh_titles(listings))))
+    area_in_title = parse_number(F.translate(F.regexp_extract("titre", _AREA_IN_TITLE, 1), ",", "."))
+    bedroom_gap = F.when(F.col("type_bien") != "", F.abs(F.col("nb_chambres") - F.col("predicted_chambres")))
+    return lookup(judged, places, ["ville", "place"], keys_from=filled).select(
+        "row_id",
+        "annonce_id",
+        _log_gap(F.col("prix"), F.col("predicted_prix")).alias("price_gap"),
+        _log_gap(F.col("surface"), area_in_title).alias("area_gap"),
+        bedroom_gap.alias("bedroom_gap"),
+        "rarity",
+        "title_support",
+        within_all(fences).alias("within_fences"),
+    )
+
+
+def _with_labels_filled(listings: DataFrame) -> DataFrame:
+    """Fill labels as cleaning would, so that an unlabelled rent is not judged as a sale."""
+    return fill_transaction_from_price(fill_type_from_title(listings)).withColumn("place", _place())
+
+
+def _log_gap(stated: Column, expected: Column) -> Column:
+    """A price or area that is not positive is as far off as can be."""
+    return F.when(stated <= 0, _MAX_SURPRISE).otherwise(F.abs(F.log(stated) - F.log(expected)))
+
+
 def _place() -> Column:
     return F.lower(strip_space(F.col("quartier")))
 
@@ -89,8 +111,3 @@ def _place_rarity(listings: DataFrame) -> DataFrame:
     sizes = materialize(located.groupBy("ville", _place().alias("place")).agg(F.count("*").cast("double").alias("size")))
     typical = sizes.groupBy("ville").agg(F.expr("sum(size * size) / sum(size) AS typical_size"))
     return materialize(lookup(sizes, typical, ["ville"]).selectExpr("ville", "place", "ln(typical_size / size) AS rarity"))
-
-
-def _bounded(surprise: Column) -> Column:
-    """An unknown value is no surprise."""
-    return F.least(F.greatest(surprise, F.lit(0.0)), F.lit(_MAX_SURPRISE))

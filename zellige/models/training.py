@@ -1,6 +1,7 @@
 """The rows that models learn from, and the routine that trains, stores and scores a model."""
 
 import logging
+from collections.abc import Sequence
 from typing import Protocol, Self
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ class ListingModel(Protocol):
     """A model that lives in a folder: `fit` stores it there, and `predict` needs nothing else."""
 
     folder: TableFolder
+    columns: Sequence[str]
 
     def fit(self, listings: DataFrame) -> Self:
         """Learn from the listings whose target is usable."""
@@ -33,19 +35,19 @@ class ListingModel(Protocol):
         """One row that says how good the predictions are where the target is usable."""
 
 
-def learning_rows(export: DataFrame, held_out_from: str = HELD_OUT_FROM) -> DataFrame:
-    """One stored row per listing, with standard labels. The latest listings are marked `held_out`.
+def learning_rows(export: DataFrame, columns: Sequence[str], held_out_from: str = HELD_OUT_FROM) -> DataFrame:
+    """Store `columns` of each listing, with standard labels. The latest listings are marked `held_out`.
 
     Splitting by date tests a model as it is used, on listings newer than all it has seen.
     """
     is_recent = parse_iso_date(F.col("date_publication")) >= F.lit(held_out_from).cast("date")
     listings = standardize_labels(first_of_each_listing(export))
-    return materialize(listings.withColumn("held_out", F.coalesce(is_recent, F.lit(False))))
+    return materialize(listings.select("row_id", F.coalesce(is_recent, F.lit(False)).alias("held_out"), *columns))
 
 
 def train_and_predict(model: ListingModel, export: DataFrame) -> DataFrame:
     """Fit on the listings not held out, report and store the held-out score, and predict for all."""
-    listings = learning_rows(export)
+    listings = learning_rows(export, model.columns)
     predictions = model.fit(listings.where("NOT held_out")).predict(listings)
     score = model.folder.replace(SCORE_TABLE, model.score(predictions.where("held_out"))).rows.first()
     logger.info("%s on held-out listings: %s", type(model).__name__, score.asDict())

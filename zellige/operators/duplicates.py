@@ -14,9 +14,9 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Keep each key's first row along `order`.
 
     Spark plans this as a group limit that runs before the shuffle too, so every task sends on one
-    row per key and a hot key does no harm.
+    row per key and a hot key does no harm. Leading with the hash spares the sort most text comparisons.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order))
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from zellige.operators.joins import lookup
 from zellige.operators.quantiles import group_quantiles
-from zellige.sources.scratch import scratch_scope
+from zellige.sources.scratch import materialize, scratch_scope
 from zellige.sources.tables import TableFolder
 
 
@@ -34,12 +34,13 @@ class MedianEffects:
 
     def fit(self, rows: DataFrame, target: Column) -> None:
         """Store each grouping's effects. Rows with a null target are ignored."""
+        keys = list(dict.fromkeys(key for grouping in self.groupings for key in grouping.keys))
         with scratch_scope(rows.sparkSession):
+            cells = materialize(rows.groupBy(*keys, _two_decimals(target).alias("_target")).count())
             for fitted, grouping in enumerate(self.groupings):
-                # Two decimals are plenty, and let the exact median be found in a single scan.
-                residual = F.rint((target - F.col("_sum")) * 100) / 100
-                residuals = self._add_effects(rows, self.groupings[:fitted], "_sum").withColumn("_residual", residual)
-                medians = group_quantiles(residuals, grouping.keys, ["_residual"], {"median": 0.5})
+                residual = _two_decimals(F.col("_target") - F.col("_sum"))
+                residuals = self._add_effects(cells, self.groupings[:fitted], "_sum").withColumn("_residual", residual)
+                medians = group_quantiles(residuals, grouping.keys, ["_residual"], {"median": 0.5}, weight="count")
                 trust = F.col("value_count") / (F.col("value_count") + grouping.prior_rows)
                 effects = medians.select(*grouping.keys, (F.col("median") * trust).alias("effect"))
                 self.folder.replace(grouping.name, effects)
@@ -56,3 +57,8 @@ class MedianEffects:
             joined = lookup(summed, effects, grouping.keys, nulls_match=True, keys_from=rows)
             summed = joined.withColumn(name, F.col(name) + F.coalesce("effect", F.lit(0.0))).drop("effect")
         return summed
+
+
+def _two_decimals(number: Column) -> Column:
+    """So rounded, rows shrink to counted cells, and each exact median is found in a single scan."""
+    return F.rint(number * 100) / 100

@@ -1,12 +1,12 @@
 """Operators over one order of a whole table, without moving the table to a single task.
 
-The table is sorted into ranges. Each range is worked on by itself, and a summary of one row per
-range carries counts or values across the borders.
+The table is sorted into ranges. Each range numbers its own rows, and the sizes of the ranges, one per
+shuffle task, say where its numbers start.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zellige.sources.scratch import materialize
@@ -45,36 +45,3 @@ def first_rows(rows: DataFrame, order: Order, count: int, numbered_by: Order | N
     """
     position = F.row_number().over(Window.orderBy(*(numbered_by or order)))
     return rows.orderBy(*order).limit(count).select(position.cast("bigint").alias("position"), "*")
-
-
-def fill_from_neighbours(
-    rows: DataFrame, column: str, order: Order, *, forward: str | None = None, backward: str | None = None
-) -> DataFrame:
-    """Add copies of `column` whose nulls take the nearest known value, over gaps of any length.
-
-    The copy named `forward` takes it from earlier rows along `order`, `backward` from later ones.
-    """
-    directions = {name: sort for name, sort in ((forward, F.asc), (backward, F.desc)) if name}
-    ranged = sort_into_ranges(rows, order)
-
-    known_slot = F.when(F.col(column).isNotNull(), F.col(SLOT))
-    handed_on = {forward: F.max_by(column, known_slot), backward: F.min_by(column, known_slot)}
-    borders = ranged.groupBy(RANGE).agg(*(handed_on[name].alias(name) for name in directions))
-    carried = borders.select(
-        RANGE,
-        *(
-            _last_known(name, Window.orderBy(sort(RANGE)), -1).alias(f"_carried_{name}")
-            for name, sort in directions.items()
-        ),
-    )
-
-    in_range = Window.partitionBy(RANGE)
-    filled = {
-        name: F.coalesce(_last_known(column, in_range.orderBy(sort(SLOT)), 0), f"_carried_{name}")
-        for name, sort in directions.items()
-    }
-    return ranged.join(F.broadcast(carried), RANGE).withColumns(filled).drop(SLOT, *carried.columns)
-
-
-def _last_known(column: str, window: WindowSpec, until: int) -> Column:
-    return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, until))

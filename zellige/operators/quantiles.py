@@ -19,8 +19,10 @@ from zellige.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# The first scan makes this many slices per factor of e; each later one makes this many of a slice.
-_SLICES = 20_000
+# The first scan makes this many slices per factor of e, which is enough to tell half years apart.
+_SLICES = 5_000
+# Each later scan cuts an interval into this many parts, so three use up the precision of a double.
+_PARTS = 65_536
 
 
 @dataclass(frozen=True)
@@ -40,17 +42,18 @@ def column_quantiles(
     as many times as its column `weight` says.
     """
     values = _long_form(rows, columns, [], weight)
-    search = _first_scan(values, [COLUMN_NAME], probabilities)
+    search = _first_scan(values, ["_column"], probabilities)
     counts, ranked = dict.fromkeys(columns, 0), {}
     while True:
         targets = search.collect()
         for target in targets:
-            counts[target[COLUMN_NAME]] = target["value_count"]
-            ranked[target[COLUMN_NAME], target["_rank"]] = target["_found"]
+            column = columns[target["_column"]]
+            counts[column] = target["value_count"]
+            ranked[column, target["_rank"]] = target["_found"]
         unsettled = [target for target in targets if target["_found"] is None]
         if not unsettled:
             break
-        search = _finer_scan(values, [COLUMN_NAME], literal_table(rows.sparkSession, unsettled, search.schema))
+        search = _finer_scan(values, ["_column"], literal_table(rows.sparkSession, unsettled, search.schema))
 
     def quantile(column: str, probability: float) -> float | None:
         if not counts[column]:
@@ -70,6 +73,7 @@ def group_quantiles(
     by: Sequence[str],
     columns: Sequence[str],
     probabilities: Mapping[str, float],
+    weight: str | None = None,
     interpolate: bool = True,
 ) -> DataFrame:
     """Exact quantiles per group: `*by, column_name, value_count` and one column per probability.
@@ -77,8 +81,8 @@ def group_quantiles(
     Null is a group of its own, and a group without values in a column has no row for it. Without
     `interpolate`, a quantile that falls between two values is the lower one.
     """
-    keys = [*by, COLUMN_NAME]
-    values = _long_form(rows, columns, by, None)
+    keys = [*by, "_column"]
+    values = _long_form(rows, columns, by, weight)
     is_settled = F.col("_found").isNotNull()
 
     targets, unsettled = _store_targets(_first_scan(values, keys, probabilities))
@@ -89,41 +93,41 @@ def group_quantiles(
 
     def quantile(probability: float) -> Column:
         position = _position(probability)
-        below = F.max(F.when(F.col("_rank") == F.floor(position), F.col("_found")))
-        above = F.max(F.when(F.col("_rank") == F.ceil(position), F.col("_found")))
-        return below + (above - below) * (position - F.floor(position)) if interpolate else below
+        below, above = (f"max(IF(_rank = {rounded}({position}), _found, NULL))" for rounded in ("floor", "ceil"))
+        return F.expr(f"{below} + ({above} - {below}) * ({position} % 1)" if interpolate else below)
 
-    return settled.groupBy(*keys, "value_count").agg(*(quantile(p).alias(name) for name, p in probabilities.items()))
+    groups = settled.groupBy(*by, F.lit(list(columns))[F.col("_column")].alias(COLUMN_NAME), "value_count")
+    return groups.agg(*(quantile(probability).alias(name) for name, probability in probabilities.items()))
 
 
 def _long_form(rows: DataFrame, columns: Sequence[str], by: Sequence[str], weight: str | None) -> DataFrame:
-    """One row per known value, with the logarithmic slice that it falls in."""
-    pairs = [part for column in columns for part in (F.lit(column), F.col(column).cast("double"))]
+    """One row per known value, with the number of its column and the logarithmic slice that it falls in."""
+    values = ", ".join(f"double(`{column}`)" for column in columns)
     return (
         rows.select(
             *by,
             (F.col(weight) if weight else F.lit(1)).alias("_weight"),
-            F.stack(F.lit(len(columns)), *pairs).alias(COLUMN_NAME, "_value"),
+            F.expr(f"posexplode(array({values})) AS (_column, _value)"),
         )
         .where("_value IS NOT NULL AND NOT isnan(_value)")
         .withColumn("_slice", F.expr(f"floor(signum(_value) * log1p(abs(_value)) * {_SLICES})"))
     )
 
 
-def _position(probability: float) -> Column:
+def _position(probability: float) -> str:
     if not 0 <= probability <= 1:
         raise ValueError(f"probability {probability} is not between 0 and 1")
-    return (F.col("value_count") - 1) * float(probability)
+    return f"((value_count - 1) * {float(probability)!r}D)"
 
 
 def _first_scan(values: DataFrame, keys: list[str], probabilities: Mapping[str, float]) -> DataFrame:
     """One target per group and wanted rank, with the slice that holds the rank."""
     positions = [_position(probability) for probability in probabilities.values()]
-    ranks = F.array_distinct(F.array(*map(F.floor, positions), *map(F.ceil, positions)))
-    slices = _count_slices(values, keys, "_slice")
-    counted = slices.withColumn("value_count", F.sum("_size").over(Window.partitionBy(*keys)))
-    wanted = counted.select("*", F.explode(ranks).alias("_rank"))
-    return _targets(wanted, keys, F.col("_rank"))
+    holds_a_rank = " OR ".join(f"{position} > _before - 1 AND {position} < _before + _size" for position in positions)
+    ranks = ", ".join(f"floor({position}), ceil({position})" for position in positions)
+    slices = _count_slices(values, keys, "_slice").withColumnRenamed("_total", "value_count")
+    wanted = slices.where(holds_a_rank).selectExpr("*", f"explode(array_distinct(array({ranks}))) AS _rank")
+    return _targets(wanted, keys, "_rank")
 
 
 def _finer_scan(values: DataFrame, keys: list[str], targets: DataFrame) -> DataFrame:
@@ -131,28 +135,32 @@ def _finer_scan(values: DataFrame, keys: list[str], targets: DataFrame) -> DataF
     inside = (
         lookup(values, targets, [*keys, "_slice"], how="inner", nulls_match=True)
         .where("_value BETWEEN _low AND _high")
-        .withColumn("_part", F.expr(f"floor((_value - _low) / (_high - _low) * {_SLICES})"))
+        .withColumn("_part", F.expr(f"floor((_value - _low) / (_high - _low) * {_PARTS})"))
     )
     parts = _count_slices(inside, [*keys, "_slice", "value_count", "_rank", "_offset"], "_part")
-    return _targets(parts, keys, F.col("_offset"))
+    return _targets(parts, keys, "_offset")
 
 
 def _count_slices(values: DataFrame, keys: list[str], slice_column: str) -> DataFrame:
-    running = Window.partitionBy(*keys).orderBy(slice_column).rowsBetween(Window.unboundedPreceding, 0)
+    in_order = f"PARTITION BY {', '.join(f'`{key}`' for key in keys)} ORDER BY {slice_column}"
     return (
         values.groupBy(*keys, slice_column)
-        .agg(F.sum("_weight").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high"))
-        .withColumn("_before", F.sum("_size").over(running) - F.col("_size"))
+        .agg(F.expr("sum(_weight) AS _size"), F.expr("min(_value) AS _low"), F.expr("max(_value) AS _high"))
+        .selectExpr(
+            "*",
+            f"sum(_size) OVER ({in_order} ROWS UNBOUNDED PRECEDING) - _size AS _before",
+            f"sum(_size) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _total",
+        )
     )
 
 
-def _targets(slices: DataFrame, keys: list[str], rank: Column) -> DataFrame:
+def _targets(slices: DataFrame, keys: list[str], rank: str) -> DataFrame:
     """Keep the slice that holds `rank`. The value is found if it is the slice's least, greatest or only one."""
-    found = F.expr("CASE WHEN _offset = 0 OR _low = _high THEN _low WHEN _offset = _size - 1 THEN _high END")
+    found = F.expr("CASE WHEN _offset = 0 OR _low = _high THEN _low WHEN _offset = _size - 1 THEN _high END AS _found")
     return (
-        slices.withColumn("_offset", rank - F.col("_before"))
+        slices.withColumn("_offset", F.expr(f"{rank} - _before"))
         .where("_offset >= 0 AND _offset < _size")
-        .select(*keys, "value_count", "_rank", "_slice", "_offset", "_low", "_high", found.alias("_found"))
+        .select(*keys, "value_count", "_rank", "_slice", "_offset", "_low", "_high", found)
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zellige.functions.logic import first_that_holds
-from zellige.operators import duplicates, impute, ordering, outliers
+from zellige.operators import duplicates, gaps, impute, ordering, outliers
 from zellige.operators.joins import measured
 from zellige.plans import cleaning, rules
 from zellige.plans.rules import LABEL_COLUMNS, OUTLIER_COLUMNS, ROOM_COLUMNS, WHOLE_NUMBER_COLUMNS
@@ -58,9 +58,7 @@ def fill_missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def forward_backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing dates from the previous and from the next dated row in file order."""
     rows = inputs.export(spark, data_dir).select("row_id", "date_publication")
-    filled = ordering.fill_from_neighbours(
-        rows, "date_publication", ["row_id"], forward="forward_date", backward="backward_date"
-    )
+    filled = gaps.fill_from_neighbours(rows, "date_publication", "row_id", forward="forward_date", backward="backward_date")
     return filled.drop("date_publication").withColumn("filled_date", F.coalesce("forward_date", "backward_date"))
 
 

@@ -10,6 +10,7 @@ from zellige.models.segments import SegmentModel, properties_for_sale
 from zellige.models.suspicion import suspicion_scores
 from zellige.models.training import learning_rows, train_and_predict
 from zellige.plans.dashboards import daily_counts_by_city
+from zellige.plans.schema import LISTING_COLUMNS
 from zellige.queries import inputs
 from zellige.sources.scratch import materialize
 
@@ -45,4 +46,5 @@ def listing_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspicious_listing_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score how implausible each listing's price, area, rooms, place and title are together."""
-    return suspicion_scores(learning_rows(inputs.export(spark, data_dir)), inputs.output(spark, output_dir))
+    listings = learning_rows(inputs.export(spark, data_dir), LISTING_COLUMNS)
+    return suspicion_scores(listings, inputs.output(spark, output_dir))
