@@ -37,6 +37,9 @@ CHOICES = {
     "etage": [0.0, -0.0, -0.4, 0.5, 4.0, 1e19, None],
     "annee_construction": [2004.0, 2004.0, 2005.0, 2030.0, 0.0, 20015.0, None, None],
 }
+REGIONS = {"Casablanca": "Côte", "Rabat": "Côte", "Fès": "Plaine", "Rif": "Monts", "Raf": "Monts"}
+DELAYS = [timedelta(0), timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(days=20)]
+UNIT_PRICES = [6250.0, 6250.01, 37.5, 0.0, -9.0, None]
 NUMBER_TEXTS = ["8.5e1", " 90.\t", ".5", "+3", "03", "12d", "1 200", "85,5", "0x50", "٩٥", "1e999", "Infinity", "N/A"]
 
 
@@ -46,7 +49,7 @@ def write_awkward_tables(directory, seed=7, size=600):
         schema.EXPORT: [[row_id * 977 - 5000, *_listing(generator)] for row_id in range(size)],
         schema.FEED: _feed(generator, size),
         CSV_RECORDS: _csv_records(generator, size),
-        schema.REGIONS: [["Casablanca", "Côte"], ["Rabat", "Côte"], ["Fès", "Plaine"], ["Rif", "Monts"], ["Raf", "Monts"]],
+        schema.REGIONS: list(REGIONS.items()),
         **_warehouse(generator, size),
     }
     for table, rows in tables.items():
@@ -65,12 +68,14 @@ def _feed(generator, size):
     messages = []
     for maj_id in generator.sample(range(10 * size), size):
         saved = datetime(2024, 3, 28) + timedelta(hours=generator.randrange(300))
-        delay = generator.choice([timedelta(0), timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(20)])
+        delay = generator.choice(DELAYS)
         listing = _listing(generator)
         if generator.random() < 0.1:
             listing[1] = generator.choice(["2024-02-30", "15/01/2024", "2024-1-5", "2024", "2024-03-01 ", "0000-01-01"])
-        is_resent = messages and generator.random() < 0.1
-        messages.append([maj_id, *generator.choice(messages)[1:]] if is_resent else [maj_id, saved + delay, saved, *listing])
+        if messages and generator.random() < 0.1:
+            messages.append([maj_id, *generator.choice(messages)[1:]])
+        else:
+            messages.append([maj_id, saved + delay, saved, *listing])
     return messages
 
 
@@ -100,13 +105,17 @@ def _warehouse(generator, size):
         [3 * i, pick(["Casablanca", "Rabat", "Fès", "Ifrane", "", None]), pick(["Anfa", "", None, *"ÉZabc"])]
         for i in range(50)
     ]
-    properties = [
-        [
-            *(2 * i, pick(["Appartement", "Villa", None]), pick([80.0, 80.0, 150.0, 0.0, None])),
-            *(pick(["Petit", "Petit", "Moyen", "nan", None]), pick([2, None]), 2, 0, pick([2004, None]), pick([22, None])),
-        ]
-        for i in range(size // 3)
+    property_choices = [
+        ["Appartement", "Villa", None],
+        [80.0, 80.0, 150.0, 0.0, None],
+        ["Petit", "Petit", "Moyen", "nan", None],
+        [2, None],
+        [2],
+        [0],
+        [2004, None],
+        [22, None],
     ]
+    properties = [[2 * i, *map(pick, property_choices)] for i in range(size // 3)]
     dimensions = {
         schema.DIM_DATE: dates + dates[:5],
         schema.DIM_LOCATION: places,
@@ -120,7 +129,7 @@ def _warehouse(generator, size):
         return pick([members[0][0]] * 7 + [pick(members)[0]] * 12 + [None, just_past_the_last])
 
     facts = [
-        [f"A{2 * i}", *map(key, dimensions.values()), pick(CHOICES["prix"]), pick([6250.0, 6250.01, 37.5, 0.0, -9.0, None])]
+        [f"A{2 * i}", *map(key, dimensions.values()), pick(CHOICES["prix"]), pick(UNIT_PRICES)]
         for i in range(size)
     ]
     return {**dimensions, schema.FACT: facts}

@@ -2,16 +2,19 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import export_of
+from tests.support import export_of, rows_of
 from zellige import cli
 from zellige.errors import DataQualityError, MissingInputError, SchemaError
-from zellige.plans.schema import STAR_TABLES
+from zellige.plans.repair import BROKEN_FACTS_TABLE
+from zellige.plans.schema import FACT, NAMESPACE, QUARANTINE, STAR_TABLES
 from zellige.plans.staging import quality_gate
 from zellige.queries import checks, dashboards
 from zellige.sources.tables import TableFolder
 
 
-@pytest.mark.parametrize("check", [checks.staging_quality_gate, checks.enforce_primary_key, checks.enforce_foreign_keys])
+@pytest.mark.parametrize(
+    "check", [checks.staging_quality_gate, checks.enforce_primary_key, checks.enforce_foreign_keys]
+)
 def test_strict_checks_raise_with_examples(spark, awkward_dir, check):
     with pytest.raises(DataQualityError, match="for example"):
         check(spark, awkward_dir, strict=True)
@@ -29,6 +32,14 @@ def test_every_row_is_either_valid_or_rejected(spark, awkward_dir, folder):
         assert valid.dropna(subset=table.required).count() == valid.count()
 
 
+def test_a_repair_loses_no_fact_and_leaves_no_spare_member(spark, awkward_dir, folder):
+    kept = checks.warehouse_repair(spark, awkward_dir, folder.root)
+    quarantined = folder.subfolder(QUARANTINE).read(BROKEN_FACTS_TABLE)
+    stored = TableFolder(spark, awkward_dir).read(FACT)
+    assert rows_of(kept.select(FACT.key).union(quarantined.select(FACT.key))) == rows_of(stored.select(FACT.key))
+    assert checks.unused_dimension_members(spark, folder.subfolder(NAMESPACE).root).isEmpty()
+
+
 def test_the_gate_passes_sound_rows_and_needs_every_column(spark):
     export = export_of(spark, [{}, {"prix": 0.0}])
     assert [rule["passed"] for rule in quality_gate(export, strict=True).collect()] == [True] * 8

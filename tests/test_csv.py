@@ -80,7 +80,8 @@ def test_records_in_a_table_are_parsed_the_same_way(spark):
 
 @pytest.mark.parametrize("max_file_bytes", [0, 1000])
 def test_windows_line_ends_and_byte_order_mark(spark, tmp_path, max_file_bytes):
-    paths = write_files(tmp_path, {"w.csv": '\N{BYTE ORDER MARK}"a",b\r\n1,"x\ny"\r\n\r\n2,z\r\n3,\r\n', "empty.csv": ""})
+    text = '\N{BYTE ORDER MARK}"a",b\r\n1,"x\ny"\r\n\r\n2,z\r\n3,\r\n'
+    paths = write_files(tmp_path, {"windows.csv": text, "empty.csv": ""})
     rows = read_exports(spark, paths, max_file_bytes).rows()
     assert rows_of(rows.select("a", "b")) == [("1", "x\ny"), ("2", "z"), ("3", None)]
 

@@ -13,7 +13,7 @@ from zellige.plans import warehouse
 from zellige.plans.cleaning import clean, run_cleaning, store_cleaned
 from zellige.plans.etl import run_etl
 from zellige.plans.publishing import publish_tables
-from zellige.plans.rules import CORRECTED, STANDARD
+from zellige.plans.rules import STANDARD
 from zellige.plans.schema import (
     CLEANED_TABLE,
     DERIVED_COLUMNS,
@@ -160,7 +160,8 @@ def test_extra_columns_other_date_formats_and_corrected_rules(spark, tmp_path, f
     (tmp_path / "export.csv").write_text("\n".join(records))
     options = ["--corrected", "--date-pattern", "dd/MM/yyyy"]
     assert cli.main(["etl", str(tmp_path / "export.csv"), folder.root, *options], spark) == 0
-    facts = Star(folder.subfolder(NAMESPACE).read).flat().select("annonce_id", "date_publication", "etage", "cat_surface")
+    star = Star(folder.subfolder(NAMESPACE).read)
+    facts = star.flat().select("annonce_id", "date_publication", "etage", "cat_surface")
     assert rows_of(facts) == [("A", "2024-01-15", 1, None), ("B", "2024-01-16", 5, None)]
     set_aside = folder.subfolder(QUARANTINE).read(warehouse.UNLOADABLE_TABLE)
     assert rows_of(set_aside.select("agence", "annee_construction", "null_columns")) == [("Rif", 1980, "ville")]

@@ -59,8 +59,8 @@ def test_blank_text(check):
 
 def test_numbers_are_read_strictly(check):
     valid = {"3.0": 3.0, "03": 3.0, "90.": 90.0, ".5": 0.5, "+6500": 6500.0, "8.5e5": 850000.0, " -1E-2\t": -0.01}
-    junk = ["12d", "2f", "1 200", "85,5", "0x50", "٩٥", "1e999", "NaN", "Infinity", ".", "1e", "5\n", f"5{NBSP}", "", None]
-    check(numbers.parse_number, "string", valid | dict.fromkeys(junk))
+    junk = ["12d", "2f", "1 200", "85,5", "0x50", "٩٥", "1e999", "NaN", "Infinity", ".", "1e", "5\n", f"5{NBSP}"]
+    check(numbers.parse_number, "string", valid | dict.fromkeys([*junk, "", None]))
 
 
 def test_integers_must_fit_64_bits(check):
@@ -90,7 +90,8 @@ def test_price_bands_include_their_lower_limit(check):
 
 
 def test_size_bands_include_their_upper_limit(check):
-    check(rules.size_band, "double", {0.0: "nan", 80.0: "Petit", 150.0: "Moyen", 99999.0: "Grand", 1e5: "nan", None: "nan"})
+    areas = {0.0: "nan", 80.0: "Petit", 150.0: "Moyen", 99999.0: "Grand", 1e5: "nan", None: "nan"}
+    check(rules.size_band, "double", areas)
     check(lambda c: rules.size_band(c, rules.CORRECTED), "double", {0.0: None, 80.01: "Moyen"})
 
 

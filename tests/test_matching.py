@@ -40,7 +40,8 @@ def test_nearest_names_agree_with_comparing_all_pairs(spark, max_distance):
 
 def clusters_of(spark, adverts):
     rows = literal_table(spark, adverts, "id bigint, block string, day date, price double")
-    return cluster_nearby(rows, "id", ["block"], F.col("day"), "price", 30, 20).select("id", "cluster_id", "cluster_size")
+    clustered = cluster_nearby(rows, "id", ["block"], F.col("day"), "price", 30, 20)
+    return clustered.select("id", "cluster_id", "cluster_size")
 
 
 def clusters_by_brute_force(adverts):

@@ -73,8 +73,8 @@ def test_prices(spark, sample_dir, folder, listings, unknown_listing):
     usable = table[table["prix"] > 0]
     seen, tested = usable[~usable["held_out"]], usable[usable["held_out"]]
     baseline = tested["transaction"].map(seen.groupby("transaction")["prix"].median()).fillna(seen["prix"].median())
-    error, baseline_error = ((guess / tested["prix"] - 1).abs().median() for guess in (tested["predicted_prix"], baseline))
-    assert error <= 0.7 * baseline_error
+    baseline_error = (baseline / tested["prix"] - 1).abs().median()
+    assert (tested["predicted_prix"] / tested["prix"] - 1).abs().median() <= 0.7 * baseline_error
 
     stored, answers = PriceModel(folder), ["row_id", "predicted_prix"]
     assert rows_of(stored.predict(listings.drop("prix")).select(answers)) == rows_of(predicted.select(answers))
@@ -125,7 +125,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, request, tables):
 def test_the_forecast_ignores_the_test_period_and_a_bulk_import(spark):
     days = [date(2024, 1, 1) + timedelta(offset) for offset in range(98)]
     counts = {day: 2 if day.weekday() == 6 else 9 for day in days[:70]} | {days[60]: 900} | dict.fromkeys(days[70:], 50)
-    rows = literal_table(spark, [("Rabat", day) for day, n in counts.items() for _ in range(n)], "ville string, on date")
+    listed = [("Rabat", day) for day, count in counts.items() for _ in range(count)]
+    rows = literal_table(spark, listed, "ville string, on date")
     for row in forecast_daily_counts(count_by_day(rows, "ville", F.col("on"))).collect():
         assert row["forecast"] == pytest.approx(2 if row["day"].weekday() == 6 else 9)
 

@@ -78,11 +78,13 @@ SQL = {
     checks.enforce_foreign_keys: checks_sql.UNKNOWN_FOREIGN_KEYS,
     checks.check_derived_values: checks_sql.STALE_VALUES,
     checks.unused_dimension_members: checks_sql.UNUSED_MEMBERS,
+    checks.warehouse_repair: checks_sql.REPAIRED_FACTS,
     updates.warehouse_incremental_load: updates_sql.MERGED_FACTS,
     updates.prepare_updates: updates_sql.PREPARED_MESSAGES,
     updates.lookup_dimension_keys: updates_sql.STORED_KEYS,
     updates.incremental_dimension: updates_sql.EXTENDED_PROPERTIES,
     updates.listing_price_history: updates_sql.PRICE_PERIODS,
+    updates.price_change_trend: updates_sql.WEEKLY_PRICE_CHANGES,
     dashboards.dashboard_extract: dashboards_sql.FLAT_LISTINGS,
     dashboards.dashboard_cube: dashboards_sql.FILTER_CUBE,
     dashboards.kpi_overview: dashboards_sql.OVERVIEW,
@@ -97,6 +99,7 @@ SQL = {
     dashboards.price_per_m2_by_city: dashboards_sql.UNIT_PRICES_PER_CITY,
     dashboards.price_quartiles_by_segment: dashboards_sql.PRICE_BOX_PLOTS,
     dashboards.top_neighbourhoods: dashboards_sql.DEAREST_NEIGHBOURHOODS,
+    dashboards.rental_yield_by_city: dashboards_sql.RENTAL_YIELDS,
     streams.stream_dedup_keep_first: streams_sql.FIRST_MESSAGES,
     streams.stream_city_daily_kpis: streams_sql.CITY_DAILY_KPIS,
     streams.stream_quality_monitor: streams_sql.DAILY_QUALITY,

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, export_of, rows_of
 from zellige import cli
-from zellige.plans.schema import DIM_PROPERTY, DIMENSIONS, FACT, FEED, STAGING_TABLE
+from zellige.plans.schema import DIM_PROPERTY, DIMENSIONS, FACT, FEED, NAMESPACE, STAGING_TABLE
 from zellige.plans.star import Star
 from zellige.queries import inputs, streams_sql
 from zellige.queries.cleaning_sql import STAGED_RECORDS
@@ -118,7 +118,7 @@ def test_the_live_warehouse_survives_stops_before_and_after_a_commit(spark, feed
 
     snapshot = TableFolder(spark, str(tmp_path / "snapshot"))
     assert cli.main(["snapshot", folder.root, snapshot.root], spark) == 0
-    assert_matches_sql(Star(snapshot.read).flat(), CURRENT_FACTS, awkward_dir)
+    assert_matches_sql(Star(snapshot.subfolder(NAMESPACE).read).flat(), CURRENT_FACTS, awkward_dir)
 
 
 def test_readers_skip_a_batch_that_is_being_written(spark, folder):

@@ -51,14 +51,15 @@ def test_a_merge_never_replaces_its_input(spark, folder):
 
 def test_rejected_messages_keep_their_raw_values_and_the_first_reason(spark):
     flawed = {"maj_id": 1, "modifie_le": SAVED, "date_publication": "hier", "ville": " casa", "prix": -1.0}
-    accepted, rejected = updates.prepare_updates(feed_of(spark, [flawed, {"maj_id": 2, "modifie_le": SAVED}]))
+    accepted, rejected = updates.split_updates(feed_of(spark, [flawed, {"maj_id": 2, "modifie_le": SAVED}]))
     assert rows_of(accepted.select("maj_id")) == [(2,)]
-    assert rows_of(rejected.select("reject_reason", "raw.date_publication", "raw.ville")) == [("bad_date", "hier", " casa")]
+    assert rows_of(rejected.select("reject_reason", "date_publication", "ville")) == [("bad_date", "hier", " casa")]
 
 
 def test_an_empty_dimension_is_extended_from_one_and_a_replay_appends_nothing(spark, folder):
-    messages = [{"maj_id": maj_id, "modifie_le": SAVED, "etage": floor} for maj_id, floor in [(9, 1), (4, None), (7, 1)]]
-    accepted, _ = updates.prepare_updates(feed_of(spark, messages))
+    floors = {9: 1, 4: None, 7: 1}
+    messages = [{"maj_id": maj_id, "modifie_le": SAVED, "etage": floor} for maj_id, floor in floors.items()]
+    listings = updates.as_listings(feed_of(spark, messages))
     folder.replace(DIM_PROPERTY.name, literal_table(spark, [], DIM_PROPERTY.schema))
-    assert [updates.extend_dimension(folder, DIM_PROPERTY, accepted).count for _ in range(2)] == [2, 0]
+    assert [updates.extend_dimension(folder, DIM_PROPERTY, listings).count for _ in range(2)] == [2, 0]
     assert rows_of(folder.read(DIM_PROPERTY).select("bien_id", "etage")) == [(1, None), (2, 1)]

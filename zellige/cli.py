@@ -118,5 +118,5 @@ def _parser() -> argparse.ArgumentParser:
             "--corrected", dest="rules", action="store_const", const=CORRECTED, default=STANDARD, help=explanation
         )
     for stream in (ingest, follow):
-        stream.add_argument("--every", help="keep running with this interval, such as '5 minutes'; else catch up and end")
+        stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; else just catch up")
     return parser

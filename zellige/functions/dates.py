@@ -11,7 +11,7 @@ def parse_iso_date(text: Column) -> Column:
 
     A bare cast is too generous: it accepts '2024', '2024-1-5' and trailing text.
     """
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return F.regexp_extract(text, _ISO_DATE, 0).try_cast("date")
 
 
 def rewrite_as_iso_date(text: Column, pattern: str) -> Column:

@@ -19,7 +19,7 @@ def parse_number(text: Column) -> Column:
     A bare cast is too generous: it accepts '12d', 'NaN' and 'Infinity'.
     """
     number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
+    return F.when(text.rlike(_NUMBER), F.when(F.abs(number) < float("inf"), number))
 
 
 def parse_integer(text: Column) -> Column:

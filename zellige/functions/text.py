@@ -23,7 +23,7 @@ def strip_space(text: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True for null, empty text and text of nothing but white space."""
-    return text.isNull() | (strip_space(text) == "")
+    return text.isNull() | ~text.rlike(r"(?U)\S")
 
 
 def resolve_alias(text: Column, aliases: Mapping[str, str]) -> Column:

@@ -63,8 +63,8 @@ class SegmentModel:
         """`annonce_id, segment, distance`, the distance being to the mean point of the segment."""
         points = _standardize(properties, self._folder.read(_SCALING).collect())
         segments = self._folder.read(_SEGMENTS).collect()
-        segment = _nearest({row["segment"]: row["centre"] for row in segments}) if segments else F.lit(None)
-        distances = [F.when(F.col("segment") == row["segment"], _squared_distance(row["mean_point"])) for row in segments]
+        segment = _nearest({number: centre for number, centre, _ in segments}) if segments else F.lit(None)
+        distances = [F.when(F.col("segment") == number, _squared_distance(mean)) for number, _, mean in segments]
         return points.withColumn("segment", segment.cast("bigint")).select(
             "annonce_id", "segment", F.sqrt(F.coalesce(*distances, F.lit(None))).alias("distance")
         )

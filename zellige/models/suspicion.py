@@ -108,6 +108,6 @@ def _place() -> Column:
 def _place_rarity(listings: DataFrame) -> DataFrame:
     """`ville, place, rarity`: the log of how much smaller a neighbourhood is than its city's typical one."""
     located = drop_incomplete(listings, ["ville", "quartier"])
-    sizes = materialize(located.groupBy("ville", _place().alias("place")).agg(F.count("*").cast("double").alias("size")))
-    typical = sizes.groupBy("ville").agg(F.expr("sum(size * size) / sum(size) AS typical_size"))
-    return materialize(lookup(sizes, typical, ["ville"]).selectExpr("ville", "place", "ln(typical_size / size) AS rarity"))
+    sizes = materialize(located.groupBy("ville", _place().alias("place")).agg(F.expr("double(count(*)) AS size")))
+    typical = sizes.groupBy("ville").agg(F.expr("sum(size * size) / sum(size) AS usual"))
+    return materialize(lookup(sizes, typical, ["ville"]).selectExpr("ville", "place", "ln(usual / size) AS rarity"))

@@ -10,7 +10,6 @@ from zellige.errors import DataQualityError
 from zellige.functions.logic import all_that_hold
 from zellige.operators.dimensions import attach_attributes
 from zellige.operators.impute import drop_incomplete
-from zellige.operators.joins import measured
 
 _EXAMPLES = 5
 
@@ -22,7 +21,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 def fail_on_any(violations: DataFrame, problem: str) -> None:
     """Raise, with a few examples, unless `violations` is empty."""
-    examples = violations.limit(_EXAMPLES).collect()
+    examples = violations.orderBy(violations.columns).limit(_EXAMPLES).collect()
     if examples:
         raise DataQualityError(f"{problem}, for example {[row.asDict() for row in examples]}")
 
@@ -34,22 +33,19 @@ def split_incomplete(rows: DataFrame, required: Sequence[str]) -> tuple[DataFram
     return drop_incomplete(rows, required), rows.where(lacks_a_value).withColumn("null_columns", null_columns)
 
 
-def bad_primary_keys(rows: DataFrame, key: str) -> DataFrame:
-    """`key_value, row_count` for each key that is null or repeated."""
+def bad_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """`table_name, key_value, row_count` for each null or repeated value in a table's first column."""
     return (
-        rows.groupBy(key)
+        _first_columns(tables, "string", "key_value")
+        .groupBy("table_name", "key_value")
         .agg(F.count("*").alias("row_count"))
-        .where(F.isnull(key) | (F.col("row_count") > 1))
-        .select(F.col(key).cast("string").alias("key_value"), "row_count")
+        .where("key_value IS NULL OR row_count > 1")
     )
 
 
 def bad_foreign_keys(facts: DataFrame, fact_key: str, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """`fact_key, column_name, missing_id` for each non-null key that its dimension lacks."""
-    known = {
-        key: measured(members.select(key).distinct()).withColumn(f"_has_{key}", F.lit(True))
-        for key, members in dimensions.items()
-    }
+    """`fact_key, column_name, missing_id` for each non-null key that its dimension, of one row per id, lacks."""
+    known = {key: members.select(key, F.lit(True).alias(f"_has_{key}")) for key, members in dimensions.items()}
     missing = [F.when(F.isnull(f"_has_{key}"), F.col(key)).alias(key) for key in dimensions]
     return (
         attach_attributes(facts, known)
@@ -59,9 +55,11 @@ def bad_foreign_keys(facts: DataFrame, fact_key: str, dimensions: Mapping[str, D
     )
 
 
-def unused_ids(facts: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """The distinct ids among `members` that no fact holds."""
-    return members.select(key).distinct().join(facts.select(key).distinct(), key, "left_anti")
+def unused_ids(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """`table_name, member_id` for each id, a dimension's first column, that no fact holds under the same name."""
+    keys = [F.col(members.columns[0]).alias(name) for name, members in dimensions.items()]
+    used = facts.unpivot([], keys, "table_name", "member_id").distinct()
+    return _first_columns(dimensions, "bigint", "member_id").distinct().join(used, used.columns, "left_anti")
 
 
 def broken_rules(rows: DataFrame, key: str, rules: Mapping[str, Column]) -> DataFrame:
@@ -69,3 +67,10 @@ def broken_rules(rows: DataFrame, key: str, rules: Mapping[str, Column]) -> Data
     names = F.array(*(F.when(is_broken, name) for name, is_broken in rules.items()))
     findings = rows.select(F.col(key).cast("string").alias("row_key"), F.explode(names).alias("column_name"))
     return findings.where("column_name IS NOT NULL")
+
+
+def _first_columns(tables: Mapping[str, DataFrame], kind: str, alias: str) -> DataFrame:
+    return union_all(
+        rows.select(F.lit(name).alias("table_name"), F.col(rows.columns[0]).cast(kind).alias(alias))
+        for name, rows in tables.items()
+    )

@@ -1,7 +1,8 @@
 """Filling nulls from statistics of the other rows.
 
 Taking a statistic and applying it are separate steps, so that statistics can be taken side by side,
-stored, or applied to other rows. A null group key belongs to no group and is never filled from one.
+stored, or applied to other rows. They can also be taken from counted rows, whose column `weight` says how
+many rows each stands for. A null group key belongs to no group and is never filled from one.
 """
 
 from collections.abc import Sequence
@@ -20,23 +21,23 @@ from zellige.operators.quantiles import column_quantiles, group_quantiles
 _MEDIAN = {"median": 0.5}
 
 
-def group_modes(rows: DataFrame, key: str, column: str) -> DataFrame:
+def group_modes(rows: DataFrame, key: str, column: str, weight: str | None = None) -> DataFrame:
     """`key, column`: each group's most frequent known value; a tie goes to the smallest."""
-    counts = rows.dropna(subset=[key, column]).groupBy(key, column).agg(F.count("*").alias("_rows"))
+    counts = drop_incomplete(rows, [key, column]).groupBy(key, column).agg(F.sum(weight or F.lit(1)).alias("_rows"))
     return keep_first(counts, [key], [F.desc("_rows"), column]).drop("_rows")
 
 
-def group_medians(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+def group_medians(rows: DataFrame, key: str, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """`key, *columns`: each group's exact, unrounded medians."""
-    medians = group_quantiles(rows.where(F.col(key).isNotNull()), [key], columns, _MEDIAN)
+    medians = group_quantiles(rows.where(F.col(key).isNotNull()), [key], columns, _MEDIAN, weight)
     return medians.groupBy(key).agg(
         *(F.max(F.when(F.col(COLUMN_NAME) == column, F.col("median"))).alias(column) for column in columns)
     )
 
 
-def overall_median(rows: DataFrame, column: str) -> float | None:
+def overall_median(rows: DataFrame, column: str, weight: str | None = None) -> float | None:
     """The exact median of a column, or None if it has no values."""
-    return column_quantiles(rows, [column], _MEDIAN)[column].values["median"]
+    return column_quantiles(rows, [column], _MEDIAN, weight)[column].values["median"]
 
 
 def latest_date(rows: DataFrame, column: str) -> str | None:
@@ -58,7 +59,8 @@ def fill_from_groups(rows: DataFrame, key: str, statistics: DataFrame) -> DataFr
     """Fill the nulls of each column that `statistics` has with the value for the row's `key`."""
     fills = {column: f"_fill_{column}" for column in statistics.columns if column != key}
     joined = lookup(rows, statistics.withColumnsRenamed(fills), [key])
-    return joined.withColumns({column: F.coalesce(column, fill) for column, fill in fills.items()}).drop(*fills.values())
+    filled = {column: F.coalesce(column, fill) for column, fill in fills.items()}
+    return joined.withColumns(filled).drop(*fills.values())
 
 
 def drop_incomplete(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -76,9 +78,9 @@ class MedianCascade:
     overall: float | None
 
     @classmethod
-    def fit(cls, rows: DataFrame, key: str, column: str) -> "MedianCascade":
-        per_group = group_medians(rows, key, [column])
-        return cls(key, column, per_group, overall_median(fill_from_groups(rows, key, per_group), column))
+    def fit(cls, rows: DataFrame, key: str, column: str, weight: str | None = None) -> "MedianCascade":
+        per_group = group_medians(rows, key, [column], weight)
+        return cls(key, column, per_group, overall_median(fill_from_groups(rows, key, per_group), column, weight))
 
     def fill_from_group(self, rows: DataFrame) -> DataFrame:
         return fill_from_groups(rows, self.key, self.per_group)

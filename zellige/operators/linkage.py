@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zellige.operators.impute import drop_incomplete
@@ -39,8 +39,8 @@ def cluster_nearby(
     placed = rows.withColumn("_day", F.unix_date(date)).withColumns(
         {"_period": F.floor(F.col("_day") / (max_days + 1)), "_band": F.floor(F.log(amount) / band_width)}
     )
-    cells = materialize(_summarize_cells(drop_incomplete(placed, cell), cell, row_id, amount))
-    components = _connected_cells(_links(cells, block, max_days, one_part_in), block)
+    cells = materialize(_summarize_cells(drop_incomplete(placed, cell), block, row_id, amount))
+    components = _connected_cells(_links(cells, max_days, one_part_in))
 
     clusters = cells.join(components, "node", "left").select(
         *cell,
@@ -52,8 +52,12 @@ def cluster_nearby(
     return lookup(placed, shared, cell).withColumns(alone).drop("_day", "_period", "_band")
 
 
-def _summarize_cells(placed: DataFrame, cell: list[str], row_id: str, amount: str) -> DataFrame:
-    """One row per cell: its lowest id as `node`, its `size`, and its range of amounts on each of its `days`."""
+def _summarize_cells(placed: DataFrame, block: Sequence[str], row_id: str, amount: str) -> DataFrame:
+    """One row per cell: its lowest id as `node`, its `size`, and its range of amounts on each of its `days`.
+
+    Blocks of a single row are left out, and the others get a short `block_id`.
+    """
+    cell, in_block = [*block, "_period", "_band"], Window.partitionBy(*block)
     return (
         placed.groupBy(*cell, F.col("_day").alias("day"))
         .agg(
@@ -62,20 +66,23 @@ def _summarize_cells(placed: DataFrame, cell: list[str], row_id: str, amount: st
             F.min(amount).alias("low"),
             F.max(amount).alias("high"),
         )
+        .repartition(*block)
         .groupBy(cell)
         .agg(
             F.min("node").alias("node"),
             F.sum("size").alias("size"),
             F.collect_list(F.struct("day", "low", "high")).alias("days"),
         )
+        .withColumns({"block_id": F.min("node").over(in_block), "block_size": F.sum("size").over(in_block)})
+        .where("block_size > 1")
     )
 
 
-def _links(cells: DataFrame, block: Sequence[str], max_days: int, one_part_in: int) -> DataFrame:
+def _links(cells: DataFrame, max_days: int, one_part_in: int) -> DataFrame:
     """The pairs of neighbouring cells that hold a linked pair of rows."""
-    steps = F.array(*(F.struct(F.lit(period).alias("period"), F.lit(band).alias("band")) for period, band in _NEIGHBOURS))
-    moved = cells.withColumn("step", F.explode(steps)).selectExpr(
-        *(f"`{column}`" for column in block),
+    steps = [F.struct(F.lit(period).alias("period"), F.lit(band).alias("band")) for period, band in _NEIGHBOURS]
+    moved = cells.withColumn("step", F.explode(F.array(steps))).selectExpr(
+        "block_id",
         "_period + step.period AS _period",
         "_band + step.band AS _band",
         "node AS other_node",
@@ -88,10 +95,10 @@ def _links(cells: DataFrame, block: Sequence[str], max_days: int, one_part_in: i
         return (F.abs(one["day"] - other["day"]) <= max_days) & (one_part_in * (higher - lower) <= higher)
 
     any_linked = F.exists("days", lambda one: F.exists("other_days", lambda other: linked(one, other)))
-    return cells.join(moved, [*block, "_period", "_band"]).where(any_linked)
+    return cells.join(moved, ["block_id", "_period", "_band"]).where(any_linked)
 
 
-def _connected_cells(links: DataFrame, block: Sequence[str]) -> DataFrame:
+def _connected_cells(links: DataFrame) -> DataFrame:
     """`node, root, total` for each linked cell. No link leaves its block, so one shuffle is enough."""
 
     def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +117,7 @@ def _connected_cells(links: DataFrame, block: Sequence[str]) -> DataFrame:
             yield pa.record_batch({"node": nodes, "root": nodes[root], "total": totals[root]})
 
     return (
-        links.groupBy(*block)
+        links.groupBy("block_id")
         .agg(F.collect_list(F.struct("node", "other_node", "size", "other_size")).alias("links"))
         .select("links")
         .mapInArrow(label_components, "node bigint, root bigint, total bigint")

@@ -17,13 +17,13 @@ SLOT = "_slot"
 type Order = Sequence[Column | str]
 
 
-def sort_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
+def sort_into_ranges(rows: DataFrame, order: Order, count: int | None = None) -> DataFrame:
     """Sort by `order`, which must leave no ties, and add the columns RANGE and SLOT.
 
-    Both rise along the order, and slots are consecutive within a range. The result is stored,
-    because Spark would draw other borders each time it ran the sort.
+    Both rise along the order, and slots are consecutive within a range. There are `count` ranges, or as
+    many as the size calls for. The result is stored, because each run of the sort draws other borders.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(*([count] if count else []), *order).sortWithinPartitions(*order)
     return materialize(ranges.withColumns({RANGE: F.spark_partition_id(), SLOT: F.monotonically_increasing_id()}))
 
 
@@ -45,3 +45,16 @@ def first_rows(rows: DataFrame, order: Order, count: int, numbered_by: Order | N
     """
     position = F.row_number().over(Window.orderBy(*(numbered_by or order)))
     return rows.orderBy(*order).limit(count).select(position.cast("bigint").alias("position"), "*")
+
+
+def head_and_tail(rows: DataFrame, place: str, count: int) -> DataFrame:
+    """The `count` rows with the lowest and the highest unique `place`, with their `side` and `position` in it.
+
+    The places are found first, so that only the few parts of the table that hold them are read in full.
+    """
+    sides = []
+    for side, order in (("head", F.asc(place)), ("tail", F.desc(place))):
+        places = [row[place] for row in rows.select(place).orderBy(order).take(count)]
+        numbered = first_rows(rows.where(F.col(place).isin(places)), [place], count)
+        sides.append(numbered.select(F.lit(side).alias("side"), "*"))
+    return DataFrame.union(*sides)

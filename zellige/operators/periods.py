@@ -25,7 +25,9 @@ def value_periods(rows: DataFrame, key: str, time: str, value: str, tie_break: s
         return _periods_within(observations(known), [key], value).select(columns)
 
     is_hot = F.xxhash64(key).isin(list(hot))
-    ranged = sort_into_ranges(observations(known.where(is_hot)), [key, "valid_from"])
+    pieces = sum(hot.values())
+    ranged = sort_into_ranges(observations(known.where(is_hot)), [key, "valid_from"], pieces)
+    ranged = ranged.repartitionById(pieces, RANGE)
     long_histories = _join_ranges(_periods_within(ranged, [key, RANGE], value), key, value)
     short_histories = _periods_within(observations(known.where(~is_hot)), [key], value)
     return short_histories.select(columns).unionByName(long_histories.select(columns))

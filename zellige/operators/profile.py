@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zellige.functions.logic import all_that_hold
 from zellige.functions.numbers import parse_integer, parse_number
 from zellige.operators.columns import COLUMN_NAME, aggregate_to_rows
 from zellige.operators.ordering import first_rows, number_rows
 from zellige.operators.quantiles import QUARTILES, column_quantiles
+from zellige.sources.scratch import materialize
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:
@@ -77,6 +79,17 @@ def infer_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def count_combinations(rows: DataFrame, groupings: Sequence[Sequence[str]]) -> list[DataFrame]:
+    """For each list of columns, the `count` of each combination of their values. All come from one scan."""
+    columns = list(dict.fromkeys(column for grouping in groupings for column in grouping))
+    grouped_by = all_that_hold({column: F.grouping(column) == 0 for column in columns}).alias("_by")
+    counts = materialize(rows.groupingSets(groupings, *columns).agg(grouped_by, F.count("*").alias("count")))
+    return [
+        counts.where(F.col("_by") == ",".join(sorted(grouping, key=columns.index))).select(*grouping, "count")
+        for grouping in groupings
+    ]
+
+
 def distinct_in_order(rows: DataFrame, column: str, order: str) -> DataFrame:
     """`position, column, first_<order>`: the distinct values, null included, as they first appear."""
     first = f"first_{order}"

@@ -25,7 +25,7 @@ from zellige.plans.warehouse import REQUIRED_FOR_LOAD, dimension_of, loadable
 from zellige.sources.scratch import materialize
 
 IMPUTED_COLUMNS = ["date_publication", "quartier", "type_bien", "transaction", *WHOLE_NUMBER_COLUMNS]
-SAME_PROPERTY_COLUMNS = ["ville", "quartier", "type_bien", "transaction", "surface", "nb_chambres", "annee_construction"]
+SAME_PROPERTY_COLUMNS = ["ville", "quartier", "transaction", *MAIN_PROPERTY_ATTRIBUTES, "annee_construction"]
 
 
 def row_outcomes(export: DataFrame, rules: Rules = STANDARD) -> DataFrame:

@@ -15,8 +15,8 @@ from zellige.operators.columns import normalize_columns, require_columns
 from zellige.operators.duplicates import keep_first
 from zellige.operators.impute import MedianCascade, fill_from_groups, fill_with, group_medians, group_modes, latest_date
 from zellige.operators.outliers import Fences, find_fences, within_all
+from zellige.operators.profile import count_combinations
 from zellige.plans.rules import (
-    OUTLIER_COLUMNS,
     ROOM_COLUMNS,
     STANDARD,
     Rules,
@@ -62,8 +62,8 @@ def first_of_each_listing(export: DataFrame) -> DataFrame:
 def plan_cleaning(export: DataFrame, rules: Rules = STANDARD) -> Cleaning:
     """Deduplicate an export and take every statistic that cleaning needs. Extra columns pass through.
 
-    Deduplication is the only shuffle of whole rows. Its result is stored, and the statistics read a
-    few columns of it each, side by side. An invalid date raises here, before any table is replaced.
+    Deduplication is the only shuffle of whole rows. Its result is stored, so that the statistics read
+    only their own columns. An invalid date raises here, before any table is replaced.
     """
     export = normalize_columns(export)
     require_columns(export.columns, EXPORT.columns)
@@ -77,24 +77,12 @@ def plan_cleaning(export: DataFrame, rules: Rules = STANDARD) -> Cleaning:
         .withColumn(UNDATED, F.isnull("date_publication"))
         .observe(deduplicated, F.count("*").alias("rows"))
     )
-
-    def rooms_and_fences() -> tuple[DataFrame, dict[str, Fences]]:
-        with_rooms = fill_from_groups(rows, "type_bien", group_medians(rows, "type_bien", ROOM_COLUMNS))
-        return with_rooms, find_fences(with_rooms, OUTLIER_COLUMNS, rules.iqr_factor)
-
-    (with_rooms, fences), years, neighbourhoods, last_date = concurrently(
+    (imputed, bedroom_fences), other_fences = concurrently(
         rows.sparkSession,
-        rooms_and_fences,
-        lambda: MedianCascade.fit(rows, "ville", "annee_construction"),
-        lambda: materialize(group_modes(rows, "ville", "quartier")),
-        lambda: latest_date(rows, "date_publication"),
-    )
-    imputed = (
-        with_rooms.transform(fill_with, "date_publication", last_date)
-        .transform(fill_from_groups, "ville", neighbourhoods)
-        .transform(years.fill)
+        lambda: _impute(rows, rules),
+        lambda: find_fences(rows, ["prix", "surface"], rules.iqr_factor),
     )
-    return Cleaning(imputed, deduplicated.get["rows"], fences, rules)
+    return Cleaning(imputed, deduplicated.get["rows"], other_fences | bedroom_fences, rules)
 
 
 def clean(export: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -116,3 +104,34 @@ def run_cleaning(export: DataFrame, output: TableFolder, rules: Rules = STANDARD
     stored = store_cleaned(export, output, rules)
     write_csv(stored.rows.drop(*HELPER_COLUMNS), f"{output.root}/{CLEANED_TABLE}.csv")
     return stored
+
+
+def _impute(rows: DataFrame, rules: Rules) -> tuple[DataFrame, dict[str, Fences]]:
+    """Fill the gaps that depend on other rows, and find the fences of the bedrooms so filled.
+
+    One scan counts the few combinations of values that matter, and all statistics come from the counts.
+    """
+    dates, places, years, rooms = count_combinations(
+        rows,
+        [["date_publication"], ["ville", "quartier"], ["ville", "annee_construction"], ["type_bien", *ROOM_COLUMNS]],
+    )
+
+    def room_statistics() -> tuple[DataFrame, dict[str, Fences]]:
+        medians = group_medians(rooms, "type_bien", ROOM_COLUMNS, "count")
+        filled = fill_from_groups(rooms, "type_bien", medians)
+        return medians, find_fences(filled, ["nb_chambres"], rules.iqr_factor, "count")
+
+    last_date, neighbourhoods, usual_years, (usual_rooms, fences) = concurrently(
+        rows.sparkSession,
+        lambda: latest_date(dates, "date_publication"),
+        lambda: materialize(group_modes(places, "ville", "quartier", "count")),
+        lambda: MedianCascade.fit(years, "ville", "annee_construction", "count"),
+        room_statistics,
+    )
+    imputed = (
+        fill_with(rows, "date_publication", last_date)
+        .transform(fill_from_groups, "ville", neighbourhoods)
+        .transform(fill_from_groups, "type_bien", usual_rooms)
+        .transform(usual_years.fill)
+    )
+    return imputed, fences

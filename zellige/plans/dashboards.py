@@ -13,7 +13,7 @@ from zellige.operators.joins import lookup
 from zellige.operators.quantiles import QUARTILES, group_quantiles
 from zellige.operators.series import DailyCounts, count_by_day
 from zellige.operators.sketches import estimate_group_quantiles
-from zellige.plans.rules import SALE
+from zellige.plans.rules import RENTAL, SALE
 from zellige.plans.schema import FACT
 from zellige.plans.star import Star
 from zellige.sources.scratch import materialize
@@ -166,6 +166,34 @@ def top_neighbourhoods(star: Star, top: int = 5) -> DataFrame:
     )
 
 
+def rental_yields(star: Star) -> DataFrame:
+    """A year's median rent per square metre over the median sale price, per city and type that has both.
+
+    Rents are taken to be monthly.
+    """
+    market = ["ville", "type_bien"]
+    transaction = F.col("type_transaction")
+    listings = drop_incomplete(star.listings(*market, "type_transaction"), market)
+    priced = listings.where(transaction.isin(SALE, RENTAL) & (F.col("prix_m2") > 0))
+    prices = materialize(priced.select(*market, transaction, "prix_m2"))
+    figures = [
+        F.max(F.when(transaction == kind, F.col(figure))).alias(name)
+        for kind, figure, name in (
+            (SALE, "value_count", "sales"),
+            (RENTAL, "value_count", "rentals"),
+            (SALE, "median", "sale_prix_m2"),
+            (RENTAL, "median", "rent_prix_m2"),
+        )
+    ]
+    return (
+        group_quantiles(prices, [*market, "type_transaction"], ["prix_m2"], {"median": 0.5})
+        .groupBy(market)
+        .agg(*figures)
+        .dropna()
+        .withColumn("gross_yield", 12 * F.col("rent_prix_m2") / F.col("sale_prix_m2"))
+    )
+
+
 def mix_adjusted_price_index(star: Star) -> DataFrame:
     """A monthly index of the price per square metre that compares like with like.
 

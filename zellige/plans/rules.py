@@ -92,9 +92,14 @@ def read_numbers(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: as_number(name) for name in NUMERIC_COLUMNS})
 
 
+def stated_or_titled_type() -> Column:
+    """The property type, or where it is missing, the one that a keyword at the start of the title names."""
+    return F.coalesce("type_bien", label_in_opening_words(F.col("titre"), TITLE_TYPES, TITLE_WORDS))
+
+
 def fill_type_from_title(rows: DataFrame) -> DataFrame:
-    """Fill a missing property type from a keyword at the start of the title."""
-    return fill_with(rows, "type_bien", label_in_opening_words(F.col("titre"), TITLE_TYPES, TITLE_WORDS))
+    """Fill a missing property type from the title."""
+    return rows.withColumn("type_bien", stated_or_titled_type())
 
 
 def fill_transaction_from_price(rows: DataFrame, rules: Rules = STANDARD) -> DataFrame:

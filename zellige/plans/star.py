@@ -16,6 +16,11 @@ class Star:
 
     read: Callable[[Table], DataFrame]
 
+    def members(self, dimension: Table) -> DataFrame:
+        """One row per id. Stored warehouses hold some date rows twice, which would double their facts."""
+        rows = self.read(dimension)
+        return rows.distinct() if dimension is DIM_DATE else rows
+
     def listings(self, *attributes: str) -> DataFrame:
         """Every fact once, with the given attributes: null where its key is null or unknown.
 
@@ -24,9 +29,7 @@ class Star:
         dimensions = {}
         for dimension in DIMENSIONS:
             if wanted := [attribute for attribute in dimension.attributes if attribute in attributes]:
-                members = self.read(dimension).select(dimension.key, *wanted)
-                # Stored warehouses hold some date rows twice, which would double their facts.
-                dimensions[dimension.key] = members.distinct() if dimension is DIM_DATE else members
+                dimensions[dimension.key] = self.members(dimension).select(dimension.key, *wanted)
         return attach_attributes(self.read(FACT), dimensions)
 
     def flat(self, with_keys: bool = False) -> DataFrame:

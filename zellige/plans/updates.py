@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zellige.errors import ConfigurationError
 from zellige.functions.dates import parse_iso_date
 from zellige.functions.logic import first_that_holds
 from zellige.operators.columns import literal_table
@@ -22,20 +21,12 @@ from zellige.plans.rules import (
     fill_type_from_title,
     has_bad_price,
     standardize_labels,
+    stated_or_titled_type,
 )
-from zellige.plans.schema import (
-    DIM_DATE,
-    DIM_PROPERTY,
-    DIMENSIONS,
-    FACT,
-    FACT_VERSIONS,
-    LISTING_COLUMNS,
-    NAMESPACE,
-    QUARANTINE,
-)
+from zellige.plans.schema import DIM_DATE, DIM_PROPERTY, DIMENSIONS, FACT, FACT_VERSIONS, QUARANTINE
 from zellige.plans.star import Star, with_warehouse_names
+from zellige.plans.warehouse import separate_copy
 from zellige.session import concurrently, map_concurrently
-from zellige.sources import files
 from zellige.sources.scratch import materialize, scratch_scope
 from zellige.sources.tables import Table, TableFolder, Written
 
@@ -43,7 +34,7 @@ logger = logging.getLogger(__name__)
 
 ACCEPTED_TABLE = "accepted_updates"
 REJECTED_TABLE = "rejected_updates"
-ACTIONS_TABLE = "merge_actions"
+CHANGED_FACTS_TABLE = "changed_facts"
 
 
 @dataclass(frozen=True)
@@ -54,58 +45,62 @@ class Merge:
     actions: DataFrame
 
 
-def prepare_updates(feed: DataFrame, rules: Rules = STANDARD) -> tuple[DataFrame, DataFrame]:
-    """Clean each message by itself and return the accepted ones and the rejected ones.
-
-    Rejected messages also have their `reject_reason`, and their listing columns as typed in `raw`.
-    """
-    date = F.col("date_publication")
+def split_updates(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The messages that the warehouse can take once cleaned, and the others with their `reject_reason`."""
     reject_reason = first_that_holds(
         {
             "missing_id": F.isnull("annonce_id"),
-            "bad_date": F.isnull("date_publication"),
+            "bad_date": F.isnull(parse_iso_date(F.col("date_publication"))),
             "missing_city": F.isnull("ville"),
-            "missing_type": F.isnull("type_bien"),
+            "missing_type": F.isnull(stated_or_titled_type()),
             "bad_price": has_bad_price(),
         }
     )
-    prepared = (
-        feed.withColumn("raw", F.struct(*LISTING_COLUMNS))
-        .withColumn("date_publication", F.when(parse_iso_date(date).isNotNull(), date))
-        .transform(fill_type_from_title)
+    rejected = feed.withColumn("reject_reason", reject_reason).where("reject_reason IS NOT NULL")
+    return feed.where(reject_reason.isNull()), rejected
+
+
+def clean_updates(messages: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Apply the cleaning steps that need no other row. An invalid date becomes null."""
+    date = F.col("date_publication")
+    return (
+        messages.transform(fill_type_from_title)
         .transform(fill_transaction_from_price, rules)
-        .withColumn("reject_reason", reject_reason)
         .transform(standardize_labels)
         .transform(derive_features, rules)
+        .withColumn("date_publication", F.when(F.col("annee").isNotNull(), date))
     )
-    accepted = prepared.where("reject_reason IS NULL").drop("raw", "reject_reason")
-    return accepted, prepared.where("reject_reason IS NOT NULL")
 
 
 def store_prepared(feed: DataFrame, output: TableFolder, rules: Rules = STANDARD) -> list[Written]:
-    """Store the accepted messages and quarantine the rejected ones; returns both tables."""
-    accepted, rejected = prepare_updates(feed, rules)
+    """Store the accepted messages cleaned, and quarantine the rejected ones as typed. Returns both tables."""
+    accepted, rejected = split_updates(feed)
     return concurrently(
         output.spark,
-        lambda: output.replace(ACCEPTED_TABLE, accepted),
+        lambda: output.replace(ACCEPTED_TABLE, clean_updates(accepted, rules)),
         lambda: output.subfolder(QUARANTINE).replace(REJECTED_TABLE, rejected),
     )
 
 
+def as_listings(accepted: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """Accepted messages, cleaned and under the warehouse's column names."""
+    return with_warehouse_names(clean_updates(accepted, rules)).drop("titre")
+
+
 def newest_versions(updates: DataFrame) -> DataFrame:
     """Each listing's latest saved version, whenever it arrived; a tie goes to the greater message id."""
     return keep_first(updates, ["annonce_id"], [F.desc("modifie_le"), F.desc("maj_id")])
 
 
-def look_up_keys(accepted: DataFrame, star: Star) -> DataFrame:
-    """Add the five stored keys of accepted messages, null for unseen members, and `first_match_bien_id`."""
+def look_up_keys(listings: DataFrame, star: Star) -> DataFrame:
+    """Add the five stored keys of incoming listings, null for unseen members, and `first_match_bien_id`."""
     match_on = {DIM_DATE: ["date_publication"]}
     indexes = {
         dimension.key: lowest_ids(star.read(dimension), dimension, match_on.get(dimension)) for dimension in DIMENSIONS
     }
     first_matches = lowest_ids(star.read(DIM_PROPERTY), DIM_PROPERTY, MAIN_PROPERTY_ATTRIBUTES)
     indexes["first_match_bien_id"] = first_matches.withColumnRenamed(DIM_PROPERTY.key, "first_match_bien_id")
-    return attach_keys(with_warehouse_names(accepted), indexes)
+    return attach_keys(listings, indexes)
 
 
 def facts_of(changes: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
@@ -120,14 +115,14 @@ def upsert(stored: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
     return untouched.unionByName(changes.select(table.columns))
 
 
-def extend_dimension(folder: TableFolder, dimension: Table, accepted: DataFrame) -> Written:
-    """Append the unseen members of accepted messages to a stored dimension, after its greatest id.
+def extend_dimension(folder: TableFolder, dimension: Table, listings: DataFrame) -> Written:
+    """Append the unseen members of incoming listings to a stored dimension, after its greatest id.
 
-    Stored ids never change, and a second run with the same messages appends nothing.
+    Stored ids never change, and a second run with the same listings appends nothing.
     """
     stored = folder.read(dimension)
     with scratch_scope(folder.spark):
-        added = new_members(with_warehouse_names(accepted), dimension, "maj_id", stored, greatest_id(dimension, stored))
+        added = new_members(listings, dimension, "maj_id", stored, greatest_id(dimension, stored))
         return folder.append(dimension.name, added)
 
 
@@ -138,17 +133,15 @@ def merge_updates(warehouse: TableFolder, feed: DataFrame, output: TableFolder,
     simply run again. New ids also stay clear of keys that stored facts hold without a member, which
     would otherwise adopt the new member.
     """
-    spark, target = output.spark, output.subfolder(NAMESPACE)
-    if files.qualified(spark, target.root) == files.qualified(spark, warehouse.root):
-        raise ConfigurationError("a merge cannot replace the warehouse that it reads; choose another output")
+    spark, target = output.spark, separate_copy(warehouse, output)
     stored = {table: warehouse.read(table) for table in (*DIMENSIONS, FACT)}
     versions = stored_versions(warehouse)
-    accepted, rejected = prepare_updates(feed, rules)
+    accepted, rejected = split_updates(feed)
 
     with scratch_scope(spark):
         changes, quarantined = concurrently(
             spark,
-            lambda: materialize(newer_than(newest_versions(with_warehouse_names(accepted).drop("titre")), versions)),
+            lambda: materialize(as_listings(newer_than(newest_versions(accepted), versions), rules)),
             lambda: output.subfolder(QUARANTINE).replace(REJECTED_TABLE, rejected),
         )
 
@@ -159,15 +152,13 @@ def merge_updates(warehouse: TableFolder, feed: DataFrame, output: TableFolder,
 
         new_facts = facts_of(changes, map_concurrently(spark, extend, DIMENSIONS))
         replaced = stored[FACT].select(FACT.key, F.lit("replaced").alias("action"))
-        actions = changes.select(FACT.key).join(replaced, FACT.key, "left").fillna({"action": "inserted"})
-        logged, _, _ = concurrently(
-            spark,
-            lambda: output.replace(ACTIONS_TABLE, actions),
-            lambda: target.replace(FACT_VERSIONS.name, upsert(versions, changes, FACT_VERSIONS)),
-            lambda: target.replace(FACT.name, upsert(stored[FACT], new_facts, FACT)),
-        )
-    logger.info("%d facts inserted or replaced, %d messages quarantined", logged.count, quarantined.count)
-    return Merge(Star(target.read), logged.rows)
+        with_actions = new_facts.join(replaced, FACT.key, "left").fillna({"action": "inserted"})
+        changed = output.replace(CHANGED_FACTS_TABLE, with_actions)
+
+    for table, rows in ((FACT_VERSIONS, versions), (FACT, stored[FACT])):
+        target.replace(table.name, upsert(rows, changed.rows, table))
+    logger.info("%d facts inserted or replaced, %d messages quarantined", changed.count, quarantined.count)
+    return Merge(Star(target.read), changed.rows.select(FACT.key, "action"))
 
 
 def stored_versions(warehouse: TableFolder) -> DataFrame:

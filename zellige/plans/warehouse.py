@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from zellige.errors import ConfigurationError
 from zellige.operators.constraints import fail_on_any, split_incomplete
 from zellige.operators.dimensions import attach_keys, build_dimension, lowest_ids
 from zellige.operators.impute import drop_incomplete
@@ -15,6 +16,7 @@ from zellige.plans.rules import MAIN_PROPERTY_ATTRIBUTES, STANDARD, Rules
 from zellige.plans.schema import CLEANED_TABLE, DIM_PROPERTY, DIMENSIONS, FACT, NAMESPACE, QUARANTINE, STAR_TABLES
 from zellige.plans.star import Star, with_warehouse_names
 from zellige.session import concurrently, map_concurrently
+from zellige.sources import files
 from zellige.sources.scratch import materialize, scratch_scope
 from zellige.sources.tables import Table, TableFolder
 
@@ -100,6 +102,14 @@ def load_warehouse(output: TableFolder, rules: Rules = STANDARD, strict: bool =
     return Load(star, loaded, quarantined, report)
 
 
+def separate_copy(warehouse: TableFolder, output: TableFolder) -> TableFolder:
+    """Where in `output` a changed copy of `warehouse` goes. Writing over the input would destroy it."""
+    target = output.subfolder(NAMESPACE)
+    if files.qualified(output.spark, target.root) == files.qualified(output.spark, warehouse.root):
+        raise ConfigurationError(f"this job cannot replace the warehouse that it reads, {warehouse.root}")
+    return target
+
+
 def replace_star(folder: TableFolder, star: Star) -> int:
     """Store the six tables and return the number of facts.
 

@@ -52,7 +52,8 @@ CITY_SUGGESTIONS = f"""
         SELECT *, levenshtein({_RESPELLED.format("lower(ville)")}, {_RESPELLED.format("lower(suggestion)")}) AS distance
         FROM pairs
     ), nearest AS (
-        FROM measured WHERE distance <= 2 QUALIFY row_number() OVER (PARTITION BY ville ORDER BY distance, suggestion) = 1
+        FROM measured WHERE distance <= 2
+        QUALIFY row_number() OVER (PARTITION BY ville ORDER BY distance, suggestion) = 1
     )
     SELECT ville, row_count, suggestion, distance FROM unmatched LEFT JOIN nearest USING (ville)"""
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from zellige.plans import checks
-from zellige.plans.schema import EXPORT, STAR_TABLES
+from zellige.plans.repair import repair_warehouse
+from zellige.plans.schema import EXPORT, FACT, STAR_TABLES
 from zellige.plans.staging import quality_gate
 from zellige.queries import inputs
 from zellige.sources.tables import TableFolder
@@ -46,3 +47,8 @@ def check_derived_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def unused_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension members that no fact uses, as upserts and first-match lookups leave behind."""
     return checks.unused_members(inputs.star(spark, data_dir))
+
+
+def warehouse_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a copy of the warehouse that satisfies its constraints, and return its facts."""
+    return repair_warehouse(TableFolder(spark, data_dir), inputs.output(spark, output_dir)).read(FACT)

@@ -2,6 +2,7 @@
 
 from zellige.queries.cleaning_sql import SPACE, price_band, size_band, unit_price
 from zellige.queries.dashboards_sql import LISTINGS
+from zellige.queries.loading_sql import PROPERTY
 
 _DIMENSION_KEYS = {
     "dim_date": "date_id",
@@ -92,3 +93,17 @@ UNUSED_MEMBERS = " UNION ALL ".join(
     f"SELECT DISTINCT '{table}' AS table_name, {key} AS member_id FROM {table} ANTI JOIN fait_annonce USING ({key})"
     for table, key in _DIMENSION_KEYS.items()
 )
+
+REPAIRED_FACTS = f"""
+    SELECT annonce_id, d.id AS date_id, l.id AS localisation_id, b.id AS bien_id, t.id AS transaction_id,
+        p.id AS prix_id, prix, prix_m2
+    FROM fait_annonce
+        JOIN (SELECT DISTINCT *, min(date_id) OVER (PARTITION BY date_publication) AS id FROM dim_date) d
+            USING (date_id)
+        JOIN (SELECT *, min(localisation_id) OVER (PARTITION BY ville, quartier) AS id FROM dim_localisation) l
+            USING (localisation_id)
+        JOIN (SELECT *, min(bien_id) OVER (PARTITION BY {PROPERTY}) AS id FROM dim_bien) b USING (bien_id)
+        JOIN (SELECT *, min(transaction_id) OVER (PARTITION BY type_transaction) AS id FROM dim_transaction) t
+            USING (transaction_id)
+        JOIN (SELECT *, min(prix_id) OVER (PARTITION BY categorie_prix) AS id FROM dim_prix) p USING (prix_id)
+    WHERE prix IS NOT NULL AND ville IS NOT NULL AND type_bien IS NOT NULL"""

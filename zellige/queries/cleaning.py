@@ -58,7 +58,9 @@ def fill_missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def forward_backward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing dates from the previous and from the next dated row in file order."""
     rows = inputs.export(spark, data_dir).select("row_id", "date_publication")
-    filled = gaps.fill_from_neighbours(rows, "date_publication", "row_id", forward="forward_date", backward="backward_date")
+    filled = gaps.fill_from_neighbours(
+        rows, "date_publication", "row_id", forward="forward_date", backward="backward_date"
+    )
     return filled.drop("date_publication").withColumn("filled_date", F.coalesce("forward_date", "backward_date"))
 
 

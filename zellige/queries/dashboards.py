@@ -83,6 +83,11 @@ def top_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.top_neighbourhoods(inputs.star(spark, data_dir))
 
 
+def rental_yield_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a year's rent returns on the sale price, per city and property type."""
+    return dashboards.rental_yields(inputs.star(spark, data_dir))
+
+
 def mix_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices month by month, free of shifts in the neighbourhoods and property types on offer."""
     return dashboards.mix_adjusted_price_index(inputs.star(spark, data_dir))

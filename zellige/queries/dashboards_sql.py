@@ -91,3 +91,11 @@ DEAREST_NEIGHBOURHOODS = f"""
         row_number() OVER (PARTITION BY ville, type_transaction ORDER BY median_prix_m2 DESC, quartier) AS position,
         quartier, listings, median_prix_m2
     FROM medians QUALIFY position <= 5"""
+
+RENTAL_YIELDS = f"""
+    SELECT ville, type_bien, count(*) FILTER (sold) AS sales, count(*) FILTER (let) AS rentals,
+        median(prix_m2) FILTER (sold) AS sale_prix_m2, median(prix_m2) FILTER (let) AS rent_prix_m2,
+        12 * rent_prix_m2 / sale_prix_m2 AS gross_yield
+    FROM (SELECT *, type_transaction = 'Vente' AS sold, type_transaction = 'Location' AS let FROM {LISTINGS})
+    WHERE prix_m2 > 0 AND ville IS NOT NULL AND type_bien IS NOT NULL
+    GROUP BY ville, type_bien HAVING sales > 0 AND rentals > 0"""

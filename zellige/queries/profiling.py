@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zellige.operators import outliers, profile, sketches
 from zellige.operators.constraints import union_all
-from zellige.operators.ordering import first_rows
+from zellige.operators.ordering import first_rows, head_and_tail
 from zellige.plans.rules import OUTLIER_COLUMNS
 from zellige.plans.schema import LISTING_COLUMNS, NUMERIC_COLUMNS
 from zellige.queries import inputs
@@ -43,12 +43,7 @@ def top_k_frequent(spark: SparkSession, data_dir: str, count: int = 20) -> DataF
 
 def head_tail_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The first and the last rows of the export in file order."""
-    rows = inputs.export(spark, data_dir)
-    sides = {"head": F.asc("row_id"), "tail": F.desc("row_id")}
-    return union_all(
-        first_rows(rows, [order], count, numbered_by=["row_id"]).select(F.lit(side).alias("side"), "*")
-        for side, order in sides.items()
-    )
+    return head_and_tail(inputs.export(spark, data_dir), "row_id", count)
 
 
 def bottom_k(spark: SparkSession, data_dir: str, count: int = 30) -> DataFrame:

@@ -27,7 +27,8 @@ _WITHIN_FENCES = " AND ".join(
 SCREENED_MESSAGES = f"""
     SELECT maj_id, quartier, nb_chambres, coalesce({_WITHIN_FENCES}, false) AS keep
     FROM (
-        SELECT maj_id, prix, surface, coalesce(quartier, usual) AS quartier, coalesce(nb_chambres, typical) AS nb_chambres
+        SELECT maj_id, prix, surface, coalesce(quartier, usual) AS quartier,
+            coalesce(nb_chambres, typical) AS nb_chambres
         FROM annonces_maj
             LEFT JOIN ({modes("annonces")}) USING (ville)
             LEFT JOIN (SELECT type_bien, median(nb_chambres) AS typical FROM annonces GROUP BY 1) USING (type_bien))"""

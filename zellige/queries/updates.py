@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zellige.operators.dimensions import greatest_id
-from zellige.operators.periods import value_periods
-from zellige.plans import updates
+from zellige.plans import price_history, updates
 from zellige.plans.schema import (
     ATTRIBUTES,
     DERIVED_COLUMNS,
@@ -16,6 +15,7 @@ from zellige.plans.schema import (
     NAMESPACE,
 )
 from zellige.queries import inputs
+from zellige.sources.scratch import materialize
 from zellige.sources.tables import TableFolder
 
 
@@ -31,14 +31,14 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str, output_dir: s
 def prepare_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the feed row by row, store accepted and rejected messages apart, and return them all."""
     accepted, rejected = updates.store_prepared(inputs.feed(spark, data_dir), inputs.output(spark, output_dir))
-    messages = accepted.rows.unionByName(rejected.rows, allowMissingColumns=True)
+    messages = accepted.rows.unionByName(updates.clean_updates(rejected.rows), allowMissingColumns=True)
     return messages.select("maj_id", "modifie_le", *LISTING_COLUMNS, *DERIVED_COLUMNS, "reject_reason")
 
 
 def lookup_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surrogate keys that the stored dimensions have for each accepted message."""
-    accepted, _ = updates.prepare_updates(inputs.feed(spark, data_dir))
-    keyed = updates.look_up_keys(accepted, inputs.star(spark, data_dir))
+    listings = materialize(_incoming(spark, data_dir).select("maj_id", *ATTRIBUTES))
+    keyed = updates.look_up_keys(listings, inputs.star(spark, data_dir))
     return keyed.select("maj_id", *DIMENSION_KEYS, "first_match_bien_id")
 
 
@@ -47,11 +47,20 @@ def incremental_dimension(spark: SparkSession, data_dir: str, output_dir: str |
     stored = inputs.star(spark, data_dir).read(DIM_PROPERTY)
     copy = inputs.output(spark, output_dir).subfolder(NAMESPACE)
     copy.replace(DIM_PROPERTY.name, stored)
-    accepted, _ = updates.prepare_updates(inputs.feed(spark, data_dir))
-    extended = updates.extend_dimension(copy, DIM_PROPERTY, accepted).rows
+    extended = updates.extend_dimension(copy, DIM_PROPERTY, _incoming(spark, data_dir)).rows
     return extended.withColumn("is_new", F.col(DIM_PROPERTY.key) > greatest_id(DIM_PROPERTY, stored))
 
 
 def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's price periods: the history that an upsert overwrites."""
-    return value_periods(inputs.feed(spark, data_dir), "annonce_id", "modifie_le", "prix", tie_break="maj_id")
+    return price_history.price_periods(inputs.feed(spark, data_dir))
+
+
+def price_change_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how far advertisers cut or raise their prices, week by week."""
+    return price_history.weekly_price_changes(inputs.feed(spark, data_dir))
+
+
+def _incoming(spark: SparkSession, data_dir: str) -> DataFrame:
+    accepted, _ = updates.split_updates(inputs.feed(spark, data_dir))
+    return updates.as_listings(accepted)

@@ -61,5 +61,12 @@ PRICE_PERIODS = """
     ), changes AS (
         FROM saved QUALIFY prix IS DISTINCT FROM lag(prix) OVER (PARTITION BY annonce_id ORDER BY modifie_le)
     )
-    SELECT annonce_id, row_number() OVER w AS version, prix, modifie_le AS valid_from, lead(modifie_le) OVER w AS valid_to
+    SELECT annonce_id, row_number() OVER w AS version, prix, modifie_le AS valid_from,
+        lead(modifie_le) OVER w AS valid_to
     FROM changes WINDOW w AS (PARTITION BY annonce_id ORDER BY modifie_le)"""
+
+WEEKLY_PRICE_CHANGES = f"""
+    SELECT date_trunc('week', valid_from)::DATE AS week, if(prix > previous, 'rise', 'cut') AS direction,
+        count(*) AS changes, median((prix - previous) / previous) AS median_change
+    FROM (SELECT *, lag(prix) OVER (PARTITION BY annonce_id ORDER BY version) AS previous FROM ({PRICE_PERIODS}))
+    WHERE prix > 0 AND previous > 0 GROUP BY ALL"""

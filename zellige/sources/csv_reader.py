@@ -2,7 +2,7 @@
 
 An export is a file. It may also be a sub-folder `export=<name>` of headed parts in path order, as
 Spark writes them. The unit of work is the chunk, a run of whole records that suits one task: a file,
-or a part of one that is too large. What is broadcast here has one row per chunk.
+or a part of one that is too large.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from zellige.errors import MissingInputError, SchemaError
 from zellige.operators.columns import normalize_names
+from zellige.operators.joins import lookup, measured
 from zellige.sources import files
 from zellige.sources.csv_splitter import OPENED_FIELD, cut_into_parts
 from zellige.sources.scratch import materialize
@@ -26,8 +27,9 @@ NULL_TOKENS = (
 MAX_FILE_BYTES = 512 * 1024 * 1024
 
 _CHUNK = ["export", "file", "chunk"]
-_RECORDS_PER_CHUNK = 250_000
+_RECORDS_PER_CHUNK = 100_000
 _MAX_HEADER_SPELLINGS = 1_000
+_QUOTED_TEXT = rf'(?<![^,]){OPENED_FIELD}"'
 _DIALECT = {"escape": '"', "unescapedQuoteHandling": "STOP_AT_DELIMITER"}
 
 
@@ -36,11 +38,13 @@ class CsvRecords:
     """The column names that some exports share, and their data records. Blank records are left out.
 
     `records` has the chunk, whether the record `fits` the header, its `ordinal` among those of its chunk
-    that do, its `fields`, and the text of the `record` at least where it does not fit.
+    that do, its `fields`, and the text of the `record` at least where it does not fit. `chunks` has each
+    chunk's `size` in records that fit.
     """
 
     columns: list[str]
     records: DataFrame
+    chunks: DataFrame
 
     def rows(self, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
         """`export` and the fields as untrimmed text. Short records are padded with nulls."""
@@ -48,15 +52,14 @@ class CsvRecords:
 
     def numbered_rows(self, null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
         """As `rows`, with the `position` from 1 in the export and a `row_id` through all exports by name."""
-        kept = self.records.where("fits")
-        size = F.col("count")
-        offsets = kept.groupBy(_CHUNK).count().select(
+        size = F.col("size")
+        offsets = self.chunks.select(
             "file",
             "chunk",
             (F.sum(size).over(Window.partitionBy("export").orderBy(_CHUNK)) - size).alias("in_export"),
             (F.sum(size).over(Window.orderBy(_CHUNK)) - size).alias("in_all"),
         )
-        numbered = kept.join(F.broadcast(offsets), ["file", "chunk"]).selectExpr(
+        numbered = lookup(self.records.where("fits"), measured(offsets), ["file", "chunk"]).selectExpr(
             "in_all + ordinal AS row_id", "export", "in_export + ordinal AS position", "fields"
         )
         return self._name_fields(numbered, ["row_id", "export", "position"], null_tokens)
@@ -109,13 +112,13 @@ def records_in_table(rows: DataFrame, export: str, place: str, record: str) -> C
         F.col(record).alias("record"),
     )
     columns = _shared_header(records.where("slot = 0").select("record"))
-    return CsvRecords(
-        columns,
+    data = (
         records.where((F.col("slot") > 0) & ~_is_blank(F.col("record")))
         .withColumn("fits", _fits(F.col("record"), len(columns)))
         .withColumn("ordinal", F.count_if("fits").over(Window.partitionBy(_CHUNK).orderBy("slot")))
-        .withColumn("fields", F.from_csv("record", _schema(_fields(len(columns))), _DIALECT)),
+        .withColumn("fields", F.from_csv("record", _schema(_fields(len(columns))), _DIALECT))
     )
+    return CsvRecords(columns, data, data.groupBy(_CHUNK).agg(F.count_if("fits").alias("size")))
 
 
 def _fields(width: int) -> list[str]:
@@ -141,16 +144,22 @@ def _set_headers_apart(parsed: DataFrame, width: int) -> CsvRecords:
         .withColumn("slot", F.monotonically_increasing_id())
         .withColumn("ordinal", F.when(F.col("fits"), F.monotonically_increasing_id()))
     )
-    starts = scanned.groupBy("file", "chunk").agg(
-        _export_name(F.col("file")).alias("export"), F.min("slot").alias("header"), F.min("ordinal").alias("zero")
+    chunks = materialize(
+        scanned.groupBy("file", "chunk").agg(
+            _export_name(F.col("file")).alias("export"),
+            F.min("slot").alias("header"),
+            F.min("ordinal").alias("zero"),
+            (F.count("ordinal") - 1).alias("size"),
+        )
     )
-    placed = scanned.join(F.broadcast(starts), ["file", "chunk"])
+    placed = lookup(scanned, chunks, ["file", "chunk"])
     header_text = F.coalesce(record, F.array_join(F.array(_fields(width)), ",", ""))
     return CsvRecords(
         _shared_header(placed.where("slot = header").select(header_text)),
         placed.where("slot > header").select(
             *_CHUNK, "fits", F.expr("ordinal - zero AS ordinal"), F.struct(_fields(width)).alias("fields"), record
         ),
+        chunks,
     )
 
 
@@ -159,7 +168,7 @@ def _is_blank(record: Column) -> Column:
 
 
 def _fits(record: Column, width: int) -> Column:
-    unquoted = F.when(record.contains('"'), F.regexp_replace(record, rf'(?<![^,]){OPENED_FIELD}"', "")).otherwise(record)
+    unquoted = F.when(record.contains('"'), F.regexp_replace(record, _QUOTED_TEXT, "")).otherwise(record)
     return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) < width
 
 

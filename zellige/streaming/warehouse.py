@@ -14,17 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 from zellige.operators.dimensions import greatest_id, new_members
 from zellige.plans.rules import STANDARD, Rules
 from zellige.plans.schema import DIMENSION_KEYS, DIMENSIONS, FACT, FACT_VERSIONS, FEED, NAMESPACE, QUARANTINE
-from zellige.plans.star import Star, with_warehouse_names
+from zellige.plans.star import Star
 from zellige.plans.updates import (
     REJECTED_TABLE,
+    as_listings,
     facts_of,
     newer_than,
     newest_versions,
-    prepare_updates,
+    split_updates,
     stored_versions,
     upsert,
 )
-from zellige.plans.warehouse import replace_star
+from zellige.plans.warehouse import replace_star, separate_copy
 from zellige.session import concurrently, map_concurrently
 from zellige.sources.scratch import materialize
 from zellige.sources.tables import Table, TableFolder
@@ -41,7 +42,8 @@ class LiveWarehouse:
         changes = output.subfolder("changes")
         self._members = {dimension: BatchedTable(changes, dimension.name, dimension.schema) for dimension in DIMENSIONS}
         self._facts = BatchedTable(changes, FACT.name, Table(FACT.name, FACT.types | FACT_VERSIONS.types).schema)
-        self.rejected = BatchedTable(output.subfolder(QUARANTINE), REJECTED_TABLE, f"{FEED.schema}, reject_reason string")
+        rejected_schema = f"{FEED.schema}, reject_reason string"
+        self.rejected = BatchedTable(output.subfolder(QUARANTINE), REJECTED_TABLE, rejected_schema)
 
     def copy_from(self, warehouse: TableFolder) -> None:
         """Take the warehouse that the changes apply to. Once it is copied, this does nothing."""
@@ -60,11 +62,11 @@ class LiveWarehouse:
         if batch in committed:
             return
         spark = messages.sparkSession
-        accepted, rejected = prepare_updates(messages, self._rules)
+        accepted, rejected = split_updates(messages)
         changes, _ = concurrently(
             spark,
-            lambda: materialize(newest_versions(with_warehouse_names(accepted).drop("titre"))),
-            lambda: self.rejected.write(batch, rejected.select(*FEED.required, "raw.*", "reject_reason")),
+            lambda: materialize(as_listings(newest_versions(accepted), self._rules)),
+            lambda: self.rejected.write(batch, rejected),
         )
         held_by_facts = self._greatest_fact_keys
 
@@ -88,12 +90,11 @@ class LiveWarehouse:
 
         return Star(read)
 
-    def snapshot(self, target: TableFolder) -> int:
-        """Store the current state as a plain warehouse, fit to start a new copy from. Returns its facts."""
-        star = self.star()
-        facts = replace_star(target, star)
+    def snapshot(self, output: TableFolder) -> int:
+        """Store the current state in `output` as a plain warehouse, fit to start a new copy from. Counts its facts."""
+        star, target = self.star(), separate_copy(self._base, output)
         target.replace(FACT_VERSIONS.name, star.read(FACT_VERSIONS))
-        return facts
+        return replace_star(target, star)
 
     def _dimension(self, dimension: Table, batches: list[int]) -> DataFrame:
         return self._base.read(dimension).unionByName(self._members[dimension].read(batches))
