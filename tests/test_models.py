@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import ORDINARY_LISTING, export_of, rows_of
-from zellige.errors import DataQualityError
 from zellige.models.bedrooms import BedroomModel
 from zellige.models.forecast import forecast_daily_counts
 from zellige.models.prices import PriceModel
@@ -49,9 +48,9 @@ def test_property_types(spark, sample_dir, folder, listings, unknown_listing):
     assert stored.predict(unknown_listing).first()["predicted_type"] is not None
 
 
-def test_property_types_cannot_be_learned_without_labels(folder, unknown_listing):
-    with pytest.raises(DataQualityError):
-        PropertyTypeModel(folder).fit(unknown_listing)
+def test_without_labels_the_predicted_type_is_blank_and_a_warning_says_so(folder, unknown_listing, caplog):
+    assert PropertyTypeModel(folder).fit(unknown_listing).predict(unknown_listing).first()["predicted_type"] == ""
+    assert "no listing has a property type" in caplog.text
 
 
 def test_bedrooms(spark, sample_dir, folder, listings, unknown_listing):

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,11 +13,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of one or more conditions."""
-    return reduce(or_, conditions)
-
-
 def first_that_holds(conditions: Mapping[str, Column]) -> Column:
     """The name of the first true condition, or null if none is true."""
     (name, condition), *others = conditions.items()

@@ -1,5 +1,6 @@
 """Predicting the property type from all words of the title and from the measurements."""
 
+import logging
 from typing import Self
 
 from pyspark.ml import PipelineModel
@@ -9,12 +10,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zellige.errors import DataQualityError
 from zellige.functions.text import distinct_words
 from zellige.models.training import area_band
+from zellige.operators.columns import literal_table
 from zellige.operators.profile import frequencies
 from zellige.sources.tables import TableFolder
 
+logger = logging.getLogger(__name__)
+
 # The model is a matrix of types by hashed clues, so these two bound its size. A type beyond the
 # thousand most frequent has under a thousandth of the listings and is in practice a typo.
 _MAX_TYPES = 1_000
@@ -34,10 +37,12 @@ class PropertyTypeModel:
     def fit(self, listings: DataFrame) -> Self:
         labelled = _labelled(listings)
         types = [row["type_bien"] for row in frequencies(labelled, "type_bien", _MAX_TYPES).collect()]
-        if not types:
-            raise DataQualityError("no listing has a property type to learn from")
+        if types:
+            examples = _with_clues(labelled).withColumn("label", _type_index(types)).where("label >= 0")
+        else:
+            logger.warning("no listing has a property type to learn from, so every predicted type is blank")
+            types, examples = [""], literal_table(listings.sparkSession, [([], 0)], "clues array<string>, label int")
         hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_CLUES, binary=True)
-        examples = _with_clues(labelled).withColumn("label", _type_index(types)).where("label >= 0")
         bayes = NaiveBayes(smoothing=0.05).fit(hashing.transform(examples))
         naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
         self._model = PipelineModel([hashing, bayes, naming])

@@ -3,27 +3,55 @@
 Members are equal when all their attributes are, nulls included.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from zellige.operators.joins import lookup, measured
+from zellige.operators.joins import fits_broadcast, lookup, measured
 from zellige.operators.ordering import number_rows
+from zellige.sources.scratch import materialize
 from zellige.sources.tables import Table
 
 
+@dataclass(frozen=True)
+class Extension:
+    """The `added` members that a dimension lacked, and an `index` of all incoming members with their ids."""
+
+    added: DataFrame
+    index: DataFrame
+
+
 def build_dimension(rows: DataFrame, dimension: Table, order: Column | str) -> DataFrame:
     """The distinct members in `rows`, numbered from 1 without gaps by first appearance along `order`."""
     return _number_members(_members(rows, dimension, order), dimension, 1)
 
 
-def new_members(rows: DataFrame, dimension: Table, order: Column | str, stored: DataFrame, last_id: int) -> DataFrame:
-    """The members in `rows` that `stored` lacks, numbered from `last_id + 1` by first appearance."""
-    members = _members(rows, dimension, order).alias("incoming")
-    equal = F.expr(" AND ".join(f"incoming.`{name}` <=> stored.`{name}`" for name in dimension.attributes))
-    known = stored.select(dimension.attributes).distinct().alias("stored")
-    return _number_members(members.join(known, equal, "left_anti"), dimension, last_id + 1)
+def plan_extension(
+    rows: DataFrame, dimension: Table, order: Column | str, stored: DataFrame, last_id: Callable[[], int]
+) -> Extension:
+    """Give each member in `rows` its lowest stored id, or else the next after `last_id()` by first appearance.
+
+    A small batch is broadcast to pick its members out of one scan, so the dimension is not shuffled.
+    """
+    key, attributes = dimension.key, dimension.attributes
+    incoming = measured(_members(rows, dimension, order))
+    if fits_broadcast(incoming):
+        stored = lookup(stored, incoming.select(attributes), attributes, how="inner", nulls_match=True)
+    unseen = Observation()
+    resolved = materialize(
+        stored.unionByName(incoming, allowMissingColumns=True)
+        .groupBy(attributes)
+        .agg(F.min(key).alias(key), F.min("_first_seen").alias("_first_seen"))
+        .where("_first_seen IS NOT NULL")
+        .observe(unseen, F.count_if(F.isnull(key)).alias("members"))
+    )
+    known = dimension.conform(resolved.where(F.col(key).isNotNull()))
+    if not unseen.get["members"]:
+        return Extension(known.where(F.lit(False)), known)
+    added = _number_members(resolved.where(F.isnull(key)), dimension, last_id() + 1)
+    return Extension(added, known.union(added))
 
 
 def greatest_id(dimension: Table, *holders: DataFrame) -> int:

@@ -10,7 +10,7 @@ from zellige.operators.dimensions import attach_attributes, lowest_ids
 from zellige.operators.impute import drop_incomplete
 from zellige.operators.joins import lookup
 from zellige.plans import checks
-from zellige.plans.schema import DIMENSION_KEYS, DIMENSIONS, FACT, FACT_VERSIONS, QUARANTINE
+from zellige.plans.schema import DIMENSION_KEYS, DIMENSIONS, FACT, QUARANTINE
 from zellige.plans.star import Star
 from zellige.plans.updates import stored_versions
 from zellige.plans.warehouse import replace_star, separate_copy
@@ -47,8 +47,7 @@ def repair_warehouse(warehouse: TableFolder, output: TableFolder) -> Star:
         checks.validate(repaired)
         broken = judged.where("broken_columns <> ''").select(*FACT.columns, "broken_columns")
         quarantined = output.subfolder(QUARANTINE).replace(BROKEN_FACTS_TABLE, broken)
-        target.replace(FACT_VERSIONS.name, stored_versions(warehouse))
-        kept = replace_star(target, repaired)
+        kept = replace_star(target, repaired, stored_versions(warehouse))
     logger.info("%d facts kept, %d quarantined", kept, quarantined.count)
     return Star(target.read)
 

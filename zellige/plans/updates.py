@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from zellige.functions.dates import parse_iso_date
 from zellige.functions.logic import first_that_holds
 from zellige.operators.columns import literal_table
-from zellige.operators.dimensions import attach_keys, greatest_id, lowest_ids, new_members
+from zellige.operators.dimensions import attach_keys, greatest_id, lowest_ids, plan_extension
 from zellige.operators.duplicates import keep_first
 from zellige.plans.rules import (
     MAIN_PROPERTY_ATTRIBUTES,
@@ -103,10 +104,10 @@ def look_up_keys(listings: DataFrame, star: Star) -> DataFrame:
     return attach_keys(listings, indexes)
 
 
-def facts_of(changes: DataFrame, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
-    """The fact rows of changed listings, with their versions. The dimensions must hold their members."""
-    indexes = {dimension.key: lowest_ids(members, dimension) for dimension, members in dimensions.items()}
-    return attach_keys(changes, indexes).select(*FACT.columns, *FACT_VERSIONS.attributes)
+def facts_of(changes: DataFrame, indexes: Mapping[Table, DataFrame]) -> DataFrame:
+    """The fact rows of changed listings, with their versions, given each dimension's index of their members."""
+    keyed = attach_keys(changes, {dimension.key: index for dimension, index in indexes.items()})
+    return keyed.select(*FACT.columns, *FACT_VERSIONS.attributes)
 
 
 def upsert(stored: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
@@ -122,8 +123,8 @@ def extend_dimension(folder: TableFolder, dimension: Table, listings: DataFrame)
     """
     stored = folder.read(dimension)
     with scratch_scope(folder.spark):
-        added = new_members(listings, dimension, "maj_id", stored, greatest_id(dimension, stored))
-        return folder.append(dimension.name, added)
+        extension = plan_extension(listings, dimension, "maj_id", stored, partial(greatest_id, dimension, stored))
+        return folder.append(dimension.name, extension.added)
 
 
 def merge_updates(warehouse: TableFolder, feed: DataFrame, output: TableFolder, rules: Rules = STANDARD) -> Merge:
@@ -146,9 +147,10 @@ def merge_updates(warehouse: TableFolder, feed: DataFrame, output: TableFolder,
         )
 
         def extend(dimension: Table) -> DataFrame:
-            members = stored[dimension]
-            added = new_members(changes, dimension, "maj_id", members, greatest_id(dimension, members, stored[FACT]))
-            return target.replace(dimension.name, members.unionByName(added)).rows
+            last_id = partial(greatest_id, dimension, stored[dimension], stored[FACT])
+            extension = plan_extension(changes, dimension, "maj_id", stored[dimension], last_id)
+            target.replace(dimension.name, stored[dimension].union(extension.added))
+            return extension.index
 
         new_facts = facts_of(changes, map_concurrently(spark, extend, DIMENSIONS))
         replaced = stored[FACT].select(FACT.key, F.lit("replaced").alias("action"))

@@ -7,13 +7,23 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from zellige.errors import ConfigurationError
+from zellige.operators.columns import literal_table
 from zellige.operators.constraints import fail_on_any, split_incomplete
 from zellige.operators.dimensions import attach_keys, build_dimension, lowest_ids
 from zellige.operators.impute import drop_incomplete
 from zellige.plans import checks
 from zellige.plans.cleaning import UNDATED
 from zellige.plans.rules import MAIN_PROPERTY_ATTRIBUTES, STANDARD, Rules
-from zellige.plans.schema import CLEANED_TABLE, DIM_PROPERTY, DIMENSIONS, FACT, NAMESPACE, QUARANTINE, STAR_TABLES
+from zellige.plans.schema import (
+    CLEANED_TABLE,
+    DIM_PROPERTY,
+    DIMENSIONS,
+    FACT,
+    FACT_VERSIONS,
+    NAMESPACE,
+    QUARANTINE,
+    STAR_TABLES,
+)
 from zellige.plans.star import Star, with_warehouse_names
 from zellige.session import concurrently, map_concurrently
 from zellige.sources import files
@@ -110,12 +120,15 @@ def separate_copy(warehouse: TableFolder, output: TableFolder) -> TableFolder:
     return target
 
 
-def replace_star(folder: TableFolder, star: Star) -> int:
-    """Store the six tables and return the number of facts.
+def replace_star(folder: TableFolder, star: Star, versions: DataFrame | None = None) -> int:
+    """Store the six tables, and the `versions` of facts that came from the feed. Returns the number of facts.
 
     Old facts go first and new ones come last, so that a reader never joins facts to another load's ids.
     """
-    if folder.has(FACT.name):
-        folder.replace(FACT.name, star.read(FACT).where(F.lit(False)))
+    for table in (FACT, FACT_VERSIONS):
+        if folder.has(table.name):
+            folder.replace(table.name, literal_table(folder.spark, [], table.schema))
+    if versions is not None:
+        folder.replace(FACT_VERSIONS.name, versions)
     map_concurrently(folder.spark, lambda dimension: folder.replace(dimension.name, star.read(dimension)), DIMENSIONS)
     return folder.replace(FACT.name, star.read(FACT)).count

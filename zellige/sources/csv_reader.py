@@ -98,7 +98,7 @@ def read_exports(spark: SparkSession, paths: Sequence[str], max_file_bytes: int
     if not (large := text.where(is_large).selectExpr(*origin)).isEmpty():
         folder, file_ids = cut_into_parts(large)
         parts = _parser(spark, width).csv(files.literal_pattern(folder))
-        parsed = parsed.unionByName(parts.join(F.broadcast(file_ids), "file_id").drop("file_id"))
+        parsed = parsed.unionByName(lookup(parts, file_ids, ["file_id"]).drop("file_id"))
     return _set_headers_apart(parsed, width)
 
 
@@ -142,6 +142,7 @@ def _set_headers_apart(parsed: DataFrame, width: int) -> CsvRecords:
         parsed.where(is_regular | ~_is_blank(record))
         .withColumn("fits", is_regular | _fits(record, width))
         .withColumn("slot", F.monotonically_increasing_id())
+        # This counter moves on only where it is evaluated, so it skips the rows that do not fit.
         .withColumn("ordinal", F.when(F.col("fits"), F.monotonically_increasing_id()))
     )
     chunks = materialize(

@@ -9,6 +9,7 @@ reports shows which lines continue a record of the split before.
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from zellige.operators.joins import lookup
 from zellige.sources.scratch import materialize, write_scratch
 
 # A quote is special only at the start of a field; elsewhere, as in 32" TV, it is an ordinary character.
@@ -19,8 +20,7 @@ _ENDS_OPEN = rf'^(?:(?:{OPENED_FIELD}"|(?!"))[^,]*+,)*+{OPENED_FIELD}\z'
 def cut_into_parts(lines: DataFrame) -> tuple[str, DataFrame]:
     """Rewrite `file, split, line`, straight from a text scan, as one part per split, each with its file's header.
 
-    Returns a folder partitioned by `file_id` and `chunk`, and the table `file, file_id`. What is
-    broadcast here has one row per file or split, like the list from which Spark planned the scan.
+    Returns a folder partitioned by `file_id` and `chunk`, and the table `file, file_id`.
     """
     line = F.col("line")
     has_quote = line.contains('"')
@@ -33,17 +33,9 @@ def cut_into_parts(lines: DataFrame) -> tuple[str, DataFrame]:
         )
     )
     file_ids = materialize(lines.where("split = 0").groupBy("file").agg(F.min("slot").alias("file_id")))
-    chunked = (
-        lines.join(F.broadcast(materialize(_borders(lines))), ["file", "split"])
-        .join(F.broadcast(file_ids), "file")
-        .selectExpr(
-            "file_id",
-            "IF(starts_open AND (closing_slot IS NULL OR slot <= closing_slot), earlier_chunk, split) AS chunk",
-            "split",
-            "slot",
-            "line",
-        )
-    )
+    borders = materialize(lookup(_borders(lines), file_ids, ["file"]))
+    chunk = "IF(starts_open AND (closing_slot IS NULL OR slot <= closing_slot), earlier_chunk, split) AS chunk"
+    chunked = lookup(lines, borders, ["file", "split"]).selectExpr("file_id", chunk, "split", "slot", "line")
     headers = chunked.where("slot = file_id").drop("chunk")
     repeated_headers = chunked.where("chunk > 0").select("file_id", "chunk").distinct().join(headers, "file_id")
     parts = (

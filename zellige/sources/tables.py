@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from zellige.errors import MissingInputError, SchemaError
 from zellige.sources import files
@@ -80,9 +81,8 @@ class TableFolder:
 
     def read(self, table: Table | str) -> DataFrame:
         """Read a declared table against its schema, or any table by name with the stored schema."""
-        if isinstance(table, str):
-            return self.spark.read.parquet(self.require(table))
-        return self.spark.read.schema(table.schema).parquet(self.require(table.name))
+        name, schema = (table, None) if isinstance(table, str) else (table.name, table.schema)
+        return self._load(self.require(name), schema)
 
     def replace(self, name: str, rows: DataFrame) -> Written:
         """Store `rows` in place of whatever the table held, schema included."""
@@ -107,7 +107,10 @@ class TableFolder:
     def _write(self, name: str, rows: DataFrame, mode: str) -> Written:
         written = Observation()
         rows.observe(written, F.count("*").alias("rows")).write.parquet(self.path(name), mode=mode)
-        return Written(self.spark.read.schema(rows.schema).parquet(self.path(name)), written.get["rows"])
+        return Written(self._load(self.path(name), rows.schema), written.get["rows"])
+
+    def _load(self, path: str, schema: StructType | str | None) -> DataFrame:
+        return self.spark.read.load(files.literal_pattern(path), "parquet", schema)
 
 
 def _sql_text(text: str) -> str:

@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from zellige.operators.dimensions import greatest_id, new_members
+from zellige.operators.dimensions import greatest_id, plan_extension
 from zellige.plans.rules import STANDARD, Rules
 from zellige.plans.schema import DIMENSION_KEYS, DIMENSIONS, FACT, FACT_VERSIONS, FEED, NAMESPACE, QUARANTINE
 from zellige.plans.star import Star
@@ -47,10 +47,8 @@ class LiveWarehouse:
 
     def copy_from(self, warehouse: TableFolder) -> None:
         """Take the warehouse that the changes apply to. Once it is copied, this does nothing."""
-        if self._base.has(FACT.name):
-            return
-        self._base.replace(FACT_VERSIONS.name, stored_versions(warehouse))
-        replace_star(self._base, Star(warehouse.read))
+        if not self._base.has(FACT.name):
+            replace_star(self._base, Star(warehouse.read), stored_versions(warehouse))
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         self._base.require(FACT.name)
@@ -72,9 +70,13 @@ class LiveWarehouse:
 
         def extend(dimension: Table) -> DataFrame:
             members = self._dimension(dimension, committed)
-            last_id = max(greatest_id(dimension, members), held_by_facts[dimension.key] or 0)
-            self._members[dimension].write(batch, new_members(changes, dimension, "maj_id", members, last_id))
-            return members.unionByName(self._members[dimension].read([batch]))
+
+            def last_id() -> int:
+                return max(greatest_id(dimension, members), held_by_facts[dimension.key] or 0)
+
+            extension = plan_extension(changes, dimension, "maj_id", members, last_id)
+            self._members[dimension].write(batch, extension.added)
+            return extension.index
 
         self._facts.write(batch, facts_of(changes, map_concurrently(spark, extend, DIMENSIONS)))
 
@@ -92,9 +94,8 @@ class LiveWarehouse:
 
     def snapshot(self, output: TableFolder) -> int:
         """Store the current state in `output` as a plain warehouse, fit to start a new copy from. Counts its facts."""
-        star, target = self.star(), separate_copy(self._base, output)
-        target.replace(FACT_VERSIONS.name, star.read(FACT_VERSIONS))
-        return replace_star(target, star)
+        star = self.star()
+        return replace_star(separate_copy(self._base, output), star, star.read(FACT_VERSIONS))
 
     def _dimension(self, dimension: Table, batches: list[int]) -> DataFrame:
         return self._base.read(dimension).unionByName(self._members[dimension].read(batches))
