@@ -15,7 +15,8 @@ def spark(tmp_path_factory):
     session = start_session(
         "zellige-tests",
         {
-            "spark.master": "local[*]",
+            # A failed task is tried once more, as it would be on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             # Tiny inputs never repay the optimising compiler's work.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -128,3 +128,12 @@ def test_readers_skip_a_batch_that_is_being_written(spark, folder):
     Path(folder.path("numbers"), "batch=11", "_temporary").mkdir(parents=True)
     assert table.batches() == [2, 10]
     assert rows_of(table.read()) == [(2,), (10,)]
+
+
+def test_readers_of_updates_go_back_no_further_than_the_last_full_copy(spark, folder):
+    table = BatchedTable(folder, "totals", "id bigint, total int", full_copy_every=2)
+    for batch in range(6):
+        table.update(batch, spark.range(batch, batch + 2).selectExpr("id", f"{batch} AS total"), ["id"])
+    current = table.current(["id"])
+    assert rows_of(current) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 5)]
+    assert {Path(path).parent.name for path in current.inputFiles()} == {"batch=4", "batch=5"}

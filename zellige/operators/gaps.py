@@ -1,7 +1,7 @@
 """Filling nulls from the nearest known value in file order, across a whole table.
 
 Rows are cut into blocks by their place, and each block fills itself. The values at the ends of the
-blocks form a table 65,536 times shorter, which is filled the same way and says what enters each block.
+blocks form a far shorter table, which is filled the same way and says what enters each block.
 Rows are shuffled once, and no window ever holds more than one block.
 """
 
@@ -11,7 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BLOCK_BITS = 16
+# A block of rows is small enough for a window to keep in memory. Blocks of blocks are larger, so that
+# three levels of them cover all 64 bits of a place.
+_ROW_BLOCK_BITS = 10
+_UPPER_BLOCK_BITS = 18
 
 
 class _Direction(NamedTuple):
@@ -34,12 +37,12 @@ def fill_from_neighbours(
     directions = {name: direction for name, direction in ((forward, _FORWARD), (backward, _BACKWARD)) if name}
     lowest, highest = rows.agg(F.min(place), F.max(place)).first()
     sources = dict.fromkeys(directions, column)
-    nearest = _nearest_known(rows, place, (highest or 0) - (lowest or 0), sources, directions)
+    nearest = _nearest_known(rows, place, (highest or 0) - (lowest or 0), _ROW_BLOCK_BITS, sources, directions)
     return nearest.withColumns({name: F.coalesce(column, name) for name in directions})
 
 
 def _nearest_known(
-    rows: DataFrame, place: str, span: int, sources: Mapping[str, str], directions: Mapping[str, _Direction]
+    rows: DataFrame, place: str, span: int, bits: int, sources: Mapping[str, str], directions: Mapping[str, _Direction]
 ) -> DataFrame:
     """Add under each name the last known value of its source column strictly before the row."""
 
@@ -47,11 +50,11 @@ def _nearest_known(
         before = window.orderBy(directions[name].sort(place)).rowsBetween(Window.unboundedPreceding, -1)
         return F.last(sources[name], ignorenulls=True).over(before)
 
-    if span >> _BLOCK_BITS == 0:
+    if span >> bits == 0:
         return rows.withColumns({name: within(Window, name) for name in sources})
 
     block = f"_block_of_{place}"
-    blocked = rows.withColumn(block, F.shiftright(F.col(place).cast("bigint"), _BLOCK_BITS))
+    blocked = rows.withColumn(block, F.shiftright(F.col(place).cast("bigint"), bits))
     leaving = {name: f"_leaving_{name}" for name in sources}
     ends = blocked.groupBy(block).agg(
         *(
@@ -59,6 +62,6 @@ def _nearest_known(
             for name, source in sources.items()
         )
     )
-    entering = _nearest_known(ends, block, span >> _BLOCK_BITS, leaving, directions).drop(*leaving.values())
+    entering = _nearest_known(ends, block, span >> bits, _UPPER_BLOCK_BITS, leaving, directions).drop(*leaving.values())
     nearest = {name: F.coalesce(within(Window.partitionBy(block), name), name) for name in sources}
     return blocked.repartition(block).join(entering, block).withColumns(nearest).drop(block)

@@ -27,6 +27,7 @@ class BatchedTable:
     folder: TableFolder
     name: str
     schema: str
+    full_copy_every: int = 100
 
     def write(self, batch: int, rows: DataFrame) -> None:
         rows.write.parquet(self._path(batch), mode="overwrite")
@@ -45,9 +46,18 @@ class BatchedTable:
         """The rows of the given batches, or of all finished ones."""
         return self._read(self.batches() if batches is None else batches).drop("batch")
 
+    def update(self, batch: int, changed: DataFrame, keys: Sequence[str]) -> None:
+        """Store the rows that a batch changed. Now and then all rows are stored, so that reading stays cheap."""
+        if batch > 0 and batch % self.full_copy_every == 0:
+            earlier = self._read(range(batch - self.full_copy_every, batch))
+            changed = _latest(earlier.unionByName(changed.withColumn("batch", F.lit(batch))), keys)
+        self.write(batch, changed)
+
     def current(self, keys: Sequence[str]) -> DataFrame:
-        """For a table of updates: each key's row from the last batch that changed it."""
-        return keep_first(self._read(self.batches()), keys, [F.desc("batch")]).drop("batch")
+        """For a table kept by `update`: each key's row from the last batch that changed it."""
+        finished = self.batches()
+        last_full_copy = max(finished, default=0) // self.full_copy_every * self.full_copy_every
+        return _latest(self._read([batch for batch in finished if batch >= last_full_copy]), keys)
 
     def _path(self, batch: int) -> str:
         return f"{self.folder.path(self.name)}/batch={batch}"
@@ -89,6 +99,10 @@ def start_batches(
         return writer.start(checkpointLocation=f"{output.root}/checkpoints/{name}")
 
 
+def _latest(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return keep_first(updates, keys, [F.desc("batch")]).drop("batch")
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Keep state in RocksDB unless the session chose a store: without a watermark it outgrows the heap."""

@@ -57,7 +57,7 @@ def daily_quality(feed: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LiveSummary:
-    """A summary kept current in a table. Each batch stores only the rows that it changed."""
+    """A summary kept current in a table."""
 
     name: str
     summarize: Callable[[DataFrame], DataFrame]
@@ -67,7 +67,7 @@ class LiveSummary:
         table = self._table(output)
 
         def store(changed: DataFrame, batch: int) -> None:
-            table.write(batch, changed)
+            table.update(batch, changed, self.keys)
 
         return start_batches(self.summarize(feed), store, output, self.name, mode="update", interval=interval)
 
