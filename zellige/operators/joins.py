@@ -55,11 +55,12 @@ def lookup(
     of each hot key salted over several tasks. `how` is 'left' or 'inner'. In a chain of lookups,
     pass the start of the chain as `keys_from`, so that finding the hot keys repeats no join.
     """
-    schema = rows.schema
+    types = dict(rows.dtypes)
     table_keys = [f"_key_{key}" for key in keys]
-    keyed = table.withColumns(
-        {table_key: F.col(key).cast(schema[key].dataType) for key, table_key in zip(keys, table_keys)}
-    ).drop(*keys)
+    keyed = table.selectExpr(
+        *(f"CAST(`{key}` AS {types[key]}) AS `{table_key}`" for key, table_key in zip(keys, table_keys)),
+        *(f"`{column}`" for column in table.columns if column not in keys),
+    )
     equals = "<=>" if nulls_match else "="
     matches = F.expr(" AND ".join(f"`{key}` {equals} `{table_key}`" for key, table_key in zip(keys, table_keys)))
 

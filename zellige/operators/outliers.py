@@ -33,7 +33,7 @@ class Fences:
 
     def admit(self, column: str) -> Column:
         """True for a value between the fences, ends included; false otherwise, also for null."""
-        return _between(column, F.lit(self.lower_fence), F.lit(self.upper_fence))
+        return within_all({column: self})
 
 
 def fences_around[Number: (float, Column)](q1: Number, q3: Number, factor: float) -> tuple[Number, Number]:
@@ -65,7 +65,9 @@ def fences_from_table(table: DataFrame) -> dict[str, Fences]:
 
 def within_all(fences: Mapping[str, Fences]) -> Column:
     """True for a row whose values all lie within their fences."""
-    return all_of(column_fences.admit(column) for column, column_fences in fences.items())
+    if not all(column_fences.value_count for column_fences in fences.values()):
+        return F.lit(False)
+    return _inside(_limits(fences))
 
 
 def drop_outliers(rows: DataFrame, columns: Sequence[str], factor: float = IQR_FACTOR) -> DataFrame:
@@ -85,7 +87,7 @@ def flag_outliers_by_group(rows: DataFrame, by: Sequence[str], column: str, fact
     lower, upper = fences_around(F.col("q1"), F.col("q3"), factor)
     quartiles = group_quantiles(rows, by, [column], _OUTER_QUARTILES)
     fences = quartiles.select(*by, lower.alias("lower_fence"), upper.alias("upper_fence"))
-    admitted = _between(column, F.col("lower_fence"), F.col("upper_fence"))
+    admitted = F.expr(f"coalesce(`{column}` BETWEEN lower_fence AND upper_fence, false)")
     return lookup(rows, fences, by, nulls_match=True).withColumn(f"{column}_ok", admitted)
 
 
@@ -93,22 +95,30 @@ def peel_outliers(rows: DataFrame, columns: Sequence[str], name: str, factor: fl
     """Repeat `drop_outliers` until it removes nothing; `name` is the pass that removed each row.
 
     The passes read only the distinct combinations of the values, with their counts. What survives a
-    pass is a box, so each pass is a plain filter of that one table and no lineage builds up.
+    pass is a box, so each pass is a plain filter of that one table and no lineage builds up. Once a
+    pass leaves the fences as they were, the next would remove nothing.
     """
     passes: list[Column] = []
     with scratch_scope(rows.sparkSession):
         combinations = materialize(rows.groupBy(*columns).agg(F.count("*").alias("_rows")))
         box = dict.fromkeys(columns, (float("-inf"), float("inf")))
         previous, fences = None, find_fences(combinations, columns, factor, "_rows")
-        while (limits := {c: (f.lower_fence, f.upper_fence) for c, f in fences.items()}) != previous:
+        while (limits := _limits(fences)) != previous:
             passes.append(F.when(~within_all(fences), len(passes) + 1))
             if not all(column_fences.value_count for column_fences in fences.values()):
                 break
             box = {c: (max(box[c][0], lower), min(box[c][1], upper)) for c, (lower, upper) in limits.items()}
-            survivors = combinations.where(all_of(F.col(column).between(*box[column]) for column in columns))
-            previous, fences = limits, find_fences(survivors, columns, factor, "_rows")
+            previous, fences = limits, find_fences(combinations.where(_inside(box)), columns, factor, "_rows")
     return rows.withColumn(name, F.coalesce(*passes).cast("bigint"))
 
 
-def _between(column: str, lower: Column, upper: Column) -> Column:
-    return F.col(column).isNotNull() & lower.isNotNull() & F.col(column).between(lower, upper)
+def _limits(fences: Mapping[str, Fences]) -> dict[str, tuple[float, float]]:
+    return {column: (limits.lower_fence, limits.upper_fence) for column, limits in fences.items()}
+
+
+def _inside(box: Mapping[str, tuple[float, float]]) -> Column:
+    conditions = [
+        f"`{column}` IS NOT NULL AND `{column}` >= double('{lower!r}') AND `{column}` <= double('{upper!r}')"
+        for column, (lower, upper) in box.items()
+    ]
+    return F.expr(" AND ".join(conditions))

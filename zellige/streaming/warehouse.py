@@ -25,7 +25,7 @@ from zellige.plans.updates import (
     stored_versions,
     upsert,
 )
-from zellige.plans.warehouse import replace_star, separate_copy
+from zellige.plans.warehouse import replace_star
 from zellige.session import concurrently, map_concurrently
 from zellige.sources.scratch import materialize
 from zellige.sources.tables import Table, TableFolder
@@ -38,7 +38,7 @@ class LiveWarehouse:
     def __init__(self, output: TableFolder, rules: Rules = STANDARD):
         self._output = output
         self._rules = rules
-        self._base = output.subfolder(NAMESPACE)
+        self._base = output.subfolder("base")
         changes = output.subfolder("changes")
         self._members = {dimension: BatchedTable(changes, dimension.name, dimension.schema) for dimension in DIMENSIONS}
         self._facts = BatchedTable(changes, FACT.name, Table(FACT.name, FACT.types | FACT_VERSIONS.types).schema)
@@ -93,9 +93,9 @@ class LiveWarehouse:
         return Star(read)
 
     def snapshot(self, output: TableFolder) -> int:
-        """Store the current state in `output` as a plain warehouse, fit to start a new copy from. Counts its facts."""
+        """Store the current state in `output` as a plain warehouse, and return its number of facts."""
         star = self.star()
-        return replace_star(separate_copy(self._base, output), star, star.read(FACT_VERSIONS))
+        return replace_star(output.subfolder(NAMESPACE), star, star.read(FACT_VERSIONS))
 
     def _dimension(self, dimension: Table, batches: list[int]) -> DataFrame:
         return self._base.read(dimension).unionByName(self._members[dimension].read(batches))
