@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zellige.operators.columns import literal_table
 from zellige.sources.scratch import materialize
 
 # The sketch finds every key that holds more than about a thousandth of the rows. Adaptive
@@ -48,12 +47,14 @@ def lookup(
     how: str = "left",
     nulls_match: bool = False,
     keys_from: DataFrame | None = None,
+    spread_by: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Add to `rows` the other columns of `table`, which holds one row, or very few, per key.
 
     A table within the broadcast limit is broadcast. Beyond it both sides are shuffled, with the rows
-    of each hot key salted over several tasks. `how` is 'left' or 'inner'. In a chain of lookups,
-    pass the start of the chain as `keys_from`, so that finding the hot keys repeats no join.
+    of each hot key salted over several tasks by a hash of `spread_by`: the whole row, unless columns
+    that identify it are named. `how` is 'left' or 'inner'. In a chain of lookups, pass the start of
+    the chain as `keys_from`, so that finding the hot keys repeats no join.
     """
     types = dict(rows.dtypes)
     table_keys = [f"_key_{key}" for key in keys]
@@ -68,7 +69,7 @@ def lookup(
         joined = rows.join(F.broadcast(keyed), matches, how)
     elif hot := hot_keys(rows if keys_from is None else keys_from, keys):
         pieces = F.col("_pieces")
-        salted = _salt(rows, keys, hot, F.spark_partition_id() % pieces, "_salt")
+        salted = _salt(rows, keys, hot, F.pmod(F.hash(*spread_by), pieces), "_salt")
         repeated = _salt(keyed, table_keys, hot, F.explode(F.sequence(F.lit(0), pieces - 1)), "_copy")
         joined = salted.join(repeated, matches & (F.col("_salt") == F.col("_copy")), how).drop("_salt", "_copy")
     else:
@@ -78,7 +79,8 @@ def lookup(
 
 def _salt(rows: DataFrame, keys: Sequence[str], hot: dict[int, int], salt: Column, name: str) -> DataFrame:
     """Add `salt`, an expression over `_pieces`: the number of pieces of the row's key."""
-    pieces = literal_table(rows.sparkSession, hot.items(), "_hash bigint, _pieces int")
+    listed = ", ".join(f"({key_hash}L, {count})" for key_hash, count in hot.items())
+    pieces = rows.sparkSession.sql(f"VALUES {listed} AS hot(_hash, _pieces)")
     return (
         rows.join(F.broadcast(pieces), F.xxhash64(*keys) == F.col("_hash"), "left")
         .withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))

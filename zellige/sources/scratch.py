@@ -6,7 +6,7 @@ any executor, later steps read only the columns they need, and its true size is
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -16,6 +16,8 @@ from zellige.errors import ConfigurationError
 from zellige.session import runs_locally
 from zellige.sources.files import locate
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -30,16 +32,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(write_scratch(spark, rows.write.format("parquet")))
 
 
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and free the scratch folders and shuffle files that it took."""
+    path = fresh_path(spark, "scratch")
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with scratch_scope(spark):
+            rows = compute()
+            rows.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    _free_later(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def write_scratch(spark: SparkSession, writer: DataFrameWriter) -> str:
     """Write to a new folder that lasts until the enclosing `scratch_scope` ends, or else the application."""
     path = fresh_path(spark, "scratch")
     writer.save(path, mode="errorifexists")
-    made = _made_in_scope.get()
-    if made is None:
-        file_system, location = locate(spark, path)
-        file_system.deleteOnExit(location)
-    else:
-        made.append(path)
+    _free_later(spark, path)
     return path
 
 
@@ -57,6 +69,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def _free_later(spark: SparkSession, path: str) -> None:
+    made = _made_in_scope.get()
+    if made is None:
+        file_system, location = locate(spark, path)
+        file_system.deleteOnExit(location)
+    else:
+        made.append(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
