@@ -155,7 +155,7 @@ def _remaining_tiles(members: DataFrame, tile_load: int) -> DataFrame:
     return materialize(
         lookup(members, materialize(unsettled), ["circle"], how="inner", spread_by=["doc_id"])
         .withColumn("part", F.when(inside, _part(inner, F.lit(2))).otherwise(-1 - _part(outer, F.lit(2))))
-        .withColumn("other", F.explode(F.sequence(-outer, F.when(inside, inner - 1).otherwise(-1))))
+        .withColumn("other", F.explode(F.sequence(-outer, F.when(inside, -1).otherwise(inner - 1))))
         .withColumn("tile", F.xxhash64("circle", F.least("part", "other"), F.greatest("part", "other")))
         .select("doc_id", "component_id", "load", "tile")
     )
