@@ -37,7 +37,7 @@ def permuted_common_prefixes(text: np.ndarray, suffixes: np.ndarray, barrier: in
     neighbour = np.empty_like(suffixes)
     neighbour[suffixes] = np.roll(suffixes, 1)
     before = np.roll(text, 1)
-    active = np.flatnonzero((before != before[neighbour]) | (before <= barrier))
+    active = np.flatnonzero((before != before[neighbour]) | (before <= barrier) | (text == 0))
     match_end = np.zeros(len(text), np.int64)
     match_end[active] = active
     other, length = neighbour[active], 0
