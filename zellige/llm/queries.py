@@ -91,7 +91,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     archive_pages(TableFolder(spark, data_dir).read("pages"), path)
 
     def records(kind: str, *columns: str) -> DataFrame:
-        found = read_warc(spark, path, ["record_type", "headers", *columns]).where(F.col("record_type") == kind)
+        found = read_warc(spark, path, ["record_type", "headers", *columns], where=F.col("record_type") == kind)
         return found.select(F.col("headers")[PAGE_ID_HEADER].cast("bigint").alias("page_id"), "record_type", *columns)
 
     measures = {"payload_bytes": F.length("payload").cast("bigint"), "payload_digest": F.sha2("payload", 256)}

@@ -1,5 +1,6 @@
 """Archiving web pages as WARC records, with each repeated payload stored once, and reading archives."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
@@ -23,17 +24,21 @@ def register_warc(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMN_TYPES)) -> DataFrame:
-    """One row per record of the archives under `path`, with null for a header that it lacks.
+def read_warc(
+    spark: SparkSession, path: str, columns: Sequence[str] = tuple(COLUMN_TYPES), where: Column | str = "true"
+) -> DataFrame:
+    """One row per record under `path` that meets `where`, with null for a header that it lacks.
 
-    Filters on the record type and the other header columns are applied before a payload is decoded, and no
-    payload is if `columns` has neither `payload` nor `http_head`. A folder without archives gives no rows,
-    and a damaged archive fails the job with its name.
+    Conditions on the record type and the other header `columns` are tested before a payload is decoded, and
+    none is if `columns` has neither `payload` nor `http_head`. A folder without archives gives no rows, and
+    a damaged archive fails the job with its name.
     """
     register_warc(spark)
     schema = ", ".join(f"{column} {COLUMN_TYPES[column]}" for column in columns)
     partition_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    return spark.read.load(path, "warc", schema, partitionBytes=partition_bytes)
+    records = spark.read.load(path, "warc", schema, partitionBytes=partition_bytes, pushFilters=True).where(where)
+    # Filters do not pass an observed metric, so the source never gets any but `where`.
+    return records.observe(f"warc-{uuid.uuid4().hex}", F.count("*").alias("records"))
 
 
 def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 100, date: datetime | None = None) -> None:

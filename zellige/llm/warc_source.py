@@ -4,7 +4,7 @@ import operator
 import os
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from io import BufferedReader
 
@@ -54,7 +54,9 @@ _BATCH_ROWS = 4096
 class WarcSource(source.DataSource):
     """Reads the `.warc` and `.warc.gz` files under a path, and appends such files to one.
 
-    Reading takes the option `partitionBytes`, the size up to which small files share a task. Writing takes
+    Reading takes the options `partitionBytes`, the size up to which small files share a task, and
+    `pushFilters`. Spark 4.1 keeps the filters last pushed into a loaded Python source for all later uses
+    of it, so set that only for a load that is filtered in one way, as `read_warc` does. Writing takes
     `fileBytes`, the size at which a task starts another file, and `compressionLevel`.
     """
 
@@ -66,7 +68,9 @@ class WarcSource(source.DataSource):
         return ", ".join(f"{column} {kind}" for column, kind in COLUMN_TYPES.items())
 
     def reader(self, schema: StructType) -> "WarcReader":
-        return WarcReader(self.options["path"], schema, int(self.options.get("partitionBytes", 128 << 20)))
+        partition_bytes = int(self.options.get("partitionBytes", 128 << 20))
+        takes_filters = self.options.get("pushFilters", "false").lower() == "true"
+        return WarcReader(_absolute(self.options["path"]), schema, partition_bytes, takes_filters)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -75,16 +79,19 @@ class WarcSource(source.DataSource):
         return WarcWriter(_absolute(self.options["path"]), int(file_bytes), int(level))
 
 
+@dataclass
 class WarcReader(source.DataSourceReader):
     """Tests pushed filters on a record's headers, and fetches its block only if it passes and is asked for."""
 
-    def __init__(self, path: str, schema: StructType, partition_bytes: int):
-        self.path, self.schema, self.partition_bytes = _absolute(path), schema, partition_bytes
-        self.filters = []
+    path: str
+    schema: StructType
+    partition_bytes: int
+    takes_filters: bool = False
+    filters: Sequence[source.Filter] = ()
 
     def pushFilters(self, filters: list[source.Filter]) -> Iterable[source.Filter]:
-        self.filters = [condition for condition in filters if _is_on_headers(condition)]
-        return [condition for condition in filters if not _is_on_headers(condition)]
+        self.filters = [condition for condition in filters if self.takes_filters and _is_on_headers(condition)]
+        return [condition for condition in filters if condition not in self.filters]
 
     def partitions(self) -> list[source.InputPartition]:
         """Whole files, largest first. Only a file's start is sure to be a record's start."""
