@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from itertools import product
 
 import pytest
 
@@ -12,6 +13,7 @@ from zellige.operators.columns import literal_table
 from zellige.sources.csv_reader import NULL_TOKENS, read_exports, records_in_table
 from zellige.sources.csv_writer import read_written_csv, write_csv
 
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 PIECES = ["a", " ", "\t", '"', '"', ",", "\n", "\r", "\r\n", "\\", "#", "é", "🏠", "NA", "\N{LINE SEPARATOR}"]
 
 
@@ -64,11 +66,33 @@ def test_files_are_parsed_like_the_csv_module_does(spark, tmp_path):
 def test_a_large_file_is_shared_among_tasks(spark, tmp_path):
     exports = random_exports()
     paths = write_files(tmp_path, {name: "\n".join(records) for name, records in exports.items()})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2500"}):
-        records = read_exports(spark, paths, max_file_bytes=(tmp_path / "Z.csv").stat().st_size)
+    with settings(spark, {SPLIT_BYTES: "2500"}):
+        records = read_exports(spark, paths)
     assert_parsed_like_the_csv_module(records, exports)
     chunks = dict(records.records.select("export", "chunk").distinct().groupBy("export").count().collect())
-    assert chunks["Z.csv"] == 1 and chunks["a b+c%20.csv"] > 20
+    assert chunks["a b+c%20.csv"] > 20
+    assert records.records.where("chunk % 2 = 1").count() < sum(chunks.values()) / 2
+
+
+def test_a_record_may_span_batches_of_lines(spark, tmp_path):
+    exports = random_exports()
+    paths = write_files(tmp_path, {name: "\n".join(records) for name, records in exports.items()})
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37", SPLIT_BYTES: "20000"}):
+        assert_parsed_like_the_csv_module(read_exports(spark, paths), exports)
+
+
+@pytest.mark.parametrize("split_bytes", ["300", "128m"])
+def test_blank_lines_before_the_header_are_skipped(spark, tmp_path, split_bytes):
+    paths = write_files(tmp_path, {"a.csv": "\n \t\na,b\n" + "".join(f'{n},"x\n\ny"\n' for n in range(300))})
+    with settings(spark, {SPLIT_BYTES: split_bytes}):
+        rows = read_exports(spark, paths).numbered_rows()
+    assert rows_of(rows.select("position", "a", "b")) == [(n + 1, str(n), "x\n\ny") for n in range(300)]
+
+
+def test_headers_may_be_spelled_in_any_number_of_ways(spark, tmp_path):
+    spellings = ["".join(letters) for letters in product(*zip("transaction", "TRANSACTION"))]
+    paths = write_files(tmp_path, {f"{number}.csv": f"{header}\nVente\n" for number, header in enumerate(spellings)})
+    assert read_exports(spark, paths).rows().where("transaction = 'Vente'").count() == 2048
 
 
 def test_records_in_a_table_are_parsed_the_same_way(spark):
@@ -78,11 +102,12 @@ def test_records_in_a_table_are_parsed_the_same_way(spark):
     assert_parsed_like_the_csv_module(records_in_table(table, "name", "place", "text"), exports)
 
 
-@pytest.mark.parametrize("max_file_bytes", [0, 1000])
-def test_windows_line_ends_and_byte_order_mark(spark, tmp_path, max_file_bytes):
+@pytest.mark.parametrize("split_bytes", ["7", "128m"])
+def test_windows_line_ends_and_byte_order_mark(spark, tmp_path, split_bytes):
     text = '\N{BYTE ORDER MARK}"a",b\r\n1,"x\ny"\r\n\r\n2,z\r\n3,\r\n'
     paths = write_files(tmp_path, {"windows.csv": text, "empty.csv": ""})
-    rows = read_exports(spark, paths, max_file_bytes).rows()
+    with settings(spark, {SPLIT_BYTES: split_bytes}):
+        rows = read_exports(spark, paths).rows()
     assert rows_of(rows.select("a", "b")) == [("1", "x\ny"), ("2", "z"), ("3", None)]
 
 

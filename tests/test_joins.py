@@ -31,6 +31,14 @@ def test_no_task_gets_all_rows_of_a_hot_key(spark, as_on_a_cluster, skewed, name
     assert max(size for _, size in sizes) < 30_000 / 5
 
 
+def test_a_hot_key_that_arrives_in_one_partition_is_spread_too(spark, as_on_a_cluster, names):
+    clustered = spark.range(0, 30_000, numPartitions=3).selectExpr("id", "if(id < 10000, 7, id % 500 + 8) AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        joined = lookup(clustered, names, ["key"]).withColumn("task", F.spark_partition_id())
+        sizes = [size for _, size in joined.where("key = 7").groupBy("task").count().collect()]
+    assert sum(sizes) == 10_000 and max(sizes) < 10_000 / 4
+
+
 def test_a_table_without_rows_has_no_hot_keys(skewed):
     assert hot_keys(skewed.where("id < 0"), ["key"]) == {}
 

@@ -1,21 +1,23 @@
 """Reading headed CSV exports in file order, accounting for every record.
 
 An export is a file. It may also be a sub-folder `export=<name>` of headed parts in path order, as
-Spark writes them. The unit of work is the chunk, a run of whole records that suits one task: a file,
-or a part of one that is too large.
+Spark writes them. The unit of work is the chunk, a run of whole records that suits one task: those
+within one split of a file, or the one that crosses from a split into the next.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zellige.errors import MissingInputError, SchemaError
+from zellige.functions.text import strip_space
 from zellige.operators.columns import normalize_names
 from zellige.operators.joins import lookup, measured
+from zellige.session import setting_by_default
 from zellige.sources import files
-from zellige.sources.csv_splitter import OPENED_FIELD, cut_into_parts
+from zellige.sources.csv_splitter import OPENED_FIELD, join_fragments, join_lines
 from zellige.sources.scratch import materialize
 
 # The texts that exports use for a missing value, besides the empty field.
@@ -24,11 +26,8 @@ NULL_TOKENS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-MAX_FILE_BYTES = 512 * 1024 * 1024
-
 _CHUNK = ["export", "file", "chunk"]
 _RECORDS_PER_CHUNK = 100_000
-_MAX_HEADER_SPELLINGS = 1_000
 _QUOTED_TEXT = rf'(?<![^,]){OPENED_FIELD}"'
 _DIALECT = {"escape": '"', "unescapedQuoteHandling": "STOP_AT_DELIMITER"}
 
@@ -76,30 +75,30 @@ class CsvRecords:
         return records.select(*keep, *(F.when(~text.isin(missing), text).alias(name) for name, text in fields.items()))
 
 
-def read_exports(spark: SparkSession, paths: Sequence[str], max_file_bytes: int = MAX_FILE_BYTES) -> CsvRecords:
+def read_exports(spark: SparkSession, paths: Sequence[str]) -> CsvRecords:
     """Parse the given files and all files under the given folders. Their headers must agree.
 
-    Nothing is shuffled, except that files over `max_file_bytes` are first cut into parts.
+    Lines end in LF or CRLF, and a file's header is its first record that is not blank. Files of any size
+    take the same way: their records are stored once, and only those across a split's border are shuffled.
     """
     if missing := [path for path in paths if not files.exists(spark, path)]:
         raise MissingInputError(f"the CSV input {missing} does not exist")
-    patterns = [files.literal_pattern(path) for path in paths]
-    is_large = F.col("_metadata.file_size") > max_file_bytes
-    origin = ["_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS line"]
-
-    text = spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True)
-    some_header = text.selectExpr(*origin).where((F.col("split") == 0) & ~_is_blank(F.col("line"))).first()
+    text = spark.read.text([files.literal_pattern(path) for path in paths], lineSep="\n", recursiveFileLookup=True)
+    some_header = text.where((F.col("_metadata.file_block_start") == 0) & ~_is_blank(F.col("value"))).first()
     if some_header is None:
         raise MissingInputError(f"the CSV input {list(paths)} holds no file with a header")
-    width = some_header["line"].count(",") + 1
+    width = some_header["value"].count(",") + 1
 
-    whole_files = _parser(spark, width).csv(patterns, recursiveFileLookup=True).where(~is_large)
-    parsed = whole_files.selectExpr("*", "_metadata.file_path AS file", "0L AS chunk")
-    if not (large := text.where(is_large).selectExpr(*origin)).isEmpty():
-        folder, file_ids = cut_into_parts(large)
-        parts = _parser(spark, width).csv(files.literal_pattern(folder))
-        parsed = parsed.unionByName(lookup(parts, file_ids, ["file_id"]).drop("file_id"))
-    return _set_headers_apart(parsed, width)
+    # Splits would otherwise follow the number of executors, which may change between the two scans.
+    with setting_by_default(spark, "spark.sql.files.minPartitionNum", str(spark.sparkContext.defaultParallelism)):
+        scan, is_whole = Observation(), F.col("begins") & F.col("ends")
+        pieces = _number(join_lines(text), is_whole, width).observe(scan, F.count_if(~is_whole).alias("fragments"))
+        pieces = materialize(pieces)
+    records = pieces.where(is_whole).withColumn("chunk", 2 * F.col("split")).drop("begins", "ends")
+    if scan.get["fragments"]:
+        crossing = materialize(_number(join_fragments(pieces.where(~is_whole)), F.lit(True), width))
+        records = records.unionByName(crossing.withColumn("chunk", 2 * F.col("split") + 1))
+    return _set_headers_apart(records, width)
 
 
 def records_in_table(rows: DataFrame, export: str, place: str, record: str) -> CsvRecords:
@@ -116,7 +115,7 @@ def records_in_table(rows: DataFrame, export: str, place: str, record: str) -> C
         records.where((F.col("slot") > 0) & ~_is_blank(F.col("record")))
         .withColumn("fits", _fits(F.col("record"), len(columns)))
         .withColumn("ordinal", F.count_if("fits").over(Window.partitionBy(_CHUNK).orderBy("slot")))
-        .withColumn("fields", F.from_csv("record", _schema(_fields(len(columns))), _DIALECT))
+        .withColumn("fields", _parse(len(columns)))
     )
     return CsvRecords(columns, data, data.groupBy(_CHUNK).agg(F.count_if("fits").alias("size")))
 
@@ -125,40 +124,44 @@ def _fields(width: int) -> list[str]:
     return [f"field_{index}" for index in range(width)]
 
 
-def _schema(names: Sequence[str]) -> str:
-    return ", ".join(f"{name} string" for name in names)
-
-
-def _parser(spark: SparkSession, width: int) -> DataFrameReader:
-    """Reads headers as rows, and keeps in `record` the text of rows with too few or too many fields."""
-    options = {**_DIALECT, "multiLine": "true", "columnNameOfCorruptRecord": "record"}
-    return spark.read.schema(_schema([*_fields(width), "record"])).options(**options)
+def _parse(width: int) -> Column:
+    return F.from_csv("record", ", ".join(f"{name} string" for name in _fields(width)), _DIALECT)
 
 
-def _set_headers_apart(parsed: DataFrame, width: int) -> CsvRecords:
-    """Number the rows as they are scanned. One task reads a whole chunk, so its numbers are consecutive."""
-    record, is_regular = F.col("record"), F.isnull("record")
-    scanned = materialize(
-        parsed.where(is_regular | ~_is_blank(record))
-        .withColumn("fits", is_regular | _fits(record, width))
+def _number(pieces: DataFrame, is_whole: Column, width: int) -> DataFrame:
+    """Number the records as they pass. One task has a whole chunk, so its numbers are consecutive."""
+    record = F.col("record")
+    without_line_end = F.when(is_whole & record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return (
+        pieces.where(~(is_whole & _is_blank(record)))
+        .withColumn("record", without_line_end)
+        .withColumn("fits", is_whole & _fits(record, width))
         .withColumn("slot", F.monotonically_increasing_id())
         # This counter moves on only where it is evaluated, so it skips the rows that do not fit.
         .withColumn("ordinal", F.when(F.col("fits"), F.monotonically_increasing_id()))
     )
+
+
+def _set_headers_apart(records: DataFrame, width: int) -> CsvRecords:
+    opens_file = F.col("chunk") == F.min("chunk").over(Window.partitionBy("file"))
     chunks = materialize(
-        scanned.groupBy("file", "chunk").agg(
+        records.groupBy("file", "chunk")
+        .agg(F.min("slot").alias("slot"), F.min("ordinal").alias("first"), F.count("ordinal").alias("size"))
+        .withColumn("headers", opens_file.cast("int"))
+        .select(
             _export_name(F.col("file")).alias("export"),
-            F.min("slot").alias("header"),
-            F.min("ordinal").alias("zero"),
-            (F.count("ordinal") - 1).alias("size"),
+            "file",
+            "chunk",
+            F.expr("if(headers = 1, slot, -1) AS header"),
+            F.expr("first + headers - 1 AS zero"),
+            F.expr("size - headers AS size"),
         )
     )
-    placed = lookup(scanned, chunks, ["file", "chunk"])
-    header_text = F.coalesce(record, F.array_join(F.array(_fields(width)), ",", ""))
+    placed = lookup(records, chunks, ["file", "chunk"], spread_by=["slot"])
     return CsvRecords(
-        _shared_header(placed.where("slot = header").select(header_text)),
+        _shared_header(placed.where("slot = header")),
         placed.where("slot > header").select(
-            *_CHUNK, "fits", F.expr("ordinal - zero AS ordinal"), F.struct(_fields(width)).alias("fields"), record
+            *_CHUNK, "fits", F.expr("ordinal - zero AS ordinal"), _parse(width).alias("fields"), "record"
         ),
         chunks,
     )
@@ -174,16 +177,15 @@ def _fits(record: Column, width: int) -> Column:
 
 
 def _shared_header(headers: DataFrame) -> list[str]:
-    spellings = headers.distinct().limit(_MAX_HEADER_SPELLINGS + 1).collect()
-    if not spellings:
+    """The names in the `record` of all `headers`, however each spells them. Two that differ are proof enough."""
+    unmarked = F.regexp_replace("record", '^\N{BYTE ORDER MARK}|"', "")
+    names = F.transform(F.split(unmarked, ","), lambda name: F.lower(strip_space(name)))
+    found = sorted(names for (names,) in headers.select(names).distinct().take(2))
+    if not found:
         raise MissingInputError("the CSV input holds no file with a header")
-    if len(spellings) > _MAX_HEADER_SPELLINGS:
-        raise SchemaError(f"the files start with over {_MAX_HEADER_SPELLINGS} different lines; do they have headers?")
-    unmarked = (header.removeprefix("\N{BYTE ORDER MARK}").replace('"', "") for (header,) in spellings)
-    names = sorted(normalize_names(header.split(",")) for header in unmarked)
-    if names[0] != names[-1]:
-        raise SchemaError(f"the files have different headers: {names[0]} and {names[-1]}")
-    return names[0]
+    if len(found) > 1:
+        raise SchemaError(f"the files have different headers: {found[0]} and {found[1]}")
+    return normalize_names(found[0])
 
 
 def _export_name(uri: Column) -> Column:

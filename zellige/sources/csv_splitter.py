@@ -1,87 +1,112 @@
-"""Cutting large CSV files into headed parts at record boundaries, in parallel.
+"""Finding the records of CSV files in parallel, wherever Spark splits the files.
 
-Spark reads a file whose fields may hold line breaks in a single task, because a task that starts in
-the middle cannot tell whether a line break ends a record. Here the file is read as plain lines, which
-Spark splits freely. Each split reports what its quotes would do in either case, and chaining those
-reports shows which lines continue a record of the split before.
+Spark reads a file whose fields may hold line breaks in a single task, because a task that starts in the
+middle cannot tell whether a line break ends a record. Here files are read as plain lines, which Spark
+splits freely. A first scan reports what each split's quotes would do in either case, and chaining those
+reports tells which splits start inside a field. A second scan then joins lines into records where they
+lie. Only the fragments of records that cross a border have to move.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from bisect import bisect_left
+from collections.abc import Iterator
+from itertools import groupby
 
-from zellige.operators.joins import lookup
-from zellige.sources.scratch import materialize, write_scratch
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 # A quote is special only at the start of a field; elsewhere, as in 32" TV, it is an ordinary character.
 OPENED_FIELD = r'"(?:[^"]++|"")*+'
 _ENDS_OPEN = rf'^(?:(?:{OPENED_FIELD}"|(?!"))[^,]*+,)*+{OPENED_FIELD}\z'
 
 
-def cut_into_parts(lines: DataFrame) -> tuple[str, DataFrame]:
-    """Rewrite `file, split, line`, straight from a text scan, as one part per split, each with its file's header.
+def join_lines(text: DataFrame) -> DataFrame:
+    """Turn a text scan into `file, split, record, begins, ends`, in the order of each split.
 
-    Returns a folder partitioned by `file_id` and `chunk`, and the table `file, file_id`.
+    A row that both `begins` and `ends` a record is whole; the others are fragments. The scan runs now and
+    again with the result, and must be split the same way both times.
     """
-    line = F.col("line")
+    line = F.col("value")
     has_quote = line.contains('"')
-    lines = materialize(
-        lines.select(
-            "*",
-            F.monotonically_increasing_id().alias("slot"),
-            (has_quote & line.rlike(_ENDS_OPEN)).alias("opens"),
-            (~has_quote | F.concat(F.lit('"'), line).rlike(_ENDS_OPEN)).alias("stays_open"),
-        )
-    )
-    file_ids = materialize(lines.where("split = 0").groupBy("file").agg(F.min("slot").alias("file_id")))
-    borders = materialize(lookup(_borders(lines), file_ids, ["file"]))
-    chunk = "IF(starts_open AND (closing_slot IS NULL OR slot <= closing_slot), earlier_chunk, split) AS chunk"
-    chunked = lookup(lines, borders, ["file", "split"]).selectExpr("file_id", chunk, "split", "slot", "line")
-    headers = chunked.where("slot = file_id").drop("chunk")
-    repeated_headers = chunked.where("chunk > 0").select("file_id", "chunk").distinct().join(headers, "file_id")
-    parts = (
-        chunked.unionByName(repeated_headers)
-        .repartition("file_id", "chunk")
-        .sortWithinPartitions("file_id", "chunk", "split", "slot")
-        .select("file_id", "chunk", "line")
-    )
-    return write_scratch(lines.sparkSession, parts.write.format("text").partitionBy("file_id", "chunk")), file_ids
-
-
-def _borders(lines: DataFrame) -> DataFrame:
-    """Per split: if it `starts_open`, the `closing_slot` that then ends the record, and where that began."""
-    # Lines that only pass the state on have no slot here, and so shrink to one step per split.
-    steps = lines.selectExpr("file", "split", "IF(opens OR NOT stays_open, slot, NULL) AS slot", "opens", "stays_open")
-    splits = (
-        _chain_quotes(steps.distinct(), Window.partitionBy("file", "split").orderBy("slot"))
-        .groupBy("file", "split")
-        .agg(
-            F.expr("coalesce(max_by(opens, slot), false) AS opens"),
-            F.expr("coalesce(max_by(stays_open, slot), true) AS stays_open"),
-            F.expr("min(slot) FILTER (WHERE NOT stays_open) AS closing_slot"),
-        )
-    )
-    in_file = Window.partitionBy("file").orderBy("split")
-    if_a_record_starts = F.expr("IF(NOT starts_open OR closing_slot IS NOT NULL, split, NULL)")
-    earlier_chunk = F.max(if_a_record_starts).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        _chain_quotes(splits, in_file)
-        .withColumn("starts_open", F.lag("opens", default=False).over(in_file))
-        .select("file", "split", "starts_open", "closing_slot", earlier_chunk.alias("earlier_chunk"))
+    # Whether a quoted field is open after the line, if none or if one was open before it.
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        (has_quote & line.rlike(_ENDS_OPEN)).alias("opens"),
+        (~has_quote | F.concat(F.lit('"'), line).rlike(_ENDS_OPEN)).alias("stays_open"),
+        line,
+        F.expr("_metadata.file_block_start + _metadata.file_block_length < _metadata.file_size AS has_next_split"),
     )
 
+    # Tasks get nested functions by value, so the executors need not have this package.
+    def by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Iterator[pa.RecordBatch]]]:
+        def runs() -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                changes = pc.or_(*(pc.not_equal(batch[key][1:], batch[key][:-1]) for key in ("file", "split")))
+                cuts = [0, *(np.flatnonzero(changes) + 1), len(batch)]
+                yield from (batch[start:stop] for start, stop in zip(cuts, cuts[1:]))
 
-def _chain_quotes(steps: DataFrame, window: WindowSpec) -> DataFrame:
-    """Restate `opens` and `stays_open` for all the text from the start of `window` through each step.
+        return groupby(runs(), lambda run: (run["file"][0].as_py(), run["split"][0].as_py()))
 
-    They say whether a quoted field is open after some text, if none or one was open before it. A step
-    either passes that state on, flips it, or ends in the same state whatever came before.
-    """
-    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-    opens, stays_open, flipped = F.col("opens"), F.col("stays_open"), F.col("flipped")
+    def open_after(run: pa.RecordBatch, open_before: bool) -> np.ndarray:
+        """Each line passes the state on, flips it, or ends in the same state whatever came before."""
+        opens, stays_open = (np.append(open_before, run[name]) for name in ("opens", "stays_open"))
+        flipped = np.logical_xor.accumulate(opens & ~stays_open)
+        last_forced = np.maximum.accumulate(np.arange(len(opens)) * (opens == stays_open))
+        return ((opens ^ flipped)[last_forced] ^ flipped)[1:]
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (file, split), runs in by_split(batches):
+            states = [False, True]
+            for run in runs:
+                states = [bool(open_after(run, state)[-1]) for state in states]
+            yield pa.record_batch({"file": [file], "split": [split], "ends_open": [states]})
+
+    steps = lines.where("has_next_split AND (opens OR NOT stays_open)").drop("value")
+    turns = _turning_splits(steps.mapInArrow(report, "file string, split bigint, ends_open array<boolean>"))
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pieces(file: str, split: int, lines: pa.Array, stops: list, continues: bool, ends: bool) -> pa.RecordBatch:
+            records = pc.binary_join(pa.ListArray.from_arrays(np.append(0, stops).astype(np.int32), lines), "\n")
+            begins = np.arange(len(records)) >= continues
+            file, split, ends = (pa.repeat(value, len(records)) for value in (file, split, ends))
+            return pa.record_batch({"file": file, "split": split, "record": records, "begins": begins, "ends": ends})
+
+        for (file, split), runs in by_split(batches):
+            continues = is_open = bisect_left(turns.get(file, ()), split) % 2 == 1
+            held = pa.array([], pa.string())
+            for run in runs:
+                states = open_after(run, is_open)
+                stops, is_open = np.flatnonzero(~states) + len(held) + 1, states[-1]
+                held = pa.concat_arrays([held, run["value"].cast(pa.string())])
+                if len(stops):
+                    yield pieces(file, split, held, stops, continues, ends=True)
+                    held, continues = held[stops[-1] :], False
+            if len(held):
+                yield pieces(file, split, held, [len(held)], continues, ends=False)
+
+    return lines.mapInArrow(assemble, "file string, split bigint, record string, begins boolean, ends boolean")
+
+
+def join_fragments(fragments: DataFrame) -> DataFrame:
+    """`file, split, record` for the records that cross a border, under the split in which each begins."""
+    in_file = Window.partitionBy("file").orderBy("split", "begins")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "record")))
     return (
-        steps.withColumn("flipped", F.count_if(opens & ~stays_open).over(so_far) % 2 == 1)
-        .withColumn("forced", F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(so_far))
-        .withColumn("opens", F.coalesce("forced", F.lit(False)) != flipped)
-        .withColumn("stays_open", F.coalesce("forced", F.lit(True)) != flipped)
-        .drop("flipped", "forced")
+        fragments.withColumn("first_split", F.max(F.when(F.col("begins"), F.col("split"))).over(in_file))
+        .groupBy("file", "first_split")
+        .agg(F.array_join(in_order["record"], "\n").alias("record"))
+        .withColumnRenamed("first_split", "split")
     )
+
+
+def _turning_splits(reports: DataFrame) -> dict[str, list[int]]:
+    """Per file, the splits that end in another state than they start in. A split has one report at most."""
+    turns = {}
+    for file, split, ends_open in sorted(reports.collect()):
+        starts_open = len(turns.get(file, ())) % 2 == 1
+        if ends_open[starts_open] != starts_open:
+            turns.setdefault(file, []).append(split)
+    return turns

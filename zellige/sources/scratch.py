@@ -13,7 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from zellige.errors import ConfigurationError
-from zellige.session import runs_locally
+from zellige.session import runs_locally, setting_by_default
 from zellige.sources.files import locate
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -35,14 +35,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what `compute` returns, and free the scratch folders and shuffle files that it took."""
     path = fresh_path(spark, "scratch")
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        with scratch_scope(spark):
-            rows = compute()
-            rows.write.parquet(path)
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+    with scratch_scope(spark), setting_by_default(spark, _FREE_SHUFFLES, "true"):
+        rows = compute()
+        rows.write.parquet(path)
     _free_later(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
