@@ -1,6 +1,7 @@
 """Models are judged on listings that they never saw, against the simple rule that each would replace."""
 
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from tests.support import ORDINARY_LISTING, export_of, rows_of
 from zellige.models.bedrooms import BedroomModel
 from zellige.models.forecast import forecast_daily_counts
 from zellige.models.prices import PriceModel
-from zellige.models.property_types import PropertyTypeModel
+from zellige.models.property_types import CLUE_COUNTS, PropertyTypeModel
 from zellige.models.segments import FEATURES, SegmentModel, properties_for_sale
 from zellige.models.suspicion import suspicion_scores
 from zellige.models.training import SCORE_TABLE, learning_rows
@@ -48,6 +49,15 @@ def test_property_types(spark, sample_dir, folder, listings, unknown_listing):
     assert stored.predict(unknown_listing).first()["predicted_type"] is not None
 
 
+def test_any_number_of_types_is_learned_and_the_sample_bounds_the_model(spark, folder):
+    words = ["".join(letters) for letters in product("abcdefghijkl", repeat=3)][:1500]
+    listings = export_of(spark, [{"type_bien": word.upper(), "titre": f"Beau {word}"} for word in words * 2])
+    model = PropertyTypeModel(folder).fit(listings)
+    assert model.score(model.predict(listings)).first()["accuracy"] == 1
+    PropertyTypeModel(folder, max_examples=300).fit(listings)
+    assert folder.read(CLUE_COUNTS).where("clue IS NULL").agg(F.sum("listings")).first()[0] == pytest.approx(300, abs=60)
+
+
 def test_without_labels_the_predicted_type_is_blank_and_a_warning_says_so(folder, unknown_listing, caplog):
     assert PropertyTypeModel(folder).fit(unknown_listing).predict(unknown_listing).first()["predicted_type"] == ""
     assert "no listing has a property type" in caplog.text
@@ -133,6 +143,7 @@ def test_the_forecast_ignores_the_test_period_and_a_bulk_import(spark):
 def test_planted_contradictions_are_suspicious_and_few_others_are(spark, larger_sample_dir, folder):
     export = inputs.export(spark, larger_sample_dir)
     usual_place = export.where("ville = 'Rabat'").select(F.mode("quartier")).first()[0]
+    elsewhere = "Un quartier d'ailleurs"
     honest = {"quartier": usual_place, "prix": 1_300_000.0, "titre": "Bel appartement 80 m²"}
     # These listings are made up: each contradicts itself in one way, with values that are all ordinary.
     flaws = {
@@ -145,10 +156,13 @@ def test_planted_contradictions_are_suspicious_and_few_others_are(spark, larger_
         spark,
         [
             {**honest, **flaw, "row_id": -number, "annonce_id": name}
-            for number, (name, flaw) in enumerate({**flaws, "honest": {}}.items(), start=1)
+            for number, (name, flaw) in enumerate({**flaws, "honest": {}, "place": {"quartier": elsewhere}}.items(), start=1)
         ],
     )
     scores = as_pandas(suspicion_scores(learning_rows(export.unionByName(planted), LISTING_COLUMNS), folder))
     flagged = scores[scores["suspicious"]]
     assert dict(flagged.loc[flagged["row_id"] < 0, ["annonce_id", "main_reason"]].to_numpy()) == {n: n for n in flaws}
+    # A wrong place alone is noticed, but is not enough for suspicion.
+    misplaced, placed = (scores[scores["annonce_id"] == name].iloc[0] for name in ("place", "honest"))
+    assert misplaced["main_reason"] == "place" and misplaced["place_surprise"] > placed["place_surprise"] + 3
     assert len(flagged) < 0.1 * len(scores)

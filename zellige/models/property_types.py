@@ -3,84 +3,108 @@
 import logging
 from typing import Self
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zellige.functions.text import distinct_words
 from zellige.models.training import area_band
 from zellige.operators.columns import literal_table
-from zellige.operators.profile import frequencies
-from zellige.sources.tables import TableFolder
+from zellige.sources.tables import Table, TableFolder
 
 logger = logging.getLogger(__name__)
 
-# The model is a matrix of types by hashed clues, so these two bound its size. A type beyond the
-# thousand most frequent has under a thousandth of the listings and is in practice a typo.
-_MAX_TYPES = 1_000
-_HASHED_CLUES = 1 << 14
+# How many training listings of each type have each clue, by its hash. A null clue counts them all.
+CLUE_COUNTS = Table("clue_counts", {"type_bien": "string", "clue": "bigint", "listings": "bigint"}, optional=("clue",))
+
+_SMOOTHING = 0.05
+_SCORES_AT_ONCE = 1 << 17
 
 
 class PropertyTypeModel:
-    """Naive Bayes, which learns in one pass of counting and scores without a shuffle."""
+    """Naive Bayes, which learns in one pass of counting and scores without a shuffle.
+
+    It learns from a repeatable sample of about `max_examples` labelled listings, or from all if there are
+    fewer. Only counts that occur are kept, so this bounds the model however many types there are.
+    """
 
     columns = ("type_bien", "titre", "surface", "nb_chambres", "nb_salles_bain", "etage")
 
-    def __init__(self, folder: TableFolder):
+    def __init__(self, folder: TableFolder, max_examples: int = 500_000):
         self.folder = folder
-        self._path = f"{folder.root}/naive_bayes"
-        self._model: PipelineModel | None = None
+        self.max_examples = max_examples
 
     def fit(self, listings: DataFrame) -> Self:
         labelled = _labelled(listings)
-        types = [row["type_bien"] for row in frequencies(labelled, "type_bien", _MAX_TYPES).collect()]
-        if types:
-            examples = _with_clues(labelled).withColumn("label", _type_index(types)).where("label >= 0")
+        if available := labelled.count():
+            sample = labelled.where(F.pmod(F.xxhash64("row_id"), F.lit(available)) < self.max_examples)
+            clue = F.explode(F.array_append(_hashed(_clues()), F.lit(None).cast("bigint"))).alias("clue")
+            counts = sample.select("type_bien", clue).groupBy("type_bien", "clue").agg(F.count("*").alias("listings"))
         else:
             logger.warning("no listing has a property type to learn from, so every predicted type is blank")
-            types, examples = [""], literal_table(listings.sparkSession, [([], 0)], "clues array<string>, label int")
-        hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=_HASHED_CLUES, binary=True)
-        bayes = NaiveBayes(smoothing=0.05).fit(hashing.transform(examples))
-        naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
-        self._model = PipelineModel([hashing, bayes, naming])
-        self._model.write().overwrite().save(self._path)
+            counts = literal_table(listings.sparkSession, [("", None, 1)], CLUE_COUNTS.schema)
+        self.folder.replace(CLUE_COUNTS.name, counts)
         return self
 
     def predict(self, listings: DataFrame) -> DataFrame:
-        return self._fitted().transform(_with_clues(listings)).select(*listings.columns, "predicted_type")
+        return listings.withColumn("predicted_type", self._judge(_clues(), F.lit(""))["likeliest"])
 
     def weigh_titles(self, listings: DataFrame) -> DataFrame:
         """Add `title_support`: how many times likelier the title alone makes the listing's stated type."""
-        _, bayes, naming = self._fitted().stages
-        stated = _type_index(naming.getLabels())
-        prior = F.exp(F.get(F.lit(bayes.pi.toArray().tolist()), stated))
-        support = F.get(vector_to_array(F.col("probability")), stated) / prior
-        scored = self._fitted().transform(listings.withColumn("clues", distinct_words(F.col("titre"))))
-        return scored.select(*listings.columns, support.alias("title_support"))
+        judged = self._judge(distinct_words(F.col("titre")), F.col("type_bien"))
+        return listings.withColumn("title_support", judged["support"])
 
     def score(self, predictions: DataFrame) -> DataFrame:
         return _labelled(predictions).selectExpr(
             "count(*) AS listings", "avg(int(predicted_type = type_bien)) AS accuracy"
         )
 
-    def _fitted(self) -> PipelineModel:
-        if self._model is None:
-            self._model = PipelineModel.load(self._path)
-        return self._model
+    def _judge(self, clues: Column, stated: Column) -> Column:
+        """The `likeliest` type given `clues`, and their `support` for the `stated` type. Unseen clues say nothing."""
+        counts = self.folder.read(CLUE_COUNTS).toArrow().sort_by([("clue", "ascending"), ("type_bien", "ascending")])
+        totals, counts = counts.filter(pc.is_null(counts["clue"])), counts.drop_null()
+        types, listings = totals["type_bien"].combine_chunks(), totals["listings"].to_numpy()
+        known, seen = counts["clue"].to_numpy(), counts["listings"].to_numpy()
+        type_of = pc.index_in(counts["type_bien"], value_set=types).to_numpy()
+        mass = np.bincount(type_of, seen, len(types)) + _SMOOTHING * max(len(np.unique(known)), 1)
+        # Every clue costs a type what one it never had would; those it did have give some of that back.
+        weights = np.log(listings / listings.sum()), np.log(_SMOOTHING / mass), np.log1p(seen / _SMOOTHING)
+        model = self.folder.spark.sparkContext.broadcast((types, known, type_of, *weights))
+
+        def judge_some(clues: pa.Array, stated: pa.Array) -> pa.StructArray:
+            types, known, type_of, log_prior, cost, refund = model.value
+            rows, hashes = clues.value_parent_indices().to_numpy(), clues.flatten().to_numpy()
+            first = np.searchsorted(known, hashes)
+            sizes = np.searchsorted(known, hashes, "right") - first
+            entries = np.repeat(first - sizes.cumsum() + sizes, sizes) + np.arange(sizes.sum())
+            scores = log_prior + np.outer(np.bincount(rows[sizes > 0], minlength=len(clues)), cost)
+            np.add.at(scores.ravel(), np.repeat(rows, sizes) * len(types) + type_of[entries], refund[entries])
+            lift = scores - np.logaddexp.reduce(scores, axis=1, keepdims=True) - log_prior
+            own = pc.index_in(stated, value_set=types).fill_null(-1).to_numpy()
+            support = pa.array(np.exp(lift[np.arange(len(own)), own]), mask=own < 0)
+            return pa.StructArray.from_arrays([types.take(scores.argmax(axis=1)), support], ["likeliest", "support"])
+
+        step = max(_SCORES_AT_ONCE // len(types), 1)
+
+        @F.arrow_udf("likeliest string, support double")
+        def judge(clues: pa.Array, stated: pa.Array) -> pa.Array:
+            starts = range(0, max(len(clues), 1), step)
+            return pa.concat_arrays([judge_some(clues.slice(at, step), stated.slice(at, step)) for at in starts])
+
+        return judge(_hashed(clues), stated)
 
 
 def _labelled(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("type_bien") != "")
 
 
-def _type_index(types: list[str]) -> Column:
-    return (F.array_position(F.lit(types), F.col("type_bien")) - 1).cast("int")
+def _hashed(clues: Column) -> Column:
+    return F.transform(clues, lambda clue: F.xxhash64(clue))
 
 
-def _with_clues(listings: DataFrame) -> DataFrame:
+def _clues() -> Column:
     """A measurement is a clue like any word. So is its absence: land never has a floor."""
     measurements = {
         "area": area_band(3),
@@ -89,4 +113,4 @@ def _with_clues(listings: DataFrame) -> DataFrame:
         "floor": F.signum("etage"),
     }
     clues = [F.concat_ws("", F.lit(f"{name}="), value.cast("string")) for name, value in measurements.items()]
-    return listings.withColumn("clues", F.concat(distinct_words(F.col("titre")), F.array(*clues)))
+    return F.concat(distinct_words(F.col("titre")), F.array(*clues))
