@@ -18,6 +18,7 @@ from zellige.plans.schema import (
     CLEANED_TABLE,
     DERIVED_COLUMNS,
     DIMENSIONS,
+    EXPORT,
     FACT,
     LISTING_COLUMNS,
     NAMESPACE,
@@ -26,6 +27,7 @@ from zellige.plans.schema import (
 )
 from zellige.plans.staging import OVERLONG_TABLE
 from zellige.plans.star import Star
+from zellige.queries import audits, loading, profiling
 from zellige.sources.database import Database
 from zellige.sources.tables import TableFolder
 
@@ -104,7 +106,7 @@ def test_the_cleaned_csv_has_no_helper_columns(finished):
 
 
 def test_star_schema_and_quarantine(finished):
-    star = finished.subfolder(NAMESPACE)
+    star = Star.stored(finished.subfolder(NAMESPACE))
     assert rows_of(star.read(FACT)) == FACTS
     assert [star.read(dimension).count() for dimension in DIMENSIONS] == [4, 3, 4, 2, 3]
     assert rows_of(finished.subfolder(QUARANTINE).read(OVERLONG_TABLE)) == [("1.csv", EXPORTS["1.csv"][3])]
@@ -117,12 +119,12 @@ def test_a_second_load_leaves_the_same_tables(finished):
 
 
 def test_a_broken_star_replaces_nothing(finished, monkeypatch):
-    stored = Star(finished.subfolder(NAMESPACE).read)
+    stored = Star.stored(finished.subfolder(NAMESPACE))
     doubled = Star(lambda table: stored.read(table).union(stored.read(table)))
     monkeypatch.setattr(warehouse, "build_star", lambda listings, rules: doubled)
     with pytest.raises(DataQualityError, match="primary keys"):
         warehouse.load_warehouse(finished)
-    assert rows_of(stored.read(FACT)) == FACTS
+    assert rows_of(Star.stored(finished.subfolder(NAMESPACE)).read(FACT)) == FACTS
 
 
 def test_the_database_copy_can_be_refreshed_and_enforces_the_constraints(spark, finished, tmp_path):
@@ -160,13 +162,41 @@ def test_extra_columns_other_date_formats_and_corrected_rules(spark, tmp_path, f
     (tmp_path / "export.csv").write_text("\n".join(records))
     options = ["--corrected", "--date-pattern", "dd/MM/yyyy"]
     assert cli.main(["etl", str(tmp_path / "export.csv"), folder.root, *options], spark) == 0
-    star = Star(folder.subfolder(NAMESPACE).read)
+    star = Star.stored(folder.subfolder(NAMESPACE))
     facts = star.flat().select("annonce_id", "date_publication", "etage", "cat_surface")
     assert rows_of(facts) == [("A", "2024-01-15", 1, None), ("B", "2024-01-16", 5, None)]
     set_aside = folder.subfolder(QUARANTINE).read(warehouse.UNLOADABLE_TABLE)
     assert rows_of(set_aside.select("agence", "annee_construction", "null_columns")) == [("Rif", 1980, "ville")]
 
 
+def test_imported_exports_can_be_profiled_and_audited(spark, inbox, folder):
+    assert cli.main(["import", inbox, folder.root], spark) == 0
+    areas = profiling.profile_describe(spark, folder.root).where("column_name = 'surface'")
+    assert rows_of(areas.select("value_count", "minimum", "q1", "median", "q3", "maximum")) == [(7, 60, 80, 80, 155, 200)]
+    outcomes = column_of(audits.row_reconciliation(spark, folder.root), "outcome", "row_id")
+    assert outcomes == ["loaded", "loaded", "loaded", "duplicate", "loaded", "outlier", "outlier"]
+
+
+def test_extra_columns_get_the_type_that_all_files_fit(spark, tmp_path, folder):
+    (tmp_path / "inbox").mkdir()
+    for name, extras in {"a.csv": "7,7,7,7", "b.csv": "-8,0.5,,x"}.items():
+        (tmp_path / "inbox" / name).write_text(f"Vues,note,no.lot,code,{HEADER}\n{extras},{name}")
+    assert cli.main(["import", str(tmp_path / "inbox"), folder.root], spark) == 0
+    extras = folder.read(EXPORT.name).drop(*EXPORT.columns)
+    assert extras.dtypes == [("vues", "bigint"), ("note", "double"), ("no.lot", "double"), ("code", "string")]
+    assert rows_of(extras) == [(-8, 0.5, None, "x"), (7, 7.0, 7.0, "7")]
+
+
+def test_a_load_finds_padded_column_names_and_fails_early_on_an_absent_one(spark, folder, tmp_path):
+    export = export_of(spark, [{}, {"ville": "Fez"}])
+    folder.replace(EXPORT.name, export.withColumnRenamed("ville", " Ville "))
+    assert rows_of(loading.warehouse_load(spark, folder.root).select(FACT.key, "localisation_id")) == [("A1", 1), ("A2", 2)]
+    folder.replace(EXPORT.name, export.drop("ville"))
+    with pytest.raises(SchemaError, match="ville"):
+        loading.warehouse_load(spark, folder.root, str(tmp_path / "output"))
+    assert not (tmp_path / "output").exists()
+
+
 def test_by_the_standard_rules_a_listing_without_a_city_loses_its_year(spark):
     export = export_of(spark, [{"annee_construction": 2000.0}, {"ville": None, "annee_construction": 1980.0}])
     assert column_of(clean(export, STANDARD), "annee_construction", "row_id") == [2000, 2000]

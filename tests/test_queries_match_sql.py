@@ -63,6 +63,7 @@ SQL = {
     audits.imputation_audit: audits_sql.IMPUTED_COUNTS,
     audits.outlier_loss_by_segment: audits_sql.OUTLIER_LOSSES,
     audits.property_key_mismatches: audits_sql.MISMATCHED_PROPERTIES,
+    audits.export_drift_report: audits_sql.MIX_DRIFT,
     loading.warehouse_load: loading_sql.LOADED_FACTS,
     loading.warehouse_load_corrected: loading_sql.CORRECTED_FACTS,
     loading.build_date_dimension: loading_sql.DATE_DIMENSION,
@@ -71,6 +72,7 @@ SQL = {
     loading.price_per_m2_from_raw: loading_sql.UNIT_PRICES_FROM_EXPORT,
     loading.csv_export: loading_sql.ROWS_THROUGH_CSV,
     loading.database_roundtrip: loading_sql.ROWS_THROUGH_DATABASE,
+    loading.warehouse_to_database: loading_sql.FACTS_IN_DATABASE,
     checks.staging_quality_gate: checks_sql.GATE_VIOLATIONS,
     checks.quality_report: checks_sql.LOAD_CHECK_VIOLATIONS,
     checks.enforce_not_null: checks_sql.INCOMPLETE_ROWS,
@@ -80,11 +82,13 @@ SQL = {
     checks.unused_dimension_members: checks_sql.UNUSED_MEMBERS,
     checks.warehouse_repair: checks_sql.REPAIRED_FACTS,
     updates.warehouse_incremental_load: updates_sql.MERGED_FACTS,
+    updates.warehouse_version_diff: updates_sql.CHANGED_LISTINGS,
     updates.prepare_updates: updates_sql.PREPARED_MESSAGES,
     updates.lookup_dimension_keys: updates_sql.STORED_KEYS,
     updates.incremental_dimension: updates_sql.EXTENDED_PROPERTIES,
     updates.listing_price_history: updates_sql.PRICE_PERIODS,
     updates.price_change_trend: updates_sql.WEEKLY_PRICE_CHANGES,
+    updates.comparable_listings: updates_sql.COMPARABLES,
     dashboards.dashboard_extract: dashboards_sql.FLAT_LISTINGS,
     dashboards.dashboard_cube: dashboards_sql.FILTER_CUBE,
     dashboards.kpi_overview: dashboards_sql.OVERVIEW,

@@ -1,15 +1,17 @@
 """Streams get their input in several batches and out of order, stop in the middle of one, and resume."""
 
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, export_of, rows_of
+from tests.support import assert_matches_sql, export_of, feed_of, rows_of
 from zellige import cli
-from zellige.plans.schema import DIM_PROPERTY, DIMENSIONS, FACT, FEED, NAMESPACE, STAGING_TABLE
+from zellige.errors import SchemaError
+from zellige.plans.schema import DIM_LOCATION, DIM_PROPERTY, DIMENSIONS, FACT, FEED, NAMESPACE, STAGING_TABLE
 from zellige.plans.star import Star
 from zellige.queries import inputs, streams_sql
 from zellige.queries.cleaning_sql import STAGED_RECORDS
@@ -118,7 +120,28 @@ def test_the_live_warehouse_survives_stops_before_and_after_a_commit(spark, feed
 
     snapshot = TableFolder(spark, str(tmp_path / "snapshot"))
     assert cli.main(["snapshot", folder.root, snapshot.root], spark) == 0
-    assert_matches_sql(Star(snapshot.subfolder(NAMESPACE).read).flat(), CURRENT_FACTS, awkward_dir)
+    assert_matches_sql(Star.stored(snapshot.subfolder(NAMESPACE)).flat(), CURRENT_FACTS, awkward_dir)
+
+
+def test_later_batches_read_few_folders_and_never_search_for_the_last_ids(spark, folder, awkward_dir, monkeypatch):
+    live = LiveWarehouse(folder, fold_every=2)
+    live.copy_from(TableFolder(spark, awkward_dir))
+    for batch in range(6):
+        message = {"maj_id": batch, "annonce_id": f"N{batch % 4}", "ville": f"Town {batch}"}
+        live.merge_batch(feed_of(spark, [{**message, "modifie_le": datetime(2024, 1, 9 - batch % 5)}]), batch)
+        monkeypatch.setattr("zellige.streaming.warehouse.greatest_id", None)
+    listings = live.star().listings("ville").where("annonce_id LIKE 'N%'")
+    assert rows_of(listings.select("ville")) == [("Town 0",), ("Town 2",), ("Town 3",), ("Town 5",)]
+    for table in (FACT, DIM_LOCATION):
+        rows = live.star().read(table)
+        assert {Path(path).parent.name for path in rows.inputFiles() if "batch=" in path} == {"batch=4", "batch=5"}
+        assert rows.count() == rows.select(table.key).distinct().count()
+
+
+def test_a_feed_that_lacks_a_column_is_refused(spark, folder):
+    folder.replace(FEED.name, feed_of(spark, [{"maj_id": 1, "modifie_le": datetime(2024, 1, 1)}]).drop("ville"))
+    with pytest.raises(SchemaError, match="ville"):
+        stream_table(folder, FEED)
 
 
 def test_readers_skip_a_batch_that_is_being_written(spark, folder):

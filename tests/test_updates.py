@@ -2,11 +2,12 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_matches_sql, feed_of, rows_of
+from tests.support import assert_matches_sql, feed_of, plan_of, rows_of, settings
 from zellige.errors import ConfigurationError
 from zellige.operators.columns import literal_table
 from zellige.plans import updates
 from zellige.plans.schema import DIM_PROPERTY, DIMENSIONS, FACT_VERSIONS, NAMESPACE, STAR_TABLES
+from zellige.plans.star import Star
 from zellige.queries import inputs
 from zellige.queries.updates_sql import MERGED_FACTS
 from zellige.sources.tables import TableFolder
@@ -41,7 +42,7 @@ def test_stored_members_keep_their_ids_and_new_ones_come_once(spark, merged, awk
 def test_replaying_the_feed_changes_no_table(spark, merged, awkward_dir, folder):
     updates.merge_updates(merged[0], inputs.feed(spark, awkward_dir), folder)
     for table in (*STAR_TABLES, FACT_VERSIONS):
-        assert rows_of(folder.subfolder(NAMESPACE).read(table)) == rows_of(merged[0].read(table))
+        assert rows_of(Star.stored(folder.subfolder(NAMESPACE)).read(table)) == rows_of(Star.stored(merged[0]).read(table))
 
 
 def test_a_merge_never_replaces_its_input(spark, folder):
@@ -49,6 +50,16 @@ def test_a_merge_never_replaces_its_input(spark, folder):
         updates.merge_updates(folder.subfolder(f"{NAMESPACE}/"), feed_of(spark, []), folder)
 
 
+def test_a_small_feed_shuffles_no_stored_fact_key(spark, folder):
+    stored = folder.replace("stored", spark.range(100_000).selectExpr("string(id) AS annonce_id")).rows
+    changed = folder.replace("changed", spark.range(99_999, 100_001, 1, 1).selectExpr("string(id) AS annonce_id")).rows
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        actions = updates.with_actions(changed, stored)
+        semi_join, next_step = plan_of(actions).split("BroadcastHashJoin")[1].splitlines()[:2]
+    assert "LeftSemi" in semi_join and "Exchange" not in next_step
+    assert rows_of(actions) == [("100000", "inserted"), ("99999", "replaced")]
+
+
 def test_rejected_messages_keep_their_raw_values_and_the_first_reason(spark):
     flawed = {"maj_id": 1, "modifie_le": SAVED, "date_publication": "hier", "ville": " casa", "prix": -1.0}
     accepted, rejected = updates.split_updates(feed_of(spark, [flawed, {"maj_id": 2, "modifie_le": SAVED}]))

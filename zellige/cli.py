@@ -11,6 +11,7 @@ from zellige.errors import ConfigurationError, ZelligeError
 from zellige.plans.etl import run_etl
 from zellige.plans.rules import CORRECTED, STANDARD
 from zellige.plans.schema import FEED
+from zellige.plans.staging import import_listings
 from zellige.plans.updates import merge_updates
 from zellige.queries import audits, checks, cleaning, dashboards, learning, loading, profiling, streams, updates
 from zellige.session import start_session
@@ -56,6 +57,10 @@ def _etl(spark: SparkSession, arguments: argparse.Namespace) -> None:
     run_etl(spark, arguments.csv_folder, arguments.output, arguments.rules, **options)
 
 
+def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    import_listings(arguments.csv_folder, TableFolder(spark, arguments.output))
+
+
 def _merge(spark: SparkSession, arguments: argparse.Namespace) -> None:
     feed = TableFolder(spark, arguments.feed_folder).read(FEED)
     merge_updates(TableFolder(spark, arguments.warehouse), feed, TableFolder(spark, arguments.output), arguments.rules)
@@ -102,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--date-pattern", help="the exports' date format if it is not yyyy-MM-dd, such as dd/MM/yyyy")
     etl.add_argument("--database", action="store_true", help=f"also copy the tables to the database at ${URL_VARIABLE}")
 
+    command("import", _import, "store CSV exports as the typed table that queries read", "csv_folder", "output")
     merge = command("merge", _merge, "merge the change feed into a warehouse", "warehouse", "feed_folder", "output")
     ingest = command("ingest", _ingest, "stage CSV exports as they arrive", "csv_folder", "output")
     follow = command("follow", _follow, "keep a warehouse current from the feed", "warehouse", "feed_folder", "output")

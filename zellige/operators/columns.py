@@ -28,6 +28,11 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*normalize_names(rows.columns))
 
 
+def quoted(name: str) -> str:
+    """A column name in backticks, so that a dot in it is not taken for a field of a struct."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def require_columns(present: Sequence[str], needed: Iterable[str]) -> None:
     """Fail, naming them, if needed columns are absent."""
     missing = [name for name in needed if name not in present]

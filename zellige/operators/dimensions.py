@@ -5,6 +5,7 @@ Members are equal when all their attributes are, nulls included.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,9 +18,10 @@ from zellige.sources.tables import Table
 
 @dataclass(frozen=True)
 class Extension:
-    """The `added` members that a dimension lacked, and an `index` of all incoming members with their ids."""
+    """The `added` members that a dimension lacked, their `count`, and an `index` of all incoming members' ids."""
 
     added: DataFrame
+    count: int
     index: DataFrame
 
 
@@ -28,6 +30,22 @@ def build_dimension(rows: DataFrame, dimension: Table, order: Column | str) -> D
     return _number_members(_members(rows, dimension, order), dimension, 1)
 
 
+def build_dimensions(rows: DataFrame, dimensions: Sequence[Table], order: Column) -> dict[Table, DataFrame]:
+    """As `build_dimension`, for several dimensions with no attribute in common, in one scan and one sort."""
+    groupings = [dimension.attributes for dimension in dimensions]
+    which = F.coalesce(*(F.when(F.grouping(grouping[0]) == 0, number) for number, grouping in enumerate(groupings)))
+    members = (
+        rows.withColumn("_seen", order)
+        .groupingSets(groupings, *chain(*groupings))
+        .agg(which.alias("_dimension"), F.min("_seen").alias("_first_seen"))
+    )
+    numbered = number_rows(members, ["_first_seen"], "_id", part="_dimension")
+    return {
+        dimension: dimension.conform(numbered.where(f"_dimension = {number}").withColumnRenamed("_id", dimension.key))
+        for number, dimension in enumerate(dimensions)
+    }
+
+
 def plan_extension(
     rows: DataFrame, dimension: Table, order: Column | str, stored: DataFrame, last_id: Callable[[], int]
 ) -> Extension:
@@ -49,9 +67,9 @@ def plan_extension(
     )
     known = dimension.conform(resolved.where(F.col(key).isNotNull()))
     if not unseen.get["members"]:
-        return Extension(known.where(F.lit(False)), known)
+        return Extension(known.where(F.lit(False)), 0, known)
     added = _number_members(resolved.where(F.isnull(key)), dimension, last_id() + 1)
-    return Extension(added, known.union(added))
+    return Extension(added, unseen.get["members"], known.union(added))
 
 
 def greatest_id(dimension: Table, *holders: DataFrame) -> int:
@@ -78,10 +96,13 @@ def attach_keys(rows: DataFrame, indexes: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def attach_attributes(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Add the columns of the table of each key; null where the fact's key is null or unknown."""
+    """Add the columns of the table of each key; null where the fact's key is null or unknown.
+
+    The first column of `facts` identifies them.
+    """
     flat = facts
     for key, members in dimensions.items():
-        flat = lookup(flat, members, [key], keys_from=facts)
+        flat = lookup(flat, members, [key], keys_from=facts, spread_by=facts.columns[:1])
     return flat
 
 

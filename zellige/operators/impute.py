@@ -79,7 +79,12 @@ class MedianCascade:
 
     @classmethod
     def fit(cls, rows: DataFrame, key: str, column: str, weight: str | None = None) -> "MedianCascade":
-        per_group = group_medians(rows, key, [column], weight)
+        return cls.after(group_medians(rows, key, [column], weight), rows, weight)
+
+    @classmethod
+    def after(cls, per_group: DataFrame, rows: DataFrame, weight: str | None = None) -> "MedianCascade":
+        """The cascade of `rows` whose group medians, `key, column`, are known already."""
+        key, column = per_group.columns
         return cls(key, column, per_group, overall_median(fill_from_groups(rows, key, per_group), column, weight))
 
     def fill_from_group(self, rows: DataFrame) -> DataFrame:

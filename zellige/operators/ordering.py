@@ -27,15 +27,24 @@ def sort_into_ranges(rows: DataFrame, order: Order, count: int | None = None) ->
     return materialize(ranges.withColumns({RANGE: F.spark_partition_id(), SLOT: F.monotonically_increasing_id()}))
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
-    """Add the column `name`, which numbers the rows from `start` without gaps along `order`."""
-    ranged = sort_into_ranges(rows, order)
-    shifts, next_number = {}, start
-    for index, first_slot, size in sorted(ranged.groupBy(RANGE).agg(F.min(SLOT), F.count("*")).collect()):
-        shifts[index] = next_number - first_slot
-        next_number += size
-    by_range = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
-    return ranged.withColumn(name, F.expr(f"{SLOT} + array({by_range})[{RANGE}]")).drop(RANGE, SLOT)
+def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1, part: str | None = None) -> DataFrame:
+    """Add the column `name`, which numbers the rows from `start` without gaps along `order`.
+
+    A few tables can share one sort: the column `part` then holds 0, 1, ... and each is numbered by itself.
+    """
+    ranged = sort_into_ranges(rows, [part, *order] if part else order)
+    sizes = ranged.groupBy(RANGE, F.col(part) if part else F.lit(0).alias("part")).agg(F.min(SLOT), F.count("*"))
+    shifts, rows_before_part, position = {}, {}, 0
+    for index, number, first_slot, size in sorted(sizes.collect()):
+        shifts[index] = start + position - first_slot
+        rows_before_part.setdefault(number, position)
+        position += size
+
+    def pick(numbers: dict[int, int], key: str) -> str:
+        return f"array({', '.join(f'{numbers.get(index, 0)}L' for index in range(max(numbers, default=0) + 1))})[{key}]"
+
+    numbered = F.expr(f"{SLOT} + {pick(shifts, RANGE)} - {pick(rows_before_part, part or '0')}")
+    return ranged.withColumn(name, numbered).drop(RANGE, SLOT)
 
 
 def first_rows(rows: DataFrame, order: Order, count: int, numbered_by: Order | None = None) -> DataFrame:

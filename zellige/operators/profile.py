@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zellige.functions.logic import all_that_hold
 from zellige.functions.numbers import parse_integer, parse_number
-from zellige.operators.columns import COLUMN_NAME, aggregate_to_rows
+from zellige.operators.columns import COLUMN_NAME, aggregate_to_rows, quoted
 from zellige.operators.ordering import first_rows, number_rows
 from zellige.operators.quantiles import QUARTILES, column_quantiles
 from zellige.sources.scratch import materialize
@@ -61,9 +61,9 @@ def infer_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     measures = {
         column: {
             "rows": F.count("*"),
-            "filled": F.count(column),
-            "numbers": F.count(parse_number(F.col(column))),
-            "integers": F.count(parse_integer(F.col(column))),
+            "filled": F.count(quoted(column)),
+            "numbers": F.count(parse_number(F.col(quoted(column)))),
+            "integers": F.count(parse_integer(F.col(quoted(column)))),
         }
         for column in columns
     }
@@ -79,6 +79,15 @@ def infer_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def apply_inferred_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Convert each of the text `columns` to the type that `infer_types` finds for it."""
+    if not columns:
+        return rows
+    parsers = {"bigint": parse_integer, "double": parse_number}
+    inferred = infer_types(rows, columns).select(COLUMN_NAME, "inferred_type").collect()
+    return rows.withColumns({name: parsers[kind](F.col(quoted(name))) for name, kind in inferred if kind in parsers})
+
+
 def count_combinations(rows: DataFrame, groupings: Sequence[Sequence[str]]) -> list[DataFrame]:
     """For each list of columns, the `count` of each combination of their values. All come from one scan."""
     columns = list(dict.fromkeys(column for grouping in groupings for column in grouping))

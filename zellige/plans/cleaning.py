@@ -116,17 +116,24 @@ def _impute(rows: DataFrame, rules: Rules) -> tuple[DataFrame, dict[str, Fences]
         [["date_publication"], ["ville", "quartier"], ["ville", "annee_construction"], ["type_bien", *ROOM_COLUMNS]],
     )
 
-    def room_statistics() -> tuple[DataFrame, dict[str, Fences]]:
-        medians = group_medians(rooms, "type_bien", ROOM_COLUMNS, "count")
-        filled = fill_from_groups(rooms, "type_bien", medians)
-        return medians, find_fences(filled, ["nb_chambres"], rules.iqr_factor, "count")
-
-    last_date, neighbourhoods, usual_years, (usual_rooms, fences) = concurrently(
+    def medians() -> tuple[DataFrame, MedianCascade, dict[str, Fences]]:
+        # Each column has values under one kind of group only, so types and cities can share a search.
+        by_type, by_city = rooms.withColumnRenamed("type_bien", "group"), years.withColumnRenamed("ville", "group")
+        stacked = by_type.unionByName(by_city, allowMissingColumns=True)
+        found = materialize(group_medians(stacked, "group", [*ROOM_COLUMNS, "annee_construction"], "count"))
+        of_types = found.selectExpr("group AS type_bien", *ROOM_COLUMNS)
+        of_cities = found.selectExpr("group AS ville", "annee_construction")
+        return of_types, *concurrently(
+            rows.sparkSession,
+            lambda: MedianCascade.after(of_cities, years, "count"),
+            lambda: find_fences(fill_from_groups(rooms, "type_bien", of_types), ["nb_chambres"], rules.iqr_factor, "count"),
+        )
+
+    last_date, neighbourhoods, (usual_rooms, usual_years, fences) = concurrently(
         rows.sparkSession,
         lambda: latest_date(dates, "date_publication"),
         lambda: materialize(group_modes(places, "ville", "quartier", "count")),
-        lambda: MedianCascade.fit(years, "ville", "annee_construction", "count"),
-        room_statistics,
+        medians,
     )
     imputed = (
         fill_with(rows, "date_publication", last_date)

@@ -14,7 +14,7 @@ from zellige.plans.cleaning import run_cleaning
 from zellige.plans.publishing import publish_tables
 from zellige.plans.rules import STANDARD, Rules
 from zellige.plans.schema import STAGING_TABLE
-from zellige.plans.staging import load_staging, quality_gate
+from zellige.plans.staging import load_staging, quality_gate, with_types
 from zellige.plans.warehouse import load_warehouse
 from zellige.sources.database import Database
 from zellige.sources.tables import TableFolder
@@ -57,7 +57,7 @@ def run_etl(
         return staged.count
 
     def staged_rows() -> DataFrame:
-        rows = output.read(STAGING_TABLE)
+        rows = with_types(output.read(STAGING_TABLE))
         if date_pattern is None:
             return rows
         return rows.withColumn("date_publication", rewrite_as_iso_date(F.col("date_publication"), date_pattern))

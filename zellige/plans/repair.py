@@ -9,14 +9,14 @@ from zellige.functions.logic import all_that_hold
 from zellige.operators.dimensions import attach_attributes, lowest_ids
 from zellige.operators.impute import drop_incomplete
 from zellige.operators.joins import lookup
-from zellige.plans import checks
 from zellige.plans.schema import DIMENSION_KEYS, DIMENSIONS, FACT, QUARANTINE
 from zellige.plans.star import Star
 from zellige.plans.updates import stored_versions
-from zellige.plans.warehouse import replace_star, separate_copy
+from zellige.plans.warehouse import publish_star, separate_copy
 from zellige.session import map_concurrently
 from zellige.sources.scratch import materialize, scratch_scope
 from zellige.sources.tables import Table, TableFolder
+from zellige.sources.versions import Versions
 
 logger = logging.getLogger(__name__)
 
@@ -24,12 +24,13 @@ BROKEN_FACTS_TABLE = "broken_facts"
 
 
 def repair_warehouse(warehouse: TableFolder, output: TableFolder) -> Star:
-    """Write a sound copy of `warehouse` to `output`. No value is invented or recomputed.
+    """Publish a sound copy of `warehouse` as a new version in `output`. No value is invented or recomputed.
 
     Equal members are merged under their lowest id, and incomplete or unused ones are dropped. Facts
     that then lack a price or a member are quarantined as they were, with their `broken_columns`.
     """
-    spark, stored, target = output.spark, Star(warehouse.read), separate_copy(warehouse, output)
+    source = Versions(warehouse).current()
+    spark, stored, target = output.spark, Star.stored(source), separate_copy(source, output)
     merged_keys = {key: F.col(f"merged_{key}") for key in DIMENSION_KEYS}
     is_broken = {column: merged_keys.get(column, F.col(column)).isNull() for column in FACT.required}
 
@@ -41,15 +42,14 @@ def repair_warehouse(warehouse: TableFolder, output: TableFolder) -> Star:
 
         def used_members(dimension: Table) -> DataFrame:
             used = sound.select(dimension.key).distinct()
-            return materialize(stored.members(dimension).join(used, dimension.key, "left_semi"))
+            return stored.members(dimension).join(used, dimension.key, "left_semi")
 
         repaired = Star({**map_concurrently(spark, used_members, DIMENSIONS), FACT: sound}.get)
-        checks.validate(repaired)
         broken = judged.where("broken_columns <> ''").select(*FACT.columns, "broken_columns")
         quarantined = output.subfolder(QUARANTINE).replace(BROKEN_FACTS_TABLE, broken)
-        kept = replace_star(target, repaired, stored_versions(warehouse))
+        star, kept = publish_star(target, repaired, stored_versions(source), validate=True)
     logger.info("%d facts kept, %d quarantined", kept, quarantined.count)
-    return Star(target.read)
+    return star
 
 
 def _merged_ids(star: Star, dimension: Table) -> DataFrame:

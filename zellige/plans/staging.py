@@ -1,16 +1,17 @@
 """The first stage: CSV exports go into the staging table as they are, and can be checked there."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zellige.functions.text import is_blank
-from zellige.operators.columns import aggregate_to_rows, require_columns
+from zellige.operators.columns import aggregate_to_rows, quoted, require_columns
 from zellige.operators.constraints import fail_on_any
+from zellige.operators.profile import apply_inferred_types
 from zellige.plans.rules import has_bad_price, read_numbers
-from zellige.plans.schema import LISTING_COLUMNS, QUARANTINE, STAGING_TABLE
+from zellige.plans.schema import EXPORT, LISTING_COLUMNS, QUARANTINE, STAGING_TABLE
 from zellige.session import concurrently
 from zellige.sources.csv_reader import CsvRecords, read_exports
 from zellige.sources.scratch import scratch_scope
@@ -43,16 +44,21 @@ def name_file_column(rows: DataFrame) -> DataFrame:
 
 def load_staging(csv_folder: str, output: TableFolder) -> Written:
     """Replace the staging table with the records under `csv_folder`, as text; quarantine over-long ones."""
-    spark = output.spark
-    with scratch_scope(spark):
-        records = listing_records(spark, [csv_folder])
-        staged, overlong = concurrently(
-            spark,
-            lambda: output.replace(STAGING_TABLE, name_file_column(records.numbered_rows())),
-            lambda: output.subfolder(QUARANTINE).replace(OVERLONG_TABLE, name_file_column(records.overlong())),
-        )
-    logger.info("%d rows staged, %d over-long records quarantined", staged.count, overlong.count)
-    return staged
+    return _load(csv_folder, output, STAGING_TABLE, lambda staged: staged)
+
+
+def with_types(staged: DataFrame) -> DataFrame:
+    """Staged rows as a typed export: `row_id`, the listing columns, and any others in the types that they fit."""
+    extras = [column for column in staged.columns if column not in (*EXPORT.columns, "fichier", "position")]
+    return apply_inferred_types(read_numbers(staged), extras).select(*EXPORT.columns, *map(quoted, extras))
+
+
+def import_listings(csv_folder: str, output: TableFolder) -> Written:
+    """Replace the typed export in `output`, which the profiles, audits and models read, with the given CSV files.
+
+    Nothing is cleaned, except that junk in a numeric column becomes null. Over-long records are quarantined.
+    """
+    return _load(csv_folder, output, EXPORT.name, with_types)
 
 
 def quality_gate(staged: DataFrame, strict: bool = False) -> DataFrame:
@@ -70,3 +76,17 @@ def quality_gate(staged: DataFrame, strict: bool = False) -> DataFrame:
     if strict:
         fail_on_any(report.where("NOT passed").select("rule", "violations"), "the staged rows break quality rules")
     return report
+
+
+def _load(csv_folder: str, output: TableFolder, table: str, convert: Callable[[DataFrame], DataFrame]) -> Written:
+    spark = output.spark
+    with scratch_scope(spark):
+        records = listing_records(spark, [csv_folder])
+        rows = convert(name_file_column(records.numbered_rows()))
+        stored, overlong = concurrently(
+            spark,
+            lambda: output.replace(table, rows),
+            lambda: output.subfolder(QUARANTINE).replace(OVERLONG_TABLE, name_file_column(records.overlong())),
+        )
+    logger.info("%d rows stored in %s, %d over-long records quarantined", stored.count, table, overlong.count)
+    return stored

@@ -2,12 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 
 from zellige.operators.dimensions import attach_attributes
 from zellige.plans.schema import ATTRIBUTES, DIM_DATE, DIMENSION_KEYS, DIMENSIONS, FACT, MEASURES
-from zellige.sources.tables import Table
+from zellige.sources.tables import Table, TableFolder
+from zellige.sources.versions import Versions
 
 
 @dataclass(frozen=True)
@@ -16,6 +18,11 @@ class Star:
 
     read: Callable[[Table], DataFrame]
 
+    @classmethod
+    def stored(cls, warehouse: TableFolder) -> "Star":
+        """The version of `warehouse` that is current now. Later loads do not change what it reads."""
+        return cls(cache(Versions(warehouse).current().read))
+
     def members(self, dimension: Table) -> DataFrame:
         """One row per id. Stored warehouses hold some date rows twice, which would double their facts."""
         rows = self.read(dimension)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from zellige.functions.dates import parse_iso_date
 from zellige.functions.logic import first_that_holds
 from zellige.operators.columns import literal_table
-from zellige.operators.dimensions import attach_keys, greatest_id, lowest_ids, plan_extension
+from zellige.operators.dimensions import Extension, attach_keys, greatest_id, lowest_ids, plan_extension
 from zellige.operators.duplicates import keep_first
 from zellige.plans.rules import (
     MAIN_PROPERTY_ATTRIBUTES,
@@ -24,12 +24,13 @@ from zellige.plans.rules import (
     standardize_labels,
     stated_or_titled_type,
 )
-from zellige.plans.schema import DIM_DATE, DIM_PROPERTY, DIMENSIONS, FACT, FACT_VERSIONS, QUARANTINE
+from zellige.plans.schema import DIM_DATE, DIM_PROPERTY, DIMENSIONS, FACT, FACT_VERSIONS, QUARANTINE, STAR_TABLES
 from zellige.plans.star import Star, with_warehouse_names
-from zellige.plans.warehouse import separate_copy
+from zellige.plans.warehouse import publish_star, separate_copy
 from zellige.session import concurrently, map_concurrently
 from zellige.sources.scratch import materialize, scratch_scope
 from zellige.sources.tables import Table, TableFolder, Written
+from zellige.sources.versions import Versions
 
 logger = logging.getLogger(__name__)
 
@@ -127,16 +128,23 @@ def extend_dimension(folder: TableFolder, dimension: Table, listings: DataFrame)
         return folder.append(dimension.name, extension.added)
 
 
+def with_actions(new_facts: DataFrame, stored_facts: DataFrame) -> DataFrame:
+    """`annonce_id, action` for stored `new_facts`. A few of them are broadcast, so no stored key is shuffled."""
+    ids = new_facts.select(FACT.key)
+    replaced = stored_facts.join(ids, FACT.key, "left_semi").select(FACT.key, F.lit("replaced").alias("action"))
+    return ids.join(replaced, FACT.key, "left").fillna({"action": "inserted"})
+
+
 def merge_updates(warehouse: TableFolder, feed: DataFrame, output: TableFolder, rules: Rules = STANDARD) -> Merge:
-    """Write `warehouse` with the feed merged in to `output`, leaving `warehouse` as it is.
+    """Publish the current version of `warehouse`, with the feed merged in, as a new version in `output`.
 
-    Dimensions are written before facts. The result depends only on the inputs, so a stopped merge is
+    The tables that it reads stay as they are, and the result depends only on them, so a stopped merge is
     simply run again. New ids also stay clear of keys that stored facts hold without a member, which
     would otherwise adopt the new member.
     """
-    spark, target = output.spark, separate_copy(warehouse, output)
-    stored = {table: warehouse.read(table) for table in (*DIMENSIONS, FACT)}
-    versions = stored_versions(warehouse)
+    source = Versions(warehouse).current()
+    spark, target = output.spark, separate_copy(source, output)
+    stored, versions = map_concurrently(spark, source.read, STAR_TABLES), stored_versions(source)
     accepted, rejected = split_updates(feed)
 
     with scratch_scope(spark):
@@ -146,25 +154,25 @@ def merge_updates(warehouse: TableFolder, feed: DataFrame, output: TableFolder,
             lambda: output.subfolder(QUARANTINE).replace(REJECTED_TABLE, rejected),
         )
 
-        def extend(dimension: Table) -> DataFrame:
+        def extend(dimension: Table) -> Extension:
             last_id = partial(greatest_id, dimension, stored[dimension], stored[FACT])
-            extension = plan_extension(changes, dimension, "maj_id", stored[dimension], last_id)
-            target.replace(dimension.name, stored[dimension].union(extension.added))
-            return extension.index
-
-        new_facts = facts_of(changes, map_concurrently(spark, extend, DIMENSIONS))
-        replaced = stored[FACT].select(FACT.key, F.lit("replaced").alias("action"))
-        with_actions = new_facts.join(replaced, FACT.key, "left").fillna({"action": "inserted"})
-        changed = output.replace(CHANGED_FACTS_TABLE, with_actions)
+            return plan_extension(changes, dimension, "maj_id", stored[dimension], last_id)
 
-    for table, rows in ((FACT_VERSIONS, versions), (FACT, stored[FACT])):
-        target.replace(table.name, upsert(rows, changed.rows, table))
-    logger.info("%d facts inserted or replaced, %d messages quarantined", changed.count, quarantined.count)
-    return Merge(Star(target.read), changed.rows.select(FACT.key, "action"))
+        extensions = map_concurrently(spark, extend, DIMENSIONS).items()
+        new_facts = materialize(facts_of(changes, {dimension: found.index for dimension, found in extensions}))
+        merged = {dimension: stored[dimension].union(found.added) for dimension, found in extensions}
+        merged[FACT] = upsert(stored[FACT], new_facts, FACT)
+        (star, _), actions = concurrently(
+            spark,
+            lambda: publish_star(target, Star(merged.get), upsert(versions, new_facts, FACT_VERSIONS)),
+            lambda: output.replace(CHANGED_FACTS_TABLE, with_actions(new_facts, stored[FACT])),
+        )
+    logger.info("%d facts inserted or replaced, %d messages quarantined", actions.count, quarantined.count)
+    return Merge(star, actions.rows)
 
 
 def stored_versions(warehouse: TableFolder) -> DataFrame:
-    """The versions of the facts that earlier merges wrote; none after a full load."""
+    """Which messages the facts in one version of a warehouse came from; none after a full load."""
     if warehouse.has(FACT_VERSIONS.name):
         return warehouse.read(FACT_VERSIONS)
     return literal_table(warehouse.spark, [], FACT_VERSIONS.schema)

@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from zellige.errors import ConfigurationError
-from zellige.operators.columns import literal_table
 from zellige.operators.constraints import fail_on_any, split_incomplete
-from zellige.operators.dimensions import attach_keys, build_dimension, lowest_ids
+from zellige.operators.dimensions import attach_keys, build_dimension, build_dimensions, lowest_ids
 from zellige.operators.impute import drop_incomplete
 from zellige.plans import checks
 from zellige.plans.cleaning import UNDATED
@@ -29,6 +28,7 @@ from zellige.session import concurrently, map_concurrently
 from zellige.sources import files
 from zellige.sources.scratch import materialize, scratch_scope
 from zellige.sources.tables import Table, TableFolder
+from zellige.sources.versions import Versions
 
 logger = logging.getLogger(__name__)
 
@@ -67,26 +67,27 @@ def dimension_of(listings: DataFrame, dimension: Table) -> DataFrame:
 
 
 def build_star(listings: DataFrame, rules: Rules = STANDARD) -> Star:
-    """The dimensions and facts of loadable listings. They are read six times, so pass a stored table."""
+    """The dimensions and facts of loadable listings. They are read three times, so pass a stored table."""
 
-    def build(dimension: Table) -> tuple[DataFrame, DataFrame]:
-        members = dimension_of(listings, dimension)
-        if dimension is DIM_PROPERTY and not rules.match_whole_property:
-            return members, lowest_ids(members, dimension, MAIN_PROPERTY_ATTRIBUTES)
-        return members, members
+    def properties() -> tuple[DataFrame, DataFrame]:
+        members = dimension_of(listings, DIM_PROPERTY)
+        if rules.match_whole_property:
+            return members, members
+        return members, lowest_ids(members, DIM_PROPERTY, MAIN_PROPERTY_ATTRIBUTES)
 
-    built = map_concurrently(listings.sparkSession, build, DIMENSIONS)
-    tables = {dimension: members for dimension, (members, _) in built.items()}
-    indexes = {dimension.key: index for dimension, (_, index) in built.items()}
-    tables[FACT] = materialize(FACT.conform(attach_keys(listings, indexes)))
-    return Star(tables.get)
+    small = [dimension for dimension in DIMENSIONS if dimension is not DIM_PROPERTY]
+    tables, (members, index) = concurrently(
+        listings.sparkSession, lambda: build_dimensions(listings, small, load_order()), properties
+    )
+    indexes = {dimension.key: rows for dimension, rows in tables.items()} | {DIM_PROPERTY.key: index}
+    return Star({**tables, DIM_PROPERTY: members, FACT: FACT.conform(attach_keys(listings, indexes))}.get)
 
 
 def load_warehouse(output: TableFolder, rules: Rules = STANDARD, strict: bool = False) -> Load:
-    """Replace the star schema in `output` with one built from the cleaned table there.
+    """Publish a new version of the star schema in `output`, built from the cleaned table there.
 
     Listings that lack a required value are quarantined, or fail the load if `strict`. Nothing is
-    replaced until the new tables have passed their constraints. Failed quality checks are only reported.
+    published until the new tables have passed their constraints. Failed quality checks are only reported.
     """
     spark, folder = output.spark, output.subfolder(NAMESPACE)
     cleaned = output.read(CLEANED_TABLE)
@@ -95,40 +96,40 @@ def load_warehouse(output: TableFolder, rules: Rules = STANDARD, strict: bool =
         fail_on_any(incomplete.select("row_id", "null_columns"), "cleaned listings lack required values")
 
     with scratch_scope(spark):
-        candidate = build_star(loadable(cleaned), rules)
-        checks.validate(candidate)
-        loaded = replace_star(folder, candidate)
+        star, loaded = publish_star(folder, build_star(loadable(cleaned), rules), validate=True)
 
-    star = Star(folder.read)
     quarantined, report, _ = concurrently(
         spark,
         lambda: output.subfolder(QUARANTINE).replace(UNLOADABLE_TABLE, incomplete).count,
-        lambda: checks.quality_report(star).collect(),
-        lambda: folder.register(NAMESPACE, STAR_TABLES),
+        lambda: checks.log_quality_report(star),
+        lambda: Versions(folder).register(NAMESPACE, STAR_TABLES),
     )
     logger.info("%d listings loaded, %d quarantined", loaded, quarantined)
-    for name, violations, passed in report:
-        logger.log(logging.INFO if passed else logging.WARNING, "%s: %d violations", name, violations)
     return Load(star, loaded, quarantined, report)
 
 
-def separate_copy(warehouse: TableFolder, output: TableFolder) -> TableFolder:
-    """Where in `output` a changed copy of `warehouse` goes. Writing over the input would destroy it."""
+def separate_copy(source: TableFolder, output: TableFolder) -> TableFolder:
+    """Where in `output` the versions derived from the tables in `source` go. They must not hide those tables."""
     target = output.subfolder(NAMESPACE)
-    if files.qualified(output.spark, target.root) == files.qualified(output.spark, warehouse.root):
-        raise ConfigurationError(f"this job cannot replace the warehouse that it reads, {warehouse.root}")
+    if files.qualified(output.spark, target.root) == files.qualified(output.spark, source.root):
+        raise ConfigurationError(f"this job cannot replace the warehouse that it reads, {source.root}")
     return target
 
 
-def replace_star(folder: TableFolder, star: Star, versions: DataFrame | None = None) -> int:
-    """Store the six tables, and the `versions` of facts that came from the feed. Returns the number of facts.
+def publish_star(
+    folder: TableFolder, star: Star, fact_versions: DataFrame | None = None, validate: bool = False
+) -> tuple[Star, int]:
+    """Store the six tables, and the `fact_versions` that came from the feed, as one new version in `folder`.
 
-    Old facts go first and new ones come last, so that a reader never joins facts to another load's ids.
+    With `validate`, it is published only if the stored tables satisfy their constraints. Returns the
+    stored star and its number of facts.
     """
-    for table in (FACT, FACT_VERSIONS):
-        if folder.has(table.name):
-            folder.replace(table.name, literal_table(folder.spark, [], table.schema))
-    if versions is not None:
-        folder.replace(FACT_VERSIONS.name, versions)
-    map_concurrently(folder.spark, lambda dimension: folder.replace(dimension.name, star.read(dimension)), DIMENSIONS)
-    return folder.replace(FACT.name, star.read(FACT)).count
+    tables = {table: star.read(table) for table in STAR_TABLES}
+    if fact_versions is not None:
+        tables[FACT_VERSIONS] = fact_versions
+    with Versions(folder).draft() as draft:
+        written = map_concurrently(folder.spark, lambda table: draft.replace(table.name, tables[table]), tables)
+        stored = Star(lambda table: written[table].rows)
+        if validate:
+            checks.validate(stored)
+    return stored, written[FACT].count

@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zellige.operators.duplicates import find_conflicts
 from zellige.plans import audits
+from zellige.plans.changes import mix_drift
+from zellige.plans.cleaning import clean
 from zellige.plans.schema import LISTING_COLUMNS
+from zellige.plans.warehouse import loadable
 from zellige.queries import inputs
+from zellige.sources.scratch import materialize_only
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +20,7 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relisting_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts for the same property that came back under new ids, which deduplication by id misses."""
-    return audits.relisting_clusters(inputs.export(spark, data_dir))
+    return materialize_only(spark, lambda: audits.relisting_clusters(inputs.export(spark, data_dir)))
 
 
 def label_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,24 +35,30 @@ def city_alias_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each step of cleaning and loading keeps and removes."""
-    return audits.stage_row_counts(inputs.export(spark, data_dir))
+    return materialize_only(spark, lambda: audits.stage_row_counts(inputs.export(spark, data_dir)))
 
 
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every raw row, whether it reaches the warehouse, and if not, why."""
-    return audits.row_outcomes(inputs.export(spark, data_dir))
+    return materialize_only(spark, lambda: audits.row_outcomes(inputs.export(spark, data_dir)))
 
 
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each column the cleaning job invents."""
-    return audits.imputation_audit(inputs.export(spark, data_dir))
+    return materialize_only(spark, lambda: audits.imputation_audit(inputs.export(spark, data_dir)))
 
 
 def outlier_loss_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which kinds of listings the pooled outlier filter removes."""
-    return audits.outlier_loss_by_segment(inputs.export(spark, data_dir))
+    return materialize_only(spark, lambda: audits.outlier_loss_by_segment(inputs.export(spark, data_dir)))
 
 
 def property_key_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the standard load points at another property's floor, bathrooms or year."""
-    return audits.property_key_mismatches(inputs.export(spark, data_dir))
+    return materialize_only(spark, lambda: audits.property_key_mismatches(inputs.export(spark, data_dir)))
+
+
+def export_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the cleaned export's mix of listings departs from that of the warehouse it would replace."""
+    star, export = inputs.star(spark, data_dir), inputs.export(spark, data_dir)
+    return materialize_only(spark, lambda: mix_drift(star, loadable(clean(export))))

@@ -1,6 +1,7 @@
 """The results of the audit queries in DuckDB's SQL."""
 
 from zellige.queries.cleaning_sql import FENCED, LISTING, cleaning_steps, first_rows, label, valid_date, with_labels
+from zellige.queries.dashboards_sql import LISTINGS
 from zellige.queries.loading_sql import loading_steps
 
 _VERSIONED = [name.strip() for name in LISTING.split(",")][1:]
@@ -104,3 +105,17 @@ MISMATCHED_PROPERTIES = f"""
     SELECT annonce_id, bien_id AS first_bien_id, own_bien_id,
         count(DISTINCT own_bien_id) OVER (PARTITION BY bien_id) AS candidates
     FROM loaded QUALIFY bien_id <> own_bien_id"""
+
+_MIX = "ville, type_bien, type_transaction, categorie_prix, cat_surface"
+
+MIX_DRIFT = f"""
+    WITH {loading_steps()},
+    sides AS (SELECT {_MIX}, false AS is_new FROM {LISTINGS} UNION ALL SELECT {_MIX}, true FROM loadable),
+    shares AS (
+        SELECT column_name, label,
+            count(*) FILTER (NOT is_new) AS stored_listings, count(*) FILTER (is_new) AS new_listings,
+            stored_listings / (SELECT nullif(count(*), 0) FROM fait_annonce) AS stored_share,
+            new_listings / (SELECT nullif(count(*), 0) FROM loadable) AS new_share
+        FROM sides UNPIVOT INCLUDE NULLS (label FOR column_name IN ({_MIX})) GROUP BY column_name, label
+    )
+    SELECT *, sum(abs(stored_share - new_share)) OVER (PARTITION BY column_name) / 2 AS drift FROM shares"""

@@ -29,9 +29,9 @@ def enforce_not_null(
 
 def enforce_primary_key(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Null or repeated primary keys in the warehouse, and in the export that would be loaded into it."""
-    folder = TableFolder(spark, data_dir)
-    keys = {table.name: folder.read(table).select(table.key) for table in STAR_TABLES}
-    return checks.primary_key_violations({**keys, EXPORT.name: folder.read(EXPORT).select("annonce_id")}, strict)
+    star, export = inputs.star(spark, data_dir), inputs.export(spark, data_dir)
+    keys = {table.name: star.read(table).select(table.key) for table in STAR_TABLES}
+    return checks.primary_key_violations({**keys, EXPORT.name: export.select("annonce_id")}, strict)
 
 
 def enforce_foreign_keys(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

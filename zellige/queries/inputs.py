@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from zellige.operators.columns import normalize_columns
 from zellige.plans.schema import EXPORT, FEED, REGIONS
 from zellige.plans.star import Star
 from zellige.sources.csv_reader import CsvRecords, records_in_table
@@ -18,7 +19,7 @@ def export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_as_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full export with the columns it really has, for jobs that check them or pass them on."""
-    return TableFolder(spark, data_dir).read(EXPORT.name)
+    return normalize_columns(TableFolder(spark, data_dir).read(EXPORT.name))
 
 
 def csv_records(spark: SparkSession, data_dir: str) -> CsvRecords:
@@ -38,7 +39,7 @@ def regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star(spark: SparkSession, data_dir: str) -> Star:
     """The warehouse as earlier loads left it."""
-    return Star(TableFolder(spark, data_dir).read)
+    return Star.stored(TableFolder(spark, data_dir))
 
 
 def output(spark: SparkSession, output_dir: str | None) -> TableFolder:

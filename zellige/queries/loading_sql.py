@@ -49,3 +49,13 @@ _TEXTS = [name.strip() for name in LISTING.split(",") if name.strip() not in NUM
 
 ROWS_THROUGH_CSV = f"""SELECT * REPLACE ({", ".join(f"nullif({c}, '') AS {c}" for c in _TEXTS)}) FROM annonces"""
 ROWS_THROUGH_DATABASE = "SELECT * FROM annonces"
+
+FACTS_IN_DATABASE = f"""
+    SELECT annonce_id, {KEYS}, {ATTRIBUTES}, prix, prix_m2
+    FROM fait_annonce
+        JOIN (SELECT DISTINCT * FROM dim_date) USING (date_id)
+        JOIN dim_localisation USING (localisation_id)
+        JOIN dim_bien USING (bien_id)
+        JOIN dim_transaction USING (transaction_id)
+        JOIN dim_prix USING (prix_id)
+    WHERE prix IS NOT NULL AND ville IS NOT NULL AND type_bien IS NOT NULL"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zellige.operators.dimensions import greatest_id
-from zellige.plans import price_history, updates
+from zellige.plans import changes, comparables, price_history, updates
 from zellige.plans.schema import (
     ATTRIBUTES,
     DERIVED_COLUMNS,
@@ -14,9 +14,12 @@ from zellige.plans.schema import (
     MEASURES,
     NAMESPACE,
 )
+from zellige.plans.star import Star
+from zellige.plans.warehouse import publish_star
 from zellige.queries import inputs
-from zellige.sources.scratch import materialize
+from zellige.sources.scratch import materialize, materialize_only
 from zellige.sources.tables import TableFolder
+from zellige.sources.versions import Versions
 
 
 def warehouse_incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,6 +31,22 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str, output_dir: s
     return facts.select("annonce_id", action, *ATTRIBUTES, *MEASURES)
 
 
+def warehouse_version_diff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the warehouse before and after the feed as two versions; return the listings that differ."""
+    source, output = Versions(TableFolder(spark, data_dir)).current(), inputs.output(spark, output_dir)
+    history = Versions(output.subfolder(NAMESPACE))
+    publish_star(history.folder, Star.stored(source), updates.stored_versions(source))
+    updates.merge_updates(history.folder, inputs.feed(spark, data_dir), output)
+    new, old, *_ = history.published()
+    return changes.changed_listings(Star.stored(old), Star.stored(new))
+
+
+def comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most comparable stored listings for each incoming one, and the price that they suggest."""
+    incoming, star = updates.newest_versions(_incoming(spark, data_dir)), inputs.star(spark, data_dir)
+    return materialize_only(spark, lambda: comparables.comparable_listings(incoming, star))
+
+
 def prepare_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the feed row by row, store accepted and rejected messages apart, and return them all."""
     accepted, rejected = updates.store_prepared(inputs.feed(spark, data_dir), inputs.output(spark, output_dir))
@@ -45,7 +64,7 @@ def lookup_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the feed's unseen properties to a copy of the property dimension, keeping every stored key."""
     stored = inputs.star(spark, data_dir).read(DIM_PROPERTY)
-    copy = inputs.output(spark, output_dir).subfolder(NAMESPACE)
+    copy = inputs.output(spark, output_dir)
     copy.replace(DIM_PROPERTY.name, stored)
     extended = updates.extend_dimension(copy, DIM_PROPERTY, _incoming(spark, data_dir)).rows
     return extended.withColumn("is_new", F.col(DIM_PROPERTY.key) > greatest_id(DIM_PROPERTY, stored))

@@ -36,6 +36,34 @@ MERGED_FACTS = f"""
     UNION ALL
     SELECT annonce_id, 'kept', {ATTRIBUTES}, prix, prix_m2 FROM {LISTINGS} ANTI JOIN newest USING (annonce_id)"""
 
+_VALUES = f"{ATTRIBUTES}, prix, prix_m2".split(", ")
+_DIFFERING = ", ".join(f"if(n.{column} IS DISTINCT FROM o.{column}, '{column}', NULL)" for column in _VALUES)
+
+CHANGED_LISTINGS = f"""
+    SELECT annonce_id, if(o.annonce_id IS NULL, 'added', 'changed') AS change,
+        if(change = 'changed', concat_ws(',', {_DIFFERING}), NULL) AS changed_columns,
+        o.prix AS old_prix, n.prix AS new_prix
+    FROM ({MERGED_FACTS}) n LEFT JOIN {LISTINGS} o USING (annonce_id)
+    WHERE changed_columns IS DISTINCT FROM ''"""
+
+COMPARABLES = f"""
+    WITH {_PREPARATION},
+    newest AS (
+        FROM accepted QUALIFY row_number() OVER (PARTITION BY annonce_id ORDER BY modifie_le DESC, maj_id DESC) = 1
+    ), ranked AS (
+        SELECT n.annonce_id, n.surface,
+            row_number() OVER (
+                PARTITION BY n.annonce_id
+                ORDER BY (n.quartier = f.quartier) IS NOT TRUE, abs(n.surface - f.surface), f.annonce_id
+            ) AS position,
+            f.annonce_id AS comparable_id, f.surface AS comparable_surface, f.prix_m2 AS comparable_prix_m2
+        FROM newest n JOIN {LISTINGS} f USING (ville, type_bien, type_transaction)
+        WHERE n.surface > 0 AND f.surface > 0 AND f.prix_m2 > 0 AND n.annonce_id <> f.annonce_id
+        QUALIFY position <= 5
+    )
+    SELECT * EXCLUDE (surface), surface * median(comparable_prix_m2) OVER (PARTITION BY annonce_id) AS suggested_prix
+    FROM ranked"""
+
 STORED_KEYS = f"""
     WITH {_PREPARATION}
     SELECT maj_id,

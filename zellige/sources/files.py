@@ -39,9 +39,14 @@ def is_half_written(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_temporary") and not is_complete(spark, folder)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the entries directly inside `folder`; none if it does not exist."""
-    file_system, location = locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def child_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The sorted numbers n of the entries `<prefix><n>` directly inside `folder`; none if it does not exist."""
+    file_system, pattern = locate(spark, f"{literal_pattern(folder)}/{prefix}[0-9]*")
+    names = (status.getPath().getName() for status in file_system.globStatus(pattern) or ())
+    return sorted(int(name.removeprefix(prefix)) for name in names)
+
+
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which must not exist yet."""
+    file_system, location = locate(spark, path)
+    file_system.create(location, False).close()

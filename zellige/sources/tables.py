@@ -1,6 +1,5 @@
 """Declared tables, and folders that store tables as Parquet."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zellige.errors import MissingInputError, SchemaError
+from zellige.operators.columns import normalize_columns, require_columns
 from zellige.sources import files
 
 
@@ -80,9 +80,15 @@ class TableFolder:
         return self.path(name)
 
     def read(self, table: Table | str) -> DataFrame:
-        """Read a declared table against its schema, or any table by name with the stored schema."""
-        name, schema = (table, None) if isinstance(table, str) else (table.name, table.schema)
-        return self._load(self.require(name), schema)
+        """Read any table by name as it is stored, or a declared table with its declared columns and types.
+
+        Stored names may differ from declared ones in case and padding. An absent column is an error.
+        """
+        if isinstance(table, str):
+            return self._load(self.require(table), None)
+        stored = normalize_columns(self.read(table.name))
+        require_columns(stored.columns, table.columns)
+        return table.conform(stored)
 
     def replace(self, name: str, rows: DataFrame) -> Written:
         """Store `rows` in place of whatever the table held, schema included."""
@@ -95,15 +101,6 @@ class TableFolder:
             raise SchemaError(f"table '{name}' has the columns {schema.names}, not {rows.columns}")
         return self._write(name, rows.to(schema), "append")
 
-    def register(self, namespace: str, tables: Iterable[Table]) -> None:
-        """Make stored tables known to Spark SQL as `<namespace>.<name>`, creating the namespace."""
-        folder = TableFolder(self.spark, files.qualified(self.spark, self.root))
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {_sql_text(folder.root)}")
-        for table in tables:
-            name, path = f"`{namespace}`.`{table.name}`", _sql_text(folder.path(table.name))
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.schema}) USING parquet LOCATION {path}")
-
     def _write(self, name: str, rows: DataFrame, mode: str) -> Written:
         written = Observation()
         rows.observe(written, F.count("*").alias("rows")).write.parquet(self.path(name), mode=mode)
@@ -111,7 +108,3 @@ class TableFolder:
 
     def _load(self, path: str, schema: StructType | str | None) -> DataFrame:
         return self.spark.read.load(files.literal_pattern(path), "parquet", schema)
-
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

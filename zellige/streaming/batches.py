@@ -1,15 +1,15 @@
 """Starting and finishing streams, and storing each batch's output exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from zellige.operators.columns import literal_table
+from zellige.operators.columns import literal_table, require_columns
 from zellige.operators.duplicates import keep_first
+from zellige.session import setting_by_default
 from zellige.sources import files
 from zellige.sources.scratch import scratch_scope
 from zellige.sources.tables import Table, TableFolder
@@ -38,26 +38,38 @@ class BatchedTable:
 
     def batches(self) -> list[int]:
         """The finished batches. They are written one after the other, so only the last can be unfinished."""
-        names = files.child_names(self.folder.spark, self.folder.path(self.name))
-        begun = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+        begun = files.child_numbers(self.folder.spark, self.folder.path(self.name), "batch=")
         return begun if not begun or self.has(begun[-1]) else begun[:-1]
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones."""
         return self._read(self.batches() if batches is None else batches).drop("batch")
 
-    def update(self, batch: int, changed: DataFrame, keys: Sequence[str]) -> None:
-        """Store the rows that a batch changed. Now and then all rows are stored, so that reading stays cheap."""
+    def add(self, batch: int, rows: DataFrame, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Store a batch's rows. Now and then `fold` of all rows so far is stored, so that reading stays cheap."""
         if batch > 0 and batch % self.full_copy_every == 0:
-            earlier = self._read(range(batch - self.full_copy_every, batch))
-            changed = _latest(earlier.unionByName(changed.withColumn("batch", F.lit(batch))), keys)
-        self.write(batch, changed)
+            earlier = self._read(self._since_full_copy(batch - 1))
+            rows = fold(earlier.unionByName(rows.withColumn("batch", F.lit(batch)))).drop("batch")
+        self.write(batch, rows)
+
+    def as_of(self, batch: int) -> DataFrame:
+        """For a table kept by `add`: its rows once `batch` was added, from at most `full_copy_every` folders."""
+        return self.read(self._since_full_copy(batch))
+
+    def last_batch(self) -> int:
+        """The last finished batch, or -1."""
+        return max(self.batches(), default=-1)
+
+    def update(self, batch: int, changed: DataFrame, keys: Sequence[str]) -> None:
+        """Add the rows that a batch changed, which replace earlier ones with the same `keys`."""
+        self.add(batch, changed, lambda rows: _latest(rows, keys))
 
     def current(self, keys: Sequence[str]) -> DataFrame:
         """For a table kept by `update`: each key's row from the last batch that changed it."""
-        finished = self.batches()
-        last_full_copy = max(finished, default=0) // self.full_copy_every * self.full_copy_every
-        return _latest(self._read([batch for batch in finished if batch >= last_full_copy]), keys)
+        return _latest(self._read(self._since_full_copy(self.last_batch())), keys)
+
+    def _since_full_copy(self, batch: int) -> range:
+        return range(max(batch - batch % self.full_copy_every, 0), batch + 1)
 
     def _path(self, batch: int) -> str:
         return f"{self.folder.path(self.name)}/batch={batch}"
@@ -71,9 +83,14 @@ class BatchedTable:
 
 
 def stream_table(folder: TableFolder, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Read a table as a stream against its declared schema, picking up the files that are added to it."""
+    """Read a table as a stream against its declared schema, picking up the files that are added to it.
+
+    The files that are there at the start must have all declared columns.
+    """
     # A file stream takes a folder or a pattern but not a file, and a table may be either.
     root = files.literal_pattern(folder.require(table.name).removesuffix(".parquet"))
+    if not folder.spark.read.schema(table.schema).parquet(f"{root}.parquet").isEmpty():
+        require_columns([name.lower() for name in folder.read(table.name).columns], table.columns)
     reader = folder.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(f"{root}[.]parquet")
 
@@ -95,22 +112,10 @@ def start_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle_in_scope).outputMode(mode).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    # Without a watermark, state outgrows the heap.
+    with setting_by_default(stream.sparkSession, _STATE_STORE, _ROCKSDB):
         return writer.start(checkpointLocation=f"{output.root}/checkpoints/{name}")
 
 
 def _latest(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     return keep_first(updates, keys, [F.desc("batch")]).drop("batch")
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep state in RocksDB unless the session chose a store: without a watermark it outgrows the heap."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)

@@ -1,9 +1,9 @@
 """Keeping a copy of the star schema current from the change feed.
 
 Rewriting the fact table for every batch would cost the size of the warehouse each time. A batch
-instead adds one partition to each table: its new members, and then the facts it changes. Writing the
-facts commits the batch. Readers take each listing's newest version, so the order in which messages
-arrive does not matter, and `snapshot` folds the partitions into a plain warehouse.
+instead adds one partition to each table: its new members, the last ids that it used, and then the
+facts it changes. Writing the facts commits the batch. Readers take each listing's newest version, so the
+order in which messages arrive does not matter, and `snapshot` publishes the whole as a plain warehouse.
 """
 
 from functools import cached_property
@@ -11,7 +11,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from zellige.operators.dimensions import greatest_id, plan_extension
+from zellige.operators.columns import literal_table
+from zellige.operators.dimensions import Extension, greatest_id, plan_extension
 from zellige.plans.rules import STANDARD, Rules
 from zellige.plans.schema import DIMENSION_KEYS, DIMENSIONS, FACT, FACT_VERSIONS, FEED, NAMESPACE, QUARANTINE
 from zellige.plans.star import Star
@@ -25,82 +26,96 @@ from zellige.plans.updates import (
     stored_versions,
     upsert,
 )
-from zellige.plans.warehouse import replace_star
+from zellige.plans.warehouse import publish_star
 from zellige.session import concurrently, map_concurrently
 from zellige.sources.scratch import materialize
 from zellige.sources.tables import Table, TableFolder
+from zellige.sources.versions import Versions
 from zellige.streaming.batches import BatchedTable, start_batches
 
+# For each dimension, the greatest id that a member has or a fact holds.
+LAST_IDS = Table("last_ids", dict.fromkeys(DIMENSION_KEYS, "bigint"))
+
 
 class LiveWarehouse:
-    """A copy of a warehouse, and the changes that each batch of the feed has made to it."""
+    """A copy of a warehouse, and the changes that each batch of the feed has made to it.
+
+    Every `fold_every` batches the changes so far are folded into one partition. Keep that number the
+    same for as long as an output is in use.
+    """
+
+    def __init__(self, output: TableFolder, rules: Rules = STANDARD, fold_every: int = 50):
+        def changes_of(table: Table) -> BatchedTable:
+            return BatchedTable(output.subfolder("changes"), table.name, table.schema, fold_every)
 
-    def __init__(self, output: TableFolder, rules: Rules = STANDARD):
         self._output = output
         self._rules = rules
-        self._base = output.subfolder("base")
-        changes = output.subfolder("changes")
-        self._members = {dimension: BatchedTable(changes, dimension.name, dimension.schema) for dimension in DIMENSIONS}
-        self._facts = BatchedTable(changes, FACT.name, Table(FACT.name, FACT.types | FACT_VERSIONS.types).schema)
+        self._copies = Versions(output.subfolder("base"))
+        self._members = {dimension: changes_of(dimension) for dimension in DIMENSIONS}
+        self._last_ids = changes_of(LAST_IDS)
+        self._facts = changes_of(Table(FACT.name, FACT.types | FACT_VERSIONS.types))
         rejected_schema = f"{FEED.schema}, reject_reason string"
         self.rejected = BatchedTable(output.subfolder(QUARANTINE), REJECTED_TABLE, rejected_schema)
 
     def copy_from(self, warehouse: TableFolder) -> None:
         """Take the warehouse that the changes apply to. Once it is copied, this does nothing."""
-        if not self._base.has(FACT.name):
-            replace_star(self._base, Star(warehouse.read), stored_versions(warehouse))
+        if not any(self._copies.published()):
+            source = Versions(warehouse).current()
+            publish_star(self._copies.folder, Star.stored(source), stored_versions(source))
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        self._base.require(FACT.name)
+        self._copies.current().require(FACT.name)
         return start_batches(feed, self.merge_batch, self._output, NAMESPACE, interval=interval)
 
     def merge_batch(self, messages: DataFrame, batch: int) -> None:
-        """Merge one batch. An interrupted batch starts afresh, and a committed one changes nothing."""
-        committed = self._facts.batches()
-        if batch in committed:
+        """Merge the next batch. An interrupted batch starts afresh, and a committed one changes nothing."""
+        if self._facts.has(batch):
             return
-        spark = messages.sparkSession
+        spark, before = messages.sparkSession, self._star_after(batch - 1)
         accepted, rejected = split_updates(messages)
-        changes, _ = concurrently(
+        changes, last_ids, _ = concurrently(
             spark,
             lambda: materialize(as_listings(newest_versions(accepted), self._rules)),
+            lambda: self._last_ids_before(batch),
             lambda: self.rejected.write(batch, rejected),
         )
-        held_by_facts = self._greatest_fact_keys
-
-        def extend(dimension: Table) -> DataFrame:
-            members = self._dimension(dimension, committed)
 
-            def last_id() -> int:
-                return max(greatest_id(dimension, members), held_by_facts[dimension.key] or 0)
+        def extend(dimension: Table) -> Extension:
+            extension = plan_extension(changes, dimension, "maj_id", before.read(dimension), lambda: last_ids[dimension])
+            self._members[dimension].add(batch, extension.added)
+            return extension
 
-            extension = plan_extension(changes, dimension, "maj_id", members, last_id)
-            self._members[dimension].write(batch, extension.added)
-            return extension.index
-
-        self._facts.write(batch, facts_of(changes, map_concurrently(spark, extend, DIMENSIONS)))
+        extensions = map_concurrently(spark, extend, DIMENSIONS).items()
+        new_last_ids = [last_ids[dimension] + extension.count for dimension, extension in extensions]
+        self._last_ids.write(batch, literal_table(spark, [new_last_ids], LAST_IDS.schema))
+        facts = facts_of(changes, {dimension: extension.index for dimension, extension in extensions})
+        self._facts.add(batch, facts, fold=newest_versions)
 
     def star(self) -> Star:
         """The warehouse as of the last committed batch."""
-        committed = self._facts.batches()
+        return self._star_after(self._facts.last_batch())
+
+    def snapshot(self, output: TableFolder) -> int:
+        """Publish the current state as a new version of the warehouse in `output`; return its number of facts."""
+        star = self.star()
+        return publish_star(output.subfolder(NAMESPACE), star, star.read(FACT_VERSIONS))[1]
 
+    @cached_property
+    def _base(self) -> Star:
+        return Star.stored(self._copies.folder)
+
+    def _star_after(self, batch: int) -> Star:
         def read(table: Table) -> DataFrame:
             if table in DIMENSIONS:
-                return self._dimension(table, committed)
-            changed = newer_than(newest_versions(self._facts.read(committed)), self._base.read(FACT_VERSIONS))
+                return self._base.read(table).unionByName(self._members[table].as_of(batch))
+            changed = newer_than(newest_versions(self._facts.as_of(batch)), self._base.read(FACT_VERSIONS))
             return upsert(self._base.read(table), changed, table)
 
         return Star(read)
 
-    def snapshot(self, output: TableFolder) -> int:
-        """Store the current state in `output` as a plain warehouse, and return its number of facts."""
-        star = self.star()
-        return replace_star(output.subfolder(NAMESPACE), star, star.read(FACT_VERSIONS))
-
-    def _dimension(self, dimension: Table, batches: list[int]) -> DataFrame:
-        return self._base.read(dimension).unionByName(self._members[dimension].read(batches))
-
-    @cached_property
-    def _greatest_fact_keys(self) -> dict[str, int | None]:
+    def _last_ids_before(self, batch: int) -> dict[Table, int]:
         """Copied facts may hold keys without a member. A new member under such an id would adopt them."""
-        return dict(zip(DIMENSION_KEYS, self._base.read(FACT).groupBy().max(*DIMENSION_KEYS).first()))
+        if batch > 0:
+            return dict(zip(DIMENSIONS, self._last_ids.read([batch - 1]).first()))
+        read = self._base.read
+        return map_concurrently(self._output.spark, lambda table: greatest_id(table, read(table), read(FACT)), DIMENSIONS)
