@@ -68,13 +68,12 @@ class DigestIndex:
         return in_buckets.join(self.spark.table(table).hint("merge"), "digest", how)
 
     def _bucket_count(self) -> int:
-        folders = [name for name in files.child_names(self.spark, self.path) if name.startswith(_FOLDER_PREFIX)]
-        if not folders:
+        stored = files.child_numbers(self.spark, self.path, _FOLDER_PREFIX)
+        if not stored:
             return self.buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        stored = int(folders[0].removeprefix(_FOLDER_PREFIX))
-        if self.buckets not in (None, stored):
-            raise ConfigurationError(f"the index at {self.path} has {stored} buckets, not {self.buckets}")
-        return stored
+        if self.buckets not in (None, stored[0]):
+            raise ConfigurationError(f"the index at {self.path} has {stored[0]} buckets, not {self.buckets}")
+        return stored[0]
 
     def _add(self, docs: DataFrame, table: str) -> DataFrame:
         digests = materialize(identified_texts(docs).select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")))
