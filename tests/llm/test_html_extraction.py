@@ -13,6 +13,7 @@ TWO = "Fishermen, traders and visitors meet there at dawn, when the catch comes
 ARTICLE = f"<h1>Harbour</h1><p>{ONE}</p><p>{TWO}</p><p>Yes.</p>"
 TEXT = f"Harbour\n\n{ONE}\n\n{TWO}\n\nYes."
 LINKS = "<ul>" + "<li><a href='/x'>Another story, with a long, long title</a></li>" * 8 + "</ul>"
+SCRAPS = "<p> </p> <div> </div> <a> </a> <li> <td> <h1> <br/> <![x <!-- & &#0; < x, <svg/>".split()
 CHATTER = "<p>Well, I think, frankly, that this is, all in all, quite wrong, and long.</p>" * 9
 
 
@@ -24,6 +25,10 @@ CHATTER = "<p>Well, I think, frankly, that this is, all in all, quite wrong, and
         f"<div class='post'>{ARTICLE}</div><div id='readerComments'><article>{CHATTER}</article></div>",
         f"<main><article>{ARTICLE}<div class='ad-slot'>Buy, now!</div><form><p>Subscribe</p></form></article></main>",
         f"<form><div class='has-sidebar'><main>{ARTICLE}</main><aside>{CHATTER}</aside></div></form>",
+        f"<div class='layout-sidebar'><div>{ARTICLE}</div><h3>More</h3>{LINKS}</div>",
+        f"<div class='post'><div class='post-header'><h2>Harbour</h2>By us</div><p>{ONE}<p>{TWO}<p>Yes.</div>",
+        f"<div><h1>Harbour</h1><section><p>{ONE}<p>{TWO}</section><section><p>Yes.</section></div>",
+        f"<h1>Harbour</h1><article><p>{ONE}<p>{TWO}<p>Yes.</article><div><p>{ONE}</div>",
         f"<table><tr><td>{LINKS}<td>{ARTICLE}<td>Weather</table>",
         f"<article><header><h1>Harbour</h1>By us</header><section><p>{ONE}</section><section><p>{TWO}<p>Yes.",
         f"<h1>Harbour</h1><div class='part'><p>{ONE}</div><div class='ad'>Buy</div><div class='part'><p>{TWO}<p>Yes.",
@@ -35,6 +40,11 @@ def test_the_article_is_found_in_many_layouts(html):
     assert article_text(html) == TEXT
 
 
+def test_a_sibling_that_scores_well_is_kept_and_one_of_links_is_not():
+    html = f"<div>{f'<p>{ONE}' * 9}</div><div>{LINKS}</div><div>{f'<p>{TWO}' * 3}</div><div>{TWO}</div>"
+    assert article_text(html).split("\n\n") == [ONE] * 9 + [TWO] * 3
+
+
 def test_blocks_are_decoded_and_tidied_but_not_dropped():
     html = "<article><p> a &amp;amp; b&#233;\n\t<b>c<br>d<p>e<i>f</b>g</i></p><ul><li>h<li><a href=x>i</a></ul>j"
     assert article_text(html) == "a &amp; bé c d\n\nefg\n\nh\n\ni\n\nj"
@@ -45,7 +55,7 @@ def test_deep_and_long_pages_are_read_whole():
     assert article_text(f"<p><b>{ONE}" * 5000).count(ONE) == 5000
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <li> <td> <h1> <br/> <![x <!-- & &#0; < x, <svg/>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 @settings(deadline=None, database=None, max_examples=300)
 def test_broken_markup_never_raises(parts):
     assert "\n\n\n" not in article_text("".join(parts))

@@ -6,6 +6,7 @@ kept, with those of its siblings that read like more of the same.
 """
 
 import re
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,13 +15,12 @@ from pyspark.sql import functions as F
 from zellige.llm.documents import valid_text
 from zellige.llm.html_tree import HEADINGS, Block, Element, parse_page
 
-# Elements around an article, and the words by which classes, ids and roles name such things.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+# The words by which tags, classes, ids and roles name the things around an article, and the article itself.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sharing sidebar social
-    sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog footer form header masthead menu modal nav
+    navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup
+    social sponsor sponsored subscribe toolbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 # A class such as `has-sidebar` or `tag-social` describes the page, not the element.
@@ -31,6 +31,7 @@ _PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figur
 _SHARES_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 25
 _SIBLING_SHARE = 0.2
+_LEAST_SIBLING_SCORE = 5
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -51,60 +52,54 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 def article_text(html: str) -> str:
     """The article of one page. Of containers with equal scores, the first one wins."""
     elements, blocks = parse_page(html)
-    is_furniture = _mark_furniture(elements)
+    is_furniture = _mark_furniture(elements, blocks)
     blocks = [block for block in blocks if not is_furniture[block.element]]
     if not blocks:
         return ""
-    link_density = _link_densities(elements, blocks)
+    chars = _subtree_sums(elements, ((block.element, len(block.text)) for block in blocks))
+    link_chars = _subtree_sums(elements, ((block.element, block.link_chars) for block in blocks))
+    link_density = [linked / max(total, 1) for linked, total in zip(link_chars, chars)]
     scores = {element: points * (1 - link_density[element]) for element, points in _points(elements, blocks).items()}
-    best = _best_container(elements, scores, link_density)
 
-    is_kept = []
+    kept = _with_siblings(_best_container(elements, scores, link_density), elements, scores, link_density)
     for index, element in enumerate(elements):
-        if index != best and element.parent == elements[best].parent:
-            is_prose = element.tag in _PROSE_TAGS and elements[best].tag not in ("article", "main")
-            is_title = element.tag == "h1" and index < best
-            scores_well = scores.get(index, 0) >= max(_SIBLING_SHARE * scores.get(best, 0), 3)
-            is_twin = bool(element.names) and element == elements[best]
-            is_kept.append((is_prose or is_title or scores_well or is_twin) and link_density[index] < 0.25)
-        else:
-            is_kept.append(index == best or (index > 0 and is_kept[element.parent]))
-    kept = [block for block in blocks if is_kept[block.element] and not _is_link_list(elements, block, link_density)]
-    return "\n\n".join(block.text for block in kept)
-
-
-def _mark_furniture(elements: list[Element]) -> list[bool]:
+        if element.parent in kept:
+            kept.add(index)
+    prose = (block for block in blocks if block.element in kept and not _is_link_list(elements, block, link_density))
+    return "\n\n".join(block.text for block in prose)
+
+
+def _mark_furniture(elements: list[Element], blocks: list[Block]) -> list[bool]:
     """Whether each element is, or lies in, a menu, an advert or the like.
 
-    Whatever wraps the main element or the titled article is none, even a form; nor is an article's title.
+    A wrapper of the article is none, even if it is a form or is named after a sidebar. Nor is the heading
+    in an article's own header.
     """
-    in_article = []
-    for element in elements:
-        in_article.append(element.parent >= 0 and (element.tag in ("article", "main") or in_article[element.parent]))
-    has_title, wraps_article = [False] * len(elements), [False] * len(elements)
-    for index, element in reversed(list(enumerate(elements))[1:]):
-        has_title[index] |= element.tag == "h1"
-        wraps_article[index] |= element.tag == "main" or (element.tag == "article" and has_title[index])
-        has_title[element.parent] |= has_title[index]
-        wraps_article[element.parent] |= wraps_article[index]
-
-    marks = [False]
-    for index, element in list(enumerate(elements))[1:]:
-        named = element.tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(_name_words(element))
-        is_title = element.tag == "h1" and in_article[index]
-        marks.append((marks[element.parent] or named) and not wraps_article[index] and not is_title)
+    titles = _subtree_sums(elements, ((index, element.tag == "h1") for index, element in enumerate(elements)))
+    is_main = (element.tag == "main" or (element.tag == "article" and n > 0) for element, n in zip(elements, titles))
+    mains = _subtree_sums(elements, enumerate(is_main))
+    prose = _subtree_sums(elements, ((block.element, len(block.text) - block.link_chars) for block in blocks))
+
+    marks, in_article, in_own_header = [False], [False], [False]
+    for index, element in enumerate(elements[1:], start=1):
+        words, parent = {element.tag, *_name_words(element)}, element.parent
+        holds_most = element.tag in ("div", "form") and titles[index] and 2 * prose[index] > prose[0]
+        is_title = element.tag in HEADINGS and in_own_header[parent]
+        looks_wrong = marks[parent] or not _FURNITURE_WORDS.isdisjoint(words)
+        marks.append(looks_wrong and not (mains[index] or holds_most or is_title))
+        in_article.append(not marks[index] and (in_article[parent] or not _ARTICLE_WORDS.isdisjoint(words)))
+        in_own_header.append(in_own_header[parent] or (in_article[parent] and "header" in words))
     return marks
 
 
-def _link_densities(elements: list[Element], blocks: list[Block]) -> list[float]:
-    chars, link_chars = [0] * len(elements), [0] * len(elements)
-    for block in blocks:
-        chars[block.element] += len(block.text)
-        link_chars[block.element] += block.link_chars
+def _subtree_sums(elements: list[Element], amounts: Iterable[tuple[int, int]]) -> list[int]:
+    """For each element, the sum of the `amounts` of it and of all elements inside it."""
+    sums = [0] * len(elements)
+    for index, amount in amounts:
+        sums[index] += amount
     for index in range(len(elements) - 1, 0, -1):
-        chars[elements[index].parent] += chars[index]
-        link_chars[elements[index].parent] += link_chars[index]
-    return [linked / max(total, 1) for linked, total in zip(link_chars, chars)]
+        sums[elements[index].parent] += sums[index]
+    return sums
 
 
 def _points(elements: list[Element], blocks: list[Block]) -> dict[int, float]:
@@ -112,6 +107,7 @@ def _points(elements: list[Element], blocks: list[Block]) -> dict[int, float]:
     for block in blocks:
         commas = sum(block.text.count(comma) for comma in ",،、，")
         earned = min(len(block.text) / 25, 1) + commas + min(len(block.text) // 100, 3)
+        earned *= 1 - block.link_chars / len(block.text)
         container = block.element
         while elements[container].tag in _PROSE_TAGS:
             container = elements[container].parent
@@ -135,6 +131,24 @@ def _best_container(elements: list[Element], scores: dict[int, float], link_dens
     return best if ancestor < 0 else ancestor
 
 
+def _with_siblings(best: int, elements: list[Element], scores: dict[int, float], link_density: list[float]) -> set[int]:
+    """`best`, and its siblings that score well, are built like it, or are loose paragraphs or headings of them."""
+    chosen = elements[best]
+    siblings = [index for index, other in enumerate(elements) if other.parent == chosen.parent]
+    if chosen.tag in ("article", "main"):
+        # The page itself says where its article ends; only the title may stand outside.
+        return {best, *(index for index in siblings if index == best - 1 and elements[index].tag == "h1")}
+
+    def continues(index: int) -> bool:
+        is_twin = elements[index] == chosen and (chosen.tag == "section" or bool(chosen.names.strip()))
+        scores_well = scores.get(index, 0) >= max(_SIBLING_SHARE * scores[best], _LEAST_SIBLING_SCORE)
+        return (is_twin or scores_well or elements[index].tag in _PROSE_TAGS) and link_density[index] < 0.25
+
+    kept = {best, *filter(continues, siblings)}
+    last = max(index for index in kept if elements[index].tag not in HEADINGS)
+    return {index for index in kept if index <= last}
+
+
 def _is_link_list(elements: list[Element], block: Block, link_density: list[float]) -> bool:
     """Whether a block is mostly links and, if it is a paragraph or an item, so is what surrounds it."""
     element = elements[block.element]
