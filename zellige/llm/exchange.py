@@ -35,4 +35,6 @@ def exchange_records(
     def unpack(bucket: pa.Table) -> pa.Table:
         return consume(np.concatenate([flat_bytes(chunk)[0] for chunk in bucket["packed"].chunks]).view(record))
 
-    return texts.mapInArrow(pack, "bucket bigint, packed binary").groupBy("bucket").applyInArrow(unpack, schema)
+    # Routes depend on which texts share a batch, so a task that runs again must see them in the same order.
+    in_order = texts.sortWithinPartitions(texts.drop("text").columns)
+    return in_order.mapInArrow(pack, "bucket bigint, packed binary").groupBy("bucket").applyInArrow(unpack, schema)
