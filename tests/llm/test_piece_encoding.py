@@ -42,7 +42,8 @@ def test_max_plus_products_are_associative():
 @pytest.mark.parametrize("chunk_chars", [32, 32_768])
 def test_bpe_ids_are_those_of_the_library_wherever_the_chunks_are_cut(spark, bpe_path, chunk_chars):
     draw = random.Random(0)
-    parts = [" ", "  ", " " * 19, "\n", "\0", "the", "international", "ization", "é", "漢字", "😀", "𓀀", "<s>", "1", "=="]
+    parts = [" ", "  ", " " * 19, "\n", "\0", "the", "international", "ization"]
+    parts += ["é", "漢字", "😀", "𓀀", "<s>", "1", "=="]
     texts = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(120)]
     texts += ["a" * 301, " " * 200, "-" * 257, prose(0, 80).replace(" ", ""), "x" * 31, "x" * 32, "x" * 63]
     encoded = encode_documents(documents_of(spark, texts), bpe_path, chunk_chars, block_chunks=3)

@@ -39,7 +39,8 @@ def test_toxicity_on_held_out_labels(spark, largest_sample_dir):
     scored = by_id(queries.toxicity(spark, largest_sample_dir), "held_out", "predicted")
     assert all(held_out == is_held_out(doc_id) for doc_id, (held_out, _) in scored.items())
     labels = stored_column(largest_sample_dir, "labels", "toxic")
-    toxic, predicted = np.array([(label, scored[doc_id][1]) for doc_id, label in labels.items() if is_held_out(doc_id)]).T
+    tested = [(label, scored[doc_id][1]) for doc_id, label in labels.items() if is_held_out(doc_id)]
+    toxic, predicted = np.array(tested).T
     assert predicted[toxic == 1].mean() > 0.9
     assert predicted[toxic == 0].mean() < 0.01
 

@@ -47,7 +47,8 @@ def test_a_text_longer_than_a_batch_is_searched_whole(spark):
 
 
 def test_odd_rows_have_defined_results(spark):
-    expected = {doc_id: (len(text.encode()), b"" if doc_id == 3 else text.encode()) for doc_id, text in ODD_TEXTS.items()}
+    expected = {doc_id: (len(text.encode()), text.encode()) for doc_id, text in ODD_TEXTS.items()}
+    expected[3] = (expected[3][0], b"")
     assert by_id(cut_repeats(odd_documents(spark)), "n_bytes", "kept") == expected
     assert cut_repeats(odd_documents(spark).limit(0)).isEmpty()
 

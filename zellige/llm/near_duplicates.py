@@ -121,8 +121,8 @@ def _circles(sketches: DataFrame) -> DataFrame:
     All followers of a leader share a circle. It is named for the least leader that any of them follows,
     which joins the many leaders within a family of near copies without chaining unrelated families.
     """
-    load = (F.col("size") + _LOAD_PER_DOCUMENT).alias("load")
-    follows = sketches.select("doc_id", load, F.array_min("leaders").alias("least"), F.explode("leaders").alias("leader"))
+    load, least = (F.col("size") + _LOAD_PER_DOCUMENT).alias("load"), F.array_min("leaders").alias("least")
+    follows = sketches.select("doc_id", load, least, F.explode("leaders").alias("leader"))
     names = materialize(follows.groupBy("leader").agg(F.min("least").alias("circle"), F.count("*").alias("followers")))
     named = lookup(follows, names.where("followers > 1"), ["leader"], how="inner", spread_by=["doc_id"])
     members = materialize(named.select("circle", "doc_id", "load").distinct())

@@ -166,5 +166,6 @@ def _best_states(chunks: DataFrame, block_chunks: int) -> DataFrame:
     blocks = materialize(gather(numbered, "chunk", "doc_id", "block"))
     documents = gather(blocks.withColumn("matrix", product("matrices")), "block", "doc_id")
     block_states = hand_down(documents.withColumns({"entry": F.lit(0), "exit": F.lit(0)}), "doc_id")
-    chunk_states = hand_down(blocks.join(block_states.withColumnRenamed("place", "block"), ["doc_id", "block"]), "doc_id", "block")
+    entered = blocks.join(block_states.withColumnRenamed("place", "block"), ["doc_id", "block"])
+    chunk_states = hand_down(entered, "doc_id", "block")
     return chunk_states.selectExpr("doc_id", f"block * {block_chunks} + place AS chunk", "entry", "exit")

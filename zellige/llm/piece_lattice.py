@@ -219,7 +219,8 @@ class _Merges:
                     pair_scores[ids[piece[:cut]] << 32 | ids[piece[cut:]]] = score_of[piece]
             symbols = list(piece)
             for step in range(len(piece)):
-                self._first[number, step], self._last[number, step] = ids.get(symbols[0], none), ids.get(symbols[-1], none)
+                self._first[number, step] = ids.get(symbols[0], none)
+                self._last[number, step] = ids.get(symbols[-1], none)
                 offers = [score_of.get(left + right, -np.inf) for left, right in zip(symbols, symbols[1:])]
                 if (best := max(offers, default=-np.inf)) == -np.inf:
                     break
@@ -252,7 +253,8 @@ class _Merges:
             joins = (across > in_left) & (across >= in_right)
             apart[pair[joins]] = False
             goes_on, left_first = ~joins & (np.maximum(in_left, in_right) > -np.inf), in_left >= in_right
-            pair, left_step, right_step = pair[goes_on], (left_step + left_first)[goes_on], (right_step + ~left_first)[goes_on]
+            left_step, right_step = left_step + left_first, right_step + ~left_first
+            pair, left_step, right_step = pair[goes_on], left_step[goes_on], right_step[goes_on]
         return apart
 
 

@@ -44,7 +44,8 @@ def find_repeats(
         raise ValueError("min_bytes must lie between 8 and 10,000")
 
     def spans() -> DataFrame:
-        return _merge_spans(_repeated_windows(identified_texts(docs), min_bytes, shard_bytes, crowded_segments), min_bytes)
+        runs = _repeated_windows(identified_texts(docs), min_bytes, shard_bytes, crowded_segments)
+        return _merge_spans(runs, min_bytes)
 
     return materialize_only(docs.sparkSession, spans)
 
@@ -133,10 +134,11 @@ def _fetch_segments(texts: DataFrame, wanted: DataFrame, width: int) -> DataFram
             begins, raw = offsets[owner] + start.to_numpy(), data.tobytes()
             bounds = zip(begins.tolist(), (begins + windows.to_numpy() + width - 1).tolist())
             text = pa.array([raw[begin:end] for begin, end in bounds], pa.binary())
-            doc_id = batch["doc_id"].take(owner)
-            yield pa.record_batch({"doc_id": doc_id, "start": start, "anchor": anchor, "crowded": crowded, "text": text})
+            place = {"doc_id": batch["doc_id"].take(owner), "start": start}
+            yield pa.record_batch({**place, "anchor": anchor, "crowded": crowded, "text": text})
 
-    lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "anchor", "crowded")).alias("wanted"))
+    segment = F.struct("start", "windows", "anchor", "crowded")
+    lists = wanted.groupBy("doc_id").agg(F.collect_list(segment).alias("wanted"))
     schema = "doc_id bigint, start int, anchor bigint, crowded boolean, text binary"
     return texts.join(lists, "doc_id").mapInArrow(fetch, schema)
 

@@ -49,5 +49,6 @@ def _interleave(members: DataFrame, shards: int, seed: int) -> DataFrame:
     return (
         number_rows(ranked, ["fraction", "place"], "position", start=0)
         .withColumn("shard", F.expr(f"position * {shards} DIV {total}"))
-        .selectExpr("doc_id", "int(shard) AS shard", f"position - (shard * {total} + {shards - 1}) DIV {shards} AS slot")
+        .withColumn("shard_start", F.expr(f"(shard * {total} + {shards - 1}) DIV {shards}"))
+        .selectExpr("doc_id", "int(shard) AS shard", "position - shard_start AS slot")
     )

@@ -26,6 +26,8 @@ _WIDE_PUNCTUATION = "«»“”„‘’…–—¿¡"
 _STEM_LETTERS = (4, 5, 7)
 # A text counts as this many words longer than it is, so that one word in a short text is no landslide.
 _SMOOTHING_WORDS = 100
+# Densities are uses per this many words, so that one use in a text of ordinary length counts as about one.
+_UNIT_WORDS = 300
 
 
 @dataclass(frozen=True)
@@ -132,11 +134,12 @@ def _enriched_terms(examples: DataFrame, toxic_size: int, unlabelled_size: int,
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
             words, is_toxic = _words(batch["text"]), np.array(batch["toxic"])
-            uses = _distinct(owners_of(words.offsets) << 32 | words.ids)
+            users, used = _distinct_pairs(owners_of(words.offsets), words.ids)
             for spellings in _term_kinds(words):
                 coded = spellings.dictionary_encode(null_encoding="encode")
-                row, term = np.divmod(_distinct(uses >> 32 << 32 | coded.indices.to_numpy()[uses % 2**32]), 2**32)
-                toxic, total = (np.bincount(part, minlength=len(coded.dictionary)) for part in (term[is_toxic[row]], term))
+                row, term = _distinct_pairs(users, coded.indices.to_numpy()[used])
+                total = np.bincount(term, minlength=len(coded.dictionary))
+                toxic = np.bincount(term[is_toxic[row]], minlength=len(total))
                 yield pa.record_batch({"term": coded.dictionary, "toxic": toxic, "total": total}).drop_null()
 
     share = toxic_size / (toxic_size + unlabelled_size)
@@ -160,7 +163,7 @@ def _collect_features(examples: DataFrame, terms: tuple[str, ...]) -> tuple[Feat
             offsets = offsets_of(np.bincount(features.row, minlength=features.rows)).astype(np.int32)
             column = pa.ListArray.from_arrays(offsets, features.column.astype(np.int32))
             value = pa.ListArray.from_arrays(offsets, features.value.astype(np.float32))
-            yield pa.record_batch({"toxic": batch["toxic"], "doc_id": batch["doc_id"], "column": column, "value": value})
+            yield batch.drop_columns("text").append_column("column", column).append_column("value", value)
 
     schema = "toxic boolean, doc_id bigint, column array<int>, value array<float>"
     table = examples.withColumn("doc_id", F.col("doc_id").cast("bigint")).mapInArrow(describe, schema).toArrow()
@@ -179,7 +182,8 @@ def _features(texts: pa.Array, terms: tuple[str, ...]) -> Features:
         uses.append(owners[term >= 0] << 32 | term[term >= 0])
     cells, counts = np.unique(np.concatenate(uses), return_counts=True)
     row, column = np.divmod(cells, 2**32)
-    return Features(row, column, np.log1p(counts * 300 / (words.counts[row] + _SMOOTHING_WORDS)), len(texts))
+    densities = counts * _UNIT_WORDS / (words.counts[row] + _SMOOTHING_WORDS)
+    return Features(row, column, np.log1p(densities), len(texts))
 
 
 def _words(texts: pa.Array) -> Words:
@@ -196,8 +200,8 @@ def _term_kinds(words: Words) -> Iterator[pa.StringArray]:
         yield pc.if_else(pc.greater_equal(letters, length), stems, None)
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    return pc.unique(values).to_numpy()
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(pc.unique(first << 32 | second).to_numpy(), 2**32)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

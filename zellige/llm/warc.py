@@ -66,7 +66,7 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 100, dat
 
 def _records(pages: DataFrame, date: datetime) -> DataFrame:
     is_revisit = F.col("first_id").isNotNull()
-    other_headers = {PAGE_ID_HEADER: F.col("page_id").cast("string"), "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE)}
+    others = {PAGE_ID_HEADER: F.col("page_id").cast("string"), "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE)}
     return pages.select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),
         _record_id("page_id", date).alias("record_id"),
@@ -75,7 +75,7 @@ def _records(pages: DataFrame, date: datetime) -> DataFrame:
         F.concat(F.lit("sha256:"), "digest").alias("payload_digest"),
         F.when(is_revisit, _record_id("first_id", date)).alias("refers_to"),
         F.lit("application/http; msgtype=response").alias("content_type"),
-        F.map_from_arrays(F.lit(list(other_headers)), F.array(*other_headers.values())).alias("headers"),
+        F.map_from_arrays(F.lit(list(others)), F.array(*others.values())).alias("headers"),
         F.format_string(_HTTP_HEAD, F.length("html")).cast("binary").alias("http_head"),
         F.when(~is_revisit, F.col("html")).alias("payload"),
     )

@@ -176,8 +176,9 @@ class WarcWriter(source.DataSourceArrowWriter):
         headers = {name: row[column] for column, name in HEADER_COLUMNS.items() if row.get(column) is not None}
         if not headers.keys() >= {"WARC-Type", "WARC-Record-ID", "WARC-Date"}:
             raise ValueError("every record needs a record_type, a record_id and a date")
-        others = row.get("headers") or ()
-        headers.update((name, value) for name, value in others if value is not None and name.lower() != "content-length")
+        for name, value in row.get("headers") or ():
+            if value is not None and name.lower() != "content-length":
+                headers[name] = value
         return encode_record(headers, (row.get("http_head") or b"") + (row.get("payload") or b""), self.level)
 
 
