@@ -14,7 +14,7 @@ from zellige.llm.exact_dedup import DigestIndex
 from zellige.llm.near_duplicates import near_duplicate_components
 from zellige.llm.queries import packing_plan, toxicity_model
 from zellige.llm.repeats import remove_repeats
-from zellige.sources.scratch import fresh_path, materialize
+from zellige.sources.scratch import fresh_path, materialize_only
 from zellige.sources.tables import TableFolder
 
 
@@ -57,8 +57,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` in `sf_dir`. Each result is stored as Parquet for the next stage."""
-    docs = TableFolder(spark, sf_dir).read("documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the `documents` in `sf_dir`.
+
+    Each result is stored as Parquet for the next stage, and freed once that stage has stored its own.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return TableFolder(spark, sf_dir).read("documents")
+        _, stage = STAGES[stages - 1]
+        return materialize_only(spark, lambda: stage(spark, after(stages - 1), sf_dir))
+
+    return after(len(STAGES))
