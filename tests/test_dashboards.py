@@ -8,7 +8,7 @@ from tests.support import assert_same_rows, feed_of
 from zellige.operators.columns import literal_table
 from zellige.plans import dashboards, schema
 from zellige.plans.changes import mix_drift
-from zellige.plans.comparables import comparable_listings
+from zellige.plans.comparables import MARKET, comparable_listings
 from zellige.plans.price_history import weekly_price_changes
 from zellige.plans.star import Star
 
@@ -72,8 +72,8 @@ def test_price_trend(star):
 
 
 def test_unit_prices_are_a_mean_of_ratios(star):
-    expected = [("Rabat", "Vente", 2, 2, 12_000.0), ("Rabat", "Location", 2, 2, 70.0), ("Salé", "Vente", 1, 1, 20_500.0)]
-    expected += [("Fès", "Location", 1, 0, None), (None, "Vente", 1, 0, None)]
+    expected = [("Rabat", "Vente", 2, 2, 12_000.0), ("Rabat", "Location", 2, 2, 70.0)]
+    expected += [("Salé", "Vente", 1, 1, 20_500.0), ("Fès", "Location", 1, 0, None), (None, "Vente", 1, 0, None)]
     assert_same_rows(dashboards.unit_price_by_city(star.listings("ville", "type_transaction")), expected)
 
 
@@ -97,7 +97,7 @@ def test_price_changes(spark):
 
 
 def test_comparables_prefer_the_neighbourhood_and_never_are_the_listing_itself(spark, star):
-    columns = "annonce_id string, quartier string, surface double, ville string, type_bien string, type_transaction string"
+    columns = "annonce_id string, quartier string, surface double, " + ", ".join(f"{name} string" for name in MARKET)
     listings = [("new", "Agdal", 95.0), ("a", "Agdal", 50.0), ("nowhere", None, 95.0)]
     incoming = literal_table(spark, [(*listing, "Rabat", "Appartement", "Vente") for listing in listings], columns)
     found = comparable_listings(incoming, star).select("annonce_id", "position", "comparable_id", "suggested_prix")

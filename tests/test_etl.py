@@ -172,7 +172,8 @@ def test_extra_columns_other_date_formats_and_corrected_rules(spark, tmp_path, f
 def test_imported_exports_can_be_profiled_and_audited(spark, inbox, folder):
     assert cli.main(["import", inbox, folder.root], spark) == 0
     areas = profiling.profile_describe(spark, folder.root).where("column_name = 'surface'")
-    assert rows_of(areas.select("value_count", "minimum", "q1", "median", "q3", "maximum")) == [(7, 60, 80, 80, 155, 200)]
+    figures = areas.select("value_count", "minimum", "q1", "median", "q3", "maximum")
+    assert rows_of(figures) == [(7, 60, 80, 80, 155, 200)]
     outcomes = column_of(audits.row_reconciliation(spark, folder.root), "outcome", "row_id")
     assert outcomes == ["loaded", "loaded", "loaded", "duplicate", "loaded", "outlier", "outlier"]
 
@@ -190,7 +191,8 @@ def test_extra_columns_get_the_type_that_all_files_fit(spark, tmp_path, folder):
 def test_a_load_finds_padded_column_names_and_fails_early_on_an_absent_one(spark, folder, tmp_path):
     export = export_of(spark, [{}, {"ville": "Fez"}])
     folder.replace(EXPORT.name, export.withColumnRenamed("ville", " Ville "))
-    assert rows_of(loading.warehouse_load(spark, folder.root).select(FACT.key, "localisation_id")) == [("A1", 1), ("A2", 2)]
+    facts = loading.warehouse_load(spark, folder.root)
+    assert rows_of(facts.select(FACT.key, "localisation_id")) == [("A1", 1), ("A2", 2)]
     folder.replace(EXPORT.name, export.drop("ville"))
     with pytest.raises(SchemaError, match="ville"):
         loading.warehouse_load(spark, folder.root, str(tmp_path / "output"))

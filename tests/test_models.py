@@ -55,7 +55,8 @@ def test_any_number_of_types_is_learned_and_the_sample_bounds_the_model(spark, f
     model = PropertyTypeModel(folder).fit(listings)
     assert model.score(model.predict(listings)).first()["accuracy"] == 1
     PropertyTypeModel(folder, max_examples=300).fit(listings)
-    assert folder.read(CLUE_COUNTS).where("clue IS NULL").agg(F.sum("listings")).first()[0] == pytest.approx(300, abs=60)
+    (examples,) = folder.read(CLUE_COUNTS).where("clue IS NULL").agg(F.sum("listings")).first()
+    assert examples == pytest.approx(300, abs=60)
 
 
 def test_without_labels_the_predicted_type_is_blank_and_a_warning_says_so(folder, unknown_listing, caplog):
@@ -143,7 +144,7 @@ def test_the_forecast_ignores_the_test_period_and_a_bulk_import(spark):
 def test_planted_contradictions_are_suspicious_and_few_others_are(spark, larger_sample_dir, folder):
     export = inputs.export(spark, larger_sample_dir)
     usual_place = export.where("ville = 'Rabat'").select(F.mode("quartier")).first()[0]
-    elsewhere = "Un quartier d'ailleurs"
+    elsewhere = {"quartier": "Un quartier d'ailleurs"}
     honest = {"quartier": usual_place, "prix": 1_300_000.0, "titre": "Bel appartement 80 m²"}
     # These listings are made up: each contradicts itself in one way, with values that are all ordinary.
     flaws = {
@@ -156,7 +157,7 @@ def test_planted_contradictions_are_suspicious_and_few_others_are(spark, larger_
         spark,
         [
             {**honest, **flaw, "row_id": -number, "annonce_id": name}
-            for number, (name, flaw) in enumerate({**flaws, "honest": {}, "place": {"quartier": elsewhere}}.items(), start=1)
+            for number, (name, flaw) in enumerate({**flaws, "honest": {}, "place": elsewhere}.items(), start=1)
         ],
     )
     scores = as_pandas(suspicion_scores(learning_rows(export.unionByName(planted), LISTING_COLUMNS), folder))

@@ -41,8 +41,9 @@ def test_stored_members_keep_their_ids_and_new_ones_come_once(spark, merged, awk
 
 def test_replaying_the_feed_changes_no_table(spark, merged, awkward_dir, folder):
     updates.merge_updates(merged[0], inputs.feed(spark, awkward_dir), folder)
+    before, after = Star.stored(merged[0]), Star.stored(folder.subfolder(NAMESPACE))
     for table in (*STAR_TABLES, FACT_VERSIONS):
-        assert rows_of(Star.stored(folder.subfolder(NAMESPACE)).read(table)) == rows_of(Star.stored(merged[0]).read(table))
+        assert rows_of(after.read(table)) == rows_of(before.read(table))
 
 
 def test_a_merge_never_replaces_its_input(spark, folder):

@@ -38,6 +38,7 @@ def nearest_rows(probes: DataFrame, rows: DataFrame, group: str, value: str, tie
     points_before = F.col("_place") - F.col("_probe")
     around = F.explode(F.sequence(points_before - count + 1, points_before + count)).alias("_point")
     wanted = materialize(both.where("_is_probe").join(probes, key).select(*key, around))
-    found = lookup(wanted, points.drop(value), [group, "_point"], how="inner").select(*key, F.explode("_rows").alias("row"))
+    neighbours = lookup(wanted, points.drop(value), [group, "_point"], how="inner")
+    found = neighbours.select(*key, F.explode("_rows").alias("row"))
     by_distance = F.sort_array(F.collect_list(F.struct(F.abs(F.col("row")[value] - F.col(value)), "row")))
     return found.groupBy(key).agg(F.slice(by_distance["row"], 1, count).alias("nearest"))

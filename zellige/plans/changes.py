@@ -46,10 +46,13 @@ def mix_drift(stored: Star, listings: DataFrame) -> DataFrame:
         .groupBy(COLUMN_NAME, "label")
         .agg(F.count_if(~F.col("is_new")).alias("stored_listings"), F.count_if("is_new").alias("new_listings"))
     )
-    sides = ("stored", "new")
-    totals = counts.where(F.col(COLUMN_NAME) == MIX_COLUMNS[0]).agg(*(F.sum(f"{side}_listings") for side in sides))
+    of_one_column = counts.where(F.col(COLUMN_NAME) == MIX_COLUMNS[0])
+    stored_total, new_total = of_one_column.agg(F.sum("stored_listings"), F.sum("new_listings")).first()
     shares = counts.withColumns(
-        {f"{side}_share": F.try_divide(f"{side}_listings", F.lit(total or 0)) for side, total in zip(sides, totals.first())}
+        {
+            "stored_share": F.try_divide("stored_listings", F.lit(stored_total or 0)),
+            "new_share": F.try_divide("new_listings", F.lit(new_total or 0)),
+        }
     )
     drifts = shares.groupBy(COLUMN_NAME).agg(F.expr("sum(abs(stored_share - new_share)) / 2 AS drift"))
     return shares.join(F.broadcast(drifts), COLUMN_NAME)

@@ -123,10 +123,11 @@ def _impute(rows: DataFrame, rules: Rules) -> tuple[DataFrame, dict[str, Fences]
         found = materialize(group_medians(stacked, "group", [*ROOM_COLUMNS, "annee_construction"], "count"))
         of_types = found.selectExpr("group AS type_bien", *ROOM_COLUMNS)
         of_cities = found.selectExpr("group AS ville", "annee_construction")
+        filled_rooms = fill_from_groups(rooms, "type_bien", of_types)
         return of_types, *concurrently(
             rows.sparkSession,
             lambda: MedianCascade.after(of_cities, years, "count"),
-            lambda: find_fences(fill_from_groups(rooms, "type_bien", of_types), ["nb_chambres"], rules.iqr_factor, "count"),
+            lambda: find_fences(filled_rooms, ["nb_chambres"], rules.iqr_factor, "count"),
         )
 
     last_date, neighbourhoods, (usual_rooms, usual_years, fences) = concurrently(

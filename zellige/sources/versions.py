@@ -41,7 +41,7 @@ class Versions:
     def register(self, namespace: str, tables: Iterable[Table]) -> None:
         """Make the current version known to Spark SQL as `<namespace>.<table>`, creating the namespace.
 
-        Each name is a view of the partition that the view `current_version` names, so replacing that one
+        Each name is a view of the partition that the view `current_version` names, so altering that one
         view switches all tables at once.
         """
         spark = self.folder.spark
@@ -51,7 +51,8 @@ class Versions:
         stored = {table: f"`{namespace}`.`all_versions_of_{table.name}`" for table in tables}
 
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}` LOCATION {home}")
-        known = {row["viewName"] for row in spark.sql(f"SHOW VIEWS IN `{namespace}`").collect() if not row["isTemporary"]}
+        views = spark.sql(f"SHOW VIEWS IN `{namespace}`").collect()
+        known = {view["viewName"] for view in views if not view["isTemporary"]}
         unknown = [table for table in stored if table.name not in known]
         for table in unknown:
             layout = f"USING parquet PARTITIONED BY (version string) LOCATION {home}"
@@ -59,7 +60,9 @@ class Versions:
         for table, name in stored.items():
             location = _sql_text(version.path(table.name))
             spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (version = {label}) LOCATION {location}")
-        spark.sql(f"CREATE OR REPLACE VIEW {pointer} AS SELECT {label} AS version")
+        # CREATE OR REPLACE would drop the view first, and so leave a moment without one.
+        for command in ("CREATE VIEW IF NOT EXISTS", "ALTER VIEW"):
+            spark.sql(f"{command} {pointer} AS SELECT {label} AS version")
         for table in unknown:
             rows = f"SELECT * EXCEPT (version) FROM {stored[table]} WHERE version = (SELECT version FROM {pointer})"
             spark.sql(f"CREATE VIEW IF NOT EXISTS `{namespace}`.`{table.name}` AS {rows}")

@@ -81,7 +81,8 @@ class LiveWarehouse:
         )
 
         def extend(dimension: Table) -> Extension:
-            extension = plan_extension(changes, dimension, "maj_id", before.read(dimension), lambda: last_ids[dimension])
+            members = before.read(dimension)
+            extension = plan_extension(changes, dimension, "maj_id", members, lambda: last_ids[dimension])
             self._members[dimension].add(batch, extension.added)
             return extension
 
@@ -117,5 +118,5 @@ class LiveWarehouse:
         """Copied facts may hold keys without a member. A new member under such an id would adopt them."""
         if batch > 0:
             return dict(zip(DIMENSIONS, self._last_ids.read([batch - 1]).first()))
-        read = self._base.read
-        return map_concurrently(self._output.spark, lambda table: greatest_id(table, read(table), read(FACT)), DIMENSIONS)
+        spark, read = self._output.spark, self._base.read
+        return map_concurrently(spark, lambda table: greatest_id(table, read(table), read(FACT)), DIMENSIONS)
