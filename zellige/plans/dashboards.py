@@ -29,7 +29,16 @@ def flat_listings(star: Star, regions: DataFrame) -> DataFrame:
 def overview(star: Star) -> DataFrame:
     """Listings, mean price and mean area per transaction type and in total."""
     measures = ["prix", "surface"]
-    totals = _totals(star.listings("type_transaction", "surface"), ["type_transaction"], measures)
+    prices = [F.sum("prix").alias("sum_prix"), F.count("prix").alias("count_prix")]
+    totals = (
+        star.totals(["type_transaction", "surface"], _listings(), *prices)
+        .groupBy("type_transaction")
+        .agg(
+            *(F.sum(column).alias(column) for column in ("listings", "sum_prix", "count_prix")),
+            F.expr("sum(surface * listings) AS sum_surface"),
+            F.expr("sum(listings) FILTER (WHERE surface IS NOT NULL) AS count_surface"),
+        )
+    )
     per_type = totals.groupBy(F.lit(False).alias("is_total"), "type_transaction").agg(*_means(measures))
     overall = totals.agg(F.lit(True).alias("is_total"), *_means(measures))
     return per_type.unionByName(overall, allowMissingColumns=True)
@@ -52,7 +61,8 @@ def filter_cube(star: Star) -> DataFrame:
 
 def breakdown(star: Star, attribute: str) -> DataFrame:
     """The number and share of listings for each value of one attribute."""
-    return star.listings(attribute).groupBy(attribute).agg(_listings()).withColumn("share", _share_of_all(star))
+    counts = star.totals([attribute], _listings()).groupBy(attribute).agg(F.sum("listings").alias("listings"))
+    return counts.withColumn("share", _share_of_all(star))
 
 
 def listings_by_region(star: Star, regions: DataFrame) -> DataFrame:

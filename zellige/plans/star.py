@@ -1,10 +1,10 @@
 """The star schema as the checks and dashboards see it, wherever its tables come from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from zellige.operators.dimensions import attach_attributes
 from zellige.plans.schema import ATTRIBUTES, DIM_DATE, DIMENSION_KEYS, DIMENSIONS, FACT, MEASURES
@@ -33,17 +33,31 @@ class Star:
 
         Only the dimensions that hold one of the attributes are read.
         """
-        dimensions = {}
-        for dimension in DIMENSIONS:
-            if wanted := [attribute for attribute in dimension.attributes if attribute in attributes]:
-                dimensions[dimension.key] = self.members(dimension).select(dimension.key, *wanted)
-        return attach_attributes(self.read(FACT), dimensions)
+        return attach_attributes(self.read(FACT), self._dimensions_with(attributes))
+
+    def totals(self, attributes: Sequence[str], *aggregates: Column) -> DataFrame:
+        """`aggregates` of the facts that share their members, with the given attributes of those members.
+
+        Facts are summed before the join, so a member with a third of them is one row like any other.
+        """
+        dimensions = self._dimensions_with(attributes)
+        totals = self.read(FACT).groupBy(*dimensions).agg(*aggregates)
+        for key, members in dimensions.items():
+            totals = totals.join(members, key, "left")
+        return totals
 
     def flat(self, with_keys: bool = False) -> DataFrame:
         """Every fact with all attributes of its members."""
         keys = DIMENSION_KEYS if with_keys else []
         return self.listings(*ATTRIBUTES).select(FACT.key, *keys, *ATTRIBUTES, *MEASURES)
 
+    def _dimensions_with(self, attributes: Sequence[str]) -> dict[str, DataFrame]:
+        dimensions = {}
+        for dimension in DIMENSIONS:
+            if wanted := [attribute for attribute in dimension.attributes if attribute in attributes]:
+                dimensions[dimension.key] = self.members(dimension).select(dimension.key, *wanted)
+        return dimensions
+
 
 def with_warehouse_names(cleaned: DataFrame) -> DataFrame:
     """Rename the two cleaned columns that the warehouse calls otherwise."""
