@@ -56,6 +56,12 @@ def group_count(spark: SparkSession, total: int | None, per_group: int) -> int:
     return max(math.ceil((total or 0) / per_group), 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def draw_labelled(docs: DataFrame, labels: DataFrame, limit: int, seed: int = 0) -> DataFrame:
+    """`docs` joined to a seeded draw of at most `limit` of `labels`, which is broadcast so that no text moves."""
+    drawn = labels.orderBy(F.xxhash64("doc_id", F.lit(seed)), *labels.columns).limit(limit)
+    return docs.join(F.broadcast(drawn), "doc_id")
+
+
 def share_model(spark: SparkSession, model: object) -> Broadcast:
     """Send a model of fixed size, with its code, once to each Python worker, which keeps it between tasks."""
     return spark.sparkContext.broadcast(_WithCode(cloudpickle.dumps(model)))

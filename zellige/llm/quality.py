@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from zellige.llm.arrays import flat_bytes, map_bounded, owners_of, starts_run, sums_between
 from zellige.llm.decision_list import DecisionList, learn_decision_list
-from zellige.llm.documents import identified_texts, valid_text
+from zellige.llm.documents import draw_labelled, identified_texts, valid_text
 from zellige.llm.words import split_words
 
 # The characters that each of these statistics counts.
@@ -66,9 +66,7 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_examples: int =
     The rules are fitted on a seeded sample of at most `max_examples` labels. Null labels, and documents
     that fail the base rules anyway, teach nothing; with nothing to learn from, the list is empty.
     """
-    known = labels.select("doc_id", "quality").dropna()
-    drawn = known.orderBy(F.xxhash64("doc_id", F.lit(seed)), "quality").limit(max_examples)
-    sample = identified_texts(docs).join(F.broadcast(drawn), "doc_id")
+    sample = draw_labelled(identified_texts(docs), labels.select("doc_id", "quality").dropna(), max_examples, seed)
     statistics = [*RATIOS, "n_words"]
     examples = text_statistics(sample).select("doc_id", "quality", "base_failed", *statistics).toArrow().to_pandas()
     examples = examples[~examples["base_failed"]].sort_values(list(examples.columns))

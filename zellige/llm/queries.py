@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zellige.errors import ConfigurationError
-from zellige.llm.documents import identified_texts
+from zellige.llm.documents import draw_labelled, identified_texts
 from zellige.llm.exact_dedup import DigestIndex
 from zellige.llm.html_extraction import extract_articles
 from zellige.llm.near_duplicates import near_duplicate_components
@@ -19,7 +19,7 @@ from zellige.llm.piece_encoding import decode_documents, encode_documents
 from zellige.llm.quality import judge_quality, learn_quality_rules
 from zellige.llm.repeats import cut_repeats
 from zellige.llm.sharding import assign_shards
-from zellige.llm.toxicity import ToxicityModel, train_toxicity_model
+from zellige.llm.toxicity import MAX_TOXIC, ToxicityModel, train_toxicity_model
 from zellige.llm.warc import PAGE_ID_HEADER, archive_pages, read_warc
 from zellige.operators.joins import lookup
 from zellige.sources.scratch import fresh_path, materialize
@@ -107,15 +107,15 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_components(_documents(spark, data_dir))
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """A model of the documents marked toxic against all documents, leaving out those that are held out.
+def toxicity_model(spark: SparkSession, data_dir: str, max_toxic: int = MAX_TOXIC) -> ToxicityModel:
+    """A model of up to `max_toxic` documents marked toxic against all documents, without those held out.
 
     The labels that say "not toxic" serve only to estimate the share of toxic documents.
     """
     docs = _documents(spark, data_dir).select("doc_id", "text").where(~is_held_out())
     labels = _training_labels(spark, data_dir, "toxic")
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    return train_toxicity_model(docs.join(labels.where("toxic = 1"), "doc_id", "left_semi"), docs, prior)
+    return train_toxicity_model(draw_labelled(docs, labels.where("toxic = 1"), max_toxic), docs, prior, max_toxic)
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:

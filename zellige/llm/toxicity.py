@@ -20,6 +20,8 @@ from zellige.llm.arrays import bounded_batches, map_bounded, offsets_of, owners_
 from zellige.llm.documents import sample_by_id, valid_text
 from zellige.llm.words import Words, split_words
 
+MAX_TOXIC = 20_000
+
 _PUNCTUATION_AS_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _WIDE_PUNCTUATION = "«»“”„‘’…–—¿¡"
 # A word also counts towards its stems, its first letters of these lengths, so that inflections share evidence.
@@ -75,7 +77,7 @@ def train_toxicity_model(
     toxic: DataFrame,
     unlabelled: DataFrame,
     prior: float,
-    max_toxic: int = 20_000,
+    max_toxic: int = MAX_TOXIC,
     max_unlabelled: int = 60_000,
     max_terms: int = 4096,
     seed: int = 0,
