@@ -8,7 +8,7 @@ from tests.support import plan_of
 from zellige.errors import ConfigurationError
 from zellige.llm.exact_dedup import DigestIndex
 
-VERDICT = ("keep_id", "group_size", "kept")
+OUTCOME = ("keep_id", "group_size", "kept")
 
 
 @pytest.fixture
@@ -20,7 +20,7 @@ def test_odd_rows_have_defined_results(spark, index):
     assert index.add(odd_documents(spark).limit(0)).isEmpty()
     result = index.add(odd_documents(spark))
     alone = {doc_id: (doc_id, 1, True) for doc_id in (4, 6, 2**62)}
-    assert by_id(result, *VERDICT) == {1: (2, 2, False), 2: (2, 2, True), 3: (3, 2, True), -5: (3, 2, False), **alone}
+    assert by_id(result, *OUTCOME) == {1: (2, 2, False), 2: (2, 2, True), 3: (3, 2, True), -5: (3, 2, False), **alone}
     digests = {doc_id: hashlib.sha256(text.encode()).hexdigest() for doc_id, text in ODD_TEXTS.items()}
     assert by_id(result, "text_sha256") == digests
 
@@ -30,8 +30,8 @@ def test_a_later_delivery_is_judged_against_the_stored_index_and_can_be_replayed
     reopened = DigestIndex(spark, index.path)
     later = documents_of(spark, {7: "old", 8: "new", 9: "new", 10: "Old"})
     expected = {7: (2, 1, False), 8: (9, 2, False), 9: (9, 2, True), 10: (10, 1, True)}
-    assert by_id(reopened.add(later), *VERDICT) == expected
-    assert by_id(reopened.add(later), *VERDICT) == expected
+    assert by_id(reopened.add(later), *OUTCOME) == expected
+    assert by_id(reopened.add(later), *OUTCOME) == expected
 
     stored = [pq.read_table(path)["digest"].to_pylist() for path in tmp_path.rglob("part-*.parquet")]
     assert sum(map(len, stored)) == 4

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import prose
 from tests.support import plan_of, rows_of
-from zellige.llm.warc import archive_pages, read_warc
+from zellige.llm.warc import archive_pages, read_warc, register_warc
 from zellige.llm.warc_records import encode_record, scan_records
 from zellige.llm.warc_source import WarcReader
 from zellige.operators.columns import literal_table
@@ -40,6 +40,17 @@ def test_pages_come_back_with_repeated_payloads_as_revisits(spark, tmp_path):
     assert {record["target_uri"] for record in records} == {None, "http://a.example/%0D%0Ab"}
 
 
+def test_a_task_starts_another_file_at_the_size_limit_and_never_overwrites(spark, tmp_path):
+    register_warc(spark)
+    columns = ["'resource' AS record_type", "string(id) AS record_id", "'2024' AS date", "binary('x') AS payload"]
+    writer = spark.range(0, 50, 1, 1).selectExpr(*columns).write.format("warc").option("fileBytes", 1000)
+    writer.save(str(tmp_path), mode="append")
+    assert len(list(tmp_path.glob("*.warc.gz"))) > 4
+    assert read_warc(spark, str(tmp_path), ["record_id"]).distinct().count() == 50
+    with pytest.raises(Exception, match="never overwritten"):
+        writer.save(str(tmp_path), mode="overwrite")
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     archive_pages(literal_table(spark, [], PAGES), str(tmp_path / "none"))
     assert read_warc(spark, str(tmp_path / "none")).isEmpty()

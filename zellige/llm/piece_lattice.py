@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from zellige.llm.arrays import cut_bytes, flat_bytes, offsets_of, owners_of, ranges, run_offsets, starts_run
+from zellige.llm.arrays import cut_bytes, flat_bytes, offsets_of, owners_of, run_offsets, starts_run
 from zellige.llm.word_cache import WordCache, id_lists
 
 SPACE = "▁"
