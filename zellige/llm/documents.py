@@ -1,6 +1,4 @@
-"""What all operators assume about a table of documents, and how they sample and size it."""
-
-import math
+"""What all operators assume about a table of documents, and how they sample it and share models."""
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -51,11 +49,6 @@ def sample_by_id(rows: DataFrame, limit: int, seed: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) < int(share * (1 << 53)))
 
 
-def group_count(spark: SparkSession, total: int | None, per_group: int) -> int:
-    """How many groups keep to `per_group` of `total` on average and give every shuffle task some work."""
-    return max(math.ceil((total or 0) / per_group), 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def draw_labelled(docs: DataFrame, labels: DataFrame, limit: int, seed: int = 0) -> DataFrame:
     """`docs` joined to a seeded draw of at most `limit` of `labels`, which is broadcast so that no text moves."""
     drawn = labels.orderBy(F.xxhash64("doc_id", F.lit(seed)), *labels.columns).limit(limit)

@@ -1,14 +1,29 @@
-"""Shuffling fingerprints, of which a corpus has one every few words, many to a row."""
+"""Dealing work into groups that fit a task's memory, and fingerprints into such groups many to a row."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zellige.llm.arrays import bounded_batches, cut_bytes, flat_bytes, run_offsets, scramble, starts_run
 
 
+def group_count(spark: SparkSession, total: int | None, per_group: int) -> int:
+    """How many groups keep to `per_group` of `total` on average, with the same number for every shuffle task."""
+    tasks = _shuffle_tasks(spark)
+    return tasks * max(math.ceil((total or 0) / per_group / tasks), 1)
+
+
+def apply_per_group(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply `function` to each `group` of `rows`. Groups go to the tasks in turn, as a hash would pile some up."""
+    numbered = rows.withColumn("group", F.col("group").cast("int"))
+    dealt = numbered.repartitionById(_shuffle_tasks(rows.sparkSession), "group")
+    return dealt.groupBy("group").applyInArrow(function, schema)
+
+
 def exchange_records(
     texts: DataFrame,
     record: np.dtype,
@@ -30,11 +45,15 @@ def exchange_records(
                 order = np.argsort(bucket, kind="stable")
                 offsets = run_offsets(starts_run(bucket[order]))
                 packed = cut_bytes(records.take(order).view(np.uint8), offsets * record.itemsize)
-                yield pa.record_batch({"bucket": bucket[order[offsets[:-1]]].astype(np.int64), "packed": packed})
+                yield pa.record_batch({"group": bucket[order[offsets[:-1]]].astype(np.int64), "packed": packed})
 
     def unpack(bucket: pa.Table) -> pa.Table:
         return consume(np.concatenate([flat_bytes(chunk)[0] for chunk in bucket["packed"].chunks]).view(record))
 
     # Routes depend on which texts share a batch, so a task that runs again must see them in the same order.
     in_order = texts.sortWithinPartitions(texts.drop("text").columns)
-    return in_order.mapInArrow(pack, "bucket bigint, packed binary").groupBy("bucket").applyInArrow(unpack, schema)
+    return apply_per_group(in_order.mapInArrow(pack, "group bigint, packed binary"), unpack, schema)
+
+
+def _shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from zellige.llm.arrays import places_in_runs, starts_run
 from zellige.llm.components import connected_components
-from zellige.llm.documents import group_count, identified_texts
-from zellige.llm.exchange import exchange_records
+from zellige.llm.documents import identified_texts
+from zellige.llm.exchange import apply_per_group, exchange_records, group_count
 from zellige.llm.parity_sketch import Similarity
 from zellige.operators.joins import lookup
 from zellige.sources.scratch import materialize, materialize_only
@@ -32,7 +32,7 @@ _LOAD_PER_DOCUMENT = 400
 
 
 def near_duplicate_components(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_load: int = 200_000
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_load: int = 100_000
 ) -> DataFrame:
     """Return per document `doc_id`, `n_shingles` and `component_id`, the least id that a chain of links reaches.
 
@@ -172,12 +172,8 @@ def _join_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity, tile
 
     groups = group_count(tiles.sparkSession, tiles.agg(F.sum("load")).first()[0], tile_load)
     visits = tiles.groupBy("doc_id", "component_id").agg(F.collect_set(F.pmod("tile", F.lit(groups))).alias("groups"))
-    return (
-        texts.join(visits, "doc_id")
-        .select("component_id", "text", F.explode("groups").alias("group"))
-        .groupBy("group")
-        .applyInArrow(connect, "high bigint, low bigint")
-    )
+    copies = texts.join(visits, "doc_id").select("component_id", "text", F.explode("groups").alias("group"))
+    return apply_per_group(copies, connect, "high bigint, low bigint")
 
 
 def _part(parts: Column, seed: Column) -> Column:

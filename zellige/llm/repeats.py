@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zellige.llm.anchors import SEGMENT, compare_segments, routed_segments
-from zellige.llm.arrays import bounded_batches, flat_bytes, offsets_of, owners_of, ranges, run_offsets, starts_run
-from zellige.llm.documents import group_count, identified_texts, one_row_per_id, utf8
-from zellige.llm.exchange import exchange_records
+from zellige.llm.arrays import bounded_batches, flat_bytes, offsets_of, owners_of, run_offsets, starts_run
+from zellige.llm.documents import identified_texts, one_row_per_id, utf8
+from zellige.llm.exchange import apply_per_group, exchange_records, group_count
 from zellige.llm.suffix_array import permuted_common_prefixes, suffix_array
 from zellige.operators.joins import lookup
 from zellige.sources.scratch import materialize, materialize_only
@@ -89,12 +89,8 @@ def _repeated_windows(texts: DataFrame, width: int, shard_bytes: int, crowded_se
 
     size = contested.agg(F.sum(F.col("windows") + width)).first()[0]
     shard = F.pmod("anchor", F.lit(group_count(texts.sparkSession, size, shard_bytes)))
-    searched = (
-        segments.where("NOT crowded")
-        .withColumn("shard", shard)
-        .groupBy("shard")
-        .applyInArrow(lambda rows: _search_shard(rows, width), "doc_id bigint, start int, windows int")
-    )
+    shards = segments.where("NOT crowded").withColumn("group", shard)
+    searched = apply_per_group(shards, lambda rows: _search_shard(rows, width), "doc_id bigint, start int, windows int")
     recut = _mark_segments(segments.where("crowded"), width, anchor_bytes=width)
     return searched.union(marks.union(recut).where("copy").select(searched.columns))
 
