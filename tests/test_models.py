@@ -17,7 +17,7 @@ from zellige.models.suspicion import suspicion_scores
 from zellige.models.training import SCORE_TABLE, learning_rows
 from zellige.operators.columns import literal_table
 from zellige.operators.series import count_by_day
-from zellige.plans.schema import LISTING_COLUMNS
+from zellige.plans.schema import EXPORT, LISTING_COLUMNS, SUBMISSIONS
 from zellige.queries import dashboards, inputs, learning
 
 
@@ -167,3 +167,19 @@ def test_planted_contradictions_are_suspicious_and_few_others_are(spark, larger_
     misplaced, placed = (scores[scores["annonce_id"] == name].iloc[0] for name in ("place", "honest"))
     assert misplaced["main_reason"] == "place" and misplaced["place_surprise"] > placed["place_surprise"] + 3
     assert len(flagged) < 0.1 * len(scores)
+
+
+def test_submissions_with_another_listings_price_stand_out(spark, sample_dir, folder):
+    submitted = as_pandas(inputs.submissions(spark, sample_dir))
+    # Deliberately corrupted: every fifth submission gets the price of the one before it.
+    is_mixed_up = (submitted.index % 5 == 1) & submitted["prix"].shift().notna()
+    submitted["prix"] = submitted["prix"].mask(is_mixed_up, submitted["prix"].shift())
+    folder.replace(EXPORT.name, inputs.export(spark, sample_dir))
+    submitted.to_parquet(folder.path(SUBMISSIONS.name))
+
+    scores = as_pandas(learning.submitted_listing_scores(spark, folder.root))
+    scores = submitted[["row_id"]].merge(scores, validate="one_to_one")
+    assert len(scores) == len(submitted)
+    ranks, suspicious = scores["price_surprise"].rank(pct=True), scores["suspicious"]
+    assert ranks[is_mixed_up].mean() - ranks[~is_mixed_up].mean() > 0.25
+    assert suspicious[is_mixed_up].mean() > 4 * suspicious[~is_mixed_up].mean()

@@ -35,13 +35,13 @@ _MAX_SURPRISE = 20.0
 _AREA_IN_TITLE = r"(?iU)(?<![0-9.,])([0-9]++(?:[.,][0-9]++)?)\s*+m[²2]"
 
 
-def suspicion_scores(listings: DataFrame, models: TableFolder) -> DataFrame:
-    """Score every listing against models of all listings, which are stored in `models`.
+def suspicion_scores(listings: DataFrame, models: TableFolder, known: DataFrame | None = None) -> DataFrame:
+    """Score every listing against models of the `known` listings, or else of these, which are stored in `models`.
 
     Returns the ids, the five `<part>_surprise` columns, their sum `score`, the largest as `main_reason`,
     `within_fences`, and `suspicious`: a high score that the outlier filter would let through.
     """
-    gaps = materialize(_gaps(listings, models))
+    gaps = materialize(_gaps(listings, listings if known is None else known, models))
     usual_price_gap = max(overall_median(gaps, "price_gap") or 0, _LEAST_LOG_PRICE_GAP)
     parts = {
         "price": F.col("price_gap") * math.log(2) / usual_price_gap,
@@ -65,27 +65,31 @@ def suspicion_scores(listings: DataFrame, models: TableFolder) -> DataFrame:
     )
 
 
-def _gaps(listings: DataFrame, models: TableFolder) -> DataFrame:
+def _gaps(listings: DataFrame, known: DataFrame, models: TableFolder) -> DataFrame:
     """How far each value is from what the others predict; null where that is unknown, which is no surprise."""
-    filled = _with_labels_filled(listings)
-    prices, bedrooms, types, places, fences = concurrently(
+    filled = _with_labels_filled(known)
+    prices, bedrooms, types, (sizes, usual_sizes), fences = concurrently(
         listings.sparkSession,
         lambda: PriceModel(models.subfolder("prices")).fit(filled),
         lambda: BedroomModel(models.subfolder("bedrooms")).fit(filled),
-        lambda: PropertyTypeModel(models.subfolder("property_types")).fit(listings),
-        lambda: _place_rarity(listings),
-        lambda: find_fences(listings, OUTLIER_COLUMNS),
+        lambda: PropertyTypeModel(models.subfolder("property_types")).fit(known),
+        lambda: _place_sizes(known),
+        lambda: find_fences(known, OUTLIER_COLUMNS),
     )
     judged = bedrooms.predict(prices.predict(_with_labels_filled(types.weigh_titles(listings))))
     area_in_title = parse_number(F.translate(F.regexp_extract("titre", _AREA_IN_TITLE, 1), ",", "."))
     bedroom_gap = F.when(F.col("type_bien") != "", F.abs(F.col("nb_chambres") - F.col("predicted_chambres")))
-    return lookup(judged, places, ["ville", "place"], keys_from=filled).select(
+    joining = {"keys_from": _with_labels_filled(listings), "spread_by": ["row_id"]}
+    placed = lookup(lookup(judged, sizes, ["ville", "place"], **joining), usual_sizes, ["ville"], **joining)
+    # A neighbourhood that its city is not known to have counts as having this one listing.
+    rarity = F.when(F.col("place").isNotNull(), F.ln(F.col("usual_size") / F.coalesce("place_size", F.lit(1))))
+    return placed.select(
         "row_id",
         "annonce_id",
         _log_gap(F.col("prix"), F.col("predicted_prix")).alias("price_gap"),
         _log_gap(F.col("surface"), area_in_title).alias("area_gap"),
         bedroom_gap.alias("bedroom_gap"),
-        "rarity",
+        rarity.alias("rarity"),
         "title_support",
         within_all(fences).alias("within_fences"),
     )
@@ -105,9 +109,9 @@ def _place() -> Column:
     return F.lower(strip_space(F.col("quartier")))
 
 
-def _place_rarity(listings: DataFrame) -> DataFrame:
-    """`ville, place, rarity`: the log of how much smaller a neighbourhood is than its city's typical one."""
-    located = drop_incomplete(listings, ["ville", "quartier"])
-    sizes = materialize(located.groupBy("ville", _place().alias("place")).agg(F.expr("double(count(*)) AS size")))
-    typical = sizes.groupBy("ville").agg(F.expr("sum(size * size) / sum(size) AS usual"))
-    return materialize(lookup(sizes, typical, ["ville"]).selectExpr("ville", "place", "ln(usual / size) AS rarity"))
+def _place_sizes(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`ville, place, place_size` in listings, and `ville, usual_size`: that of the city's typical listing."""
+    located = drop_incomplete(listings, ["ville", "quartier"]).withColumn("place", _place())
+    sizes = materialize(located.groupBy("ville", "place").agg(F.expr("double(count(*)) AS place_size")))
+    usual_size = F.expr("sum(place_size * place_size) / sum(place_size) AS usual_size")
+    return sizes, materialize(sizes.groupBy("ville").agg(usual_size))

@@ -10,6 +10,7 @@ DERIVED_COLUMNS = ["prix_par_m2", "age_estime", "categorie_prix", "cat_surface",
 _LISTING_TYPES = dict.fromkeys(TEXT_COLUMNS, "string") | dict.fromkeys(NUMERIC_COLUMNS, "double")
 
 EXPORT = Table("annonces", {"row_id": "bigint", **_LISTING_TYPES}, optional=tuple(LISTING_COLUMNS))
+SUBMISSIONS = Table("annonces_soumises", EXPORT.types, EXPORT.optional)
 FEED = Table(
     "annonces_maj",
     {"maj_id": "bigint", "recu_le": "timestamp_ntz", "modifie_le": "timestamp_ntz", **_LISTING_TYPES},

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from zellige.operators.columns import normalize_columns
-from zellige.plans.schema import EXPORT, FEED, REGIONS
+from zellige.plans.schema import EXPORT, FEED, REGIONS, SUBMISSIONS
 from zellige.plans.star import Star
 from zellige.sources.csv_reader import CsvRecords, records_in_table
 from zellige.sources.scratch import fresh_path
@@ -32,6 +32,11 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableFolder(spark, data_dir).read(FEED)
 
 
+def submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New listings that wait for a moderator, with the columns of the export."""
+    return TableFolder(spark, data_dir).read(SUBMISSIONS)
+
+
 def regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysts' lookup from city to region."""
     return TableFolder(spark, data_dir).read(REGIONS)

@@ -10,6 +10,7 @@ from zellige.models.segments import SegmentModel, properties_for_sale
 from zellige.models.suspicion import suspicion_scores
 from zellige.models.training import learning_rows, train_and_predict
 from zellige.plans.dashboards import daily_counts_by_city
+from zellige.plans.rules import standardize_labels
 from zellige.plans.schema import LISTING_COLUMNS
 from zellige.queries import inputs
 from zellige.sources.scratch import materialize
@@ -48,3 +49,10 @@ def suspicious_listing_scores(spark: SparkSession, data_dir: str, output_dir: st
     """Score how implausible each listing's price, area, rooms, place and title are together."""
     listings = learning_rows(inputs.export(spark, data_dir), LISTING_COLUMNS)
     return suspicion_scores(listings, inputs.output(spark, output_dir))
+
+
+def submitted_listing_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the listings that wait for a moderator against models of the export, which they cannot sway."""
+    known = learning_rows(inputs.export(spark, data_dir), LISTING_COLUMNS)
+    submitted = standardize_labels(inputs.submissions(spark, data_dir))
+    return suspicion_scores(submitted, inputs.output(spark, output_dir), known)
