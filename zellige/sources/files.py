@@ -1,9 +1,10 @@
 """Questions to the file system that holds a path, be it local, HDFS or an object store."""
 
 import re
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -50,3 +51,17 @@ def create_empty(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist yet."""
     file_system, location = locate(spark, path)
     file_system.create(location, False).close()
+
+
+def stores_all_columns(scan: DataFrame) -> bool:
+    """Whether the first file of a Parquet scan, if any, has all its columns. Reading one footer takes no job."""
+    spark, uris = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(uris):
+        return True
+    jvm, parquet = spark._jvm, spark._jvm.org.apache.parquet.hadoop
+    location = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uris[0]))
+    configuration = spark._jsc.hadoopConfiguration()
+    file = parquet.util.HadoopInputFile.fromPath(location, configuration)
+    options = jvm.org.apache.parquet.HadoopReadOptions.builder(configuration).build()
+    with closing(parquet.ParquetFileReader(file, options)) as reader:
+        return all(map(reader.getFileMetaData().getSchema().containsField, scan.columns))

@@ -86,6 +86,9 @@ class TableFolder:
         """
         if isinstance(table, str):
             return self._load(self.require(table), None)
+        declared = self._load(self.require(table.name), table.schema)
+        if files.stores_all_columns(declared):
+            return declared
         stored = normalize_columns(self.read(table.name))
         require_columns(stored.columns, table.columns)
         return table.conform(stored)
