@@ -6,7 +6,8 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from tests.llm.support import ODD_TEXTS, by_id, documents_of, odd_documents, prose, tokenizer_file
-from zellige.llm.piece_encoding import decode_documents, encode_documents, max_plus
+from zellige.llm.piece_encoding import decode_documents, encode_documents
+from zellige.llm.piece_lattice import max_plus
 from zellige.operators.columns import literal_table
 
 
@@ -51,6 +52,12 @@ def test_bpe_ids_are_those_of_the_library_wherever_the_chunks_are_cut(spark, bpe
     assert by_id(decode_documents(encoded, bpe_path), "ids", "text") == dict(enumerate(expected))
 
 
+def test_a_giant_word_is_shared_among_chunks_too(spark, bpe_path):
+    texts = [" " * 9001, "=" * 9001, prose(0, 2000).replace(" ", ""), "漢字、かな。" * 1500]
+    encoded = encode_documents(documents_of(spark, texts), bpe_path, chunk_chars=3000)
+    assert by_id(encoded, "ids") == dict(enumerate(SentencePieceProcessor(model_file=bpe_path).encode(texts)))
+
+
 def test_a_unigram_model_gets_its_best_segmentation(spark, unigram_path):
     draw, library = random.Random(0), SentencePieceProcessor(model_file=unigram_path)
     texts = ["".join(draw.choices("abc ü", [20, 20, 10, 1, 1], k=draw.randrange(400))) for _ in range(40)]

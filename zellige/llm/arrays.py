@@ -25,11 +25,11 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa.bina
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
 
 
-def bounded_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive slices of `texts` that hold at most BATCH_BYTES, or else one text."""
+def bounded_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
+    """Consecutive slices of `texts` that hold at most `limit` bytes, or else one text."""
     offsets, start = flat_bytes(texts)[1], 0
     while start < len(texts):
-        stop = max(int(np.searchsorted(offsets, offsets[start] + BATCH_BYTES, "right")) - 1, start + 1)
+        stop = max(int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1, start + 1)
         yield slice(start, stop)
         start = stop
 
@@ -40,9 +40,9 @@ def bounded_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from (batch[part] for part in bounded_slices(batch["text"]))
 
 
-def map_bounded(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.Array:
+def map_bounded(function: Callable[[pa.Array], pa.Array], texts: pa.Array, limit: int = BATCH_BYTES) -> pa.Array:
     """Apply `function`, which gives one value per text, to bounded slices of `texts`."""
-    return pa.concat_arrays([function(texts[part]) for part in bounded_slices(texts)] or [function(texts)])
+    return pa.concat_arrays([function(texts[part]) for part in bounded_slices(texts, limit)] or [function(texts)])
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

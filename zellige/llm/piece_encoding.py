@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from zellige.llm.arrays import bounded_batches, map_bounded
 from zellige.llm.documents import identified_texts, share_model, valid_text
-from zellige.llm.piece_lattice import PieceModel
+from zellige.llm.piece_lattice import PieceModel, max_plus
 from zellige.sources.scratch import materialize
 
 _DECODED_IDS_PER_STEP = 1 << 20
@@ -77,11 +77,6 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     return encoded.withColumn("text", F.make_valid_utf8(decode("ids").cast("string")))
 
 
-def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The transfer matrix of two stretches of text, one after the other."""
-    return (left[:, :, None] + right[None]).max(axis=1)
-
-
 def best_path(matrices: Sequence[np.ndarray], first: int, last: int) -> list[int]:
     """The states at all borders along the best path through `matrices`, from state `first` to state `last`."""
     reached = [matrices[0][[first]]]

@@ -6,6 +6,8 @@ neighbouring pair is what merging makes of that pair's text, so the one finite p
 """
 
 from collections.abc import Sequence
+from functools import cache, reduce
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -14,11 +16,21 @@ import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from zellige.llm.arrays import cut_bytes, flat_bytes, offsets_of, owners_of, run_offsets, starts_run
+from zellige.llm.arrays import cut_bytes, flat_bytes, map_bounded, offsets_of, owners_of, run_offsets, starts_run
 from zellige.llm.word_cache import WordCache, id_lists
 
 SPACE = "▁"
 
+# A lattice can have a step for every piece length at every character, and a path for every state. These
+# bound it: the characters of a word that are weighed at once, and the bytes of words that are traced at once.
+_STRETCH_CHARS = 512
+_TRACED_BYTES = 1 << 18
+
+
+def max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The transfer matrix of two stretches of text, one after the other."""
+    return (left[:, :, None] + right[None]).max(axis=1)
+
 
 class Border(NamedTuple):
     """A state of a path at a border: `piece` covers `back` characters before it and `ahead` after it."""
@@ -48,7 +60,12 @@ class PieceModel:
         self._scores = np.array(model.get_score(list(range(len(model)))), np.float64)
         self._scores[self._none] = self._scores[~is_special].min() - 10
         self._trie = self._merges = self._spellings = None
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(lambda words: map_bounded(self._encode_words, words, _TRACED_BYTES))
+        # All paths meet between two characters whose facing bytes are neighbours in no piece.
+        self._parts_bytes = np.ones((256, 256), bool)
+        self._parts_bytes[:, 0x80:0xC0] = False
+        for pair in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
+            self._parts_bytes[pair] = False
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
@@ -67,8 +84,10 @@ class PieceModel:
         is_space = np.zeros(len(data), bool)
         first, second, third = SPACE.encode()
         is_space[:-2] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
-        is_space[3:] &= ~is_space[:-3]
-        return self._cache.encode(data, offsets, is_space)
+        starts_word = is_space.copy()
+        starts_word[3:] &= ~is_space[:-3]
+        starts_word[1:] |= self._parts_bytes[data[:-1], data[1:]]
+        return self._cache.encode(data, offsets, starts_word)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The UTF-8 text of each list of ids. Control pieces stand for nothing."""
@@ -111,6 +130,14 @@ class PieceModel:
         return self._weigh_paths(text[:head_end], entries, edge) + self._weigh_paths(text[tail_start:], edge, exits)
 
     def _weigh_paths(self, text: str, entries: Sequence[Border], exits: Sequence[Border]) -> np.ndarray:
+        """The transfer matrix of one word, as the product of those of its stretches if it is very long."""
+        cuts, reach = range(_STRETCH_CHARS, len(text) - _STRETCH_CHARS, _STRETCH_CHARS), self.longest_piece
+        inner = [self.borders(text[cut - reach : cut], text[cut : cut + reach]) for cut in cuts]
+        states = [tuple(border) for border in (entries, *inner, exits)]
+        stretches = (text[begin:end] for begin, end in pairwise([0, *cuts, len(text)]))
+        return reduce(max_plus, map(cache(self._weigh_stretch), stretches, states, states[1:]))
+
+    def _weigh_stretch(self, text: str, entries: Sequence[Border], exits: Sequence[Border]) -> np.ndarray:
         runs = [text[entry.ahead :] for entry in entries]
         best, last, _, offsets = self._forward(runs, np.array([entry.piece for entry in entries]))
         pieces, backs, _ = np.array(exits).T
