@@ -134,7 +134,7 @@ def _first_tiles(members: DataFrame, tile_load: int) -> DataFrame:
     """A small circle is one tile. A large one is cut into tiles twice, independently."""
     tiles = F.ceil(F.col("circle_load") / tile_load)
     cuts = members.withColumn("cut", F.explode(F.sequence(F.lit(0), (tiles > 1).cast("int"))))
-    return materialize(cuts.withColumn("tile", F.xxhash64("circle", "cut", _part(tiles, F.col("cut")))))
+    return materialize(cuts.withColumn("tile", _tile(F.col("cut"), _part(tiles, F.col("cut")), tiles)))
 
 
 def _remaining_tiles(members: DataFrame, tile_load: int) -> DataFrame:
@@ -156,7 +156,7 @@ def _remaining_tiles(members: DataFrame, tile_load: int) -> DataFrame:
         lookup(members, materialize(unsettled), ["circle"], how="inner", spread_by=["doc_id"])
         .withColumn("part", F.when(inside, _part(inner, F.lit(2))).otherwise(-1 - _part(outer, F.lit(2))))
         .withColumn("other", F.explode(F.sequence(-outer, F.when(inside, -1).otherwise(inner - 1))))
-        .withColumn("tile", F.xxhash64("circle", F.least("part", "other"), F.greatest("part", "other")))
+        .withColumn("tile", _tile(F.least("part", "other"), F.greatest("part", "other"), inner + outer))
         .select("doc_id", "component_id", "load", "tile")
     )
 
@@ -180,5 +180,10 @@ def _part(parts: Column, seed: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id", seed), parts)
 
 
+def _tile(row: Column, column: Column, columns: Column) -> Column:
+    """A circle's tiles have consecutive numbers, so that they go to different tasks."""
+    return F.hash("circle") + row * columns + column
+
+
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
