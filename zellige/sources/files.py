@@ -53,6 +53,13 @@ def create_empty(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another path on its file system, where nothing may be yet."""
+    file_system, location = locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
 def stores_all_columns(scan: DataFrame) -> bool:
     """Whether the first file of a Parquet scan, if any, has all its columns. Reading one footer takes no job."""
     spark, uris = scan.sparkSession, scan._jdf.inputFiles()
