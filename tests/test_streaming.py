@@ -7,6 +7,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, export_of, feed_of, rows_of
 from zellige import cli
@@ -71,6 +72,16 @@ def test_summaries_count_every_message_once(feed, folder, awkward_dir, summary,
     assert_matches_sql(summary.read(folder), sql, awkward_dir)
 
 
+def test_resends_of_one_version_are_combined_before_they_reach_the_state(spark, folder):
+    message = feed_of(spark, [{"maj_id": 1, "modifie_le": datetime(2024, 1, 1), "surface": None}])
+    folder.replace(FEED.name, message.withColumn("maj_id", F.expr("explode(sequence(1L, 5000L))")).coalesce(1))
+    query = summaries.CITY_DAILY_KPIS.start(stream_table(folder, FEED), folder)
+    query.awaitTermination()
+    (state,) = [state for state in query.recentProgress[0].stateOperators if state.operatorName == "dedupe"]
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (1, 0)
+    assert rows_of(summaries.CITY_DAILY_KPIS.read(folder).select("versions", "avg_surface")) == [(1, None)]
+
+
 def test_screening_resumes_with_the_statistics_it_began_with(spark, feed, folder, awkward_dir):
     stream = ScreeningStream(folder)
     stream.take_statistics(inputs.export(spark, awkward_dir))

@@ -4,9 +4,10 @@ Each is an aggregation that gives the same rows on a table as on a stream. Tasks
 before the shuffle, so a listing that sends most of the messages overloads none of them.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,7 +38,7 @@ def city_daily_kpis(feed: DataFrame) -> DataFrame:
     # Adding zero turns -0.0 into 0.0, which the state store would tell apart.
     comparable = versions.withColumns({"prix": F.col("prix") + 0.0, "surface": F.col("surface") + 0.0})
     return (
-        standardize_labels(comparable.dropDuplicates())
+        standardize_labels(_distinct_within_batches(comparable).dropDuplicates())
         .groupBy(F.col("modifie_le").cast("date").alias("day"), "ville", "transaction")
         .agg(F.count("*").alias("versions"), F.avg("prix").alias("avg_prix"), F.avg("surface").alias("avg_surface"))
     )
@@ -55,6 +56,16 @@ def daily_quality(feed: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_within_batches(rows: DataFrame) -> DataFrame:
+    """Drop the repeats in each Arrow batch. On a stream, `dropDuplicates` alone would shuffle them all to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 @dataclass(frozen=True)
 class LiveSummary:
     """A summary kept current in a table."""
