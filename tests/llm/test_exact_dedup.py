@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents_of, odd_documents
 from tests.support import plan_of
-from zellige.errors import ConfigurationError
+from zellige.errors import ConfigurationError, MissingInputError
 from zellige.llm.exact_dedup import DigestIndex
 
 OUTCOME = ("keep_id", "group_size", "kept")
@@ -49,3 +49,36 @@ def test_the_index_is_merged_without_being_shuffled(spark, as_on_a_cluster, inde
         plan = plan_of(index.merged_with(table, docs.selectExpr("binary(text) AS digest"), "left_anti"))
     assert "SortMergeJoin" in plan and "Bucketed: true" in plan
     assert plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("buckets", [3, 5])
+def test_a_compacted_index_knows_the_same_texts_and_is_merged_without_a_sort(spark, index, tmp_path, buckets):
+    def delivery(first, beyond, shift=0):
+        return spark.range(first, beyond).selectExpr(f"id + {shift} AS doc_id", "string(id) AS text")
+
+    index.add(delivery(0, 60))
+    index.add(delivery(60, 100))
+    compacted = index.compact_into(str(tmp_path / "compacted"), buckets)
+    assert len(list(tmp_path.glob(f"compacted/buckets-{buckets}/part-*.parquet"))) == buckets
+    with compacted.as_table() as table:
+        plan = plan_of(compacted.merged_with(table, delivery(0, 9).selectExpr("binary(text) AS digest"), "left_anti"))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+    expected = {number + 1000: number if number < 100 else number + 1000 for number in range(120)}
+    assert by_id(compacted.add(delivery(0, 120, shift=1000)), "keep_id") == expected
+
+
+def test_a_compaction_that_stops_leaves_no_index_and_none_is_overwritten(spark, index, tmp_path):
+    target = str(tmp_path / "compacted")
+    with pytest.raises(MissingInputError):
+        index.compact_into(target)
+    index.add(documents_of(spark, ["a", "b"]))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr("zellige.sources.files.rename", None)
+        index.compact_into(target)
+    assert not list(tmp_path.glob("compacted/buckets-*"))
+
+    with index.compact_into(target).as_table() as table:
+        assert spark.table(table).count() == 2
+    with pytest.raises(ConfigurationError, match="already holds an index"):
+        index.compact_into(target)

@@ -2,19 +2,22 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zellige.errors import ConfigurationError
+from zellige.errors import ConfigurationError, MissingInputError
 from zellige.llm.documents import identified_texts
 from zellige.operators.joins import lookup
+from zellige.session import setting_by_default
 from zellige.sources import files
 from zellige.sources.scratch import materialize, materialize_only
 
 _FOLDER_PREFIX = "buckets-"
+# Lets a merge rely on the order in the files, where each bucket has only one.
+_TRUST_SORTED_FILES = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
 
 @dataclass(frozen=True)
@@ -24,7 +27,7 @@ class DigestIndex:
     It holds a Parquet table that is bucketed and sorted by digest. A delivery is shuffled into the same
     buckets and merged against it, so the index is never shuffled however large it grows. The number of
     `buckets` is fixed by the first delivery, by default at the session's shuffle partitions; allow one for
-    every few million texts to come. Run one delivery at a time.
+    every few million texts to come, or get more later with `compact_into`. Run one delivery at a time.
     """
 
     spark: SparkSession
@@ -46,21 +49,29 @@ class DigestIndex:
         with self.as_table() as table:
             return materialize_only(self.spark, lambda: self._add(docs, table))
 
-    @contextmanager
-    def as_table(self) -> Iterator[str]:
+    def compact_into(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """Copy the index to `path`, which holds none yet, as one sorted file for each of `buckets`.
+
+        Every delivery adds a file to each bucket, and a bucket of several files is sorted again for each
+        merge; the copy is merged as it lies. It becomes an index only once it is whole, so that a copy that
+        stopped can be made again and never passes old texts as new. This index stays as it is.
+        """
+        if files.child_numbers(self.spark, path, _FOLDER_PREFIX):
+            raise ConfigurationError(f"{path} already holds an index")
+        if not files.child_numbers(self.spark, self.path, _FOLDER_PREFIX):
+            raise MissingInputError(f"{self.path} holds no index")
+        buckets, draft = buckets or self._bucket_count(), f"{path}/draft-{uuid.uuid4().hex}"
+        with self.as_table() as source, _bucketed_table(self.spark, draft, buckets) as target:
+            # Spark would leave out a shuffle by digest alone, and then scan the files without regard to buckets.
+            in_buckets = self.spark.table(source).repartitionById(buckets, F.pmod(F.hash("digest"), F.lit(buckets)))
+            in_buckets.write.insertInto(target)
+        files.rename(self.spark, draft, f"{path}/{_FOLDER_PREFIX}{buckets}")
+        return DigestIndex(self.spark, path, buckets)
+
+    def as_table(self) -> AbstractContextManager[str]:
         """Enter the index in the catalogue, which is how Spark learns of buckets, and give its name there."""
         buckets = self._bucket_count()
-        name = f"digest_index_{uuid.uuid4().hex}"
-        self.spark.sql(
-            f"""CREATE TABLE {name} (digest binary, keep_id bigint) USING parquet
-            CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION :location""",
-            {"location": files.qualified(self.spark, f"{self.path}/{_FOLDER_PREFIX}{buckets}")},
-        )
-        try:
-            yield name
-        finally:
-            # The table is external, so its files stay.
-            self.spark.sql(f"DROP TABLE {name}")
+        return _bucketed_table(self.spark, f"{self.path}/{_FOLDER_PREFIX}{buckets}", buckets)
 
     def merged_with(self, table: str, digests: DataFrame, how: str) -> DataFrame:
         """Sort-merge join distinct `digests` with the index, bucket by bucket."""
@@ -93,3 +104,19 @@ class DigestIndex:
             (keep_id == F.col("doc_id")).alias("kept"),
             F.lower(F.hex("digest")).alias("text_sha256"),
         )
+
+
+@contextmanager
+def _bucketed_table(spark: SparkSession, folder: str, buckets: int) -> Iterator[str]:
+    name = f"digest_index_{uuid.uuid4().hex}"
+    spark.sql(
+        f"""CREATE TABLE {name} (digest binary, keep_id bigint) USING parquet
+        CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION :location""",
+        {"location": files.qualified(spark, folder)},
+    )
+    try:
+        with setting_by_default(spark, _TRUST_SORTED_FILES, "true"):
+            yield name
+    finally:
+        # The table is external, so its files stay.
+        spark.sql(f"DROP TABLE {name}")
