@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.support import by_id, documents_of, odd_documents, prose
+from zellige.llm.documents import sample_by_id
 from zellige.llm.toxicity import Features, fit_non_negative, train_toxicity_model
 
 
@@ -42,6 +43,11 @@ def test_without_toxic_examples_nothing_is_toxic(spark):
     assert model.score(odd_documents(spark)).where("predicted = 1").isEmpty()
 
 
+def test_rows_that_share_an_id_or_have_none_cannot_swell_a_sample(spark):
+    docs = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id % 2) AS doc_id", "string(id) AS text")
+    assert by_id(sample_by_id(docs, limit=2000, seed=0), "text") == {0: "998", 1: "997"}
+
+
 def test_the_prior_corrects_for_positives_among_the_unlabelled():
     # 100 confirmed positives, then 1,000 unlabelled rows of which 300 are positive. One feature marks them.
     marked = np.arange(400)

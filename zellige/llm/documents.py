@@ -43,8 +43,12 @@ def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return unique.join(ids, unique["doc_id"] == ids["chosen_id"], "left_semi")
 
 
-def sample_by_id(rows: DataFrame, limit: int, seed: int) -> DataFrame:
-    """A repeatable sample by `doc_id` of about `limit` rows, or all rows if there are fewer."""
+def sample_by_id(docs: DataFrame, limit: int, seed: int) -> DataFrame:
+    """A repeatable sample by `doc_id` of about `limit` documents, or all if there are fewer.
+
+    It is taken from `one_row_per_id`, since any number of rows with one id, or none, would be drawn together.
+    """
+    rows = one_row_per_id(docs)
     share = limit / max(rows.count(), limit)
     return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) < int(share * (1 << 53)))
 

@@ -86,7 +86,8 @@ def train_toxicity_model(
 
     The model is fitted on samples by `doc_id` of about `max_toxic` and `max_unlabelled` rows. Spark picks
     from them the `max_terms` terms that are most enriched among the toxic ones, and only the densities of
-    those terms are collected. If there is nothing to learn from, the model finds no text toxic.
+    those terms are collected. Rows without an id teach nothing, and rows that share an id count as the one
+    with the greatest text. If there is nothing to learn from, the model finds no text toxic.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior must lie between 0 and 1")
