@@ -94,6 +94,17 @@ def components(texts, size=5, percent=80):
     return {doc_id: (len(sets[doc_id]), label[doc_id]) for doc_id in sets}
 
 
+def link_counts(texts, size=5, percent=80):
+    """`{doc_id: number of other documents that it links with}`, from comparing all pairs."""
+    sets = {doc_id: shingles(text, size) for doc_id, text in texts.items()}
+    counts = dict.fromkeys(sets, 0)
+    for (one, first), (other, second) in combinations(sets.items(), 2):
+        if first and 100 * len(first & second) >= percent * len(first | second):
+            counts[one] += 1
+            counts[other] += 1
+    return counts
+
+
 def edited(text, edits, draw):
     """`text` with some words replaced by new ones."""
     words = text.split()

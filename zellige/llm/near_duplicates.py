@@ -28,7 +28,7 @@ from zellige.sources.scratch import materialize, materialize_only
 _KEY = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("size", "<i4"), ("spare", "<i4"), ("kept", "?"), ("band", "i1")])
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 # The load that a document puts on a task is its shingles plus this much.
-_LOAD_PER_DOCUMENT = 400
+LOAD_PER_DOCUMENT = 400
 
 
 def near_duplicate_components(
@@ -121,7 +121,7 @@ def _circles(sketches: DataFrame) -> DataFrame:
     All followers of a leader share a circle. It is named for the least leader that any of them follows,
     which joins the many leaders within a family of near copies without chaining unrelated families.
     """
-    load, least = (F.col("size") + _LOAD_PER_DOCUMENT).alias("load"), F.array_min("leaders").alias("least")
+    load, least = (F.col("size") + LOAD_PER_DOCUMENT).alias("load"), F.array_min("leaders").alias("least")
     follows = sketches.select("doc_id", load, least, F.explode("leaders").alias("leader"))
     names = materialize(follows.groupBy("leader").agg(F.min("least").alias("circle"), F.count("*").alias("followers")))
     named = lookup(follows, names.where("followers > 1"), ["leader"], how="inner", spread_by=["doc_id"])

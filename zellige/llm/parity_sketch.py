@@ -11,6 +11,7 @@ values, the first value that they share is among the first d + 1 of each. The or
 
 import math
 import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,9 @@ from zellige.llm.words import Words, split_words
 _LOWER_CASE = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
+# Given the places of one text and of some others, says which of these pairs are to be compared.
+PairFilter = Callable[[int, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Sets:
@@ -145,8 +149,42 @@ class Similarity:
         the shingles themselves. A pair that is connected already is not compared at all.
         """
         words, labels = self.words(texts), labels.copy()
-        exact, sketches = self.exact_sets(words), self.sketch(self.hashed_sets(words))
-        sizes, parities = exact.sizes, sketches.blocks.astype(np.uint16).view(np.uint64)
+        exact = self.exact_sets(words)
+        sizes = exact.sizes
+        for text, partners in self._near(words, sizes, lambda text, others: labels[others] != labels[text]):
+            for partner in partners.tolist():
+                if labels[partner] == labels[text]:
+                    continue
+                difference = len(np.setxor1d(exact[text], exact[partner], assume_unique=True))
+                if self.allows(difference, sizes[text] + sizes[partner]):
+                    low, high = sorted(labels[[text, partner]])
+                    labels[labels == high] = low
+        return labels
+
+    def count_links(self, texts: pa.Array, weights: np.ndarray, wanted: PairFilter) -> np.ndarray:
+        """For each text, the sum of the `weights` of the others that it links with, among the `wanted` pairs."""
+        words = self.words(texts)
+        exact = self.exact_sets(words)
+        sizes, totals = exact.sizes, np.zeros(len(texts), np.int64)
+        is_own = np.zeros(exact.values.max(initial=0) + 1, bool)
+        for text, partners in self._near(words, sizes, wanted):
+            is_own[exact[text]] = True
+            theirs = exact.values[ranges(exact.offsets[partners], sizes[partners])]
+            common = sums_between(is_own[theirs], offsets_of(sizes[partners]))
+            is_own[exact[text]] = False
+            both = sizes[text] + sizes[partners]
+            linked = partners[self.allows(both - 2 * common, both)]
+            totals[text] += weights[linked].sum()
+            totals[linked] += weights[text]
+        return totals
+
+    def _near(self, words: Words, sizes: np.ndarray, wanted: PairFilter) -> Iterator[tuple[int, np.ndarray]]:
+        """Texts, each with `wanted` earlier ones whose sketches share a key with its own and are near enough.
+
+        Every wanted pair that links comes exactly once: in the band of its smaller set.
+        """
+        sketches, bands = self.sketch(self.hashed_sets(words)), _band(sizes)
+        parities = sketches.blocks.astype(np.uint16).view(np.uint64)
         holders, earlier = _rarest_keys(sketches)
         probes = np.flatnonzero(earlier)
         probes = probes[np.argsort(holders[probes], kind="stable")]
@@ -154,17 +192,12 @@ class Similarity:
             sketch = holders[own[0]]
             text = sketches.owner[sketch]
             others = np.flatnonzero(np.bincount(holders[ranges(own - earlier[own], earlier[own])]))
-            others = others[labels[sketches.owner[others]] != labels[text]]
             partners = sketches.owner[others]
-            totals = sizes[text] + sizes[partners]
-            for partner in partners[self.allows(sketches.distances(sketch, others, parities), totals)].tolist():
-                if labels[partner] == labels[text]:
-                    continue
-                difference = len(np.setxor1d(exact[text], exact[partner], assume_unique=True))
-                if self.allows(difference, sizes[text] + sizes[partner]):
-                    low, high = sorted(labels[[text, partner]])
-                    labels[labels == high] = low
-        return labels
+            in_band = np.minimum(bands[text], bands[partners]) == sketches.band[sketch]
+            others = others[in_band & (partners != text) & wanted(text, partners)]
+            partners = sketches.owner[others]
+            distances = sketches.distances(sketch, others, parities)
+            yield text, partners[self.allows(distances, sizes[text] + sizes[partners])]
 
     def _block_count(self, band: int) -> int:
         """Enough blocks, in fours, that clearly more are filled than may differ."""
