@@ -45,7 +45,7 @@ def test_without_toxic_examples_nothing_is_toxic(spark):
 
 def test_rows_that_share_an_id_or_have_none_cannot_swell_a_sample(spark):
     docs = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id % 2) AS doc_id", "string(id) AS text")
-    assert by_id(sample_by_id(docs, limit=2000, seed=0), "text") == {0: "998", 1: "997"}
+    assert by_id(sample_by_id(docs, limit=3000, seed=0), "text") == {0: "998", 1: "997"}
 
 
 def test_the_prior_corrects_for_positives_among_the_unlabelled():

@@ -44,13 +44,12 @@ def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def sample_by_id(docs: DataFrame, limit: int, seed: int) -> DataFrame:
-    """A repeatable sample by `doc_id` of about `limit` documents, or all if there are fewer.
+    """A repeatable sample by `doc_id` of up to about `limit` documents, or all if there are fewer rows.
 
-    It is taken from `one_row_per_id`, since any number of rows with one id, or none, would be drawn together.
+    Any number of rows with one id, or with none, are drawn together, so only `one_row_per_id` of them stay.
     """
-    rows = one_row_per_id(docs)
-    share = limit / max(rows.count(), limit)
-    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) < int(share * (1 << 53)))
+    share = limit / max(docs.count(), limit)
+    return one_row_per_id(docs.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) < int(share * 2**53)))
 
 
 def draw_labelled(docs: DataFrame, labels: DataFrame, limit: int, seed: int = 0) -> DataFrame:
