@@ -192,12 +192,13 @@ class Similarity:
             sketch = holders[own[0]]
             text = sketches.owner[sketch]
             others = np.flatnonzero(np.bincount(holders[ranges(own - earlier[own], earlier[own])]))
+            others = others[wanted(text, sketches.owner[others]) & (others != sketch)]
+            if not len(others):
+                continue
             partners = sketches.owner[others]
             in_band = np.minimum(bands[text], bands[partners]) == sketches.band[sketch]
-            others = others[in_band & (partners != text) & wanted(text, partners)]
-            partners = sketches.owner[others]
-            distances = sketches.distances(sketch, others, parities)
-            yield text, partners[self.allows(distances, sizes[text] + sizes[partners])]
+            is_near = self.allows(sketches.distances(sketch, others, parities), sizes[text] + sizes[partners])
+            yield text, partners[in_band & is_near]
 
     def _block_count(self, band: int) -> int:
         """Enough blocks, in fours, that clearly more are filled than may differ."""
