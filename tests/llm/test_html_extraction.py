@@ -11,9 +11,11 @@ from zellige.operators.columns import literal_table
 ONE = "The harbour, built in stone, has sheltered boats for centuries, and it still does."
 TWO = "Fishermen, traders and visitors meet there at dawn, when the catch comes in."
 ARTICLE = f"<h1>Harbour</h1><p>{ONE}</p><p>{TWO}</p><p>Yes.</p>"
+UNDER_H2 = ARTICLE.replace("h1", "h2")
 TEXT = f"Harbour\n\n{ONE}\n\n{TWO}\n\nYes."
 LINKS = "<ul>" + "<li><a href='/x'>Another story, with a long, long title</a></li>" * 8 + "</ul>"
 SCRAPS = "<p> </p> <div> </div> <a> </a> <li> <td> <h1> <br/> <![x <!-- & &#0; < x, <svg/>".split()
+SCRAPS += "<article> </article> </h1> <ad-slot> </ad-slot> <span> </span> <b/>".split()
 CHATTER = "<p>Well, I think, frankly, that this is, all in all, quite wrong, and long.</p>" * 9
 
 
@@ -34,6 +36,17 @@ CHATTER = "<p>Well, I think, frankly, that this is, all in all, quite wrong, and
         f"<h1>Harbour</h1><div class='part'><p>{ONE}</div><div class='ad'>Buy</div><div class='part'><p>{TWO}<p>Yes.",
         f"<div>Harbour<br><br>{ONE}<br> <br>{TWO}<hr>Yes.</div><div class='cookie-notice'>{CHATTER}</div>",
         f"<title>T</title><script>'</p>'</script><style>p{{}}</style><!-- c -->{ARTICLE}<p hidden>No</p>{LINKS}",
+        f"<nav>{LINKS}</nav><div class='entry-content share-enabled'>{UNDER_H2}</div>",
+        f"<nav>{LINKS}</nav><article class='post comments-open'>{UNDER_H2}</article>",
+        f"<div class='content-sidebar-wrap'><article>{UNDER_H2}</article><aside>{CHATTER}</aside></div>",
+        f"<div>{UNDER_H2}</div><div class='sidebar'><article>{CHATTER}</article><aside>Weather</aside></div>",
+        f"<div class='sidebar-left'><div role='main'>{UNDER_H2}</div><aside>{CHATTER}</aside></div>",
+        f"<article>{ARTICLE} <span class='ad'><span>Buy,</span> now!</span></article>",
+        f"<article><cookie-banner><p>We use cookies, you know.</cookie-banner>{ARTICLE}</article>",
+        f"<div>{ARTICLE}</div><span id='comments'>{CHATTER}</span>",
+        f"<article>{ARTICLE}</article><section><h3>9 thoughts</h3>{CHATTER}</section>",
+        f"<main><article>{ARTICLE}</article><div>{CHATTER * 9}</div></main>",
+        f"<div>{UNDER_H2}</div><div><div><article><h1><a href='/x'>Elsewhere</a></h1>Go</article></div></div>",
     ],
 )
 def test_the_article_is_found_in_many_layouts(html):
@@ -50,7 +63,13 @@ def test_blocks_are_decoded_and_tidied_but_not_dropped():
     assert article_text(html) == "a &amp; bé c d\n\nefg\n\nh\n\ni\n\nj"
 
 
+def test_named_spans_within_prose_and_code_are_kept():
+    html = "<div>See <span class='menu'>File</span> <x-ad>now</x-ad><pre><div><span class='comment'># why</span></pre>"
+    assert article_text(f"<article>{html}</article>") == "See File now\n\n# why"
+
+
 def test_deep_and_long_pages_are_read_whole():
+    assert article_text("<i>" * 50_000 + "<b>" * 50_000 + "</i>" * 50_000 + ONE) == ONE
     assert article_text("<div>" * 5000 + ONE) == ONE
     assert article_text(f"<p><b>{ONE}" * 5000).count(ONE) == 5000
 

@@ -23,8 +23,10 @@ _FURNITURE_WORDS = frozenset(
     social sponsor sponsored subscribe toolbar widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
-# A class such as `has-sidebar` or `tag-social` describes the page, not the element.
-_PAGE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S+")
+# A class such as `has-sidebar`, `tag-social` or `comments-open` describes the page, not the element.
+_PAGE_CLASS = re.compile(
+    r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]\S+|\S+[-_](?:enabled|disabled|free)|comments[-_]open)(?!\S)"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Elements that are paragraphs or their mere structure; points start at the container around them.
 _PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dl dt figcaption figure hgroup li ol p pre ul".split())
@@ -51,7 +53,7 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
 def article_text(html: str) -> str:
     """The article of one page. Of containers with equal scores, the first one wins."""
-    elements, blocks = parse_page(html)
+    elements, blocks = parse_page(html, lambda names: not _FURNITURE_WORDS.isdisjoint(_name_words(names)))
     is_furniture = _mark_furniture(elements, blocks)
     blocks = [block for block in blocks if not is_furniture[block.element]]
     if not blocks:
@@ -61,7 +63,8 @@ def article_text(html: str) -> str:
     link_density = [linked / max(total, 1) for linked, total in zip(link_chars, chars)]
     scores = {element: points * (1 - link_density[element]) for element, points in _points(elements, blocks).items()}
 
-    kept = _with_siblings(_best_container(elements, scores, link_density), elements, scores, link_density)
+    best = _best_container(elements, _contenders(elements, blocks, scores), link_density)
+    kept = _with_siblings(best, elements, scores, link_density)
     for index, element in enumerate(elements):
         if element.parent in kept:
             kept.add(index)
@@ -79,13 +82,17 @@ def _mark_furniture(elements: list[Element], blocks: list[Block]) -> list[bool]:
     is_main = (element.tag == "main" or (element.tag == "article" and n > 0) for element, n in zip(elements, titles))
     mains = _subtree_sums(elements, enumerate(is_main))
     prose = _subtree_sums(elements, ((block.element, len(block.text) - block.link_chars) for block in blocks))
+    named = [{element.tag, *_name_words(element.names)} for element in elements]
+    with_sidebar = {element.parent for element, words in zip(elements, named) if words & {"aside", "sidebar"}}
+    layouts = with_sidebar & {element.parent for element in elements if element.tag == "article"}
 
     marks, in_article, in_own_header = [False], [False], [False]
     for index, element in enumerate(elements[1:], start=1):
-        words, parent = {element.tag, *_name_words(element)}, element.parent
+        words, parent = named[index], element.parent
         holds_most = element.tag in ("div", "form") and titles[index] and 2 * prose[index] > prose[0]
         is_title = element.tag in HEADINGS and in_own_header[parent]
-        looks_wrong = marks[parent] or not _FURNITURE_WORDS.isdisjoint(words)
+        own_words = words - {"sidebar"} if index in layouts and not _ARTICLE_WORDS.isdisjoint(words) else words
+        looks_wrong = marks[parent] or not _FURNITURE_WORDS.isdisjoint(own_words)
         marks.append(looks_wrong and not (mains[index] or holds_most or is_title))
         in_article.append(not marks[index] and (in_article[parent] or not _ARTICLE_WORDS.isdisjoint(words)))
         in_own_header.append(in_own_header[parent] or (in_article[parent] and "header" in words))
@@ -118,11 +125,28 @@ def _points(elements: list[Element], blocks: list[Block]) -> dict[int, float]:
     return points
 
 
+def _contenders(elements: list[Element], blocks: list[Block], scores: dict[int, float]) -> dict[int, float]:
+    """The scores of the containers that may be the article.
+
+    If the page's only title heads prose in an `article` element, no thread of comments outside that
+    can outscore it, however long it is and whatever it is named.
+    """
+    outermost = [0]
+    for index, element in enumerate(elements[1:], start=1):
+        outermost.append(outermost[element.parent] or index * (element.tag == "article"))
+    titles = [block for block in blocks if elements[block.element].tag == "h1"]
+    if len(titles) != 1 or titles[0].link_chars or not (article := outermost[titles[0].element]):
+        return scores
+    if all(elements[block.element].tag in HEADINGS for block in blocks if outermost[block.element] == article):
+        return scores
+    return {index: score for index, score in scores.items() if outermost[index] == article}
+
+
 def _best_container(elements: list[Element], scores: dict[int, float], link_density: list[float]) -> int:
     """The container with the highest score, or the whole `article` element if it lies in one."""
 
     def merit(index: int) -> float:
-        looks_right = not _ARTICLE_WORDS.isdisjoint([elements[index].tag, *_name_words(elements[index])])
+        looks_right = not _ARTICLE_WORDS.isdisjoint([elements[index].tag, *_name_words(elements[index].names)])
         return scores[index] + _ARTICLE_BONUS * (index > 0 and looks_right) * (1 - link_density[index])
 
     best = ancestor = max(sorted(scores), key=merit)
@@ -156,5 +180,5 @@ def _is_link_list(elements: list[Element], block: Block, link_density: list[floa
     return 2 * block.link_chars > len(block.text) and not surrounded_by_prose
 
 
-def _name_words(element: Element) -> list[str]:
-    return [word.lower() for word in _NAME_WORD.findall(_PAGE_CLASS.sub("", element.names))] if element.names else []
+def _name_words(names: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(_PAGE_CLASS.sub("", names))] if names else []

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -11,6 +12,9 @@ _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer
     form header hgroup legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
+# Elements that hold blocks, and the inline elements that pages, like custom elements, put among those as boxes.
+_CONTAINERS = frozenset("article body div main section".split())
+_INLINE_BOXES = frozenset(["ins", "span"])
 # Elements whose content a reader never sees as prose.
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -32,7 +36,7 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 
 @dataclass(frozen=True)
 class Element:
-    """`parent` is a place in the page's elements, and `names` joins the class, id and role."""
+    """`parent` is a place in the page's elements, and `names` joins the class, id, role and a custom tag."""
 
     tag: str
     parent: int
@@ -48,9 +52,12 @@ class Block:
     link_chars: int
 
 
-def parse_page(html: str) -> tuple[list[Element], list[Block]]:
-    """The block elements and the visible blocks of a page, both in page order. Element 0 is the body."""
-    builder = _TreeBuilder()
+def parse_page(html: str, is_box: Callable[[str], bool]) -> tuple[list[Element], list[Block]]:
+    """The block elements and the visible blocks of a page, both in page order. Element 0 is the body.
+
+    A span or a custom element between blocks is a block element too if `is_box` holds for its names.
+    """
+    builder = _TreeBuilder(is_box)
     builder.feed(html)
     builder.close()
     builder.end_block()
@@ -58,13 +65,14 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, is_box: Callable[[str], bool]) -> None:
         super().__init__()
+        self._is_box = is_box
         self.elements, self.blocks = [Element("body", -1, "")], []
         # For each open tag: its name, the block element that its text goes to, and whether that text is seen.
         self._open = [("body", 0, True)]
         self._open_counts = Counter()
-        self._parts, self._link_chars, self._after_break = [], 0, False
+        self._parts, self._link_chars, self._has_text, self._after_break = [], 0, False, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "hr" or (tag == "br" and self._after_break):
@@ -85,10 +93,11 @@ class _TreeBuilder(HTMLParser):
         if not self._open_counts[tag]:
             return
         place = next(place for place in reversed(range(len(self._open))) if self._open[place][0] == tag)
-        if tag in _BLOCKS and self._open[place][2]:
+        is_block = self._open[place][1] != self._open[place - 1][1]
+        if is_block:
             self.end_block()
         # A misplaced end of an inline element leaves the elements that were opened inside it as they are.
-        ended = slice(place, None if tag in _BLOCKS or not self._open[place][2] else place + 1)
+        ended = slice(place, None if is_block or not self._open[place][2] else place + 1)
         for name, _, _ in self._open[ended]:
             self._open_counts[name] -= 1
         del self._open[ended]
@@ -96,6 +105,7 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self._open[-1][2]:
             self._parts.append(data)
+            self._has_text |= not data.isspace()
             self._after_break &= data.isspace()
             if self._open_counts["a"]:
                 self._link_chars += len(data.strip())
@@ -107,19 +117,30 @@ class _TreeBuilder(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             self.blocks.append(Block(self._open[-1][1], text, min(self._link_chars, len(text))))
-        self._parts, self._link_chars, self._after_break = [], 0, False
+        self._parts, self._link_chars, self._has_text, self._after_break = [], 0, False, False
 
     def _open_tag(self, tag: str, attributes: dict[str, str | None]) -> None:
         _, element, seen = self._open[-1]
         seen = seen and tag not in _UNSEEN and not (attributes and _is_hidden(attributes))
-        if seen and tag in _BLOCKS:
+        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
+        if "-" in tag:
+            names = f"{tag} {names}"
+        if seen and (tag in _BLOCKS or self._opens_box(tag, names)):
             self.end_block()
-            names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-            self.elements.append(Element(tag, element, names))
+            is_main = tag in _CONTAINERS and attributes.get("role") == "main"
+            self.elements.append(Element("main" if is_main and tag != "article" else tag, element, names))
             element = len(self.elements) - 1
+        elif seen and tag != "a" and not self._open_counts[tag]:
+            # Mere formatting is not tracked, so no end tag has to search through it however it is nested.
+            return
         self._open.append((tag, element, seen))
         self._open_counts[tag] += 1
 
+    def _opens_box(self, tag: str, names: str) -> bool:
+        if not (tag in _INLINE_BOXES or "-" in tag) or self._open_counts["pre"]:
+            return False
+        return not self._has_text and self.elements[self._open[-1][1]].tag in _CONTAINERS and self._is_box(names)
+
     def _end_implied_by(self, tag: str) -> None:
         _, element, seen = self._open[-1]
         enclosing = self.elements[element].tag
