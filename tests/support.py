@@ -96,6 +96,21 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(result):
+    """Compute `result` and return the columns and the number of rows of each shuffle that it took."""
+    result.collect()
+    shuffles, nodes = {}, [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            rows = node.metrics().apply("shuffleRecordsWritten").value()
+            shuffles[node.id()] = (set(node.schema().fieldNames()), rows)
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return list(shuffles.values())
+
+
 def _in_order(rows):
     rows = [tuple(row) for row in rows]
     inexact = {index for row in rows for index, value in enumerate(row) if isinstance(value, float)}

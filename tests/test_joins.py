@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of, settings
-from zellige.operators.joins import fits_broadcast, hot_keys, lookup, measured
+from zellige.operators.joins import fits_broadcast, hot_keys, lookup, measured, screen
 
 
 @pytest.fixture
@@ -54,3 +54,16 @@ def test_a_small_summary_of_a_large_table_is_measured(spark, skewed):
         summary = skewed.groupBy("key").count()
         assert not fits_broadcast(summary)
         assert fits_broadcast(measured(summary))
+
+
+def test_screening_loses_no_row_and_sets_no_match_aside(as_on_a_cluster, skewed, names):
+    candidates, rest = (rows_of(part) for part in screen(skewed, names, ["key"]))
+    assert sorted(candidates + rest) == rows_of(skewed)
+    assert {key for _, key in rest} == set(range(399, 500))
+
+
+def test_screening_takes_for_equal_whatever_a_join_does(spark, as_on_a_cluster):
+    rows = spark.sql("VALUES (double('-0.0'), 'a'), (double('NaN'), NULL), (NULL, NULL), (1D, 'a') AS rows(size, kind)")
+    table = spark.sql("VALUES (0D, 'a'), (double('NaN'), NULL), (NULL, NULL), (NULL, NULL) AS members(size, kind)")
+    assert rows_of(screen(rows, table, ["size", "kind"])[1]) == [(1.0, "a")]
+    assert screen(rows, table.limit(0), ["size", "kind"])[1].count() == 4

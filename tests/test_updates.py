@@ -2,13 +2,14 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_matches_sql, feed_of, plan_of, rows_of, settings
+from tests.support import assert_matches_sql, feed_of, plan_of, rows_of, settings, shuffles_of
 from zellige.errors import ConfigurationError
 from zellige.operators.columns import literal_table
 from zellige.plans import updates
-from zellige.plans.schema import DIM_PROPERTY, DIMENSIONS, FACT_VERSIONS, NAMESPACE, STAR_TABLES
+from zellige.plans.schema import DIM_PROPERTY, DIMENSION_KEYS, DIMENSIONS, FACT, FACT_VERSIONS, NAMESPACE, STAR_TABLES
 from zellige.plans.star import Star
 from zellige.queries import inputs
+from zellige.queries.updates import warehouse_incremental_load
 from zellige.queries.updates_sql import MERGED_FACTS
 from zellige.sources.tables import TableFolder
 
@@ -61,6 +62,44 @@ def test_a_small_feed_shuffles_no_stored_fact_key(spark, folder):
     assert rows_of(actions) == [("100000", "inserted"), ("99999", "replaced")]
 
 
+def facts_between(spark, start, end, price):
+    keys = (f"{'id' if key == DIM_PROPERTY.key else 0} AS {key}" for key in DIMENSION_KEYS)
+    facts = spark.range(start, end).selectExpr("id AS annonce_id", *keys, f"{price} AS prix", "1 AS prix_m2")
+    return FACT.conform(facts)
+
+
+def test_a_feed_too_large_to_broadcast_shuffles_no_untouched_fact(spark, as_on_a_cluster):
+    stored, changed = facts_between(spark, 0, 20_000, price=1), facts_between(spark, 19_500, 20_500, price=2)
+    merged, actions = updates.upsert(stored, changed, FACT), updates.with_actions(changed, stored)
+    for result in (merged, actions):
+        assert max(rows for _, rows in shuffles_of(result)) <= 1_000
+    assert rows_of(merged.groupBy("prix").count()) == [(2.0, 1_000), (1.0, 19_500)]
+    assert rows_of(actions.groupBy("action").count()) == [("inserted", 500), ("replaced", 500)]
+
+
+def test_merged_facts_are_read_back_with_one_shuffle_and_before_they_gain_attributes(spark, folder):
+    folder.replace(FACT.name, facts_between(spark, 0, 20_000, price=1))
+    for dimension in DIMENSIONS:
+        members = spark.range(0, 20_000 if dimension is DIM_PROPERTY else 1, 1, 1)
+        members = members.selectExpr(*(f"id AS {column}" for column in dimension.columns))
+        folder.replace(dimension.name, dimension.conform(members))
+    message = feed_of(spark, [{"maj_id": 0, "modifie_le": SAVED}]).drop("maj_id", "annonce_id", "surface")
+    varied = ("id AS maj_id", "if(id < 20000, string(id), md5(string(id))) AS annonce_id", "double(id) AS surface")
+    folder.replace("annonces_maj", spark.range(19_000, 29_000).selectExpr(*varied).crossJoin(message))
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        result = warehouse_incremental_load(spark, folder.root)
+        (columns,) = [columns for columns, rows in shuffles_of(result) if rows == 29_000]
+    assert columns == {*FACT.columns, "action"}
+    assert rows_of(result.groupBy("action").count()) == [("inserted", 9_000), ("kept", 19_000), ("replaced", 1_000)]
+
+
+def test_titles_give_their_type_before_they_are_left_behind(spark):
+    feed = feed_of(spark, [{"maj_id": 1, "modifie_le": SAVED, "titre": "Belle villa", "type_bien": None}])
+    assert rows_of(updates.slimmed(feed).select("titre", "type_bien")) == [(None, "Villa")]
+    assert rows_of(updates.as_listings(updates.slimmed(feed))) == rows_of(updates.as_listings(feed).drop("recu_le"))
+
+
 def test_rejected_messages_keep_their_raw_values_and_the_first_reason(spark):
     flawed = {"maj_id": 1, "modifie_le": SAVED, "date_publication": "hier", "ville": " casa", "prix": -1.0}
     accepted, rejected = updates.split_updates(feed_of(spark, [flawed, {"maj_id": 2, "modifie_le": SAVED}]))

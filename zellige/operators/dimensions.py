@@ -10,7 +10,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from zellige.operators.joins import fits_broadcast, lookup, measured
+from zellige.operators.joins import fits_broadcast, lookup, measured, screen
 from zellige.operators.ordering import number_rows
 from zellige.sources.scratch import materialize
 from zellige.sources.tables import Table
@@ -52,11 +52,14 @@ def plan_extension(
     """Give each member in `rows` its lowest stored id, or else the next after `last_id()` by first appearance.
 
     A small batch is broadcast to pick its members out of one scan, so the dimension is not shuffled.
+    For a large one, only the stored members that may be in it are.
     """
     key, attributes = dimension.key, dimension.attributes
     incoming = measured(_members(rows, dimension, order))
     if fits_broadcast(incoming):
         stored = lookup(stored, incoming.select(attributes), attributes, how="inner", nulls_match=True)
+    else:
+        stored, _ = screen(stored, incoming, attributes)
     unseen = Observation()
     resolved = materialize(
         stored.unionByName(incoming, allowMissingColumns=True)
@@ -95,15 +98,19 @@ def attach_keys(rows: DataFrame, indexes: Mapping[str, DataFrame]) -> DataFrame:
     return keyed
 
 
-def attach_attributes(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def attach_attributes(
+    facts: DataFrame, dimensions: Mapping[str, DataFrame], keys_from: DataFrame | None = None
+) -> DataFrame:
     """Add the columns of the table of each key; null where the fact's key is null or unknown.
 
-    The first column of `facts` identifies them.
+    The first column of `facts` identifies them. Tables too large to broadcast are joined first, so that the
+    facts are shuffled while they are narrow. If `facts` come from a join, pass its input as `keys_from`.
     """
-    flat = facts
-    for key, members in dimensions.items():
-        flat = lookup(flat, members, [key], keys_from=facts, spread_by=facts.columns[:1])
-    return flat
+    flat, keys_from = facts, facts if keys_from is None else keys_from
+    for key in sorted(dimensions, key=lambda key: fits_broadcast(dimensions[key])):
+        flat = lookup(flat, dimensions[key], [key], keys_from=keys_from, spread_by=facts.columns[:1])
+    attributes = [column for key, members in dimensions.items() for column in members.columns if column != key]
+    return flat.select(*(f"`{column}`" for column in (*facts.columns, *attributes)))
 
 
 def _members(rows: DataFrame, dimension: Table, order: Column | str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ _HEAVIEST_KEYS = 1_000
 _TRACKED_KEYS = 20_000
 # Several pieces per task, so that two pieces that hash to the same task do little harm.
 _PIECES_PER_TASK = 4
+# The most 64-bit words of a Bloom filter: 8 MB of bits, however many keys it holds.
+_FILTER_WORDS = 1 << 20
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -77,6 +80,29 @@ def lookup(
     return joined.drop(*table_keys)
 
 
+def screen(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` into the candidates for a join with `table` and the rest, which surely match nothing there.
+
+    Only a Bloom filter of the table's keys is broadcast, so the rest can stay out of the join's shuffle.
+    Candidates still need the exact join: some match nothing, and with tens of millions of keys
+    nearly every row is one. Nulls count as equal. A table within the broadcast limit causes no shuffle,
+    so all rows are its candidates. Each part reads `rows` by itself.
+    """
+    if fits_broadcast(table):
+        return rows, rows.where(F.lit(False))
+    types = dict(rows.dtypes)
+    key_hash = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
+    word = key_hash.bitwiseAND(_FILTER_WORDS - 1)
+    # A shift uses only the lowest six bits of its distance.
+    bits = (F.call_function("shiftleft", F.expr("1L"), F.shiftright(key_hash, low).cast("int")) for low in (40, 46, 52))
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    # Under a plain equality Spark would make this an inner join, and move a later semi or anti join ahead of it.
+    may_match = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return marked.where(may_match).drop(*words.columns), marked.where(~may_match).drop(*words.columns)
+
+
 def _salt(rows: DataFrame, keys: Sequence[str], hot: dict[int, int], salt: Column, name: str) -> DataFrame:
     """Add `salt`, an expression over `_pieces`: the number of pieces of the row's key."""
     listed = ", ".join(f"({key_hash}L, {count})" for key_hash, count in hot.items())

@@ -36,6 +36,10 @@ class Star:
         dimensions = self._dimensions_with(attributes)
         return attach_attributes(self.read(FACT), dimensions)
 
+    def with_attributes(self, facts: DataFrame, attributes: Sequence[str]) -> DataFrame:
+        """As `listings`, for this star's `facts` after columns have been added to them."""
+        return attach_attributes(facts, self._dimensions_with(attributes), keys_from=self.read(FACT))
+
     def totals(self, attributes: Sequence[str], *aggregates: Column) -> DataFrame:
         """`aggregates` of the facts that share their members, with the given attributes of those members.
 

@@ -13,6 +13,7 @@ from zellige.functions.logic import first_that_holds
 from zellige.operators.columns import literal_table
 from zellige.operators.dimensions import Extension, attach_keys, greatest_id, lowest_ids, plan_extension
 from zellige.operators.duplicates import keep_first
+from zellige.operators.joins import screen
 from zellige.plans.rules import (
     MAIN_PROPERTY_ATTRIBUTES,
     STANDARD,
@@ -24,7 +25,17 @@ from zellige.plans.rules import (
     standardize_labels,
     stated_or_titled_type,
 )
-from zellige.plans.schema import DIM_DATE, DIM_PROPERTY, DIMENSIONS, FACT, FACT_VERSIONS, QUARANTINE, STAR_TABLES
+from zellige.plans.schema import (
+    ATTRIBUTES,
+    DIM_DATE,
+    DIM_PROPERTY,
+    DIMENSIONS,
+    FACT,
+    FACT_VERSIONS,
+    MEASURES,
+    QUARANTINE,
+    STAR_TABLES,
+)
 from zellige.plans.star import Star, with_warehouse_names
 from zellige.plans.warehouse import publish_star, separate_copy
 from zellige.session import concurrently, map_concurrently
@@ -46,6 +57,13 @@ class Merge:
     star: Star
     actions: DataFrame
 
+    def flat(self) -> DataFrame:
+        """Every fact of the updated warehouse with its `action`, 'kept' if it has none, and its members' attributes."""
+        candidates, kept = screen(self.star.read(FACT), self.actions, [FACT.key])
+        facts = candidates.join(self.actions, FACT.key, "left").unionByName(kept, allowMissingColumns=True)
+        action = F.coalesce("action", F.lit("kept")).alias("action")
+        return self.star.with_attributes(facts, ATTRIBUTES).select(FACT.key, action, *ATTRIBUTES, *MEASURES)
+
 
 def split_updates(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The messages that the warehouse can take once cleaned, and the others with their `reject_reason`."""
@@ -89,6 +107,11 @@ def as_listings(accepted: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return with_warehouse_names(clean_updates(accepted, rules)).drop("titre")
 
 
+def slimmed(accepted: DataFrame) -> DataFrame:
+    """Accepted messages without what no fact needs: the time of arrival, and the title once it has given a type."""
+    return fill_type_from_title(accepted).withColumn("titre", F.lit(None).cast("string")).drop("recu_le")
+
+
 def newest_versions(updates: DataFrame) -> DataFrame:
     """Each listing's latest saved version, whenever it arrived; a tie goes to the greater message id."""
     return keep_first(updates, ["annonce_id"], [F.desc("modifie_le"), F.desc("maj_id")])
@@ -113,7 +136,9 @@ def facts_of(changes: DataFrame, indexes: Mapping[Table, DataFrame]) -> DataFram
 
 def upsert(stored: DataFrame, changes: DataFrame, table: Table) -> DataFrame:
     """The stored rows, with those whose key is among `changes` replaced and the other changes added."""
-    untouched = stored.join(changes.select(table.key), table.key, "left_anti")
+    keys = changes.select(table.key)
+    candidates, others = screen(stored, keys, [table.key])
+    untouched = candidates.join(keys, table.key, "left_anti").unionByName(others)
     return untouched.unionByName(changes.select(table.columns))
 
 
@@ -129,9 +154,10 @@ def extend_dimension(folder: TableFolder, dimension: Table, listings: DataFrame)
 
 
 def with_actions(new_facts: DataFrame, stored_facts: DataFrame) -> DataFrame:
-    """`annonce_id, action` for stored `new_facts`. A few of them are broadcast, so no stored key is shuffled."""
+    """`annonce_id, action` for stored `new_facts`. Stored keys that are surely not among them are not shuffled."""
     ids = new_facts.select(FACT.key)
-    replaced = stored_facts.join(ids, FACT.key, "left_semi").select(FACT.key, F.lit("replaced").alias("action"))
+    candidates, _ = screen(stored_facts, ids, [FACT.key])
+    replaced = candidates.join(ids, FACT.key, "left_semi").select(FACT.key, F.lit("replaced").alias("action"))
     return ids.join(replaced, FACT.key, "left").fillna({"action": "inserted"})
 
 
@@ -150,7 +176,7 @@ def merge_updates(warehouse: TableFolder, feed: DataFrame, output: TableFolder,
     with scratch_scope(spark):
         changes, quarantined = concurrently(
             spark,
-            lambda: materialize(as_listings(newer_than(newest_versions(accepted), versions), rules)),
+            lambda: materialize(as_listings(newer_than(newest_versions(slimmed(accepted)), versions), rules)),
             lambda: output.subfolder(QUARANTINE).replace(REJECTED_TABLE, rejected),
         )
 

@@ -5,15 +5,7 @@ from pyspark.sql import functions as F
 
 from zellige.operators.dimensions import greatest_id
 from zellige.plans import changes, comparables, price_history, updates
-from zellige.plans.schema import (
-    ATTRIBUTES,
-    DERIVED_COLUMNS,
-    DIM_PROPERTY,
-    DIMENSION_KEYS,
-    LISTING_COLUMNS,
-    MEASURES,
-    NAMESPACE,
-)
+from zellige.plans.schema import ATTRIBUTES, DERIVED_COLUMNS, DIM_PROPERTY, DIMENSION_KEYS, LISTING_COLUMNS, NAMESPACE
 from zellige.plans.star import Star
 from zellige.plans.warehouse import publish_star
 from zellige.queries import inputs
@@ -25,10 +17,7 @@ from zellige.sources.versions import Versions
 def warehouse_incremental_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into a new copy of the warehouse; return its facts and what happened to each."""
     warehouse, output = TableFolder(spark, data_dir), inputs.output(spark, output_dir)
-    merge = updates.merge_updates(warehouse, inputs.feed(spark, data_dir), output)
-    action = F.coalesce("action", F.lit("kept")).alias("action")
-    facts = merge.star.flat().join(merge.actions, "annonce_id", "left")
-    return facts.select("annonce_id", action, *ATTRIBUTES, *MEASURES)
+    return updates.merge_updates(warehouse, inputs.feed(spark, data_dir), output).flat()
 
 
 def warehouse_version_diff(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from zellige.plans.updates import (
     facts_of,
     newer_than,
     newest_versions,
+    slimmed,
     split_updates,
     stored_versions,
     upsert,
@@ -75,7 +76,7 @@ class LiveWarehouse:
         accepted, rejected = split_updates(messages)
         changes, last_ids, _ = concurrently(
             spark,
-            lambda: materialize(as_listings(newest_versions(accepted), self._rules)),
+            lambda: materialize(as_listings(newest_versions(slimmed(accepted)), self._rules)),
             lambda: self._last_ids_before(batch),
             lambda: self.rejected.write(batch, rejected),
         )
