comparable_listings: hold less in each task of the search

Symptom: comparable_listings spilled to disk once its tasks ran short of memory.
Evidence: Tasks sorted exploded rows while holding both sides of a join; each area was repeated for 12 neighbours and regrouped (194 MB shuffled in that stage), and every row carried four names.
Fix: Sort only narrow rows, apart from the joins: markets and neighbourhoods travel as ids, and a window over blocks of numbered areas finds the neighbours. Results are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1240 -> 828 s, shuffle 5.70 -> 2.92 GB, spill 0.91 -> 0.00 GB, read 1.55 -> 1.44 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 554 -> 253 MB; at 6 GB of input CPU 4122 -> 2757 s, shuffle 27.00 -> 15.01 GB, spill 4.36 -> 0.00 GB, read 7.60 -> 6.91 GB, longest task 23 -> 30 s, peak JVM execution memory of a task 1040 -> 470 MB; with hot keys, at 1 GB of input CPU 1131 -> 961 s, shuffle 5.29 -> 2.75 GB, spill 0.87 -> 0.00 GB, read 1.47 -> 1.36 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 554 -> 253 MB.

@@ -1,31 +1,38 @@
 """Nearest neighbours along one number, within groups of any size.
 
 Distinct values are numbered along one order of all groups, by range partitions. The neighbours of a value
-are then a few numbers up and down from its own, so no group meets in one task and no pairs are formed.
+are then a few numbers up and down from its own. A window finds them within blocks of consecutive numbers,
+so a large group spreads over many tasks and no pairs are formed.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zellige.operators.joins import lookup
+from zellige.operators.impute import drop_incomplete
 from zellige.operators.ordering import number_rows
 from zellige.session import concurrently
 from zellige.sources.scratch import materialize
 
+# The length of a block, in multiples of the reach of a search. One value in a hundred is then needed by two blocks.
+_REACHES_PER_BLOCK = 200
+
 
-def nearest_rows(probes: DataFrame, rows: DataFrame, group: str, value: str, tie_break: str, count: int) -> DataFrame:
+def nearest_rows(
+    probes: DataFrame, rows: DataFrame, group: str | Sequence[str], value: str, tie_break: str, count: int
+) -> DataFrame:
     """For each distinct `group, value` of `probes`, the `nearest`: an array of up to `count` of that group's `rows`.
 
-    Rows are ordered by the distance of their `value`, then by `tie_break`, which is unique. A probe whose
-    group has no rows is left out.
+    `group` names one column or several. Rows are ordered by the distance of their `value`, then by `tie_break`,
+    which is unique. A probe whose group is null or has no rows is left out.
     """
-    key, others = [group, value], [column for column in rows.columns if column not in (group, tie_break)]
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(tie_break))
-    contenders = rows.withColumn("_rank", rank).where(F.col("_rank") <= count)
+    group = [group] if isinstance(group, str) else list(group)
+    key = [*group, value]
     points, probes = concurrently(
         rows.sparkSession,
-        lambda: materialize(contenders.groupBy(key).agg(F.collect_list(F.struct(tie_break, *others)).alias("_rows"))),
-        lambda: materialize(probes.select(key).distinct()),
+        lambda: materialize(_points(rows, group, value, tie_break, count)),
+        lambda: materialize(drop_incomplete(probes, group).select(key).distinct()),
     )
     both = points.select(*key, F.lit(False).alias("_is_probe")).union(probes.select(*key, F.lit(True)))
     points, probes, both = concurrently(
@@ -36,9 +43,34 @@ def nearest_rows(probes: DataFrame, rows: DataFrame, group: str, value: str, tie
     )
 
     points_before = F.col("_place") - F.col("_probe")
-    around = F.explode(F.sequence(points_before - count + 1, points_before + count)).alias("_point")
-    wanted = materialize(both.where("_is_probe").join(probes, key).select(*key, around))
-    neighbours = lookup(wanted, points.drop(value), [group, "_point"], how="inner")
-    found = neighbours.select(*key, F.explode("_rows").alias("row"))
-    by_distance = F.sort_array(F.collect_list(F.struct(F.abs(F.col("row")[value] - F.col(value)), "row")))
-    return found.groupBy(key).agg(F.slice(by_distance["row"], 1, count).alias("nearest"))
+    placed = both.where("_is_probe").join(probes, key).select(*key, points_before.alias("_point"))
+    found = _rows_around(placed, points.drop(value), group, count)
+    distances = F.transform("_around", lambda row: F.struct(F.abs(row[value] - F.col(value)), row.alias("row")))
+    return found.select(*key, F.slice(F.sort_array(distances)["row"], 1, count).alias("nearest"))
+
+
+def _points(rows: DataFrame, group: list[str], value: str, tie_break: str, count: int) -> DataFrame:
+    """One row per `group, value`, with its first `count` `_rows`. Both windows share one shuffle and one sort."""
+    row = F.struct(tie_break, *(column for column in rows.columns if column not in (*group, tie_break)))
+    in_order = Window.partitionBy(value, *group).orderBy(tie_break)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    contenders = rows.withColumn("_rank", F.row_number().over(in_order)).where(F.col("_rank") <= count)
+    gathered = contenders.withColumn("_rows", F.collect_list(row).over(whole))
+    return gathered.where("_rank = 1").select(*group, value, "_rows")
+
+
+def _rows_around(probes: DataFrame, points: DataFrame, group: list[str], reach: int) -> DataFrame:
+    """Add `_around`: the rows of the group's `reach` points up to a probe's `_point`, and of as many after it."""
+
+    def block(shift: int) -> Column:
+        return F.floor((F.col("_point") + shift) / (reach * _REACHES_PER_BLOCK))
+
+    # A point near a border also goes to the block across it, whose probes can reach it.
+    offered = points.withColumn("_block", F.explode(F.sequence(block(-reach), block(reach - 1))))
+    nearby = Window.partitionBy("_block", *group).orderBy("_point").rangeBetween(1 - reach, reach)
+    return (
+        offered.unionByName(probes.withColumn("_block", block(0)), allowMissingColumns=True)
+        .withColumn("_around", F.collect_list("_rows").over(nearby))
+        .where("_rows IS NULL AND size(_around) > 0")
+        .select(*probes.columns, F.flatten("_around").alias("_around"))
+    )

@@ -7,10 +7,15 @@ from zellige.operators.impute import drop_incomplete
 from zellige.operators.joins import lookup
 from zellige.operators.neighbours import nearest_rows
 from zellige.plans.star import Star
+from zellige.session import concurrently
 from zellige.sources.scratch import materialize
 
 MARKET = ["ville", "type_bien", "type_transaction"]
 
+# Comparables are sought in pools: a market within a scope, which is a neighbourhood's id or _WHOLE_MARKET.
+_POOL = ["scope", "market"]
+_WHOLE_MARKET = -1
+
 
 def comparable_listings(incoming: DataFrame, star: Star, count: int = 5) -> DataFrame:
     """Each incoming listing's `count` best comparables by `position`, and the price that they suggest.
@@ -20,35 +25,67 @@ def comparable_listings(incoming: DataFrame, star: Star, count: int = 5) -> Data
     suggested price is the listing's area times their median unit price.
     """
     place = [*MARKET, "quartier", "surface"]
-    listings = materialize(incoming.where("surface > 0").select("annonce_id", "quartier", "surface", _pools()))
+    listings = materialize(incoming.where("surface > 0").select("annonce_id", *place))
     facts = drop_incomplete(star.listings(*place), MARKET).where("surface > 0 AND prix_m2 > 0")
-    pooled = facts.select("annonce_id", "quartier", "surface", "prix_m2", _pools())
+    # The names of a pool are longer than all the rest of a row, so the sorts below carry ids instead.
+    markets, neighbourhoods = concurrently(
+        listings.sparkSession,
+        lambda: _ids(listings, MARKET, "market"),
+        lambda: _ids(listings, ["quartier"], "neighbourhood"),
+    )
+    probes = _with_ids(listings, markets, neighbourhoods).select("*", _pools())
+    facts = _with_ids(facts.select("annonce_id", *place, "prix_m2"), markets, neighbourhoods)
+    # Here and below, rows are shuffled between a join and an explode. Otherwise the tasks that hold both
+    # sides of the join would sort the exploded rows as well.
+    pooled = facts.repartition("annonce_id").select("*", _pools())
     # One more than is needed, as a listing may find its own stored version.
-    nearest = materialize(nearest_rows(listings, pooled, "pool", "surface", "annonce_id", count + 1))
+    nearest = materialize(nearest_rows(probes, pooled, _POOL, "surface", "annonce_id", count + 1))
 
     candidates = (
-        lookup(listings, nearest, ["pool", "surface"], how="inner", spread_by=["annonce_id"])
+        lookup(probes, nearest, [*_POOL, "surface"], how="inner", spread_by=["annonce_id"])
+        .repartition("annonce_id")
         .withColumn("other", F.explode("nearest"))
-        .withColumn("is_local", F.col("pool.quartier").isNotNull())
-        .where("other.annonce_id != annonce_id AND (is_local OR (other.quartier = quartier) IS NOT TRUE)")
+        .withColumn("is_local", F.col("scope") != _WHOLE_MARKET)
+        .where("other.annonce_id != annonce_id AND (is_local OR (other.neighbourhood = neighbourhood) IS NOT TRUE)")
+        .select(
+            "annonce_id",
+            "surface",
+            "is_local",
+            F.col("other.annonce_id").alias("comparable_id"),
+            F.col("other.surface").alias("comparable_surface"),
+            F.col("other.prix_m2").alias("comparable_prix_m2"),
+        )
     )
     of_listing = Window.partitionBy("annonce_id")
-    order = [F.desc("is_local"), F.abs(F.col("other.surface") - F.col("surface")), "other.annonce_id"]
+    order = [F.desc("is_local"), F.abs(F.col("comparable_surface") - F.col("surface")), "comparable_id"]
     return (
         candidates.withColumn("position", F.row_number().over(of_listing.orderBy(order)))
         .where(F.col("position") <= count)
         .select(
             "annonce_id",
             F.col("position").cast("bigint"),
-            F.col("other.annonce_id").alias("comparable_id"),
-            F.col("other.surface").alias("comparable_surface"),
-            F.col("other.prix_m2").alias("comparable_prix_m2"),
-            (F.col("surface") * F.median("other.prix_m2").over(of_listing)).alias("suggested_prix"),
+            "comparable_id",
+            "comparable_surface",
+            "comparable_prix_m2",
+            (F.col("surface") * F.median("comparable_prix_m2").over(of_listing)).alias("suggested_prix"),
         )
     )
 
 
+def _ids(listings: DataFrame, columns: list[str], name: str) -> DataFrame:
+    """The distinct known values of `columns`, each with an id from 0 up. Stored, so that all readers agree on it."""
+    values = drop_incomplete(listings, columns).select(columns).distinct()
+    return materialize(values.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _with_ids(rows: DataFrame, markets: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    """The rows of the given markets, with ids in place of names. Any other neighbourhood becomes null."""
+    in_market = lookup(rows, markets, MARKET, how="inner", spread_by=["annonce_id"])
+    located = lookup(in_market, neighbourhoods, ["quartier"], keys_from=rows, spread_by=["annonce_id"])
+    return located.drop(*MARKET, "quartier")
+
+
 def _pools() -> Column:
     """A row's whole market, and that market within its neighbourhood if it has one."""
-    pools = [F.struct(*MARKET, place.alias("quartier")) for place in (F.lit(None).cast("string"), F.col("quartier"))]
-    return F.explode(F.array_distinct(F.array(pools))).alias("pool")
+    whole, local = F.lit(_WHOLE_MARKET), F.col("neighbourhood")
+    return F.explode(F.when(local.isNull(), F.array(whole)).otherwise(F.array(whole, local))).alias("scope")
