@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -111,6 +112,18 @@ def shuffles_of(result):
     return list(shuffles.values())
 
 
+def jobs_of(spark, action):
+    """The number of Spark jobs that `action` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def _in_order(rows):
     rows = [tuple(row) for row in rows]
     inexact = {index for row in rows for index, value in enumerate(row) if isinstance(value, float)}

@@ -4,13 +4,13 @@ Members are equal when all their attributes are, nulls included.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from zellige.operators.joins import fits_broadcast, lookup, measured, screen
+from zellige.operators.joins import ROW_COUNT, KeyCounts, fits_broadcast, lookup, measured, screen
 from zellige.operators.ordering import number_rows
 from zellige.sources.scratch import materialize
 from zellige.sources.tables import Table
@@ -25,23 +25,30 @@ class Extension:
     index: DataFrame
 
 
-def build_dimension(rows: DataFrame, dimension: Table, order: Column | str) -> DataFrame:
-    """The distinct members in `rows`, numbered from 1 without gaps by first appearance along `order`."""
-    return _number_members(_members(rows, dimension, order), dimension, 1)
+def build_dimension(rows: DataFrame, dimension: Table, order: Column | str, counted: bool = False) -> DataFrame:
+    """The distinct members in `rows`, numbered from 1 without gaps by first appearance along `order`.
+
+    If `counted`, each also has the number of its rows as ROW_COUNT.
+    """
+    return _number_members(_members(rows, dimension, order, counted), _layout(dimension, counted), 1)
 
 
-def build_dimensions(rows: DataFrame, dimensions: Sequence[Table], order: Column) -> dict[Table, DataFrame]:
+def build_dimensions(
+    rows: DataFrame, dimensions: Sequence[Table], order: Column, counted: bool = False
+) -> dict[Table, DataFrame]:
     """As `build_dimension`, for several dimensions with no attribute in common, in one scan and one sort."""
     groupings = [dimension.attributes for dimension in dimensions]
     which = F.coalesce(*(F.when(F.grouping(grouping[0]) == 0, number) for number, grouping in enumerate(groupings)))
     members = (
         rows.withColumn("_seen", order)
         .groupingSets(groupings, *chain(*groupings))
-        .agg(which.alias("_dimension"), F.min("_seen").alias("_first_seen"))
+        .agg(which.alias("_dimension"), *_appearances("_seen", counted))
     )
     numbered = number_rows(members, ["_first_seen"], "_id", part="_dimension")
     return {
-        dimension: dimension.conform(numbered.where(f"_dimension = {number}").withColumnRenamed("_id", dimension.key))
+        dimension: _layout(dimension, counted).conform(
+            numbered.where(f"_dimension = {number}").withColumnRenamed("_id", dimension.key)
+        )
         for number, dimension in enumerate(dimensions)
     }
 
@@ -83,38 +90,62 @@ def greatest_id(dimension: Table, *holders: DataFrame) -> int:
     return ids.agg(F.max(dimension.key)).first()[0] or 0
 
 
-def lowest_ids(members: DataFrame, dimension: Table, attributes: Sequence[str] | None = None) -> DataFrame:
-    """The lowest id for each combination of `attributes`, so that a lookup multiplies no row."""
+def lowest_ids(
+    members: DataFrame, dimension: Table, attributes: Sequence[str] | None = None, counted: bool = False
+) -> DataFrame:
+    """The lowest id for each combination of `attributes`, so that a lookup multiplies no row.
+
+    If `counted`, it comes with the sum of its members' ROW_COUNT.
+    """
     grouped = members.groupBy(*(attributes or dimension.attributes))
-    return measured(grouped.agg(F.min(dimension.key).alias(dimension.key)))
+    counts = [F.sum(ROW_COUNT).alias(ROW_COUNT)] if counted else []
+    return measured(grouped.agg(F.min(dimension.key).alias(dimension.key), *counts))
+
 
+def attach_keys(
+    rows: DataFrame, indexes: Mapping[str, DataFrame], counts: Mapping[str, KeyCounts] | None = None
+) -> DataFrame:
+    """Add each key of `indexes`, found by the other columns of its table; null if nothing matches.
 
-def attach_keys(rows: DataFrame, indexes: Mapping[str, DataFrame]) -> DataFrame:
-    """Add each key of `indexes`, found by the other columns of its table; null if nothing matches."""
-    keyed = rows
+    For a key that has `counts`, the rows are not scanned for hot values.
+    """
+    keyed, counts = rows, counts or {}
     for key, index in indexes.items():
         attributes = [column for column in index.columns if column != key]
-        keyed = lookup(keyed, index, attributes, nulls_match=True, keys_from=rows)
+        keyed = lookup(keyed, index, attributes, nulls_match=True, keys_from=counts.get(key, rows))
     return keyed
 
 
 def attach_attributes(
-    facts: DataFrame, dimensions: Mapping[str, DataFrame], keys_from: DataFrame | None = None
+    facts: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    keys_from: DataFrame | None = None,
+    counts: Mapping[str, KeyCounts] | None = None,
 ) -> DataFrame:
     """Add the columns of the table of each key; null where the fact's key is null or unknown.
 
     The first column of `facts` identifies them. Tables too large to broadcast are joined first, so that the
     facts are shuffled while they are narrow. If `facts` come from a join, pass its input as `keys_from`.
+    For a key that has `counts`, neither is scanned for hot values.
     """
-    flat, keys_from = facts, facts if keys_from is None else keys_from
+    flat, keys_from, counts = facts, facts if keys_from is None else keys_from, counts or {}
     for key in sorted(dimensions, key=lambda key: fits_broadcast(dimensions[key])):
-        flat = lookup(flat, dimensions[key], [key], keys_from=keys_from, spread_by=facts.columns[:1])
+        flat = lookup(flat, dimensions[key], [key], keys_from=counts.get(key, keys_from), spread_by=facts.columns[:1])
     attributes = [column for key, members in dimensions.items() for column in members.columns if column != key]
     return flat.select(*(f"`{column}`" for column in (*facts.columns, *attributes)))
 
 
-def _members(rows: DataFrame, dimension: Table, order: Column | str) -> DataFrame:
-    return rows.groupBy(dimension.attributes).agg(F.min(order).alias("_first_seen"))
+def _members(rows: DataFrame, dimension: Table, order: Column | str, counted: bool = False) -> DataFrame:
+    return rows.groupBy(dimension.attributes).agg(*_appearances(order, counted))
+
+
+def _appearances(order: Column | str, counted: bool) -> list[Column]:
+    first_seen = F.min(order).alias("_first_seen")
+    return [first_seen, F.count("*").alias(ROW_COUNT)] if counted else [first_seen]
+
+
+def _layout(dimension: Table, counted: bool) -> Table:
+    return replace(dimension, types={**dimension.types, ROW_COUNT: "bigint"}) if counted else dimension
 
 
 def _number_members(members: DataFrame, dimension: Table, first_id: int) -> DataFrame:

@@ -1,12 +1,13 @@
 """The star schema as the checks and dashboards see it, wherever its tables come from."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 
 from zellige.operators.dimensions import attach_attributes
+from zellige.operators.joins import KeyCounts
 from zellige.plans.schema import ATTRIBUTES, DIM_DATE, DIMENSION_KEYS, DIMENSIONS, FACT, MEASURES
 from zellige.sources.tables import Table, TableFolder
 from zellige.sources.versions import Versions
@@ -14,9 +15,13 @@ from zellige.sources.versions import Versions
 
 @dataclass(frozen=True)
 class Star:
-    """The fact table and its five dimensions. `read` gives a table's rows when a job asks for them."""
+    """The fact table and its five dimensions. `read` gives a table's rows when a job asks for them.
+
+    A star that was just built also has `counts` of its facts for the key of each large dimension.
+    """
 
     read: Callable[[Table], DataFrame]
+    counts: Mapping[str, KeyCounts] = field(default_factory=dict, compare=False)
 
     @classmethod
     def stored(cls, warehouse: TableFolder) -> "Star":
@@ -34,7 +39,7 @@ class Star:
         Only the dimensions that hold one of the attributes are read.
         """
         dimensions = self._dimensions_with(attributes)
-        return attach_attributes(self.read(FACT), dimensions)
+        return attach_attributes(self.read(FACT), dimensions, counts=self.counts)
 
     def with_attributes(self, facts: DataFrame, attributes: Sequence[str]) -> DataFrame:
         """As `listings`, for this star's `facts` after columns have been added to them."""

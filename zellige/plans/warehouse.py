@@ -10,11 +10,13 @@ from zellige.errors import ConfigurationError
 from zellige.operators.constraints import fail_on_any, split_incomplete
 from zellige.operators.dimensions import attach_keys, build_dimension, build_dimensions, lowest_ids
 from zellige.operators.impute import drop_incomplete
+from zellige.operators.joins import ROW_COUNT, KeyCounts, fits_broadcast
 from zellige.plans import checks
 from zellige.plans.cleaning import UNDATED
 from zellige.plans.rules import MAIN_PROPERTY_ATTRIBUTES, STANDARD, Rules
 from zellige.plans.schema import (
     CLEANED_TABLE,
+    DIM_PRICE,
     DIM_PROPERTY,
     DIMENSIONS,
     FACT,
@@ -61,26 +63,32 @@ def load_order() -> Column:
     return day.cast("decimal(10, 0)") * F.expr("1e20BD") + F.col("row_id")
 
 
-def dimension_of(listings: DataFrame, dimension: Table) -> DataFrame:
+def dimension_of(listings: DataFrame, dimension: Table, counted: bool = False) -> DataFrame:
     """The members of a dimension among loadable listings, numbered by first appearance in load order."""
-    return build_dimension(listings, dimension, load_order())
+    return build_dimension(listings, dimension, load_order(), counted)
 
 
 def build_star(listings: DataFrame, rules: Rules = STANDARD) -> Star:
-    """The dimensions and facts of loadable listings. They are read three times, so pass a stored table."""
+    """The dimensions and facts of loadable listings. They are read three times, so pass a stored table.
+
+    The scans that find the members also count their listings, which shows the hot keys of all later lookups.
+    """
 
     def properties() -> tuple[DataFrame, DataFrame]:
-        members = dimension_of(listings, DIM_PROPERTY)
+        members = dimension_of(listings, DIM_PROPERTY, counted=True)
         if rules.match_whole_property:
             return members, members
-        return members, lowest_ids(members, DIM_PROPERTY, MAIN_PROPERTY_ATTRIBUTES)
+        return members, lowest_ids(members, DIM_PROPERTY, MAIN_PROPERTY_ATTRIBUTES, counted=True)
 
     small = [dimension for dimension in DIMENSIONS if dimension is not DIM_PROPERTY]
     tables, (members, index) = concurrently(
-        listings.sparkSession, lambda: build_dimensions(listings, small, load_order()), properties
+        listings.sparkSession, lambda: build_dimensions(listings, small, load_order(), counted=True), properties
     )
     indexes = {dimension.key: rows for dimension, rows in tables.items()} | {DIM_PROPERTY.key: index}
-    return Star({**tables, DIM_PROPERTY: members, FACT: FACT.conform(attach_keys(listings, indexes))}.get)
+    counts = _key_counts(indexes)
+    facts = attach_keys(listings, {key: rows.drop(ROW_COUNT) for key, rows in indexes.items()}, counts)
+    tables |= {DIM_PROPERTY: members, FACT: facts}
+    return Star({table: table.conform(rows) for table, rows in tables.items()}.get, counts)
 
 
 def load_warehouse(output: TableFolder, rules: Rules = STANDARD, strict: bool = False) -> Load:
@@ -129,7 +137,17 @@ def publish_star(
         tables[FACT_VERSIONS] = fact_versions
     with Versions(folder).draft() as draft:
         written = map_concurrently(folder.spark, lambda table: draft.replace(table.name, tables[table]), tables)
-        stored = Star(lambda table: written[table].rows)
+        stored = Star(lambda table: written[table].rows, star.counts)
         if validate:
             checks.validate(stored)
     return stored, written[FACT].count
+
+
+def _key_counts(indexes: dict[str, DataFrame]) -> dict[str, KeyCounts]:
+    """The counts of those indexes that are too large to broadcast."""
+    large = {key: index for key, index in indexes.items() if not fits_broadcast(index)}
+    if not large:
+        return {}
+    # Every listing is counted under one of the few price bands.
+    total = sum(count for (count,) in indexes[DIM_PRICE.key].select(ROW_COUNT).collect())
+    return {key: KeyCounts.of(index, total) for key, index in large.items()}
