@@ -3,11 +3,15 @@
 import pytest
 
 from tests.support import AS_ON_A_CLUSTER, export_of, jobs_of, plan_of, rows_of, settings
+from zellige.errors import DataQualityError
 from zellige.operators import joins
+from zellige.operators.columns import literal_table
 from zellige.operators.joins import hot_keys
+from zellige.plans import checks
 from zellige.plans.cleaning import store_cleaned
 from zellige.plans.rules import CORRECTED, STANDARD
-from zellige.plans.schema import ATTRIBUTES, CLEANED_TABLE, DIMENSION_KEYS, FACT, MEASURES, STAR_TABLES
+from zellige.plans.schema import ATTRIBUTES, CLEANED_TABLE, DIM_PRICE, DIMENSION_KEYS, FACT, MEASURES, STAR_TABLES
+from zellige.plans.star import Star
 from zellige.plans.warehouse import build_star, load_warehouse, loadable
 from zellige.sources.tables import TableFolder
 
@@ -62,3 +66,44 @@ def test_facts_keep_their_own_attributes_with_null_and_hot_members(output, load)
 def test_no_listings_give_empty_tables(as_on_a_cluster, output):
     star = build_star(loadable(output.read(CLEANED_TABLE)).where("row_id < 0"))
     assert all(star.read(table).isEmpty() for table in STAR_TABLES)
+
+
+def test_sound_facts_are_validated_without_a_join(as_on_a_cluster, load, monkeypatch):
+    plans = []
+    monkeypatch.setattr(checks, "fail_on_any", lambda violations, problem: plans.append(plan_of(violations)))
+    checks.validate(load.star)
+    assert len(plans) == 3 and not any("Join" in plan for plan in plans)
+
+
+def with_prices(star, folder, ids, keys):
+    """`star` with price bands of the given ids, and one stored fact for each of `keys`."""
+    records = {
+        DIM_PRICE: [(band, "Moyen") for band in ids],
+        FACT: [(f"A{number}", 1, 1, 1, 1, key, 5.0, None) for number, key in enumerate(keys)],
+    }
+    stored = {
+        table: folder.replace(table.name, literal_table(folder.spark, rows, table.schema).coalesce(1)).rows
+        for table, rows in records.items()
+    }
+    return Star(lambda table: stored[table] if table in stored else star.read(table))
+
+
+@pytest.mark.parametrize(
+    "ids, key, problem",
+    [
+        ([1, 2, 3], 0, "do not exist.*'missing_id': 0"),
+        ([1, 2, 3], 4, "do not exist.*'missing_id': 4"),
+        ([1, 3], 2, "do not exist.*'missing_id': 2"),
+        ([], 1, "do not exist.*'missing_id': 1"),
+        ([1, 1, 3], 2, "primary keys"),
+        ([1, None, 3], 2, "required values"),
+        ([1, 2, 3], None, "required values"),
+    ],
+)
+def test_validation_finds_every_kind_of_broken_key(load, folder, ids, key, problem):
+    with pytest.raises(DataQualityError, match=problem):
+        checks.validate(with_prices(load.star, folder, ids, [1, key]))
+
+
+def test_ids_with_gaps_are_valid(load, folder):
+    checks.validate(with_prices(load.star, folder, [1, 3], [1, 3]))
